@@ -1,0 +1,212 @@
+"""Run one report on the raw tables in ``source_dir``. Each builds only the models it reads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kickstand.analytics import capacity, demand, findings, geography, imbalance, riders, summaries
+from kickstand.models import marts
+from kickstand.models.capacity_history import capacity_history, capacity_pulls
+from kickstand.models.project import Models
+from kickstand.sources.station_feed import parse_pulls
+from kickstand.sources.tables import read_table
+from kickstand.storage.store import Store
+
+
+def findings_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline figures of the operations report, in one row."""
+    models = Models(spark, source_dir)
+    return findings.findings_summary(
+        models.endpoint_days, models.station_id_mapping, models.station_balance
+    )
+
+
+# Demand
+
+
+def top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 most ridden station-to-station routes."""
+    models = Models(spark, source_dir).summarized()
+    return demand.top_routes(marts.route_measures(models.fct_trips), models.dim_stations)
+
+
+def busiest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten busiest stations as origin, as destination and in total."""
+    return demand.busiest_stations(Models(spark, source_dir).station_balance)
+
+
+def demand_by_station_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's weekly rhythm of departures and arrivals, with its borough."""
+    models = Models(spark, source_dir)
+    return demand.demand_by_station_hour(models.station_events, models.station_borough)
+
+
+def demand_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals for every combination of the dashboard's borough, rider, bike and weekend filters."""
+    models = Models(spark, source_dir)
+    return demand.demand_cube(models.fct_trips, models.station_borough)
+
+
+def station_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's daily demand from month to month."""
+    models = Models(spark, source_dir)
+    return demand.station_month_over_month(models.station_daily_net_flow, models.trip_dates)
+
+
+def bikes_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The peak number of bikes on the road in each hour."""
+    return demand.bikes_in_use(Models(spark, source_dir).valid_trips)
+
+
+# Riders
+
+
+def rider_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and share of trips by rider type."""
+    return riders.rider_share(Models(spark, source_dir).valid_trips)
+
+
+def duration_by_rider(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and exact median trip duration by rider type."""
+    return riders.duration_by_rider(Models(spark, source_dir).valid_trips)
+
+
+def weekend_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekend against weekday riding by rider type."""
+    return riders.weekend_ratio(Models(spark, source_dir).valid_trips)
+
+
+def bike_mix_by_rider(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Electric against classic bike use by rider type."""
+    return riders.bike_mix_by_rider(Models(spark, source_dir).valid_trips)
+
+
+def casual_share_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations ranked by casual riders' share of activity, as targets for membership offers."""
+    models = Models(spark, source_dir)
+    return riders.casual_share_by_station(models.dim_stations, models.station_rider_flows)
+
+
+# Imbalance
+
+
+def net_flow_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The normal range of daily imbalance relative to capacity."""
+    return imbalance.net_flow_distribution(Models(spark, source_dir).station_balance)
+
+
+def net_flow_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten stations that drain fastest and the ten that fill fastest for their size."""
+    return imbalance.net_flow_extremes(Models(spark, source_dir).station_balance)
+
+
+def imbalance_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stations that gain or lose at least a tenth of their capacity on an average day."""
+    return imbalance.imbalance_watchlist(Models(spark, source_dir).station_balance)
+
+
+def peak_day_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stations whose net gain or loss on a single day exceeded their whole capacity."""
+    models = Models(spark, source_dir)
+    return imbalance.peak_day_breaches(models.station_daily_net_flow, models.dim_stations)
+
+
+def worst_days_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's worst day beside its next worst, to tell one-off events from strain."""
+    return imbalance.worst_days_ranked(Models(spark, source_dir).station_daily_net_flow)
+
+
+def imbalance_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of three or more days on which a station stays beyond the monitoring threshold."""
+    models = Models(spark, source_dir)
+    return imbalance.imbalance_streaks(models.station_daily_net_flow, models.listed_stations)
+
+
+def rush_hour_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's morning and evening net flow, and whether it reverses between them."""
+    return imbalance.rush_hour_flows(Models(spark, source_dir).station_events)
+
+
+def corridor_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one-way surplus on each corridor, which has to be carried back."""
+    return imbalance.corridor_imbalance(Models(spark, source_dir).fct_trips)
+
+
+# Dock capacity
+
+
+def capacity_strain_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Busy stations told from strained ones, with the candidates for more docks in order."""
+    return capacity.capacity_strain_candidates(Models(spark, source_dir).station_balance)
+
+
+def chronic_swing_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations ranked by typical intraday swing for their size."""
+    models = Models(spark, source_dir)
+    stations = marts.with_swing(models.station_balance, models.station_swing_stats)
+    return capacity.chronic_swing_ranking(stations)
+
+
+def docks_needed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The docks to add so that a station's swing fits on most days, and on all days."""
+    models = Models(spark, source_dir)
+    return capacity.docks_needed(models.station_daily_swing, models.listed_stations)
+
+
+def underused_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stations with docks that even their worst day did not need."""
+    models = Models(spark, source_dir)
+    return capacity.underused_stations(
+        models.listed_stations, models.station_usage, models.station_daily_swing
+    )
+
+
+def daily_flow_by_capacity_in_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station-day judged against the capacity it had then, instead of today's."""
+    models = Models(spark, source_dir)
+    pulls = capacity_pulls(parse_pulls(read_table(spark, source_dir, "station_feed")))
+    return capacity.daily_flow_by_capacity_in_effect(
+        models.station_daily_net_flow, capacity_history(pulls), models.listed_stations
+    )
+
+
+# Geography
+
+
+def borough_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations, docks, demand and imbalance by borough."""
+    models = Models(spark, source_dir)
+    stations = models.station_balance.join(models.station_borough, "station_id", "left")
+    return geography.borough_rollup(stations)
+
+
+def borough_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips between boroughs, with every trip end placed by its own coordinates."""
+    models = Models(spark, source_dir)
+    return geography.borough_flow_matrix(models.valid_trips, models.borough_index)
+
+
+def grid_cell_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures, arrivals and net flow on a map grid of a hundredth of a degree."""
+    return geography.grid_cell_demand(read_table(spark, source_dir, "trips_raw"))
+
+
+# Summaries
+
+
+def approx_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duration percentiles for every start station and for the network."""
+    return summaries.duration_percentiles(Models(spark, source_dir).fct_trips)
+
+
+def approx_distinct_routes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a sketch per day, and estimate distinct rides and routes of any period from them."""
+    sketches = summaries.daily_sketches(Models(spark, source_dir).fct_trips)
+    return summaries.distinct_counts(Store(spark, output_dir).save("daily_sketches", sketches))
+
+
+def approx_top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The destinations that take at least 5% of a station's trips."""
+    return summaries.top_destinations(Models(spark, source_dir).fct_trips)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import hour_start
 from kickstand.models.endpoints import flow_counts, flow_sums, net_flow, trip_ends
-from kickstand.rules import RIDER_TYPES
+from kickstand.rules import MAX_NET_FLOW_RATE, RIDER_TYPES
 
 _IS_ARRIVAL = {"departures": False, "arrivals": True}
 
@@ -43,6 +43,22 @@ def daily_net_flow(usage: DataFrame) -> DataFrame:
     return days.withColumn("net_flow", net_flow())
 
 
+def bike_type_balance(fact: DataFrame) -> DataFrame:
+    """Departures against arrivals by bike type, and whether the gap is within its tolerance."""
+    tolerances = F.create_map(*(F.lit(part) for pair in MAX_NET_FLOW_RATE.items() for part in pair))
+    rate, max_rate = F.abs(net_flow()) / F.col("departures"), tolerances[F.col("rideable_type")]
+    return (
+        fact.groupBy("rideable_type")
+        .agg(
+            F.count("start_station_id").alias("departures"),
+            F.count("end_station_id").alias("arrivals"),
+        )
+        .where("rideable_type IS NOT NULL AND departures > 0 AND arrivals > 0")
+        .withColumns({"net_flow_rate": rate, "max_rate": max_rate})
+        .withColumn("passed", F.expr("max_rate IS NULL OR net_flow_rate <= max_rate"))
+    )
+
+
 def trip_dates(endpoint_days: DataFrame) -> DataFrame:
     """The dates on which a valid trip began, at a station or not."""
     return endpoint_days.where("is_valid").select("trip_date").distinct()

@@ -49,6 +49,10 @@ class Models:
         tables = map_concurrently(self.spark, materialize, [self[name] for name in names])
         return self.use(**dict(zip(names, tables)))
 
+    def summarized(self) -> Models:
+        """Summarize trip ends by day now, so that id resolution needs no scan of its own."""
+        return self.use(endpoint_days=self.endpoint_days)
+
     def _raw(self, name: str) -> DataFrame:
         if self._source_dir is None:
             raise LookupError(f"{name} was not given, and there is no source folder to read it from")
@@ -173,6 +177,10 @@ class Models:
     def station_daily_net_flow(self) -> DataFrame:
         return flows.daily_net_flow(self.station_usage)
 
+    @cached_property
+    def bike_type_balance(self) -> DataFrame:
+        return flows.bike_type_balance(self.fct_trips)
+
     @cached_property
     def station_events(self) -> DataFrame:
         return flows.station_events(self.fct_trips)

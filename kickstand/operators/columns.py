@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.storage.scratch import materialize_measured
+
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters from recomputing the expensive columns ``names``.
@@ -29,3 +31,9 @@ def with_all_labels(counts: DataFrame, key: str, labels: Sequence[str | int]) ->
     """Give ``counts`` a row of zeros for each label that it lacks."""
     every_label = counts.sparkSession.range(1).select(F.explode(F.lit(list(labels))).alias(key))
     return every_label.join(counts, key, "left").fillna(0)
+
+
+def with_share(rows: DataFrame, amount: str, name: str) -> DataFrame:
+    """Add each row's share of the total ``amount``; null if that total is zero."""
+    table, measured = materialize_measured(rows, total=F.sum(amount))
+    return table.withColumn(name, F.try_divide(amount, F.lit(measured["total"] or 0)))

@@ -1,0 +1,136 @@
+"""Run one batch job on the raw tables in ``source_dir``.
+
+Each job keeps its tables in the store in ``output_dir`` and continues from what it finds there.
+Without an ``output_dir`` it works in a fresh store on shared storage.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kickstand.functions.clock import month_start, trip_seconds
+from kickstand.plans import corrections, loading, recovery
+from kickstand.plans.inputs import current_inputs, monthly_input, source_input, stored_input
+from kickstand.plans.validation import validate
+from kickstand.plans.warehouse import Warehouse, register_views, station_differences
+from kickstand.sources.tables import read_table
+from kickstand.storage.store import Store
+
+
+def load_trip_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load delivered CSV lines into the all-text raw trip table, setting broken lines aside."""
+    lines = read_table(spark, source_dir, "trip_csv_lines")
+    return loading.load_trip_files(Store(spark, output_dir), lines)
+
+
+def load_station_feed(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the stored station list by the entries of each area's newest good feed document."""
+    feed = read_table(spark, source_dir, "station_feed")
+    return loading.load_station_feed(Store(spark, output_dir), feed)
+
+
+def build_warehouse(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build and store the six marts, register all models as views, and return control totals."""
+    warehouse = Warehouse(Store(spark, output_dir))
+    register_views(warehouse.build(current_inputs(warehouse.store, source_dir)))
+    return warehouse.control_totals()
+
+
+def check_warehouse(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the marts up to date, run all data tests on them, and return the stored report."""
+    store = Store(spark, output_dir)
+    models = Warehouse(store).build(current_inputs(store, source_dir))
+    return validate(store, models).report
+
+
+def resume_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stop a build half way, restart it, and show that finished marts were kept."""
+    return recovery.rehearse_restart(spark, source_dir, output_dir)
+
+
+def refresh_feed_and_rebuild(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the station list from the feed, update the marts, and list the changed stations."""
+    store = Store(spark, output_dir)
+    inputs = current_inputs(store, source_dir)
+    old = Warehouse(store).build(inputs)
+    loading.load_station_feed(store, read_table(spark, source_dir, "station_feed"))
+    new = Warehouse(store).build(replace(inputs, stations=stored_input(store, loading.STATION_LIST)))
+    return station_differences(old.agg_station_demand, new.agg_station_demand)
+
+
+def backfill_months(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add further trip files to the marts of the loaded months; return the stations' figures."""
+    store = Store(spark, output_dir)
+    loading.adopt_trips(store, read_table(spark, source_dir, "trips_raw"))
+    inputs = current_inputs(store, source_dir)
+    Warehouse(store).build(inputs)
+    loading.load_trip_files(store, read_table(spark, source_dir, "trip_csv_lines"))
+    models = Warehouse(store).build(replace(inputs, trips=stored_input(store, loading.RAW_TRIPS)))
+    return models.agg_station_demand.select(
+        "station_id",
+        "borough",
+        "capacity",
+        "departures",
+        "arrivals",
+        "net_flow",
+        "n_days",
+        "avg_daily_station_activity",
+        "avg_daily_net_flow",
+        "avg_daily_net_flow_pct",
+        "max_daily_swing",
+    )
+
+
+def incremental_fact_load(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the trips to the stored fact one load month at a time; return it by date and route."""
+    store = Store(spark, output_dir)
+    warehouse = Warehouse(store)
+    trips = monthly_input(read_table(spark, source_dir, "trips_raw"))
+    warehouse.update_fact_stepwise(trips, source_input(spark, source_dir, "station_info"))
+    return (
+        store.read("fct_trips")
+        .groupBy("trip_date", "start_station_id", "end_station_id")
+        .agg(F.count("*").alias("trip_count"), F.sum(trip_seconds()).alias("total_seconds"))
+    )
+
+
+def upsert_trip_corrections(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge revised trip files into the current version of each ride, and say what that changed."""
+    store = Store(spark, output_dir)
+    if corrections.RIDES not in store:
+        corrections.store_current_rides(store, read_table(spark, source_dir, "trips_raw"))
+    return corrections.merge_corrections(store, read_table(spark, source_dir, "trip_csv_lines"))
+
+
+def station_capacity_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge feed pulls into the stored history of each station's dock capacity.
+
+    A first run commits the closed months before it takes on the current one.
+    """
+    store = Store(spark, output_dir)
+    feed = read_table(spark, source_dir, "station_feed")
+    if loading.CAPACITY_HISTORY not in store:
+        current_month = feed.agg(F.max(month_start("fetched_at"))).scalar()
+        loading.merge_feed_pulls(store, feed.where(month_start("fetched_at") < current_month))
+    return loading.merge_feed_pulls(store, feed)

@@ -1,0 +1,103 @@
+"""Run one family of data tests, or one profile, on the raw tables in ``source_dir``.
+
+The rows behind any count are one call away: ``checks.violating_rows(models, check)``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kickstand.models.project import Models
+from kickstand.quality import profiles, suite
+from kickstand.quality.checks import summarize
+from kickstand.sources.tables import read_table
+
+_COLUMN_TEST = ("model", "subject AS column_name", "n_checked", "n_violations")
+
+
+def _all_models(spark: SparkSession, source_dir: str) -> Models:
+    """The models, with those that several tested ones build on computed just once."""
+    return Models(spark, source_dir).summarized().keep("station_daily_swing", "station_borough")
+
+
+def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each model's key: how many values occur more than once, and how many rows too many."""
+    outcomes = summarize(_all_models(spark, source_dir), suite.UNIQUE)
+    return outcomes.selectExpr(*_COLUMN_TEST, "n_bad_rows - n_violations AS n_surplus_rows")
+
+
+def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each required column of each model: how many rows leave it null."""
+    return summarize(_all_models(spark, source_dir), suite.NOT_NULL).selectExpr(*_COLUMN_TEST)
+
+
+def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many unexpected rider and bike types occur, and in how many rows."""
+    outcomes = summarize(Models(spark, source_dir), suite.ACCEPTED_VALUES)
+    return outcomes.selectExpr(*_COLUMN_TEST, "n_bad_rows")
+
+
+def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many trips of the fact name a station that the dimension lacks."""
+    models = Models(spark, source_dir).summarized()
+    return summarize(models, suite.RELATIONSHIPS).selectExpr(*_COLUMN_TEST)
+
+
+def dq_mart_assertions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The marts' own rules: flow arithmetic, null ratios, durations, scope and daily grain."""
+    models = Models(spark, source_dir)
+    # The rules only read the station mart's flow columns, which need no boundaries.
+    models.use(agg_station_demand=models.station_balance)
+    outcomes = summarize(models, suite.MART_ASSERTIONS)
+    return outcomes.selectExpr("name AS check_name", "n_checked", "n_violations")
+
+
+def dq_conservation_by_bike_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether departures and arrivals nearly balance for each bike type."""
+    models = Models(spark, source_dir)
+    # Resolution never turns an id null or the reverse, so it can be left out.
+    return models.use(fct_trips=models.valid_trips).bike_type_balance
+
+
+def dq_network_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether station flows cancel across the network, up to the trips with an unknown end."""
+    models = Models(spark, source_dir)
+    return profiles.network_conservation(models.station_balance, models.valid_trips)
+
+
+def trip_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded, valid and excluded trips against the publisher's totals, file by file."""
+    manifest = read_table(spark, source_dir, "trip_manifest")
+    return profiles.trip_reconciliation(read_table(spark, source_dir, "trips_raw"), manifest)
+
+
+def duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many trips the duration rule keeps and removes, and why."""
+    return profiles.duration_profile(Models(spark, source_dir).stage_trips)
+
+
+def endpoint_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often trips start or end dockless, nowhere or outside the network, by bike type."""
+    return profiles.endpoint_profile(Models(spark, source_dir).stage_trips)
+
+
+def repeated_ride_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rides loaded more than once, telling plain repeats from conflicting versions."""
+    return profiles.repeated_rides(read_table(spark, source_dir, "trips_raw"))
+
+
+def capacity_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of stations with a known capacity, before and after id resolution."""
+    models = Models(spark, source_dir)
+    return profiles.capacity_match_rate(models.station_usage, models.listed_stations)
+
+
+def station_feed_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stations that trips use against the station list, in both directions."""
+    models = Models(spark, source_dir)
+    return profiles.station_feed_coverage(models.dim_stations, models.listed_stations)
+
+
+def merge_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The false imbalances that split ids caused, beside the true figure after merging."""
+    return profiles.merge_impact(Models(spark, source_dir).station_usage)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +90,12 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(F.col(column).cast(kind) for column, kind in declared.items()))
 
 
-def fingerprint(spark: SparkSession, source_dir: str, names: Iterable[str]) -> str:
-    """A value that changes whenever a file of the named tables does. No file is opened."""
+def fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A value that changes whenever a file of the table does. No file is opened."""
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load([table_path(source_dir, name) for name in names])
+        .load(table_path(source_dir, name))
     )
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return listing.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]

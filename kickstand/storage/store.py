@@ -1,7 +1,7 @@
 """A folder of Parquet tables whose changes become visible all at once.
 
 Spark writes every change into a new folder. A small JSON commit then lists the folders that make
-up each table, along with notes such as the last applied batch. A job that dies before its commit
+up each table, along with a note such as the last applied batch. A job that dies before its commit
 has changed nothing, and since no file is overwritten, running readers keep a whole version.
 
     <root>/_commits/0000000007.json
@@ -17,17 +17,18 @@ import logging
 import posixpath
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kickstand.concurrency import map_concurrently
 from kickstand.storage import files
-from kickstand.storage.scratch import new_folder
+from kickstand.storage.scratch import materialize_measured, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,9 +63,10 @@ def replace_dates(
     return Change(table, rows, partition_by, superseded_dates=dates)
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> list[date | None]:
-    """The dates that occur in ``rows``. The calendar bounds their number, not the data."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
+def materialize_with_dates(rows: DataFrame, day: Column | str) -> tuple[DataFrame, list[date]]:
+    """Materialize ``rows`` and list their non-null dates, whose number the calendar bounds."""
+    table, measured = materialize_measured(rows, dates=F.collect_set(day))
+    return table, sorted(measured["dates"])
 
 
 def _folders_of(folders: list[str], dates: Collection[date | None]) -> list[str]:
@@ -79,7 +81,7 @@ class Store:
         self.spark = spark
         self.root = root or new_folder(spark, "store").path
         self._lock = threading.Lock()
-        self._state: dict[str, Any] = {"version": 0, "tables": {}, "notes": {}}
+        self._state: dict[str, Any] = {"version": 0, "tables": {}}
         names = files.list_names(spark, self.path(_COMMITS))
         commits = [name for name in names if name.endswith(".json")]
         if commits:
@@ -92,9 +94,9 @@ class Store:
         """A path beneath the store's root."""
         return posixpath.join(self.root, *parts)
 
-    def note(self, key: str, default: Any = None) -> Any:
-        """What an earlier commit noted under ``key``."""
-        return self._state["notes"].get(key, default)
+    def note(self, table: str) -> Any:
+        """What the commit that last changed a table noted on it, if anything."""
+        return self._state["tables"].get(table, {}).get("note")
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table's current rows, relative to the table's own folder."""
@@ -114,15 +116,19 @@ class Store:
             if empty is None:
                 raise LookupError(f"{self.root} holds no table {table}")
             return self._no_rows(empty)
+        folders = self.folders(table)
+        return self.read_folders(table, folders if dates is None else _folders_of(folders, dates))
+
+    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders, such as those appended since an earlier look."""
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        folders = self.folders(table) if dates is None else _folders_of(self.folders(table), dates)
         if not folders:
             return self._no_rows(schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path(table))
         return reader.parquet(*(self.path(table, name) for name in folders)).select(*schema.names)
 
-    def commit(self, *changes: Change, notes: Mapping[str, Any] | None = None) -> None:
-        """Write the changes, then publish them and the notes in one step."""
+    def commit(self, *changes: Change, note: Any = None) -> None:
+        """Write the changes, then publish them in one step, each with the JSON value ``note``."""
         written = map_concurrently(self.spark, self.write, changes)
         with self._lock:
             tables = dict(self._state["tables"])
@@ -130,10 +136,10 @@ class Store:
                 tables[change.table] = {
                     "schema": change.rows.schema.jsonValue(),
                     "folders": self._surviving_folders(change) + folders,
+                    "note": note,
                 }
             version = self._state["version"] + 1
-            noted = {**self._state["notes"], **(notes or {})}
-            state = {"version": version, "tables": tables, "notes": noted}
+            state = {"version": version, "tables": tables}
             commit = self.path(_COMMITS, f"{version:010d}.json")
             files.create_text(self.spark, commit, json.dumps(state))
             self._state = state

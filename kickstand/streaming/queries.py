@@ -1,0 +1,61 @@
+"""Replay the raw tables in ``source_dir`` through one streaming job and return its stored output.
+
+To follow live data instead, hand the same job to ``runner.start`` with ``runner.follow``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kickstand.models.project import Models
+from kickstand.storage.store import Store
+from kickstand.streaming.feed import FeedChanges
+from kickstand.streaming.runner import replay
+from kickstand.streaming.stations import HourlyFlow, IdleSpells, SwingAlerts
+from kickstand.streaming.trips import DailyRideCounts, TripIngest
+
+
+def stream_trip_ingest(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load arriving trips into a typed table, dropping redelivered copies."""
+    return replay(TripIngest(), source_dir, Store(spark, output_dir))
+
+
+def stream_daily_trips(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep daily ride counts current as late and corrected rides arrive."""
+    return replay(DailyRideCounts(), source_dir, Store(spark, output_dir))
+
+
+def stream_station_hourly_flow(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each station's hourly departures, arrivals and net flow current."""
+    job = HourlyFlow(Models(spark, source_dir).aliases)
+    return replay(job, source_dir, Store(spark, output_dir))
+
+
+def stream_swing_alerts(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Alert at the moment a station's bike count has moved through more than its capacity."""
+    models = Models(spark, source_dir)
+    job = SwingAlerts(models.aliases, models.listed_stations)
+    return replay(job, source_dir, Store(spark, output_dir))
+
+
+def stream_idle_spells(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Detect stations that fall silent for a day or more, a sign of an outage."""
+    job = IdleSpells(Models(spark, source_dir).aliases)
+    return replay(job, source_dir, Store(spark, output_dir))
+
+
+def stream_feed_changes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn feed pulls into a log of stations added, removed and resized."""
+    return replay(FeedChanges(), source_dir, Store(spark, output_dir))
