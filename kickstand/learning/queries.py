@@ -1,0 +1,47 @@
+"""Train one model on the raw tables in ``source_dir``.
+
+Models and their held-out quality go to the store in ``output_dir``, or to a fresh one on shared
+storage if none is named.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kickstand.learning.duration import predict_durations
+from kickstand.learning.forecast import backtest_forecast
+from kickstand.learning.rider_type import score_rider_types
+from kickstand.learning.usage_clusters import cluster_stations, usage_profiles
+from kickstand.models.project import Models
+from kickstand.storage.store import Store
+
+
+def station_usage_clusters(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stations in four groups by the shape of their day, with their distance from its centre."""
+    profiles = usage_profiles(Models(spark, source_dir).station_events)
+    return cluster_stations(Store(spark, output_dir), profiles)
+
+
+def rider_type_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The chance that each trip of the last 14 days is a casual rider's, learned from earlier ones."""
+    return score_rider_types(Store(spark, output_dir), Models(spark, source_dir).fct_trips)
+
+
+def trip_duration_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The expected duration of each trip of the last 14 days, learned from earlier ones."""
+    return predict_durations(Store(spark, output_dir), Models(spark, source_dir).fct_trips)
+
+
+def station_demand_forecast(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each station's forecast and true departures on the last seven loaded days."""
+    models = Models(spark, source_dir)
+    store = Store(spark, output_dir)
+    return backtest_forecast(store, models.station_daily_net_flow, models.trip_dates)

@@ -1,0 +1,55 @@
+"""Run one network analysis on the raw tables in ``source_dir``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kickstand.models.project import Models
+from kickstand.network import dockless, rebalancing, structure, trucks
+
+
+def station_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where bikes tend to gather when they follow the observed trips (weighted PageRank)."""
+    models = Models(spark, source_dir)
+    return structure.station_flow_rank(models.dim_stations, models.fct_trips)
+
+
+def corridor_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The separate sub-networks that regular riding holds together."""
+    models = Models(spark, source_dir)
+    return structure.corridor_components(models.dim_stations, models.fct_trips)
+
+
+def ride_times_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shortest typical riding time from the busiest station to every other."""
+    models = Models(spark, source_dir)
+    return structure.ride_times_from_hub(models.dim_stations, models.fct_trips)
+
+
+def rebalancing_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zones for rebalancing crews that keep most trips inside, beside the boroughs."""
+    models = Models(spark, source_dir)
+    return structure.rebalancing_zones(models.dim_stations, models.fct_trips, models.station_borough)
+
+
+def rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily list of bikes to move from filling to draining stations, nearest first."""
+    models = Models(spark, source_dir)
+    return rebalancing.rebalancing_moves(models.station_balance, models.station_info)
+
+
+def safe_intraday_rebalancing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Same-day truck routes that keep watch-list stations from running empty or full."""
+    models = Models(spark, source_dir).summarized()
+    return trucks.plan_routes(models.station_instants, models.station_balance)
+
+
+def dockless_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Areas where bikes are often left outside stations: candidate sites for new ones."""
+    return dockless.dockless_hotspots(Models(spark, source_dir).trips_raw)
+
+
+def dockless_nearest_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dockless trip ends, credited to the nearest active station however far it is."""
+    models = Models(spark, source_dir)
+    return dockless.dockless_nearest_station(models.trips_raw, models.station_info)

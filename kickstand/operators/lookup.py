@@ -17,6 +17,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark ``table`` for a broadcast join if it is within the limit, else for a shuffled one."""
+    is_small = measured_bytes <= broadcast_limit(table.sparkSession)
+    return table.hint("broadcast" if is_small else "merge")
+
+
 class Lookup:
     """A table with at most one row per ``key``, computed and measured once.
 
