@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.storage.scratch import materialize_counted
+from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Store
 
 CENTRES = "station_cluster_centres"
@@ -40,15 +40,15 @@ def usage_profiles(events: DataFrame, min_events: int = 50) -> DataFrame:
 
 def cluster_stations(store: Store, profiles: DataFrame, k: int = 4) -> DataFrame:
     """Assign profiles to ``k`` clusters by k-means, and store the clusters' mean profiles."""
-    profiles, n_stations = materialize_counted(profiles.sortWithinPartitions("station_id"))
-    if n_stations:
+    profiles = materialize(profiles.sortWithinPartitions("station_id"))
+    if len(profiles.select("profile").distinct().take(k + 1)) > k:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        learner = KMeans(k=k, predictionCol="cluster_id", seed=1, maxIter=100)
+        learner = KMeans(k=k, predictionCol="cluster_id", seed=1, initSteps=k, maxIter=100)
         members = learner.fit(vectors).transform(vectors)
     else:
         members = profiles.withColumn("cluster_id", F.lit(0))
 
-    # k-means can leave a cluster empty. The worst placed station then starts it anew.
+    # A cluster that is still empty is started with the worst placed profile, if any differs.
     while True:
         mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
         centres = store.save(CENTRES, members.groupBy("cluster_id").agg(mean.alias("centre")))

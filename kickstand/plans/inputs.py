@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kickstand.concurrency import map_concurrently
 from kickstand.functions.clock import month_start
 from kickstand.plans.loading import ADOPTED_FILES, RAW_TRIPS, STATION_LIST
-from kickstand.sources.tables import fingerprint, read_table
+from kickstand.sources.tables import fingerprint, read_table, table_path
+from kickstand.storage import files
 from kickstand.storage.store import Store
 
 
@@ -62,10 +63,13 @@ def monthly_input(trips_raw: DataFrame) -> Input:
 def current_inputs(store: Store, source_dir: str) -> Inputs:
     """The source folder's tables, except those that the store has come to hold itself.
 
-    It holds the trips once it has adopted them for a backfill, and the station list once that was
-    refreshed from the feed.
+    It holds the station list once that was loaded from the feed. It holds the trips once it has
+    adopted the source folder's for a backfill, or if all its trips were loaded from files.
     """
-    is_held = {RAW_TRIPS: ADOPTED_FILES in store, STATION_LIST: STATION_LIST in store}
+    has_own_trips = RAW_TRIPS in store and (
+        ADOPTED_FILES in store or not files.exists(store.spark, table_path(source_dir, RAW_TRIPS))
+    )
+    is_held = {RAW_TRIPS: has_own_trips, STATION_LIST: STATION_LIST in store}
 
     def choose(table: str) -> Input:
         if is_held.get(table):

@@ -126,6 +126,10 @@ class Warehouse:
             self.update_fact(Input(applied + pending[:n_more], trips.read), stations)
         self.update_fact(trips, stations)
 
+    def invalidate(self) -> None:
+        """Have the next build redo everything, as it must after a rule was changed."""
+        self.store.clear_notes(*_SUMMARIES, *MARTS)
+
     def control_totals(self) -> DataFrame:
         """Each stored mart's number of rows, and a sum by which two builds can be compared."""
         checked = {

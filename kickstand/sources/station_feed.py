@@ -13,14 +13,14 @@ _DOCUMENT = f"struct<data: struct<stations: array<{_ENTRY}>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_documents(spark: SparkSession, path: str, area_id: int) -> DataFrame:
-    """One area's downloaded JSON files as pulls, each fetched when its file was written."""
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Downloaded JSON files as pulls. A folder is an area, and a file's time is its pull's."""
     return (
         spark.read.format("binaryFile")
         .load(path)
         .select(
             F.xxhash64("path", "modificationTime").alias("pull_id"),
-            F.lit(area_id).cast("long").alias("area_id"),
+            F.xxhash64(F.regexp_replace("path", "[^/]*$", "")).alias("area_id"),
             F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
             F.lit(200).alias("http_status"),
             F.col("content").cast("string").alias("body"),

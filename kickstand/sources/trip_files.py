@@ -19,6 +19,9 @@ _HEADER = r'^(?:ride_id|"ride_id")(?:,|\z)'
 
 _SCHEMA = ", ".join(f"{column} string" for column in TRIP_FILE_COLUMNS)
 
+# ``from_csv`` takes U+FFFF for a line end and can lose NUL, so these are escaped while it reads.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"), ("\x00", "\ufffe2"))
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files, plain or compressed, as ``(file_name, line_no, line_text)``.
@@ -51,12 +54,17 @@ def _is_data() -> Column:
 
 def trip_records(lines: DataFrame) -> DataFrame:
     """The well-formed lines as text columns, with empty fields null, and their ``source_file``."""
-    records = lines.where(_is_data() & F.col("line_text").rlike(_RECORD)).select(
-        F.from_csv("line_text", _SCHEMA, {"escape": '"'}).alias("record"),
-        F.col("file_name").alias("source_file"),
+    text, fields = F.col("line_text"), [blank_to_null(f"record.{n}") for n in TRIP_FILE_COLUMNS]
+    for plain, escaped in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    for plain, escaped in reversed(_ESCAPES):
+        fields = [F.replace(field, F.lit(escaped), F.lit(plain)) for field in fields]
+    return (
+        lines.where(_is_data() & F.col("line_text").rlike(_RECORD))
+        .withColumn("record", F.from_csv(text, _SCHEMA, {"escape": '"'}))
+        .select(*fields, "file_name")
+        .toDF(*TRIP_FILE_COLUMNS, "source_file")
     )
-    fields = (blank_to_null(f"record.{column}").alias(column) for column in TRIP_FILE_COLUMNS)
-    return records.select(*fields, "source_file")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

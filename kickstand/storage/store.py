@@ -131,18 +131,22 @@ class Store:
         """Write the changes, then publish them in one step, each with the JSON value ``note``."""
         written = map_concurrently(self.spark, self.write, changes)
         with self._lock:
-            tables = dict(self._state["tables"])
-            for change, folders in zip(changes, written):
-                tables[change.table] = {
-                    "schema": change.rows.schema.jsonValue(),
-                    "folders": self._surviving_folders(change) + folders,
-                    "note": note,
+            self._publish(
+                {
+                    change.table: {
+                        "schema": change.rows.schema.jsonValue(),
+                        "folders": self._surviving_folders(change) + folders,
+                        "note": note,
+                    }
+                    for change, folders in zip(changes, written)
                 }
-            version = self._state["version"] + 1
-            state = {"version": version, "tables": tables}
-            commit = self.path(_COMMITS, f"{version:010d}.json")
-            files.create_text(self.spark, commit, json.dumps(state))
-            self._state = state
+            )
+
+    def clear_notes(self, *tables: str) -> None:
+        """Drop the notes on these tables, and leave their rows as they are."""
+        with self._lock:
+            stored = self._state["tables"]
+            self._publish({name: stored[name] | {"note": None} for name in tables if name in stored})
 
     def write(self, change: Change) -> list[str]:
         """Write a change's rows without publishing them, and return their folders."""
@@ -169,6 +173,12 @@ class Store:
         log.log(level, "%s: %d rows, kept in %s", table, n_rows, self.root)
         return n_rows
 
+    def _publish(self, entries: dict[str, dict]) -> None:
+        version = self._state["version"] + 1
+        state = {"version": version, "tables": self._state["tables"] | entries}
+        files.create_text(self.spark, self.path(_COMMITS, f"{version:010d}.json"), json.dumps(state))
+        self._state = state
+
     def _surviving_folders(self, change: Change) -> list[str]:
         if change.supersedes_all:
             return []
