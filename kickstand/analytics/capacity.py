@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from kickstand.analytics.imbalance import is_breach, is_on_watchlist
 from kickstand.concurrency import map_concurrently
+from kickstand.functions.clock import is_weekend
 from kickstand.models.endpoints import activity, is_out_of_network
+from kickstand.models.swing import STATION_DAY
 from kickstand.operators.ranking import with_position, with_rank
 from kickstand.storage.scratch import materialize
 
@@ -78,9 +80,41 @@ def docks_needed(swings: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
+def opening_stock_targets(count_ranges: DataFrame, capacities: DataFrame) -> DataFrame:
+    """The bikes to leave at each station overnight, before weekdays and before weekend days.
+
+    A day is served if no rider would have lacked a bike or a dock, which holds for an interval of
+    opening stocks. The target is the least stock that lies in the most of these intervals; it is
+    null if no stock serves any day.
+    """
+    group = ["station_id", "is_weekend", "capacity"]
+    days = (
+        count_ranges.groupBy(STATION_DAY)
+        .agg(F.expr("greatest(-min(low), 0) AS fewest"), F.expr("greatest(max(high), 0) AS gain"))
+        .join(capacities.where("capacity > 0"), "station_id")
+        .withColumns({"is_weekend": is_weekend("event_date"), "most": F.expr("capacity - gain")})
+    )
+    n_served = F.sum(F.expr("if(fewest <= most, step, 0)"))
+    best = "min_by(stock, (-n_served, stock)) FILTER (WHERE n_served > 0)"
+    return (
+        days.selectExpr("*", "stack(2, fewest, 1, most + 1, -1) AS (stock, step)")
+        .withColumn("n_served", n_served.over(Window.partitionBy(group).orderBy("stock")))
+        .where("step = 1")
+        .groupBy(group)
+        .agg(
+            F.count("*").alias("days_observed"),
+            F.expr(best).alias("opening_bikes"),
+            F.max("n_served").alias("days_served"),
+            F.expr("count_if(capacity div 2 BETWEEN fewest AND most) AS days_served_half_full"),
+        )
+    )
+
+
 def underused_stations(listed: DataFrame, daily_flow: DataFrame, swings: DataFrame) -> DataFrame:
     """The listed stations with docks that even their worst day did not need, unused ones too."""
-    volumes = daily_flow.groupBy("station_id").agg(F.sum(activity()).alias("total_station_activity"))
+    volumes = daily_flow.groupBy("station_id").agg(
+        F.sum(activity()).alias("total_station_activity")
+    )
     worst = swings.groupBy("station_id").agg(
         F.max("day_swing").alias("max_daily_swing"), F.max("event_date").alias("last_used_date")
     )

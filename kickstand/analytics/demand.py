@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import day_name, hour_start, month_start, trip_seconds
-from kickstand.models.endpoints import activity, flow_counts, net_flow
+from kickstand.models.endpoints import activity, flow_counts, flow_sums, net_flow
 from kickstand.models.marts import ROUTE
 from kickstand.operators.columns import union_all, with_share
-from kickstand.operators.ranking import top
+from kickstand.operators.ranking import top, with_position
 from kickstand.operators.running import summarize_slices
 from kickstand.storage.scratch import materialize
 
@@ -26,7 +26,9 @@ def top_routes(route_measures: DataFrame, stations: DataFrame, n: int = 100) ->
         end = (f"{side}_station_id", f"{side}_station_name")
         leaders = leaders.join(stations.select("station_id", "station_name").toDF(*end), end[0])
         described.extend(end)
-    return leaders.select("route_rank", *described, "trip_count", "avg_duration_minutes", "trip_share")
+    return leaders.select(
+        "route_rank", *described, "trip_count", "avg_duration_minutes", "trip_share"
+    )
 
 
 def busiest_stations(demand: DataFrame, n: int = 10) -> DataFrame:
@@ -41,6 +43,22 @@ def busiest_stations(demand: DataFrame, n: int = 10) -> DataFrame:
     return union_all(map(leaders, VOLUME_MEASURES))
 
 
+def demand_concentration(demand: DataFrame) -> DataFrame:
+    """The share of all activity, and of all docks, in each tenth of the stations, busiest first."""
+    stations = demand.select("station_id", "capacity", "total_station_activity")
+    ranked = with_position(stations, [F.desc("total_station_activity"), "station_id"], "place")
+    deciles = (
+        ranked.withColumn("n_places", ranked.agg(F.max("place")).scalar())
+        .groupBy(F.expr("int((place - 1) * 10 div n_places + 1) AS decile"))
+        .agg(
+            F.count("*").alias("n_stations"),
+            F.sum("total_station_activity").alias("activity"),
+            F.zeroifnull(F.sum("capacity")).alias("docks"),
+        )
+    )
+    return with_share(with_share(deciles, "activity", "activity_share"), "docks", "dock_share")
+
+
 def demand_by_station_hour(events: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Each station's departures and arrivals by weekday and hour, summed over all weeks."""
     slot = {"day_of_week": day_name("event_date"), "event_hour": F.hour("event_at")}
@@ -54,6 +72,18 @@ def demand_by_station_hour(events: DataFrame, boroughs: DataFrame) -> DataFrame:
     )
 
 
+def demand_by_borough_hour(station_hours: DataFrame) -> DataFrame:
+    """Each borough's weekly rhythm, and the surplus that piles up at its filling stations.
+
+    Where ``station_surplus`` is well above the net flow, trucks need not leave the borough.
+    """
+    return station_hours.groupBy("borough", "day_of_week", "event_hour").agg(
+        *flow_sums(),
+        F.sum("net_flow").alias("net_flow"),
+        F.sum(F.greatest("net_flow", F.lit(0))).alias("station_surplus"),
+    )
+
+
 def demand_cube(fact: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Totals for every subset of ``DASHBOARD_FILTERS``; ``rolled_up`` has a bit per one left out.
 
@@ -71,7 +101,11 @@ def demand_cube(fact: DataFrame, boroughs: DataFrame) -> DataFrame:
             (F.sum("seconds") / F.sum("n_trips") / 60).alias("avg_duration_minutes"),
         )
         .select(
-            "rolled_up", *DASHBOARD_FILTERS, "trip_count", "n_start_stations", "avg_duration_minutes"
+            "rolled_up",
+            *DASHBOARD_FILTERS,
+            "trip_count",
+            "n_start_stations",
+            "avg_duration_minutes",
         )
     )
 
@@ -79,14 +113,14 @@ def demand_cube(fact: DataFrame, boroughs: DataFrame) -> DataFrame:
 def station_month_over_month(daily_flow: DataFrame, dates: DataFrame) -> DataFrame:
     """Each station's activity per loaded day of a month, and its ratio to the month before."""
     month = month_start("trip_date").alias("month_start")
-    loaded_days = dates.groupBy(month).agg(F.count("*").alias("n_days"))
+    calendar_months = dates.groupBy(month).agg(F.count("*").alias("n_days"))
     months = Window.partitionBy("station_id").orderBy("month_start")
     follows_on = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     growth = F.col("avg_daily_activity") / F.lag("avg_daily_activity").over(months)
     return (
         daily_flow.groupBy("station_id", month)
         .agg(F.sum(activity()).alias("activity"), F.sum("net_flow").alias("net_flow"))
-        .join(loaded_days, "month_start")
+        .join(F.broadcast(calendar_months), "month_start")
         .select("station_id", "month_start", "activity", "net_flow", "n_days")
         .withColumn("avg_daily_activity", F.col("activity") / F.col("n_days"))
         .withColumn("growth_ratio", F.when(follows_on, growth))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.analytics import capacity, demand, findings, geography, imbalance, riders, summaries
-from kickstand.models import marts
+from kickstand.models import marts, swing
 from kickstand.models.capacity_history import capacity_history, capacity_pulls
 from kickstand.models.project import Models
 from kickstand.sources.station_feed import parse_pulls
 from kickstand.sources.tables import read_table
+from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Store
 
 
@@ -26,7 +27,7 @@ def findings_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 most ridden station-to-station routes."""
-    models = Models(spark, source_dir).summarized()
+    models = Models(spark, source_dir).prepare("endpoint_days")
     return demand.top_routes(marts.route_measures(models.fct_trips), models.dim_stations)
 
 
@@ -35,12 +36,22 @@ def busiest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.busiest_stations(Models(spark, source_dir).station_balance)
 
 
+def demand_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of all activity, and of all docks, each tenth of the stations holds."""
+    return demand.demand_concentration(Models(spark, source_dir).station_balance)
+
+
 def demand_by_station_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each station's weekly rhythm of departures and arrivals, with its borough."""
     models = Models(spark, source_dir)
     return demand.demand_by_station_hour(models.station_events, models.station_borough)
 
 
+def demand_by_borough_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each borough's weekly rhythm, and how much of its imbalance stays within it."""
+    return demand.demand_by_borough_hour(demand_by_station_hour(spark, source_dir))
+
+
 def demand_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals for every combination of the dashboard's borough, rider, bike and weekend filters."""
     models = Models(spark, source_dir)
@@ -153,6 +164,13 @@ def docks_needed(spark: SparkSession, source_dir: str) -> DataFrame:
     return capacity.docks_needed(models.station_daily_swing, models.listed_stations)
 
 
+def opening_stock_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The overnight stock with which each station gets through most days without a truck."""
+    models = Models(spark, source_dir)
+    ranges = swing.count_ranges(models.station_instants)
+    return capacity.opening_stock_targets(ranges, models.listed_stations)
+
+
 def underused_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stations with docks that even their worst day did not need."""
     models = Models(spark, source_dir)
@@ -166,7 +184,7 @@ def daily_flow_by_capacity_in_effect(spark: SparkSession, source_dir: str) -> Da
     models = Models(spark, source_dir)
     pulls = capacity_pulls(parse_pulls(read_table(spark, source_dir, "station_feed")))
     return capacity.daily_flow_by_capacity_in_effect(
-        models.station_daily_net_flow, capacity_history(pulls), models.listed_stations
+        models.station_daily_net_flow, capacity_history(materialize(pulls)), models.listed_stations
     )
 
 
@@ -175,7 +193,7 @@ def daily_flow_by_capacity_in_effect(spark: SparkSession, source_dir: str) -> Da
 
 def borough_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations, docks, demand and imbalance by borough."""
-    models = Models(spark, source_dir)
+    models = Models(spark, source_dir).prepare("station_balance", "borough_index")
     stations = models.station_balance.join(models.station_borough, "station_id", "left")
     return geography.borough_rollup(stations)
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import month_start
 from kickstand.models.marts import ROUTE, between_stations
+from kickstand.operators.lookup import Lookup
+from kickstand.operators.skew import materialize_sized
 
 # Sketches of 2**14 registers take about 16 KB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -68,10 +70,13 @@ def top_destinations(fact: DataFrame, min_percent: int = 5) -> DataFrame:
 
     Route counts combine inside each task just as a frequency sketch would, so they are exact.
     """
-    routes = between_stations(fact).groupBy(ROUTE).agg(F.count("*").alias("estimated_trips"))
+    routes, size = materialize_sized(
+        between_stations(fact).groupBy(ROUTE).agg(F.count("*").alias("estimated_trips"))
+    )
     totals = routes.groupBy("start_station_id").agg(F.sum("estimated_trips").alias("station_trips"))
     return (
-        routes.join(totals, "start_station_id")
+        Lookup(totals, "start_station_id", size_bound=size)
+        .attach(routes, "start_station_id")
         .where(F.col("estimated_trips") * 100 >= F.col("station_trips") * min_percent)
         .select(*ROUTE, "station_trips", "estimated_trips")
     )

@@ -14,7 +14,7 @@ _PACKAGES = ("models", "quality", "analytics", "network", "learning", "plans", "
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of each package's ``queries`` module. All take a session and a folder."""
+    """The public functions of each package's ``queries`` module."""
     modules = (import_module(f"kickstand.{package}.queries") for package in _PACKAGES)
     return {
         name: member

@@ -15,6 +15,7 @@ from kickstand.plans import loading
 from kickstand.plans.inputs import current_inputs
 from kickstand.plans.validation import validate
 from kickstand.plans.warehouse import Warehouse, register_views
+from kickstand.quality.suite import MUCH_TESTED_VIEWS
 from kickstand.session import start_session
 from kickstand.sources.station_feed import read_documents
 from kickstand.sources.tables import SourceSchemaError
@@ -44,7 +45,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the data tests on up-to-date marts; exit with 1 if any fails."""
     store = Store(spark, options.store)
-    verdict = validate(store, Warehouse(store).build(current_inputs(store, options.source)))
+    models = Warehouse(store).build(current_inputs(store, options.source))
+    verdict = validate(store, models.keep(*MUCH_TESTED_VIEWS))
     _show(verdict.report.orderBy("passed", "test_kind", "test_name"))
     return SUCCESS if verdict.passed else TESTS_FAILED
 

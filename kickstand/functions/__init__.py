@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions, all of Spark's own functions, so they run in generated JVM code.
+
+They take column names or SQL expressions and are themselves written as SQL text. Every ``Column``
+operation is a call from Python into the JVM, and these helpers are part of nearly every plan.
+"""

@@ -5,27 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+# A trip's duration in whole seconds, which sum exactly where minutes do not.
+TRIP_SECONDS = "CAST(rint(trip_duration_minutes * 60) AS bigint)"
 
 
 def seconds_between(start: str, end: str) -> Column:
     """The time from ``start`` to ``end``, cut toward zero to whole seconds."""
-    return (F.col(end) - F.col(start)).cast("long")
+    return F.expr(f"CAST({end} - {start} AS bigint)")
 
 
 def trip_seconds() -> Column:
-    """A trip's duration in whole seconds, which sum exactly where minutes do not."""
-    return F.rint(F.col("trip_duration_minutes") * 60).cast("long")
-
-
-def at_hour(day: Column, hour: Column) -> Column:
-    """The instant ``hour`` hours after the midnight that begins ``day``."""
-    return F.timestamp_add("HOUR", hour, day.cast("timestamp_ntz"))
+    """``TRIP_SECONDS`` as a column."""
+    return F.expr(TRIP_SECONDS)
 
 
 def hour_start(time: str) -> Column:
     """The beginning of the clock hour. ``date_trunc`` would apply daylight saving."""
-    return at_hour(F.to_date(time), F.hour(time))
+    return F.expr(f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS timestamp_ntz))")
 
 
 def month_start(time: Column | str) -> Column:
@@ -33,11 +31,12 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
-def day_name(day: Column | str) -> Column:
+def day_name(day: str) -> Column:
     """The English name of a date's weekday."""
-    return F.get(F.lit(DAY_NAMES), F.weekday(day))
+    names = ", ".join(f"'{name}'" for name in DAY_NAMES)
+    return F.expr(f"array({names})[weekday({day})]")
 
 
-def is_weekend(day: Column | str) -> Column:
+def is_weekend(day: str) -> Column:
     """Whether a date is a Saturday or a Sunday."""
-    return F.weekday(day) >= DAY_NAMES.index("Saturday")
+    return F.expr(f"weekday({day}) >= {DAY_NAMES.index('Saturday')}")

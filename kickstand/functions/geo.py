@@ -14,17 +14,22 @@ _Z_ORDER_BITS = 28
 
 def great_circle(a: Position, b: Position, radius: float = EARTH_RADIUS_METRES) -> Column:
     """The haversine distance in the unit of ``radius``; null if a coordinate is."""
-    lat_a, lng_a, lat_b, lng_b = (F.radians(name) for name in (*a, *b))
-    north, east = F.sin((lat_b - lat_a) / 2), F.sin((lng_b - lng_a) / 2)
-    haversine = north * north + F.cos(lat_a) * F.cos(lat_b) * east * east
+    (lat_a, lng_a), (lat_b, lng_b) = a, b
+    north, east = (
+        f"pow(sin(radians({to} - {since}) / 2), 2)"
+        for to, since in ((lat_b, lat_a), (lng_b, lng_a))
+    )
+    haversine = f"{north} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east}"
     # The absolute values absorb floating-point overshoot for equal and for opposite points.
-    return F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine))) * (2 * radius)
+    half_angle = f"atan2(sqrt(abs({haversine})), sqrt(abs(1 - ({haversine}))))"
+    return F.expr(f"{half_angle} * {2 * radius}D")
 
 
-def unit_vector(position: Position) -> tuple[Column, Column, Column]:
-    """The position on the unit sphere, where straight distances order like great-circle ones."""
-    lat, lng = (F.radians(name) for name in position)
-    return F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)
+def unit_vector(position: Position) -> dict[str, Column]:
+    """``x``, ``y`` and ``z`` on the unit sphere, where chords order like arcs."""
+    lat, lng = (f"radians({name})" for name in position)
+    axes = {"x": f"cos({lat}) * cos({lng})", "y": f"cos({lat}) * sin({lng})", "z": f"sin({lat})"}
+    return {axis: F.expr(value) for axis, value in axes.items()}
 
 
 def z_order(lat: Column, lng: Column) -> Column:

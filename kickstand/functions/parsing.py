@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 # A bare cast would also take "2025-5-1", " 1e3" or "NaN", so the shape is checked first.
 _WALL_CLOCK = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
-_PLAIN_DECIMAL = r"^-?\d++(?:\.\d++)?\z"
+_PLAIN_DECIMAL = r"^-?\d+(?:\.\d+)?\z"
+
+
+def _if_shaped(name: str, pattern: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN {name} RLIKE r'{pattern}' THEN {value} END")
 
 
 def blank_to_null(name: str) -> Column:
     """The text column ``name``, with empty text as null."""
-    return F.nullif(name, F.lit(""))
+    return F.expr(f"if({name} = '', NULL, {name})")
 
 
 def parse_wall_clock(name: str) -> Column:
     """Read ``YYYY-MM-DD HH:MM:SS[.ffffff]`` as a time without a zone."""
-    text = F.col(name)
-    return F.when(text.rlike(_WALL_CLOCK), text.try_cast("timestamp_ntz"))
+    return _if_shaped(name, _WALL_CLOCK, f"try_cast({name} AS timestamp_ntz)")
 
 
 def parse_decimal(name: str) -> Column:
     """Read an optional minus, digits and an optional fraction as a double."""
-    text = F.col(name)
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+    return _if_shaped(name, _PLAIN_DECIMAL, f"try_cast({name} AS double)")
 
 
 def grid_index(name: str, digits: int) -> Column:
@@ -32,8 +34,8 @@ def grid_index(name: str, digits: int) -> Column:
 
     Going through a double would move points that lie on a grid line: 41.29 * 100 is 4128.99...
     """
-    text = F.col(name)
-    whole, fraction = (F.split_part(text, F.lit("."), F.lit(part)) for part in (1, 2))
-    towards_zero = F.concat(whole, F.rpad(fraction, digits, "0")).try_cast("long")
-    was_raised = text.startswith("-") & (F.length(F.rtrim(fraction, F.lit("0"))) > digits)
-    return F.when(text.rlike(_PLAIN_DECIMAL), towards_zero - was_raised.cast("long"))
+    whole, fraction = (f"split_part({name}, '.', {part})" for part in (1, 2))
+    toward_zero = f"try_cast({whole} || rpad({fraction}, {digits}, '0') AS bigint)"
+    was_cut = f"length(trim(TRAILING '0' FROM {fraction})) > {digits}"
+    floor = f"{toward_zero} - int(startswith({name}, '-') AND {was_cut})"
+    return _if_shaped(name, _PLAIN_DECIMAL, floor)

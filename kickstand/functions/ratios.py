@@ -6,21 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def scaled_ratio(numerator: Column, denominator: Column, digits: int = 0) -> Column:
-    """``numerator / denominator * 10**digits`` as the nearest integer, halves away from zero.
+def rounded_ratio(numerator: str, denominator: str, digits: int) -> Column:
+    """The quotient to ``digits`` decimals, halves away from zero; null if it is undefined.
 
-    Null if an operand is null or the denominator is zero. Only the remainder is scaled before
-    dividing, so large numerators do not overflow.
+    The division is decimal. In binary, 201 / 200 lies just below the half and could round down.
     """
-    scale = 10**digits
-    top = F.abs(numerator.cast("long"))
-    bottom = F.nullifzero(F.abs(denominator.cast("long")))
-    whole = F.call_function("div", top, bottom)
-    fraction = F.call_function("div", top % bottom * (2 * scale) + bottom, bottom * 2)
-    size = whole * scale + fraction
-    return F.when((numerator < 0) == (denominator < 0), size).otherwise(-size)
-
-
-def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
-    """The exact quotient rounded to ``digits`` decimals, halves away from zero, as a double."""
-    return scaled_ratio(numerator, denominator, digits) / 10**digits
+    top, bottom = (f"CAST({operand} AS decimal(20))" for operand in (numerator, denominator))
+    return F.expr(f"double(round(try_divide({top}, {bottom}), {digits}))")

@@ -1 +1 @@
-"""Models learned from trips. Predictive ones train on earlier dates and are tested on later ones."""
+"""Models learned from trips. Predictions are tested on dates later than those trained on."""

@@ -60,7 +60,9 @@ def predict_durations(store: Store, fact: DataFrame, n_held_out: int = 14) -> Da
         learner = LinearRegression(solver="normal", regParam=1e-4)
         examples = with_features(training).withColumn("label", F.log(minutes))
         model, path = store_model(store, NAME, learner.fit(examples))
-        bounded = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_TRIP_MINUTES)), F.lit(MAX_TRIP_MINUTES))
+        bounded = F.least(
+            F.greatest(F.exp("prediction"), F.lit(MIN_TRIP_MINUTES)), F.lit(MAX_TRIP_MINUTES)
+        )
         scored = model.transform(with_features(trips)).withColumn("predicted_minutes", bounded)
 
     baseline = training.agg(F.median(minutes)).scalar()

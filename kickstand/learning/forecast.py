@@ -36,7 +36,7 @@ def forecast_departures(history: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     mass = F.sum(F.col("departures") * F.col("weight"))
     median_day = F.percentile("departures", 0.5, F.ceil(F.col("weight") * 1e6))
-    network = (
+    two_day_types = (
         weighted.groupBy("for_weekend", "trip_date", "weight")
         .agg(F.sum("departures").alias("departures"))
         .groupBy("for_weekend")
@@ -45,7 +45,7 @@ def forecast_departures(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     return (
         weighted.groupBy("station_id", "for_weekend")
         .agg(mass.alias("mass"))
-        .join(network, "for_weekend")
+        .join(F.broadcast(two_day_types), "for_weekend")
         .withColumn("trip_date", F.explode(F.lit(list(dates)).cast("array<date>")))
         .where(is_weekend("trip_date") == F.col("for_weekend"))
         .selectExpr(*_STATION_DAY, "mass * trips_per_mass AS predicted_departures")
@@ -68,7 +68,9 @@ def backtest_forecast(
     )
     stored = store.save(NAME, forecasts)
 
-    week_before = counts.selectExpr("station_id", "trip_date + 7 AS trip_date", "departures AS naive")
+    week_before = counts.selectExpr(
+        "station_id", "trip_date + 7 AS trip_date", "departures AS naive"
+    )
     quality = stored.join(week_before, _STATION_DAY, "left").selectExpr(
         "count(*) AS n_forecasts",
         "avg(abs(predicted_departures - departures)) AS mean_absolute_error",

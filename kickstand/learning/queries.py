@@ -27,7 +27,7 @@ def station_usage_clusters(
 def rider_type_model(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The chance that each trip of the last 14 days is a casual rider's, learned from earlier ones."""
+    """The chance that each trip of the last 14 days is casual, learned from earlier trips."""
     return score_rider_types(Store(spark, output_dir), Models(spark, source_dir).fct_trips)
 
 

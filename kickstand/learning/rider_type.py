@@ -14,7 +14,7 @@ from kickstand.storage.store import Store
 
 NAME = "rider_type_model"
 
-# Stations are hashed, so the model's size does not depend on their number and new ones need no care.
+# Stations are hashed, so the model has a fixed size and unseen stations need no care.
 _N_FEATURES = 2**15
 _MAX_KM = 50
 _SCORE_DIGITS = 4
@@ -42,7 +42,9 @@ def score_rider_types(store: Store, fact: DataFrame, n_held_out: int = 14) -> Da
     """Train a logistic regression, store it, and give each held-out trip its ``p_casual``."""
     split = split_by_date(fact.drop("ended_at", "day_of_week"), n_held_out)
     is_known, label = F.col("user_type").isin(*RIDER_TYPES), F.col("user_type") == CASUAL
-    training = with_features(split.training.where(is_known)).withColumn("label", label.cast("double"))
+    training = with_features(split.training.where(is_known)).withColumn(
+        "label", label.cast("double")
+    )
     trips = split.held_out.where(is_known)
 
     if training.isEmpty():

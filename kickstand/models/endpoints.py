@@ -7,9 +7,6 @@ only appends rows, and a change of station identities does not invalidate them.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +26,14 @@ _SIDED_COLUMNS = {
 
 def is_valid_trip() -> Column:
     """Whether a trip's duration is plausible; null if it is unknown."""
-    minutes = F.col("trip_duration_minutes")
-    return (minutes >= MIN_TRIP_MINUTES) & (minutes < MAX_TRIP_MINUTES)
+    minutes = "trip_duration_minutes"
+    return F.expr(f"{minutes} >= {MIN_TRIP_MINUTES} AND {minutes} < {MAX_TRIP_MINUTES}")
 
 
 def is_out_of_network(station_id: str) -> Column:
     """Whether an id belongs to a neighbouring network; null for a null id."""
-    column = F.col(station_id)
-    return reduce(or_, (column.startswith(prefix) for prefix in NEIGHBOUR_PREFIXES))
+    tests = (f"startswith({station_id}, '{prefix}')" for prefix in NEIGHBOUR_PREFIXES)
+    return F.expr(" OR ".join(tests))
 
 
 def trip_ends(trips: DataFrame) -> DataFrame:
@@ -45,52 +42,53 @@ def trip_ends(trips: DataFrame) -> DataFrame:
     Beside the trip's own columns, each row has that end's ``station_id``, ``station_name``,
     ``lat``, ``lng`` and ``event_at``, as far as ``trips`` carries them.
     """
-    available, is_arrival = set(trips.columns), F.col("is_arrival")
-    sided = {
-        name: F.when(is_arrival, F.col(end)).otherwise(F.col(start))
+    sided = (
+        f"if(is_arrival, {end}, {start}) AS {name}"
         for name, (start, end) in _SIDED_COLUMNS.items()
-        if {start, end} <= available
-    }
-    return trips.withColumn("is_arrival", F.explode(F.lit([False, True]))).withColumns(sided)
+        if {start, end} <= set(trips.columns)
+    )
+    doubled = trips.selectExpr("*", "explode(array(false, true)) AS is_arrival")
+    return doubled.selectExpr("*", *sided)
 
 
 def flow_counts() -> tuple[Column, Column]:
     """The aggregates ``departures`` and ``arrivals`` over trip ends."""
-    is_arrival = F.col("is_arrival")
-    return F.count_if(~is_arrival).alias("departures"), F.count_if(is_arrival).alias("arrivals")
+    return (
+        F.expr("count_if(NOT is_arrival) AS departures"),
+        F.expr("count_if(is_arrival) AS arrivals"),
+    )
 
 
 def flow_sums() -> tuple[Column, Column]:
     """The aggregates ``departures`` and ``arrivals`` over rows that already count them."""
-    return F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")
+    return F.expr("sum(departures) AS departures"), F.expr("sum(arrivals) AS arrivals")
 
 
 def net_flow() -> Column:
     """Arrivals minus departures: positive where a station fills."""
-    return F.col("arrivals") - F.col("departures")
+    return F.expr("arrivals - departures")
 
 
 def activity() -> Column:
     """Arrivals plus departures. Summed over stations, it counts most trips twice."""
-    return F.col("arrivals") + F.col("departures")
+    return F.expr("arrivals + departures")
 
 
 def endpoint_totals(staged_trips: DataFrame, *keys: str) -> DataFrame:
     """Counts and coordinate sums by delivered id, name and further ``keys``; null ids included."""
     ends = trip_ends(computed_once(staged_trips, *COORDINATE_COLUMNS, *keys))
-    return ends.groupBy("station_id", "station_name", *keys).agg(
-        *flow_counts(),
-        F.sum("lat").alias("lat_sum"),
-        F.count("lat").alias("lat_count"),
-        F.sum("lng").alias("lng_sum"),
-        F.count("lng").alias("lng_count"),
+    coordinates = (
+        F.expr(f"{measure}({axis}) AS {axis}_{measure}")
+        for axis in ("lat", "lng")
+        for measure in ("sum", "count")
     )
+    return ends.groupBy("station_id", "station_name", *keys).agg(*flow_counts(), *coordinates)
 
 
 def mean_position() -> tuple[Column, ...]:
     """The aggregates ``lat`` and ``lng`` over endpoint totals, weighted by endpoints."""
     return tuple(
-        F.try_divide(F.sum(f"{axis}_sum"), F.sum(f"{axis}_count")).alias(axis)
+        F.expr(f"try_divide(sum({axis}_sum), sum({axis}_count)) AS {axis}")
         for axis in ("lat", "lng")
     )
 

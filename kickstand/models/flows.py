@@ -9,7 +9,7 @@ from kickstand.functions.clock import hour_start
 from kickstand.models.endpoints import flow_counts, flow_sums, net_flow, trip_ends
 from kickstand.rules import MAX_NET_FLOW_RATE, RIDER_TYPES
 
-_IS_ARRIVAL = {"departures": False, "arrivals": True}
+_IS_ON_SIDE = {"departures": "NOT is_arrival", "arrivals": "is_arrival"}
 
 
 def rider_flows(fact: DataFrame, *directions: str) -> DataFrame:
@@ -19,22 +19,22 @@ def rider_flows(fact: DataFrame, *directions: str) -> DataFrame:
     twice shows as a gap between them. Rides are told apart under a key that includes the ride id,
     which spreads a busy station over all tasks.
     """
-    is_arrival, user_type = F.col("is_arrival"), F.col("user_type")
     rides = (
         trip_ends(fact)
-        .where(is_arrival.isin([_IS_ARRIVAL[direction] for direction in directions]))
+        .where(" OR ".join(_IS_ON_SIDE[direction] for direction in directions))
         .where("station_id IS NOT NULL")
         .groupBy("station_id", "is_arrival", "user_type", "ride_id")
         .count()
     )
     counts = []
     for direction in directions:
-        on_side = is_arrival == _IS_ARRIVAL[direction]
-        counts.append(F.sum(F.when(on_side, F.col("count")).otherwise(0)).alias(direction))
-        for rider in RIDER_TYPES:
-            ride_id = F.when(on_side & (user_type == rider), F.col("ride_id"))
-            counts.append(F.count(ride_id).alias(f"{direction}_{rider}"))
-    return rides.groupBy("station_id").agg(*counts)
+        on_side = _IS_ON_SIDE[direction]
+        counts.append(f"sum(if({on_side}, count, 0)) AS {direction}")
+        counts.extend(
+            f"count(ride_id) FILTER (WHERE {on_side} AND user_type = '{rider}') {direction}_{rider}"
+            for rider in RIDER_TYPES
+        )
+    return rides.groupBy("station_id").agg(*map(F.expr, counts))
 
 
 def daily_net_flow(usage: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def station_events(fact: DataFrame) -> DataFrame:
     return (
         trip_ends(fact)
         .where("station_id IS NOT NULL")
-        .select("station_id", F.to_date("event_at").alias("event_date"), "event_at", "is_arrival")
+        .selectExpr("station_id", "date(event_at) AS event_date", "event_at", "is_arrival")
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import trip_seconds
-from kickstand.functions.ratios import rounded_ratio, scaled_ratio
+from kickstand.functions.clock import TRIP_SECONDS
+from kickstand.functions.ratios import rounded_ratio
 from kickstand.models.endpoints import activity, flow_sums, net_flow
 from kickstand.operators.lookup import Lookup
 
@@ -58,37 +58,33 @@ def station_balance(stations: DataFrame, daily_flow: DataFrame, dates: DataFrame
         F.max(net_flow()).alias("peak_daily_accumulation"),
         F.min(net_flow()).alias("peak_daily_drain"),
     )
-    total, net = F.col("total_station_activity"), F.col("net_flow")
-    gain, loss = F.col("peak_daily_accumulation"), F.col("peak_daily_drain")
-    docks, days = F.col("capacity").cast("long"), F.col("n_days")
-    # The percentage and the days to fill or drain are defined on these rounded values.
-    daily_net_tenths = scaled_ratio(net, days, 1)
-    daily_net_percent = scaled_ratio(net, docks * days, 2)
+    dock_days = "capacity * n_days"
+    # Numerator, denominator and decimals of each ratio.
+    ratios = {
+        "activity_per_dock": ("total_station_activity", "capacity", 1),
+        "net_flow_per_dock": ("net_flow", "capacity", 1),
+        "avg_daily_station_activity": ("total_station_activity", "n_days", 1),
+        "avg_daily_net_flow": ("net_flow", "n_days", 1),
+        "avg_daily_activity_per_dock": ("total_station_activity", dock_days, 2),
+        "avg_daily_net_flow_per_dock": ("net_flow", dock_days, 2),
+        "avg_daily_net_flow_pct": ("net_flow * 100", dock_days, 0),
+        "peak_daily_accumulation_per_dock": ("peak_daily_accumulation", "capacity", 2),
+        "peak_daily_drain_per_dock": ("peak_daily_drain", "capacity", 2),
+    }
+    # This one is defined on the daily net flow as rounded, here counted in tenths.
+    days_left = rounded_ratio("capacity * 10L", "rint(abs(avg_daily_net_flow) * 10)", 1)
     return (
         stations.join(flows, "station_id")
         .withColumn("n_days", dates.agg(F.count("*")).scalar())
-        .withColumns(
-            {
-                "activity_per_dock": rounded_ratio(total, docks, 1),
-                "net_flow_per_dock": rounded_ratio(net, docks, 1),
-                "avg_daily_station_activity": rounded_ratio(total, days, 1),
-                "avg_daily_net_flow": daily_net_tenths / 10,
-                "avg_daily_activity_per_dock": rounded_ratio(total, docks * days, 2),
-                "avg_daily_net_flow_per_dock": daily_net_percent / 100,
-                "avg_daily_net_flow_pct": daily_net_percent.cast("double"),
-                "days_to_fill_or_drain": rounded_ratio(docks * 10, F.abs(daily_net_tenths), 1),
-                "peak_daily_accumulation_per_dock": rounded_ratio(gain, docks, 2),
-                "peak_daily_drain_per_dock": rounded_ratio(loss, docks, 2),
-            }
-        )
+        .withColumns({name: rounded_ratio(*ratio) for name, ratio in ratios.items()})
+        .withColumn("days_to_fill_or_drain", days_left)
     )
 
 
 def with_swing(balance: DataFrame, swing_stats: DataFrame) -> DataFrame:
     """Add each station's swing statistics, and its mean swing as a percentage of its docks."""
-    days = F.col("days_observed")
-    summed_swing = F.rint(F.col("avg_daily_swing") * days).cast("long")
-    percent = rounded_ratio(summed_swing * 100, days * F.col("capacity"), 1)
+    summed_swing = "rint(avg_daily_swing * days_observed)"
+    percent = rounded_ratio(f"{summed_swing} * 100", "capacity * days_observed", 1)
     stations = balance.join(swing_stats, "station_id", "left")
     return stations.withColumn("avg_daily_swing_to_capacity_pct", percent)
 
@@ -106,17 +102,19 @@ def station_demand(
 
 
 def _trip_measures() -> tuple[Column, ...]:
-    n_trips = F.count("*")
+    minutes = rounded_ratio(f"sum({TRIP_SECONDS})", "count(*) * 60", 2)
     return (
-        n_trips.alias("trip_count"),
-        rounded_ratio(F.sum(trip_seconds()), n_trips * 60, 2).alias("avg_duration_minutes"),
+        F.count("*").alias("trip_count"),
+        minutes.alias("avg_duration_minutes"),
         F.round(F.avg("trip_distance_km"), 2).alias("avg_distance_km"),
     )
 
 
 def demand_by_time(fact: DataFrame) -> DataFrame:
     """Trips, mean duration and mean distance by weekday, hour and rider type."""
-    return fact.groupBy("day_of_week", "trip_hour", "is_weekend", "user_type").agg(*_trip_measures())
+    return fact.groupBy("day_of_week", "trip_hour", "is_weekend", "user_type").agg(
+        *_trip_measures()
+    )
 
 
 def between_stations(fact: DataFrame) -> DataFrame:
@@ -137,7 +135,9 @@ def routes(fact: DataFrame, stations: DataFrame) -> DataFrame:
     measures = [name for name in rows.columns if name not in ROUTE]
     for side in ("start_", "end_"):
         rows = places.attach(rows, f"{side}station_id", prefix=side)
-    return rows.select(*(side + name for side in ("start_", "end_") for name in described), *measures)
+    return rows.select(
+        *(side + name for side in ("start_", "end_") for name in described), *measures
+    )
 
 
 def daily_trips(staged_trips: DataFrame) -> DataFrame:

@@ -49,13 +49,19 @@ class Models:
         tables = map_concurrently(self.spark, materialize, [self[name] for name in names])
         return self.use(**dict(zip(names, tables)))
 
-    def summarized(self) -> Models:
-        """Summarize trip ends by day now, so that id resolution needs no scan of its own."""
-        return self.use(endpoint_days=self.endpoint_days)
+    def prepare(self, *names: str) -> Models:
+        """Define independent models side by side, with the jobs that defining them runs.
+
+        Preparing ``endpoint_days`` ahead of the trip fact also spares id resolution a scan.
+        """
+        map_concurrently(self.spark, lambda name: getattr(self, name), names)
+        return self
 
     def _raw(self, name: str) -> DataFrame:
         if self._source_dir is None:
-            raise LookupError(f"{name} was not given, and there is no source folder to read it from")
+            raise LookupError(
+                f"{name} was not given, and there is no source folder to read it from"
+            )
         return read_table(self.spark, self._source_dir, name)
 
     @property
@@ -157,6 +163,7 @@ class Models:
 
     @cached_property
     def station_borough(self) -> DataFrame:
+        self.prepare("aliases", "borough_index")
         return stations.station_borough(self.endpoint_positions, self.aliases, self.borough_index)
 
     # Flows
@@ -201,10 +208,13 @@ class Models:
 
     @cached_property
     def station_balance(self) -> DataFrame:
-        return marts.station_balance(self.dim_stations, self.station_daily_net_flow, self.trip_dates)
+        return marts.station_balance(
+            self.dim_stations, self.station_daily_net_flow, self.trip_dates
+        )
 
     @cached_property
     def agg_station_demand(self) -> DataFrame:
+        self.prepare("station_balance", "borough_index")
         return marts.station_demand(
             self.station_balance,
             self.station_swing_stats,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import seconds_between
 from kickstand.functions.parsing import blank_to_null, parse_decimal, parse_wall_clock
 from kickstand.operators.polygons import parse_polygons, rings_are_closed
+from kickstand.sources.tables import TRIP_FILE_COLUMNS
 
 STAGED_TRIP_COLUMNS = (
     "ride_id",
@@ -37,14 +38,10 @@ _PARSERS = {
 
 def stage_trips(trips_raw: DataFrame, *carried: str) -> DataFrame:
     """Type the trip text and derive the duration. The ``carried`` columns pass through as is."""
-    read = (
-        _PARSERS.get(name, blank_to_null)(name).alias(name)
-        for name in STAGED_TRIP_COLUMNS
-        if name != "trip_duration_minutes"
-    )
+    read = {name: _PARSERS.get(name, blank_to_null)(name) for name in TRIP_FILE_COLUMNS}
     return (
-        trips_raw.withColumnRenamed("member_casual", "user_type")
-        .select(*read, *carried)
+        trips_raw.withColumns(read)
+        .withColumnRenamed("member_casual", "user_type")
         .withColumn("trip_duration_minutes", seconds_between("started_at", "ended_at") / 60)
         .selectExpr(*STAGED_TRIP_COLUMNS, *carried)
     )

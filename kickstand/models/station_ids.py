@@ -44,36 +44,36 @@ def judge_ids(endpoint_totals: DataFrame, station_info: DataFrame) -> DataFrame:
     )
 
     # Each name elects one anchor, so an id is compared with that and not with every namesake.
-    own_id, listed = F.col("station_id"), F.col("has_capacity_match")
-    precedence = F.struct(~listed, -F.col("n_trip_rows"), own_id)
+    precedence = "(NOT has_capacity_match, -n_trip_rows, station_id)"
     names = ids.groupBy("station_name").agg(
-        F.count("*").alias("n_ids"),
-        F.count_if(listed).alias("n_listed"),
-        F.min_by(F.struct(own_id, "lat", "lng"), precedence).alias("anchor"),
+        F.expr("count(*) = 1 AS is_alone"),
+        F.expr("count_if(has_capacity_match) AS n_listed"),
+        F.expr(f"min_by((station_id, lat, lng), {precedence}) AS anchor"),
     )
 
-    n_listed = F.col("n_listed")
-    candidate = F.when(n_listed > 1, own_id).otherwise(F.col("anchor.station_id"))
-    distance = great_circle(("lat", "lng"), ("anchor.lat", "anchor.lng"))
-    is_near = (candidate == own_id) | (distance <= MERGE_GUARD_METRES)
-    is_alone = F.col("n_ids") == 1
-    case = (
-        F.when(is_alone & listed, Case.ALONE_AND_LISTED.value)
-        .when(is_alone, Case.ALONE_AND_UNLISTED.value)
-        .when(n_listed > 1, Case.SEVERAL_LISTED.value)
-        .when((n_listed == 1) & is_near, Case.NEAR_THE_LISTED_ID.value)
-        .when(n_listed == 1, Case.FAR_FROM_THE_LISTED_ID.value)
-        .when(is_near, Case.NEAR_THE_BUSIEST_ID.value)
-        .otherwise(Case.FAR_FROM_THE_BUSIEST_ID.value)
-    )
-    return ids.join(names, "station_name").select(
-        "station_id",
-        "station_name",
-        "n_trip_rows",
-        "has_capacity_match",
-        candidate.alias("candidate_canonical_id"),
-        F.when(is_near, candidate).otherwise(own_id).alias("canonical_station_id"),
-        case.alias("case_no"),
+    is_near = f"(station_id = anchor.station_id OR anchor_metres <= {MERGE_GUARD_METRES})"
+    first_that_applies = {
+        Case.ALONE_AND_LISTED: "is_alone AND has_capacity_match",
+        Case.ALONE_AND_UNLISTED: "is_alone",
+        Case.NEAR_THE_LISTED_ID: f"n_listed = 1 AND {is_near}",
+        Case.FAR_FROM_THE_LISTED_ID: "n_listed = 1",
+        Case.NEAR_THE_BUSIEST_ID: f"n_listed = 0 AND {is_near}",
+        Case.FAR_FROM_THE_BUSIEST_ID: "n_listed = 0",
+        Case.SEVERAL_LISTED: "n_listed > 1",
+    }
+    branches = (f"WHEN {test} THEN {case.value}" for case, test in first_that_applies.items())
+    return (
+        ids.join(names, "station_name")
+        .withColumn("anchor_metres", great_circle(("lat", "lng"), ("anchor.lat", "anchor.lng")))
+        .selectExpr(
+            "station_id",
+            "station_name",
+            "n_trip_rows",
+            "has_capacity_match",
+            "if(n_listed <= 1, anchor.station_id, station_id) AS candidate_canonical_id",
+            f"if(n_listed <= 1 AND {is_near}, anchor.station_id, station_id) canonical_station_id",
+            f"CASE {' '.join(branches)} END AS case_no",
+        )
     )
 
 
@@ -98,7 +98,7 @@ def station_aliases(mapping: DataFrame) -> DataFrame:
 
     Ids that stay as they are have no row, so trips consult a small fraction of the stations.
     """
-    usage = F.struct(-F.col("n_trip_rows"), "station_name")
+    usage = F.expr("(-n_trip_rows, station_name)")
     return (
         mapping.groupBy("station_id")
         .agg(F.min_by("canonical_station_id", usage).alias("canonical_station_id"))

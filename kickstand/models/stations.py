@@ -26,7 +26,9 @@ def station_usage(endpoint_days: DataFrame, aliases: Lookup) -> DataFrame:
     The id as delivered is kept as ``raw_station_id``.
     """
     ours = endpoint_days.where(F.col("is_valid") & ~is_out_of_network("station_id"))
-    return resolve_ids(ours.withColumn("raw_station_id", F.col("station_id")), aliases, "station_id")
+    return resolve_ids(
+        ours.withColumn("raw_station_id", F.col("station_id")), aliases, "station_id"
+    )
 
 
 def dim_stations(usage: DataFrame, listed: DataFrame) -> DataFrame:

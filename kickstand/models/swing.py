@@ -24,31 +24,31 @@ def station_instants(events: DataFrame) -> DataFrame:
 
 
 def _steps(instants: DataFrame, slice_minutes: int) -> DataFrame:
-    minute = F.hour("event_at") * 60 + F.minute("event_at")
-    return instants.withColumns({"slice": (minute / slice_minutes).cast("int"), "delta": net_flow()})
+    slice_no = F.expr(f"int((hour(event_at) * 60 + minute(event_at)) div {slice_minutes})")
+    return instants.withColumns({"slice": slice_no, "delta": net_flow()})
 
 
-def _extremes(level_after: Column) -> tuple[Column, Column]:
-    """The least and greatest count after any one of an instant's events."""
-    before, departures = level_after - F.col("delta"), F.col("departures")
-    low = F.when(departures > 0, before - departures).otherwise(before + 1)
-    high = F.greatest(F.when(departures > 0, before - 1), level_after)
-    return low, high
+def _extremes() -> tuple[Column, Column]:
+    """The least and greatest count after any one event of an instant that ends at ``level``."""
+    return (
+        F.expr("level - arrivals + if(departures > 0, 0, 1)"),
+        F.expr("if(departures > 0, greatest(level - delta - 1, level), level)"),
+    )
 
 
 def count_ranges(instants: DataFrame, slice_minutes: int = _SLICE_MINUTES) -> DataFrame:
     """For each ``slice`` of a station's day, the count's ``opening``, ``low`` and ``high``."""
-    low, high = _extremes(F.col("level"))
+    low, high = _extremes()
     slices = summarize_slices(
         _steps(instants, slice_minutes), STATION_DAY, "event_at", low=F.min(low), high=F.max(high)
     )
-    return slices.withColumns({name: F.col("opening") + F.col(name) for name in ("low", "high")})
+    return slices.withColumns({name: F.expr(f"opening + {name}") for name in ("low", "high")})
 
 
 def daily_swing(instants: DataFrame) -> DataFrame:
     """The swing of each station-day that has events."""
     days = count_ranges(instants).groupBy(STATION_DAY)
-    return days.agg((F.max("high") - F.min("low")).alias("day_swing"))
+    return days.agg(F.expr("max(high) - min(low) AS day_swing"))
 
 
 def swing_stats(swings: DataFrame) -> DataFrame:
@@ -70,14 +70,13 @@ def swing_alerts(instants: DataFrame, capacities: DataFrame) -> DataFrame:
     slices = count_ranges(instants).withColumns(
         {"low_before": F.min("low").over(earlier), "high_before": F.max("high").over(earlier)}
     )
-    capacity = F.col("capacity")
-    too_wide = F.greatest("high", "high_before") - F.least("low", "low_before") > capacity
+    too_wide = F.expr("greatest(high, high_before) - least(low, low_before) > capacity")
     entry = F.struct("slice", "opening", "low_before", "high_before")
     crossings = (
         slices.join(capacities.select("station_id", "capacity"), "station_id")
         .groupBy(*STATION_DAY, "capacity")
         .agg(
-            (F.max("high") - F.min("low")).alias("day_swing"),
+            F.expr("max(high) - min(low) AS day_swing"),
             F.min(F.when(too_wide, entry)).alias("entry"),
         )
         .where("day_swing > capacity")
@@ -87,7 +86,7 @@ def swing_alerts(instants: DataFrame, capacities: DataFrame) -> DataFrame:
     one_slice = [*STATION_DAY, "slice"]
     earlier = before_here(one_slice, "event_at")
     level = F.col("opening") + F.sum("delta").over(up_to_here(one_slice, "event_at"))
-    low, high = _extremes(F.col("level"))
+    low, high = _extremes()
     traced = (
         _steps(instants, _SLICE_MINUTES)
         .join(crossings, one_slice)
@@ -101,13 +100,13 @@ def swing_alerts(instants: DataFrame, capacities: DataFrame) -> DataFrame:
         )
     )
 
-    first_departure = F.col("level") - F.col("delta") - 1
-    before_arrivals = F.greatest("high_before", first_departure) - F.least("low", "low_before")
-    drained = (F.col("departures") > 0) & (before_arrivals > capacity)
-    direction = F.when(drained, "drain").otherwise("fill")
+    before_arrivals = "greatest(high_before, level - delta - 1) - least(low, low_before)"
+    direction = F.expr(f"if(departures > 0 AND {before_arrivals} > capacity, 'drain', 'fill')")
     return (
         traced.where(too_wide)
         .groupBy(*one_slice, "capacity", "day_swing")
-        .agg(F.min("event_at").alias("alert_at"), F.min_by(direction, "event_at").alias("direction"))
+        .agg(
+            F.min("event_at").alias("alert_at"), F.min_by(direction, "event_at").alias("direction")
+        )
         .select(*STATION_DAY, "alert_at", "direction", "capacity", "day_swing")
     )

@@ -38,10 +38,10 @@ def valid_trips(staged_trips: DataFrame) -> DataFrame:
     """
     blanked = {}
     for side in ("start", "end"):
-        is_foreign = is_out_of_network(f"{side}_station_id")
+        is_ours = ~is_out_of_network(f"{side}_station_id").eqNullSafe(True)
         for part in ("station_id", "station_name", "lat", "lng"):
             name = f"{side}_{part}"
-            blanked[name] = F.when(is_foreign, None).otherwise(F.col(name))
+            blanked[name] = F.when(is_ours, F.expr(name))
     return (
         computed_once(staged_trips, "started_at", "ended_at", "trip_duration_minutes")
         .where(is_valid_trip())
@@ -58,7 +58,7 @@ def enrich_trips(valid: DataFrame, aliases: Lookup) -> DataFrame:
             "trip_hour": F.hour("started_at"),
             "day_of_week": day_name("trip_date"),
             "is_weekend": is_weekend("trip_date"),
-            "is_round_trip": F.col("start_station_id") == F.col("end_station_id"),
+            "is_round_trip": F.expr("start_station_id = end_station_id"),
             "trip_distance_km": great_circle(start, end, TRIP_SPHERE_RADIUS_KM),
         }
     )

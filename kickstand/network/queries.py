@@ -28,8 +28,10 @@ def ride_times_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rebalancing_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zones for rebalancing crews that keep most trips inside, beside the boroughs."""
-    models = Models(spark, source_dir)
-    return structure.rebalancing_zones(models.dim_stations, models.fct_trips, models.station_borough)
+    models = Models(spark, source_dir).prepare("dim_stations", "borough_index")
+    return structure.rebalancing_zones(
+        models.dim_stations, models.fct_trips, models.station_borough
+    )
 
 
 def rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def safe_intraday_rebalancing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Same-day truck routes that keep watch-list stations from running empty or full."""
-    models = Models(spark, source_dir).summarized()
+    models = Models(spark, source_dir).prepare("endpoint_days")
     return trucks.plan_routes(models.station_instants, models.station_balance)
 
 

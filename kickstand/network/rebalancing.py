@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import is_finite
-from kickstand.functions.ratios import scaled_ratio
+from kickstand.functions.ratios import rounded_ratio
 from kickstand.operators.matching import match_nearest_first
 
 
@@ -20,7 +20,7 @@ def rebalancing_moves(demand: DataFrame, station_info: DataFrame) -> DataFrame:
     parties = demand.join(positions, "station_id").select(
         F.lit("network").alias("market"),
         F.col("station_id").alias("party_id"),
-        scaled_ratio(F.col("net_flow"), F.col("n_days")).alias("amount"),
+        rounded_ratio("net_flow", "n_days", 0).cast("long").alias("amount"),
         "position.*",
     )
     moves = match_nearest_first(parties)

@@ -80,6 +80,6 @@ def rebalancing_zones(stations: DataFrame, fact: DataFrame, boroughs: DataFrame)
     """
     corridors = materialize(_corridors(fact))
     ends = corridors.selectExpr("src", "dst", "src AS src_zone", "dst AS dst_zone")
-    placed = relabel(ends, find_communities(corridors), "src_zone", "dst_zone")
+    placed = relabel(ends, Lookup(find_communities(corridors), "node"), "src_zone", "dst_zone")
     located = stations.select("station_id").join(boroughs, "station_id", "left")
     return _linked_groups(located, placed.where("src_zone = dst_zone"), "zone")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kickstand.analytics.capacity import has_breach
@@ -40,10 +40,18 @@ class Fleet:
     seconds_per_stop: int = 120
 
 
+def _slots_of_day() -> WindowSpec:
+    return Window.partitionBy(STATION_DAY).orderBy("slot")
+
+
 def stock_ranges(instants: DataFrame, demand: DataFrame, fleet: Fleet) -> DataFrame:
     """The ``fewest`` and ``most`` bikes a station would hold in each slot with events, untended."""
     stations = demand.where("capacity >= 2 AND lat IS NOT NULL AND lng IS NOT NULL").select(
-        "station_id", "capacity", "lat", "lng", (is_on_watchlist() | has_breach()).alias("is_watched")
+        "station_id",
+        "capacity",
+        "lat",
+        "lng",
+        (is_on_watchlist() | has_breach()).alias("is_watched"),
     )
     return materialize(
         count_ranges(instants, fleet.slot_minutes)
@@ -65,7 +73,7 @@ def truck_calls(ranges: DataFrame) -> DataFrame:
     safe. The truck may come at any time in the slot before, so that one's bounds apply as well.
     Where riders alone overrun the station within the two slots, the overrun is split evenly.
     """
-    day = Window.partitionBy(STATION_DAY).orderBy("slot")
+    day = _slots_of_day()
     two_slots, rest_of_day = day.rangeBetween(-1, 0), day.rowsBetween(0, Window.unboundedFollowing)
     bounded = ranges.where("is_watched").withColumns(
         {"at_least": F.expr("1 - fewest"), "at_most": F.expr("capacity - 1 - most")}
@@ -77,7 +85,9 @@ def truck_calls(ranges: DataFrame) -> DataFrame:
         "at_least",
         "at_most",
         F.ifnull(compromise, F.least(ceiling, F.max("at_least").over(rest_of_day))).alias("up_to"),
-        F.ifnull(compromise, F.greatest(floor, F.min("at_most").over(rest_of_day))).alias("down_to"),
+        F.ifnull(
+            compromise, F.greatest(floor, F.min("at_most").over(rest_of_day))
+        ).alias("down_to"),
     )
 
     def tend(brought: Column, bounds: Column) -> Column:
@@ -124,21 +134,18 @@ def truck_moves(ranges: DataFrame, calls: DataFrame) -> DataFrame:
         details = parties.selectExpr("market", f"party_id AS {role}_id", f"struct(*) AS {role}")
         moves = moves.join(details, ["market", f"{role}_id"])
 
-    shortfall = F.abs("caller.amount") - F.sum("amount").over(Window.partitionBy(*STATION_DAY, "slot"))
+    shortfall = F.abs("caller.amount") - F.sum("amount").over(_slots_of_day().rangeBetween(0, 0))
+    earlier_slots = _slots_of_day().rangeBetween(Window.unboundedPreceding, -1)
     return (
         moves.withColumn("caller", F.expr("if(donor.slot IS NULL, recipient, donor)"))
         .withColumns({name: F.col("caller")[name] for name in (*STATION_DAY, "slot")})
         .withColumn("shortfall", shortfall)
-        .withColumn("earlier_shortfall", F.max("shortfall").over(_earlier_slots()))
+        .withColumn("earlier_shortfall", F.max("shortfall").over(earlier_slots))
         .where("zeroifnull(earlier_shortfall) = 0")
         .select(*STATION_DAY, "slot", "donor", "recipient", "amount", "distance_m")
     )
 
 
-def _earlier_slots() -> Window:
-    return Window.partitionBy(STATION_DAY).orderBy("slot").rangeBetween(Window.unboundedPreceding, -1)
-
-
 def truck_routes(moves: DataFrame, fleet: Fleet) -> DataFrame:
     """One row per leg: a truck loads ``bikes`` at the donor and unloads them at the recipient.
 

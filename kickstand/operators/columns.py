@@ -19,7 +19,7 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     the generator that produces its operands.
     """
     others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.storage.scratch import materialize, materialize_measured
+from kickstand.operators.adjacency import Adjacency
+from kickstand.operators.lookup import Lookup
+from kickstand.operators.skew import materialize_sized
+from kickstand.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -24,46 +27,44 @@ def find_communities(links: DataFrame) -> DataFrame:
     Nodes move to the neighbouring community that adds most modularity. When that stops paying,
     each community becomes one node of a smaller graph, and so on until nothing merges.
     """
-    both_ways = links.selectExpr("inline(array((src, dst), (dst AS src, src AS dst)))", "weight")
-    graph, total_weight = _weighted_graph(both_ways)
-    membership = graph.where("src = dst").selectExpr("src AS node", "src AS community")
-    while total_weight and (grouping := _group_nodes(graph, total_weight)) is not None:
+    graph = _graph(links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
+    total_weight = graph.loops.agg(F.sum("degree")).first()[0]
+    membership = graph.loops.selectExpr("src AS node", "src AS community")
+    while total_weight and (state := _group_nodes(graph, total_weight)) is not None:
+        grouping = Lookup(state.select("node", "community"), "node")
         membership = relabel(membership, grouping, "community")
-        graph, _ = _weighted_graph(relabel(graph, grouping, "src", "dst"))
-    return materialize(membership)
+        graph = _graph(relabel(graph.links, grouping, "src", "dst"))
+    return membership
 
 
-def relabel(rows: DataFrame, grouping: DataFrame, *columns: str) -> DataFrame:
+def relabel(rows: DataFrame, grouping: Lookup, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their communities."""
     for column in columns:
-        labelled = rows.join(grouping.select("node", "community").toDF(column, "_label"), column)
-        rows = labelled.withColumn(column, F.col("_label")).select(rows.columns)
+        labelled = grouping.attach(rows, column, prefix="_")
+        rows = labelled.withColumn(column, F.col("_community")).drop("_community")
     return rows
 
 
-def _weighted_graph(arcs: DataFrame) -> tuple[DataFrame, float]:
-    """Summed arcs with a loop at every node, which holds its ``degree``; and the total weight."""
-    graph = (
-        arcs.selectExpr(
-            "src",
-            "inline(array((dst, weight, 0D AS degree), (src AS dst, 0 AS weight, weight AS degree)))",
-        )
+def _graph(arcs: DataFrame) -> Adjacency:
+    """Summed arcs and a loop at every node, each with the weighted ``degree`` of its ``dst``."""
+    summed, size = materialize_sized(
+        arcs.selectExpr("src", "stack(2, dst, weight, src, 0L) AS (dst, weight)")
         .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"), F.sum("degree").alias("degree"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    graph, measured = materialize_measured(graph, total=F.sum("degree"))
-    return graph, measured["total"]
+    degrees = summed.groupBy("src").agg(F.sum("weight").cast("double").alias("degree"))
+    return Adjacency(Lookup(degrees, "src", size_bound=size).attach(summed, "dst"))
 
 
-def _group_nodes(graph: DataFrame, total_weight: float) -> DataFrame | None:
+def _group_nodes(graph: Adjacency, total_weight: float) -> DataFrame | None:
     """The best grouping that the sweeps come across; None if it is best to keep all apart."""
-    state = graph.where("src = dst").selectExpr("src AS node", "src AS community", "degree")
+    state = graph.loops.selectExpr("src AS node", "src AS community", "degree")
     seen = []
     for sweep in range(_SWEEPS_PER_LEVEL):
         moved, measured = materialize_measured(
             _sweep(graph, state, total_weight, sweep), fit=F.sum("fit"), gain=F.sum("gain")
         )
-        log.debug("sweep %d: fit %.4f", sweep, measured["fit"] / total_weight)
+        log.debug("sweep %d: modularity up by %.4f", sweep, measured["fit"] / total_weight)
         seen.append((measured["fit"], state if sweep else None))
         state = moved
         if measured["gain"] < _MIN_GAIN * total_weight:
@@ -71,37 +72,32 @@ def _group_nodes(graph: DataFrame, total_weight: float) -> DataFrame | None:
     return max(seen, key=lambda entry: entry[0])[1]
 
 
-def _sweep(graph: DataFrame, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+def _sweep(graph: Adjacency, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
     """Each node's next community, its ``fit`` in the current one, and the ``gain`` on offer.
 
     The fits add up to the modularity, times the total weight, that the grouping has over nodes
-    kept apart.
+    kept apart. A node learns which community is its own through its loop.
     """
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    members = state.join(volumes, "community")
-    neighbours = members.selectExpr("node AS dst", "community", "volume")
-    homes = members.selectExpr("node AS src", "degree", "community AS home", "volume AS home_volume")
-    others = "volume - if(community = home, degree, 0)"
+    volumes = state.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    members = Lookup(volumes, "community", size_bound=graph.size).attach(
+        state.select("node", "community"), "community"
+    )
+    expected_pull = f"degree * (volume - if(is_home, degree, 0)) / {total_weight:.17e}"
     options = (
-        graph.join(neighbours, "dst")
-        .groupBy("src", "community", "volume")
-        .agg(F.expr("sum(if(src = dst, 0, weight)) AS pull"))
-        .join(homes, "src")
-        .withColumn("fit", F.expr(f"pull - degree * ({others}) / {total_weight:.17e}"))
+        graph.follow(members)
+        .groupBy("dst", "degree", "community", "volume")
+        .agg(F.expr("sum(if(src = dst, 0, weight)) AS pull"), F.expr("any(src = dst) AS is_home"))
+        .withColumn("fit", F.expr(f"pull - {expected_pull}"))
     )
     if sweep == 0:
         # All start alone. Moving only toward heavier nodes rules out swaps, so all may move.
-        options = options.where(F.struct("volume", "community") >= F.struct("home_volume", "home"))
-    may_move = F.lit(sweep == 0) | (F.pmod(F.xxhash64("src", F.lit(sweep)), 100) < _MOVING_PERCENT)
-    best = F.expr("max_by(community, (fit, community = home, community))")
-    home_fit = F.expr("max(fit) FILTER (WHERE community = home)")
-    return (
-        options.groupBy("src", "home", "degree")
-        .agg(
-            F.when(may_move, best).otherwise(F.col("home")).alias("community"),
-            home_fit.alias("fit"),
-            (2 * (F.max("fit") - home_fit)).alias("gain"),
-        )
-        .withColumnRenamed("src", "node")
-        .drop("home")
+        is_allowed = "volume > degree OR (volume = degree AND community > dst)"
+    else:
+        is_allowed = f"pmod(xxhash64(dst, {sweep}), 100) < {_MOVING_PERCENT}"
+    best = f"max_by(community, (fit, is_home, community)) FILTER (WHERE is_home OR {is_allowed})"
+    home_fit = "max(fit) FILTER (WHERE is_home)"
+    return options.groupBy(F.expr("dst AS node"), "degree").agg(
+        F.expr(f"{best} AS community"),
+        F.expr(f"{home_fit} AS fit"),
+        F.expr(f"2 * (max(fit) - {home_fit}) AS gain"),
     )

@@ -2,70 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.storage.scratch import materialize, materialize_measured
-
-BROADCAST_LIMIT_SETTING = "spark.kickstand.maxBroadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest measured size, in uncompressed bytes, that is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-
-
-def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark ``table`` for a broadcast join if it is within the limit, else for a shuffled one."""
-    is_small = measured_bytes <= broadcast_limit(table.sparkSession)
-    return table.hint("broadcast" if is_small else "merge")
+from kickstand.operators.skew import SaltedRows, fits_broadcast, materialize_sized
 
 
 class Lookup:
-    """A table with at most one row per ``key``, computed and measured once.
+    """A table with at most one row per ``key``.
 
-    Within the broadcast limit, the rows that consult it are not shuffled at all. Beyond it they
-    are, and each frequent key is spread over as many tasks as its share of the rows calls for.
+    It is computed and measured once, unless the caller can prove a ``size_bound`` in bytes that is
+    small enough. Within the broadcast limit, the rows that consult it are not shuffled at all.
+    Beyond it they are, with their frequent keys salted.
     """
 
-    def __init__(self, table: DataFrame, key: str) -> None:
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        self.key = key
-        self.table, measured = materialize_measured(table, size=F.sum(row_bytes))
-        self.is_small = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
+    def __init__(self, table: DataFrame, key: str, size_bound: int | None = None) -> None:
+        spark = table.sparkSession
+        if size_bound is None or not fits_broadcast(spark, size_bound):
+            table, size_bound = materialize_sized(table)
+        self.table = table
+        self._key = key
+        self._is_small = fits_broadcast(spark, size_bound)
 
     def attach(self, rows: DataFrame, on: Column | str, prefix: str = "") -> DataFrame:
         """Add the table's other columns to ``rows``, with nulls where ``on`` finds no key."""
         key = F.col(on) if isinstance(on, str) else on
-        names = {name: prefix + name for name in self.table.columns} | {self.key: "_key"}
+        names = {name: prefix + name for name in self.table.columns} | {self._key: "_key"}
         table = self.table.toDF(*names.values())
-        if self.is_small:
+        if self._is_small:
             return rows.join(F.broadcast(table), key == F.col("_key"), "left").drop("_key")
-        return _salted_join(rows, key, table)
-
-
-def _salted_join(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(rows, key))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    # Salting by input partition also spreads identical rows, and repeats itself on a retry.
-    salted = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .join(hot_keys, key.eqNullSafe(F.col("_hot_key")), "left")
-        .select(*rows.columns, F.pmod("_origin", n_salts).alias("_salt"))
-    )
-    copies = table.join(hot_keys, F.col("_key") == F.col("_hot_key"), "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_copy")
-    )
-    matches = (key == F.col("_key")) & (F.col("_salt") == F.col("_copy"))
-    return salted.join(copies.hint("merge"), matches, "left").drop("_key", "_salt", "_copy")
-
-
-def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """Keys with more than one task's share of the rows: fewer than there are tasks."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(key.alias("_hot_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = counts.select("_hot_key", F.ceil(share * n_tasks).cast("int").alias("_n_salts"))
-    return materialize(salts.where("_n_salts > 1"))
+        # Salting by input partition also spreads rows that are identical.
+        return SaltedRows(
+            rows, key, F.spark_partition_id()
+        ).join(table, "_key", "left").drop("_key")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.geo import z_order
 from kickstand.operators.columns import union_all
+from kickstand.operators.lookup import Lookup
 from kickstand.operators.nearest import nearest_sites
+from kickstand.operators.skew import materialize_sized
 from kickstand.storage.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
@@ -47,14 +49,18 @@ def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
 
 
 def _open_parties(parties: DataFrame) -> tuple[DataFrame, int]:
-    two_sided = parties.groupBy("market").agg(F.expr("min(amount) < 0 AND max(amount) > 0 AS is_open"))
-    unsettled = parties.where("amount != 0").join(two_sided.where("is_open"), "market", "left_semi")
-    return materialize_counted(unsettled)
+    """The parties that have an amount left and someone to match it with, and their number."""
+    unsettled, size = materialize_sized(parties.where("amount != 0"))
+    is_open = F.expr("min(amount) < 0 AND max(amount) > 0 AS is_open")
+    markets = Lookup(unsettled.groupBy("market").agg(is_open), "market", size_bound=size)
+    return materialize_counted(markets.attach(unsettled, "market").where("is_open").drop("is_open"))
 
 
 def _after(parties: DataFrame, moves: DataFrame) -> DataFrame:
     changes = (
-        moves.selectExpr("market", "stack(2, donor_id, -amount, recipient_id, amount) (party_id, n)")
+        moves.selectExpr(
+            "market", "stack(2, donor_id, -amount, recipient_id, amount) (party_id, n)"
+        )
         .groupBy("market", "party_id")
         .agg(F.sum("n").alias("change"))
     )
@@ -98,7 +104,8 @@ def _settler() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         left, undecided, moves = {}, set(), []
-        for (market, distance, donor_id, recipient_id), listings in groupby(rows, lambda row: row[:4]):
+        for pair, listings in groupby(rows, key=lambda row: row[:4]):
+            market, distance, donor_id, recipient_id = pair
             donor, recipient = (market, donor_id), (market, recipient_id)
             listed_by = set()
             for *_, party_id, amount in listings:

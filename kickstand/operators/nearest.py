@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import great_circle, unit_vector
-from kickstand.operators.lookup import broadcast_if_small
+from kickstand.operators.skew import broadcast_if_small
 from kickstand.rules import EARTH_RADIUS_METRES
 from kickstand.storage.scratch import materialize_measured
 
@@ -42,7 +42,7 @@ def nearest_sites(
 
     # The windows below all run per point, so this is the points' only shuffle while the cells fit
     # a broadcast.
-    frontier = points.repartition(*point).withColumns(dict(zip(_AXES, unit_vector(("lat", "lng")))))
+    frontier = points.repartition(*point).withColumns(unit_vector(("lat", "lng")))
     parent_zoom = None
     for level in levels:
         cells = broadcast_if_small(_cells(sites, level.zoom, parent_zoom), level.n_bytes)
@@ -77,7 +77,9 @@ def _usable_sites(sites: DataFrame, k: int) -> tuple[DataFrame, int]:
 
 def _cell(zoom: Column | int | None) -> Column:
     scale = F.pow(2.0, F.lit(zoom))
-    return F.struct(*(F.floor(F.col(f"site_{axis}") * scale).alias(axis) for axis in ("lat", "lng")))
+    return F.struct(
+        *(F.floor(F.col(f"site_{axis}") * scale).alias(axis) for axis in ("lat", "lng"))
+    )
 
 
 def _plan_levels(sites: DataFrame) -> list[Row]:
@@ -106,31 +108,36 @@ def _plan_levels(sites: DataFrame) -> list[Row]:
 
 def _cells(sites: DataFrame, zoom: int, parent_zoom: int | None) -> DataFrame:
     """Each occupied cell with its number of sites and a ball in space that holds them all."""
-    vector = dict(zip(_AXES, unit_vector(("site_lat", "site_lng"))))
-    diagonal = F.sqrt(sum(F.pow(F.max(axis) - F.min(axis), 2) for axis in _AXES))
+    diagonal = _length(f"max({axis}) - min({axis})" for axis in _AXES)
     return (
-        sites.withColumns(vector)
+        sites.withColumns(unit_vector(("site_lat", "site_lng")))
         .groupBy("layer", _cell(parent_zoom).alias("parent"), _cell(zoom).alias("cell"))
         .agg(
             F.count("*").alias("n_sites"),
-            *(((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in _AXES),
+            *(F.expr(f"(min({axis}) + max({axis})) / 2 AS centre_{axis}") for axis in _AXES),
             (diagonal / 2).alias("radius"),
         )
     )
 
 
+def _length(components: Iterable[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({component}, 2)" for component in components)))
+
+
 def _open(frontier: DataFrame, children: DataFrame, parent_zoom: int | None) -> DataFrame:
     return frontier.join(children, ["layer"] if parent_zoom is None else ["layer", "parent"])
 
 
 def _promising(opened: DataFrame, point: Sequence[str], k: int, slack: float) -> DataFrame:
     """Drop the cells that lie wholly beyond a distance within which ``k`` sites are certain."""
-    to_centre = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"centre_{axis}"), 2) for axis in _AXES))
+    to_centre = _length(f"{axis} - centre_{axis}" for axis in _AXES)
     outward = Window.partitionBy(*point).orderBy("far")
     all_cells = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reach = F.min(F.when(F.col("n_within") >= k, F.col("far"))).over(all_cells)
     return (
-        opened.withColumns({"near": to_centre - F.col("radius"), "far": to_centre + F.col("radius")})
+        opened.withColumns(
+            {"near": to_centre - F.col("radius"), "far": to_centre + F.col("radius")}
+        )
         .withColumn("n_within", F.sum("n_sites").over(outward) if k > 1 else F.col("n_sites"))
         .withColumn("reach", reach)
         .where(F.isnull("reach") | (F.col("near") <= F.col("reach") + slack))

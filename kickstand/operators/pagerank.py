@@ -9,12 +9,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.adjacency import Adjacency
 from kickstand.operators.columns import with_share
-from kickstand.storage.scratch import materialize, materialize_measured
+from kickstand.operators.lookup import Lookup
+from kickstand.operators.skew import materialize_sized
+from kickstand.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
-_STEPS_PER_CYCLE = 8
+_STEPS_PER_CYCLE = 10
 
 
 def pagerank(
@@ -28,13 +31,14 @@ def pagerank(
     extrapolation), which saves most of the steps of a plain power iteration. The errors of all
     scores add up to less than ``tolerance``.
     """
-    totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
-    share = F.col("weight") / F.col("total") * damping
     # A link without weight from each node to itself carries the node's row through a step.
-    loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    shares = materialize(links.join(totals, "src").select("src", "dst", share.alias("share")).union(loops))
+    loops = nodes.selectExpr("node AS src", "node AS dst", "0 AS weight")
+    links, size = materialize_sized(links.select(loops.columns).union(loops))
+    totals = Lookup(links.groupBy("src").agg(F.expr("sum(weight) AS total")), "src", size)
+    share = f"if(weight = 0, 0, {damping}D * weight / total) AS share"
+    shares = Adjacency(totals.attach(links, "src").selectExpr("src", "dst", share))
 
-    scores = shares.where("src = dst").selectExpr("src AS node", "1D AS x0")
+    scores = shares.loops.selectExpr("src AS node", "1D AS x0")
     while True:
         scores, residual = _cycle(shares, scores)
         log.debug("relative residual %.2e", residual)
@@ -42,10 +46,10 @@ def pagerank(
             return with_share(scores, "x0", "score").drop("x0")
 
 
-def _step(shares: DataFrame, iterates: DataFrame) -> DataFrame:
+def _step(shares: Adjacency, iterates: DataFrame) -> DataFrame:
     known = iterates.columns[1:]
     return (
-        iterates.join(shares, F.expr("node = src"))
+        shares.follow(iterates)
         .groupBy(F.expr("dst AS node"))
         .agg(
             *(F.expr(f"sum(if(src = dst, {name}, 0)) AS {name}") for name in known),
@@ -54,7 +58,7 @@ def _step(shares: DataFrame, iterates: DataFrame) -> DataFrame:
     )
 
 
-def _cycle(shares: DataFrame, scores: DataFrame) -> tuple[DataFrame, float]:
+def _cycle(shares: Adjacency, scores: DataFrame) -> tuple[DataFrame, float]:
     """Better scores, and the change that the last step made to them relative to their sum."""
     steps = range(_STEPS_PER_CYCLE)
     for _ in steps:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.storage.scratch import materialize, materialize_measured
+from kickstand.operators.adjacency import Adjacency
+from kickstand.storage.scratch import materialize_measured
 
 _HOPS_PER_CYCLE = 4
 
@@ -18,20 +19,22 @@ def cheapest_paths(nodes: DataFrame, links: DataFrame, sources: DataFrame) -> Da
     """
     # A free link from each node to itself lets its best path so far compete in the same step.
     loops = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
-    hops = materialize(links.select(loops.columns).union(loops))
-    moves = F.col("src") != F.col("dst")
-    path = F.struct(
-        (F.col("cost") + F.col("weight")).alias("cost"),
-        (F.col("n_links") + moves.cast("int")).alias("n_links"),
-        moves.alias("is_new"),
-    )
-    usable = (F.col("node") == F.col("src")) & (F.col("is_new") | ~moves)
-
+    graph = Adjacency(links.select(loops.columns).union(loops))
     paths = sources.selectExpr("node", "0L AS cost", "0 AS n_links", "true AS is_new")
     while True:
         for _ in range(_HOPS_PER_CYCLE):
-            best = paths.join(hops, usable).groupBy(F.expr("dst AS node")).agg(F.min(path).alias("best"))
-            paths = best.select("node", "best.*")
+            paths = _hop(graph, paths)
         paths, measured = materialize_measured(paths, n_new=F.count_if("is_new"))
         if not measured["n_new"]:
             return paths.drop("is_new")
+
+
+def _hop(graph: Adjacency, paths: DataFrame) -> DataFrame:
+    path = "(cost + weight AS cost, n_links + int(src != dst) AS n_links, src != dst AS is_new)"
+    return (
+        graph.follow(paths)
+        .where("is_new OR src = dst")
+        .groupBy("dst")
+        .agg(F.expr(f"min({path}) AS best"))
+        .selectExpr("dst AS node", "best.*")
+    )

@@ -74,39 +74,36 @@ class RegionIndex:
 
     def locate(self, points: DataFrame, position: Position, name: str) -> DataFrame:
         """Add, as ``name``, the least region that has the point strictly inside, else null."""
-        y, x = (F.col(axis) for axis in position)
-        holders = F.filter("_pieces", lambda piece: _contains(piece, x, y))
-        located = self._bands.attach(points, self._band(position[0]))
-        return located.withColumn(name, F.array_min(holders["region"])).drop("_pieces")
+        y, x = position
+        holders = f"filter(_pieces, piece -> {_contains('piece', x, y)})"
+        located = self._bands.attach(points, self._band(y))
+        return located.selectExpr("* EXCEPT (_pieces)", f"array_min({holders}.region) AS {name}")
 
     def _band(self, lat: str) -> Column:
         return F.floor(F.col(lat) / self._band_height)
 
 
 def _edges(regions: DataFrame, name: str, polygons: str) -> DataFrame:
-    n_edges = F.size("ring") - 1
-    ends = F.arrays_zip(F.slice("ring", 1, n_edges).alias("a"), F.slice("ring", 2, n_edges).alias("b"))
+    starts, ends = (f"slice(ring, {first}, size(ring) - 1)" for first in (1, 2))
     return (
-        regions.select(F.col(name).alias("region"), F.posexplode(polygons).alias("polygon_no", "rings"))
-        .select("region", "polygon_no", F.explode("rings").alias("ring"))
-        .select("region", "polygon_no", F.inline(ends))
+        regions.selectExpr(f"{name} AS region", f"posexplode({polygons}) AS (polygon_no, rings)")
+        .selectExpr("region", "polygon_no", "explode(rings) AS ring")
+        .selectExpr("region", "polygon_no", f"inline(arrays_zip({starts}, {ends})) AS (a, b)")
         .selectExpr("region", "polygon_no", "a.lng x1", "a.lat y1", "b.lng x2", "b.lat y2")
     )
 
 
-def _contains(piece: Column, x: Column, y: Column) -> Column:
-    """The even-odd rule over one polygon's edges. A touched edge makes the count null."""
-
-    def add_crossing(crossings: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[field] for field in ("x1", "y1", "x2", "y2"))
-        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        straddles = (y1 > y) != (y2 > y)
-        return crossings + (
-            F.when((x > F.greatest(x1, x2)) | ((y - y1) * (y - y2) > 0), 0)
-            .when(x < F.least(x1, x2), straddles.cast("int"))
-            .when(F.abs(side) <= F.hypot(x2 - x1, y2 - y1) * _BORDER_WIDTH, None)
-            .otherwise((straddles & ((side > 0) == (y2 > y1))).cast("int"))
-        )
-
-    crossings = F.aggregate(piece["edges"], F.lit(0), add_crossing)
-    return (x > piece["west"]) & (x < piece["east"]) & (crossings % 2 == 1)
+def _contains(piece: str, x: str, y: str) -> str:
+    """SQL for the even-odd rule over one polygon's edges. A touched edge makes the count null."""
+    side = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
+    straddles = f"(e.y1 > {y}) != (e.y2 > {y})"
+    crossing = f"""
+        CASE
+            WHEN {x} > greatest(e.x1, e.x2) OR ({y} - e.y1) * ({y} - e.y2) > 0 THEN 0
+            WHEN {x} < least(e.x1, e.x2) THEN int({straddles})
+            WHEN abs({side}) <= hypot(e.x2 - e.x1, e.y2 - e.y1) * {_BORDER_WIDTH} THEN NULL
+            ELSE int({straddles} AND ({side} > 0) = (e.y2 > e.y1))
+        END
+    """
+    crossings = f"aggregate({piece}.edges, 0, (n, e) -> n + {crossing})"
+    return f"{x} > {piece}.west AND {x} < {piece}.east AND {crossings} % 2 = 1"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +57,17 @@ def monthly_input(trips_raw: DataFrame) -> Input:
     A load's name includes its row count, so a month that has grown since is not taken for applied.
     """
     month = month_start("loaded_at")
-    sizes = sorted(trips_raw.groupBy(month).count().collect())
-    months = {f"{first_day:%Y-%m}/{n_rows}": first_day for first_day, n_rows in sizes}
-    return Input(list(months), lambda loads: trips_raw.where(month.isin([months[n] for n in loads])))
+    extents = trips_raw.groupBy(month).agg(F.count("*"), F.min("source_file"), F.max("source_file"))
+    # The range of file names is implied by the month, but unlike the month it reaches the scan.
+    filters = {
+        f"{first_day:%Y-%m}/{n_rows}": (month == first_day) & F.col("source_file").between(*names)
+        for first_day, n_rows, *names in sorted(extents.collect())
+    }
+
+    def read(loads: Sequence[str]) -> DataFrame:
+        return trips_raw.where(reduce(or_, map(filters.get, loads), F.lit(False)))
+
+    return Input(list(filters), read)
 
 
 def current_inputs(store: Store, source_dir: str) -> Inputs:

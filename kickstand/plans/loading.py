@@ -63,7 +63,7 @@ def adopt_trips(store: Store, trips_raw: DataFrame) -> None:
 
 def load_station_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Replace the station list by the newest good pulls, report the bad ones, return the list."""
-    pulls = parse_pulls(feed)
+    pulls = materialize(parse_pulls(feed))
     store.report(FAILED_PULLS, failed_pulls(pulls))
     return store.save(STATION_LIST, current_stations(pulls))
 

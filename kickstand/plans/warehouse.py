@@ -182,7 +182,11 @@ def _starts_on(dates: list[date]) -> Column:
 
 def station_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The stations whose capacity, activity or net flow differs between two station marts."""
-    compared = {"capacity": "capacity", "activity": "total_station_activity", "net_flow": "net_flow"}
+    compared = {
+        "capacity": "capacity",
+        "activity": "total_station_activity",
+        "net_flow": "net_flow",
+    }
     figures = F.struct(*(F.col(column).alias(name) for name, column in compared.items()))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     pairs = (f"{side}.{name} AS {side}_{name}" for name in compared for side in ("old", "new"))

@@ -13,9 +13,12 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.concurrency import map_concurrently
 from kickstand.operators.columns import union_all
 from kickstand.operators.lookup import Lookup
 
+SUMMARY_COLUMNS = ("kind", "name", "model", "subject", "n_checked", "n_violations", "n_bad_rows")
+
 
 class Tables(Protocol):
     """DataFrames by name: a dict, or ``Models``."""
@@ -36,15 +39,10 @@ class Check:
         """The check's name in reports."""
         return self.subject if self.kind == "assertion" else f"{self.model}.{self.subject}"
 
-    def outcome(self, n_checked: Column, n_violations: Column, n_bad_rows: Column) -> Column:
-        """The check's line of the summary, from aggregates over its model."""
-        labels = (F.lit(getattr(self, key)).alias(key) for key in ("kind", "name", "model", "subject"))
-        return F.struct(
-            *labels,
-            n_checked.alias("n_checked"),
-            n_violations.alias("n_violations"),
-            n_bad_rows.alias("n_bad_rows"),
-        )
+    def outcome(self, n_checked: str, n_violations: str, n_bad_rows: str) -> str:
+        """SQL for the check's line of the summary, from SQL aggregates over its model."""
+        labels = map(repr, (self.kind, self.name, self.model, self.subject))
+        return f"struct({', '.join([*labels, n_checked, n_violations, n_bad_rows])})"
 
 
 @dataclass(frozen=True)
@@ -118,16 +116,15 @@ def summarize(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     row_checks, value_checks = _by_evaluation(checks)
     lines = []
     for model, group in row_checks.items():
-        failures = (F.count_if(F.expr(check.fails_when)) for check in group)
-        outcomes = (check.outcome(F.count("*"), n, n) for check, n in zip(group, failures))
-        lines.append(tables[model].agg(F.array(*outcomes).alias("outcomes")))
-    n_checked = F.zeroifnull(F.sum("n_rows"))
-    n_bad_rows = F.zeroifnull(F.sum(F.when(F.col("fails"), F.col("n_rows"))))
+        failures = (f"count_if({check.fails_when})" for check in group)
+        outcomes = ", ".join(check.outcome("count(*)", n, n) for check, n in zip(group, failures))
+        lines.append(tables[model].selectExpr(f"array({outcomes}) AS outcomes"))
+    n_bad_rows = "zeroifnull(sum(n_rows) FILTER (WHERE fails))"
     for check in value_checks:
-        n_violations = n_bad_rows if check.per_row else F.count_if("fails")
-        outcome = check.outcome(n_checked, n_violations, n_bad_rows)
-        lines.append(check.judged_values(tables).agg(F.array(outcome).alias("outcomes")))
-    return union_all(lines).select(F.inline("outcomes"))
+        n_violations = n_bad_rows if check.per_row else "count_if(fails)"
+        outcome = check.outcome("zeroifnull(sum(n_rows))", n_violations, n_bad_rows)
+        lines.append(check.judged_values(tables).selectExpr(f"array({outcome}) AS outcomes"))
+    return union_all(lines).select(F.inline("outcomes")).toDF(*SUMMARY_COLUMNS)
 
 
 def violating_rows(tables: Tables, check: Check) -> DataFrame:
@@ -140,7 +137,7 @@ def violating_rows(tables: Tables, check: Check) -> DataFrame:
     return Lookup(failing, "value").attach(rows, value, prefix="_").where("_fails").drop("_fails")
 
 
-def all_violations(tables: Tables, checks: Iterable[Check]) -> DataFrame:
+def all_violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The violating rows of one or more checks in one table, each row as JSON."""
 
     def label(check: Check) -> Column:
@@ -156,7 +153,10 @@ def all_violations(tables: Tables, checks: Iterable[Check]) -> DataFrame:
         failed = F.array(*(F.when(F.expr(check.fails_when), label(check)) for check in group))
         flagged = tables[model].withColumn("_check", F.explode(failed)).where("_check IS NOT NULL")
         parts.append(flagged.select("_check.*", as_json(model)))
-    for check in value_checks:
+
+    def flag(check: ValueCheck) -> DataFrame:
         flagged = violating_rows(tables, check).withColumn("_check", label(check))
-        parts.append(flagged.select("_check.*", as_json(check.model)))
-    return union_all(parts)
+        return flagged.select("_check.*", as_json(check.model))
+
+    spark = tables[checks[0].model].sparkSession
+    return union_all([*parts, *map_concurrently(spark, flag, value_checks)])

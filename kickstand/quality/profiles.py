@@ -1,10 +1,11 @@
-"""Profiles and reconciliations: what was loaded, what the rules removed, what resolution changed."""
+"""Profiles and reconciliations: what was loaded, what was removed and what was merged."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.functions.clock import seconds_between
 from kickstand.functions.parsing import blank_to_null
 from kickstand.models.endpoints import (
     activity,
@@ -18,6 +19,7 @@ from kickstand.operators.columns import computed_once, with_all_labels, with_sha
 from kickstand.operators.lookup import Lookup
 from kickstand.rules import MAX_TRIP_MINUTES, MIN_TRIP_MINUTES
 from kickstand.sources.tables import TRIP_FILE_COLUMNS
+from kickstand.sources.trip_files import line_outcome
 
 DURATION_BANDS = ("unknown", "negative", "too_short", "valid", "too_long")
 
@@ -66,6 +68,31 @@ def trip_reconciliation(trips_raw: DataFrame, manifest: DataFrame) -> DataFrame:
     ).drop("is_listed")
 
 
+def trip_file_audit(lines: DataFrame) -> DataFrame:
+    """How many lines of each delivered file a load takes, skips and rejects."""
+    counts = (
+        F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_lines")
+        for outcome in ("loaded", "skipped", "rejected")
+    )
+    judged = lines.withColumn("outcome", line_outcome())
+    return judged.groupBy("file_name").agg(F.count("*").alias("n_lines"), *counts)
+
+
+def feed_health(pulls: DataFrame) -> DataFrame:
+    """Each area's failed pulls by cause, and how far its station list lags its latest pull."""
+    failures = (
+        F.count_if(F.col("problem") == problem).alias(f"n_{problem}")
+        for problem in ("request_failed", "unreadable", "no_stations")
+    )
+    areas = pulls.groupBy("area_id").agg(
+        F.count("*").alias("n_pulls"),
+        *failures,
+        F.max("fetched_at").alias("last_pull_at"),
+        F.max(F.when(F.isnull("problem"), F.col("fetched_at"))).alias("last_good_at"),
+    )
+    return areas.withColumn("lag_seconds", seconds_between("last_good_at", "last_pull_at"))
+
+
 def duration_profile(staged_trips: DataFrame) -> DataFrame:
     """How many trips the duration rule keeps, and how many it removes for each reason."""
     unknown, negative, too_short, valid, too_long = DURATION_BANDS

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstand.models.project import Models
 from kickstand.quality import profiles, suite
 from kickstand.quality.checks import summarize
+from kickstand.sources.station_feed import parse_pulls
 from kickstand.sources.tables import read_table
 
 _COLUMN_TEST = ("model", "subject AS column_name", "n_checked", "n_violations")
@@ -17,7 +18,8 @@ _COLUMN_TEST = ("model", "subject AS column_name", "n_checked", "n_violations")
 
 def _all_models(spark: SparkSession, source_dir: str) -> Models:
     """The models, with those that several tested ones build on computed just once."""
-    return Models(spark, source_dir).summarized().keep("station_daily_swing", "station_borough")
+    models = Models(spark, source_dir).prepare("station_balance", "borough_index")
+    return models.keep(*suite.MUCH_TESTED_VIEWS)
 
 
 def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many trips of the fact name a station that the dimension lacks."""
-    models = Models(spark, source_dir).summarized()
+    models = Models(spark, source_dir).prepare("endpoint_days")
     return summarize(models, suite.RELATIONSHIPS).selectExpr(*_COLUMN_TEST)
 
 
@@ -71,6 +73,16 @@ def trip_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.trip_reconciliation(read_table(spark, source_dir, "trips_raw"), manifest)
 
 
+def trip_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines of each waiting trip file a load would take, skip and reject."""
+    return profiles.trip_file_audit(read_table(spark, source_dir, "trip_csv_lines"))
+
+
+def feed_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and why each area's feed fails, and how stale that leaves its station list."""
+    return profiles.feed_health(parse_pulls(read_table(spark, source_dir, "station_feed")))
+
+
 def duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many trips the duration rule keeps and removes, and why."""
     return profiles.duration_profile(Models(spark, source_dir).stage_trips)

@@ -122,3 +122,6 @@ CONSERVATION = RowCheck(
 )
 
 ALL_CHECKS = (*UNIQUE, *NOT_NULL, *ACCEPTED_VALUES, *RELATIONSHIPS, *MART_ASSERTIONS, CONSERVATION)
+
+# Small views that are costly to compute and that several tests read. Compute them once beforehand.
+MUCH_TESTED_VIEWS = ("station_id_mapping", "station_borough", "station_daily_swing")

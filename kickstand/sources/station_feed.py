@@ -40,7 +40,9 @@ def parse_pulls(feed: DataFrame) -> DataFrame:
         .when(F.col("parsed.is_complete").isNull(), "unreadable")
         .when(F.zeroifnull(F.array_size(stations)) == 0, "no_stations")
     )
-    pulls = feed.withColumn("parsed", parsed).withColumns({"stations": stations, "problem": problem})
+    pulls = feed.withColumn("parsed", parsed).withColumns(
+        {"stations": stations, "problem": problem}
+    )
     return computed_once(pulls.drop("body", "parsed"), "stations", "problem")
 
 

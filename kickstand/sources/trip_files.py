@@ -47,9 +47,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _is_data() -> Column:
+def line_outcome() -> Column:
+    """What a load does with a line: 'skipped', 'loaded' or 'rejected'."""
     text = F.col("line_text")
-    return (F.col("line_no") != 1) & (text != "") & ~text.rlike(_HEADER)
+    is_no_data = (F.col("line_no") == 1) | (text == "") | text.rlike(_HEADER)
+    return F.when(is_no_data, "skipped").when(text.rlike(_RECORD), "loaded").otherwise("rejected")
 
 
 def trip_records(lines: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def trip_records(lines: DataFrame) -> DataFrame:
     for plain, escaped in reversed(_ESCAPES):
         fields = [F.replace(field, F.lit(escaped), F.lit(plain)) for field in fields]
     return (
-        lines.where(_is_data() & F.col("line_text").rlike(_RECORD))
+        lines.where(line_outcome() == "loaded")
         .withColumn("record", F.from_csv(text, _SCHEMA, {"escape": '"'}))
         .select(*fields, "file_name")
         .toDF(*TRIP_FILE_COLUMNS, "source_file")
@@ -69,7 +71,6 @@ def trip_records(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither headers, empty nor well-formed, each with the ``reason``."""
-    text = F.col("line_text")
-    is_well_quoted = text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    is_well_quoted = F.col("line_text").rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
     reason = F.when(is_well_quoted, "wrong_field_count").otherwise("bad_quoting")
-    return lines.where(_is_data() & ~text.rlike(_RECORD)).withColumn("reason", reason)
+    return lines.where(line_outcome() == "rejected").withColumn("reason", reason)

@@ -64,8 +64,8 @@ class OwnFolder:
     """A folder under a fresh name. It is the only kind of path that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self._spark = spark
         self._path = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self._path)
 
     @property
     def path(self) -> str:
@@ -74,5 +74,4 @@ class OwnFolder:
 
     def remove(self) -> None:
         """Delete the folder and what was written to it."""
-        file_system, location = _locate(self._spark, self._path)
-        file_system.delete(location, True)
+        self._file_system.delete(self._location, True)

@@ -6,14 +6,17 @@ column pruning, and the optimizer sees its true size when it chooses a join.
 
 from __future__ import annotations
 
+import atexit
 import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from kickstand.storage.files import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, OwnFolder] = {}
+_lock = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,7 +50,7 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables written inside the block when it ends.
 
-    Outside any scope they stay, because a DataFrame handed to the caller may still read them.
+    Outside any scope they stay until Python exits, since a caller's DataFrame may read them.
     """
     folder = new_folder(spark, "scope")
     token = _scope.set(folder.path)
@@ -56,11 +61,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            _application_folders[application] = new_folder(spark, "scratch")
+        return _application_folders[application].path
+
+
+@atexit.register
+def _remove_application_folders() -> None:
+    for folder in _application_folders.values():
+        # The JVM may be gone already; the cluster's expiry of old checkpoints then takes over.
+        with suppress(Py4JError, OSError):
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back from a scratch table."""
     spark = rows.sparkSession
-    scope = _scope.get()
-    path = posixpath.join(scope, uuid.uuid4().hex) if scope else new_folder(spark, "table").path
+    path = posixpath.join(_scope.get() or _application_folder(spark), uuid.uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

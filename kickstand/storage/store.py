@@ -146,7 +146,9 @@ class Store:
         """Drop the notes on these tables, and leave their rows as they are."""
         with self._lock:
             stored = self._state["tables"]
-            self._publish({name: stored[name] | {"note": None} for name in tables if name in stored})
+            self._publish(
+                {name: stored[name] | {"note": None} for name in tables if name in stored}
+            )
 
     def write(self, change: Change) -> list[str]:
         """Write a change's rows without publishing them, and return their folders."""
@@ -176,7 +178,9 @@ class Store:
     def _publish(self, entries: dict[str, dict]) -> None:
         version = self._state["version"] + 1
         state = {"version": version, "tables": self._state["tables"] | entries}
-        files.create_text(self.spark, self.path(_COMMITS, f"{version:010d}.json"), json.dumps(state))
+        files.create_text(
+            self.spark, self.path(_COMMITS, f"{version:010d}.json"), json.dumps(state)
+        )
         self._state = state
 
     def _surviving_folders(self, change: Change) -> list[str]:

@@ -34,7 +34,9 @@ class StreamJob(ABC):
 def follow(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive beneath ``inbox``, as a stream of the raw table ``table``."""
     reader = spark.readStream.schema(declared_schema(table))
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
+    return reader.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    ).parquet(inbox)
 
 
 def start(

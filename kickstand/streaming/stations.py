@@ -115,9 +115,13 @@ class IdleSpells(StationJob):
             .unionByName(new)
             .groupBy(STATION_DAY)
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("idle_from"))
-            .select("station_id", "idle_from", F.lead("first_at").over(in_order).alias("idle_until"))
+            .select(
+                "station_id", "idle_from", F.lead("first_at").over(in_order).alias("idle_until")
+            )
             .withColumn("idle_seconds", seconds_between("idle_from", "idle_until"))
             .where(F.col("idle_seconds") >= _IDLE_SECONDS)
         )
-        others = store.read(self.target, empty=found.schema).join(touched, "station_id", "left_anti")
+        others = store.read(self.target, empty=found.schema).join(
+            touched, "station_id", "left_anti"
+        )
         return [replace(self.target, others.unionByName(found)), append(self.active_days, new)]

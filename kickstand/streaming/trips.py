@@ -26,9 +26,19 @@ class TripIngest(StreamJob):
         staged = stage_trips(batch.withColumn("original", F.struct("*")), "original")
         typed = computed_once(staged, "started_at", "ended_at", "trip_duration_minutes")
         is_usable = F.isnotnull("ride_id") & F.isnotnull("trip_duration_minutes")
-        trips = typed.where(is_usable).selectExpr(*STAGED_TRIP_COLUMNS, "date(started_at) trip_date")
+        trips = typed.where(is_usable).selectExpr(*STAGED_TRIP_COLUMNS)
+        trips = trips.withColumn("trip_date", F.to_date("started_at"))
         dates = [row.trip_date for row in trips.select("trip_date").distinct().collect()]
-        unseen = trips.distinct().subtract(store.read(self.target, dates, empty=trips.schema))
+        stored = store.read(self.target, dates, empty=trips.schema)
+        # One aggregation drops both the copies within the batch and those already stored.
+        unseen = (
+            stored.withColumn("is_new", F.lit(False))
+            .unionByName(trips.withColumn("is_new", F.lit(True)))
+            .groupBy(trips.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
         return [
             append(self.target, unseen, "trip_date"),
             append(self.quarantine, typed.where(~is_usable).select("original.*")),
@@ -45,7 +55,9 @@ class DailyRideCounts(StreamJob):
     versions = "counted_ride_versions"
 
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
-        version = F.struct("loaded_at", "started_at", "ended_at", "user_type", "trip_duration_minutes")
+        version = F.struct(
+            "loaded_at", "started_at", "ended_at", "user_type", "trip_duration_minutes"
+        )
         rides = batch.where("ride_id != ''")
         offered = stage_trips(rides, "loaded_at").select("ride_id", version.alias("version"))
         counted = store.read(self.versions, empty=offered.schema).join(

@@ -32,7 +32,9 @@ class Expected:
         for name in needs:
             for step in [*definitions.prerequisites(name), name]:
                 if step not in self._computed:
-                    self._database.execute(f"CREATE TABLE {step} AS {definitions.statements()[step]}")
+                    self._database.execute(
+                        f"CREATE TABLE {step} AS {definitions.statements()[step]}"
+                    )
                     self._computed.add(step)
         return self._database.sql(sql).fetchall()
 

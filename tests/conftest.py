@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kickstand.operators.lookup import BROADCAST_LIMIT_SETTING
+from kickstand.operators.skew import BROADCAST_LIMIT_SETTING
 from kickstand.session import start_session
 from kickstand.storage.store import Store
 from tests.builders import write_tables
@@ -21,6 +21,8 @@ from tests.settings import changed_settings
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        # Many short, different jobs run faster without the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any arithmetic that is not on wall-clock times.

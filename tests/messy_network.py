@@ -103,9 +103,19 @@ def _trips(rng: random.Random, first_day: datetime, n_days: int, n_trips: int) -
 def _csv_lines(rng: random.Random, loaded: list[dict]) -> list[dict]:
     january = _trips(rng, datetime(2025, 1, 27), 5, 120)
     # These make the other id of an unlisted station its busiest, which changes stored months.
-    january += [trip(ORPHAN._replace(station_id="5.01"), HUB, "2025-01-30 09:00") for _ in range(150)]
+    january += [
+        trip(ORPHAN._replace(station_id="5.01"), HUB, "2025-01-30 09:00") for _ in range(150)
+    ]
     whole = csv_line(january[0])
-    broken = ["", "ride_id,again", "a,b,c", whole + ",extra", '"' + whole, 'x"y' + whole, whole * 90]
+    broken = [
+        "",
+        "ride_id,again",
+        "a,b,c",
+        whole + ",extra",
+        '"' + whole,
+        'x"y' + whole,
+        whole * 90,
+    ]
     revised = [row | {"member_casual": "casual"} for row in loaded[:40]]
     return [
         *csv_file("202501-a.csv", [*january[:60], *broken, january[0]]),
@@ -121,7 +131,9 @@ def _feed(rng: random.Random) -> list[dict]:
         for day in range(0, 30, 2):
             at = datetime(2025, 2, 20) + timedelta(days=day, hours=rng.choice((0, 5)))
             for _ in range(rng.choice((1, 1, 2))):
-                docks = {key: rng.choice((4, 4, 4, 6, 0, None)) for key in ids if rng.random() < 0.8}
+                docks = {
+                    key: rng.choice((4, 4, 4, 6, 0, None)) for key in ids if rng.random() < 0.8
+                }
                 row = pull(str(at), docks, area_id)
                 faults = ({"http_status": 504}, {"http_status": None}, {"body": row["body"][:-1]})
                 pulls.append(row | (rng.choice(faults) if rng.random() < 0.2 else {}))
@@ -144,7 +156,13 @@ def _tables() -> dict[str, list[dict]]:
     trips += [row | again for row in trips[:30]]
     trips += [row | again | {"member_casual": "casual", "ended_at": None} for row in trips[20:50]]
     trips += [trip(HUB, TWIN, "2025-03-09 01:45", 3600, **again)] * (len(trips) // 2)
-    totals = {"late.csv": 640, "2025-08.csv": None, "2025-09.csv": 1, "2025-10.csv": 999, "no.csv": 5}
+    totals = {
+        "late.csv": 640,
+        "2025-08.csv": None,
+        "2025-09.csv": 1,
+        "2025-10.csv": 999,
+        "no.csv": 5,
+    }
     return {
         "trips_raw": trips,
         "trip_csv_lines": _csv_lines(rng, trips),

@@ -21,7 +21,7 @@ expected_for = cache(Expected)
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """Start all selected cases ahead of their tests: on tables this small, one leaves cores idle."""
+    """Run the selected cases several at a time, since small tables leave most cores idle."""
 
     def run(name: str, folder: str) -> tuple:
         result = QUERIES[name](spark, folder)

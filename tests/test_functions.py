@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import day_name, hour_start, is_weekend, seconds_between
 from kickstand.functions.geo import great_circle, is_finite, z_order
 from kickstand.functions.parsing import grid_index, parse_decimal, parse_wall_clock
-from kickstand.functions.ratios import rounded_ratio, scaled_ratio
+from kickstand.functions.ratios import rounded_ratio
 from kickstand.rules import EARTH_RADIUS_METRES
 from tests.builders import frame
 
@@ -61,15 +61,15 @@ def test_quotients_round_halves_away_from_zero(spark, digits):
 
     def exact(numerator, denominator):
         value = Fraction(numerator, denominator) * 10**digits
-        return math.floor(abs(value) + Fraction(1, 2)) * (1 if value > 0 else -1)
+        return math.floor(abs(value) + Fraction(1, 2)) * (1 if value > 0 else -1) / 10**digits
 
-    ratio = scaled_ratio(F.col("n"), F.col("d"), digits)
+    ratio = rounded_ratio("n", "d", digits)
     assert evaluate(spark, "n bigint, d bigint", pairs, ratio) == [exact(*pair) for pair in pairs]
 
 
 def test_quotients_without_a_value_are_null(spark):
     pairs = [(1, 0), (None, 1), (1, None), (201, 200)]
-    ratio = rounded_ratio(F.col("n"), F.col("d"), 2)
+    ratio = rounded_ratio("n", "d", 2)
     assert evaluate(spark, "n bigint, d int", pairs, ratio) == [None, None, None, 1.01]
 
 
@@ -88,12 +88,23 @@ def test_the_hour_that_clocks_skip_is_still_an_hour(spark):
 
 def test_weekdays(spark):
     days = [date(2025, 5, day) for day in (2, 3, 4, 5)]
-    assert evaluate(spark, "d date", days, day_name("d")) == ["Friday", "Saturday", "Sunday", "Monday"]
+    assert evaluate(spark, "d date", days, day_name("d")) == [
+        "Friday",
+        "Saturday",
+        "Sunday",
+        "Monday",
+    ]
     assert evaluate(spark, "d date", days, is_weekend("d")) == [False, True, True, False]
 
 
 def test_great_circle_distances(spark):
-    pairs = [(1, 2, 1, 2), (0, 0, 90, 0), (0, 179.5, 0, -179.5), (30, 40, -30, -140), (None, 0, 0, 0)]
+    pairs = [
+        (1, 2, 1, 2),
+        (0, 0, 90, 0),
+        (0, 179.5, 0, -179.5),
+        (30, 40, -30, -140),
+        (None, 0, 0, 0),
+    ]
     columns = "a double, b double, c double, d double"
     *known, unknown = evaluate(spark, columns, pairs, great_circle(("a", "b"), ("c", "d")))
     assert known == pytest.approx([math.radians(d) * EARTH_RADIUS_METRES for d in (0, 90, 1, 180)])
@@ -102,7 +113,12 @@ def test_great_circle_distances(spark):
 
 def test_finite_positions(spark):
     points = [(1, 2), (math.nan, 2), (1, -math.inf), (None, 2)]
-    assert evaluate(spark, "a double, b double", points, is_finite(("a", "b"))) == [True, False, False, None]
+    assert evaluate(spark, "a double, b double", points, is_finite(("a", "b"))) == [
+        True,
+        False,
+        False,
+        None,
+    ]
 
 
 def test_z_order_finishes_one_quadrant_before_the_next(spark):

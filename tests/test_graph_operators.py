@@ -45,19 +45,26 @@ def test_pagerank_with_dead_ends_a_cycle_and_lone_nodes(spark):
     cycle = [(a, b, 1) for a, b in pairwise([*NODES[30:34], NODES[30]])]
     links = random_links(2, NODES[:30], 50) + cycle + [(NODES[0], NODES[30], 9)]
     scores = pagerank(node_frame(spark, NODES[:40]), link_frame(spark, links))
-    assert dict(scores.collect()) == pytest.approx(brute_force.pagerank(NODES[:40], links), abs=1e-9)
+    assert dict(scores.collect()) == pytest.approx(
+        brute_force.pagerank(NODES[:40], links), abs=1e-9
+    )
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_cheapest_paths_prefer_fewer_links_and_follow_long_chains(spark):
     chain = [(a, b, 1) for a, b in pairwise(NODES[:15])]
     shortcuts = [(NODES[0], NODES[2], 2), (NODES[0], NODES[14], 99), (NODES[3], NODES[20], 1)]
-    links = chain + shortcuts + random_links(3, NODES[20:50], 60)
+    hub = [(NODES[20], node, 5) for node in NODES[21:50]]
+    links = chain + shortcuts + hub + random_links(3, NODES[20:50], 60)
     found = cheapest_paths(
         node_frame(spark, NODES[:60]), link_frame(spark, links), node_frame(spark, NODES[:1])
     )
-    assert {node: tuple(rest) for node, *rest in found.collect()} == brute_force.cheapest_paths(links, NODES[0])
+    assert {node: tuple(rest) for node, *rest in found.collect()} == brute_force.cheapest_paths(
+        links, NODES[0]
+    )
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_communities_recover_loosely_linked_cliques(spark):
     cliques = [NODES[i:40:5] for i in range(5)]
     links = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]

@@ -79,7 +79,12 @@ def test_predicted_durations_halve_the_error_of_the_median(spark, store, sample_
 @pytest.mark.parametrize(
     ("score", "answer", "other_answer", "bounds"),
     [
-        (rider_type.score_rider_types, "user_type", "replace(user_type, 'member', 'casual')", (0, 1)),
+        (
+            rider_type.score_rider_types,
+            "user_type",
+            "replace(user_type, 'member', 'casual')",
+            (0, 1),
+        ),
         (duration.predict_durations, "trip_duration_minutes", "1D", (1, 120)),
     ],
 )
@@ -92,14 +97,18 @@ def test_predictions_ignore_ride_ids_and_held_out_answers(
         "'same' AS ride_id",
         f"if(trip_date >= '{cut}', {other_answer}, {answer}) AS {answer}",
     )
-    first, second = ([row[1::2] for row in score(store, fact, 5).collect()] for fact in (messy_fact, altered))
+    first, second = (
+        [row[1::2] for row in score(store, fact, 5).collect()] for fact in (messy_fact, altered)
+    )
     assert_same_rows(first, second)
     assert all(bounds[0] <= prediction <= bounds[1] for _, prediction in first)
 
 
 @pytest.mark.parametrize("score", [rider_type.score_rider_types, duration.predict_durations])
 @pytest.mark.parametrize("n_held_out", [5, 99])
-def test_trips_are_scored_even_if_the_history_is_uniform_or_missing(store, messy_fact, score, n_held_out):
+def test_trips_are_scored_even_if_the_history_is_uniform_or_missing(
+    store, messy_fact, score, n_held_out
+):
     uniform = messy_fact.where("user_type = 'member' AND trip_duration_minutes = 15")
     predictions = [row[-1] for row in score(store, uniform, n_held_out).collect()]
     assert predictions and np.isfinite(predictions).all()
@@ -109,11 +118,15 @@ def test_the_forecast_beats_repeating_last_week(spark, store, sample_dir):
     expected = Expected(sample_dir)
     cut = first_held_out_date(expected, 7)
     columns = "station_id, trip_date, departures"
-    counts = Counter({(key, day): n for key, day, n in expected.rows("station_daily_net_flow", columns)})
+    counts = Counter(
+        {(key, day): n for key, day, n in expected.rows("station_daily_net_flow", columns)}
+    )
     stations = {key for (key, day), n in counts.items() if n and day < cut}
     dates = {day for _, day in counts if day >= cut}
     rows = queries.station_demand_forecast(spark, sample_dir, store.root).collect()
-    assert_same_rows([row[:3] for row in rows], [(s, d, counts[s, d]) for s in stations for d in dates])
+    assert_same_rows(
+        [row[:3] for row in rows], [(s, d, counts[s, d]) for s in stations for d in dates]
+    )
 
     error = fmean(abs(predicted - true) for *_, true, predicted in rows)
     baseline = fmean(abs(counts[key, day - timedelta(7)] - true) for key, day, true, _ in rows)
@@ -133,7 +146,9 @@ def test_the_forecast_sees_through_a_rainy_day_and_not_into_the_future(spark, st
 
 def test_clusters_are_tight_and_their_centres_are_stored(spark, store, sample_dir):
     profiles = {}
-    for station, at, delta in Expected(sample_dir).rows("station_visits", "station_id, event_at, delta"):
+    for station, at, delta in Expected(sample_dir).rows(
+        "station_visits", "station_id, event_at, delta"
+    ):
         profiles.setdefault(station, np.zeros(48))[at.hour + 24 * (delta > 0)] += 1
     rows = queries.station_usage_clusters(spark, sample_dir, store.root).collect()
     busy = [(key, int(counts.sum())) for key, counts in profiles.items() if counts.sum() >= 50]
@@ -158,7 +173,9 @@ def test_there_are_fewer_clusters_only_if_fewer_profiles_differ(spark, store, n_
     events = [(f"s{i}", datetime(2025, 5, 5, hour), False) for i, hour in enumerate(hours)]
     rows = frame(spark, "station_id string, event_at timestamp_ntz, is_arrival boolean", events)
     clusters = usage_clusters.cluster_stations(store, usage_clusters.usage_profiles(rows, 1))
-    assert {(row.cluster_id, row.distance) for row in clusters.collect()} == {(i, 0) for i in range(n_shapes)}
+    assert {(row.cluster_id, row.distance) for row in clusters.collect()} == {
+        (i, 0) for i in range(n_shapes)
+    }
 
 
 @pytest.mark.parametrize("source", ["messy_dir", "sample_dir"])

@@ -15,7 +15,9 @@ from tests.compare import Expected, assert_same_rows
 from tests.faults import Stopped, stop
 
 
-def test_a_file_is_loaded_once_even_if_a_load_stops_or_it_is_offered_again(spark, store, monkeypatch):
+def test_a_file_is_loaded_once_even_if_a_load_stops_or_it_is_offered_again(
+    spark, store, monkeypatch
+):
     repeated = trip()
     first, second = csv_file("a.csv", [repeated, repeated, "broken"]), csv_file("b.csv", [trip()])
     both = raw(spark, "trip_csv_lines", first + second)
@@ -28,7 +30,9 @@ def test_a_file_is_loaded_once_even_if_a_load_stops_or_it_is_offered_again(spark
         store = Store(spark, store.root)
         loaded = loading.load_trip_files(store, both)
         assert_same_rows(loaded.groupBy("source_file").count(), [("a.csv", 2), ("b.csv", 1)])
-    assert_same_rows(store.read(loading.REJECTED_LINES), [("a.csv", 4, "broken", "wrong_field_count")])
+    assert_same_rows(
+        store.read(loading.REJECTED_LINES), [("a.csv", 4, "broken", "wrong_field_count")]
+    )
 
 
 def test_the_station_list_is_replaced_and_failed_pulls_are_reported(spark, store):
@@ -71,9 +75,15 @@ def test_pulls_may_be_merged_out_of_order_and_twice(spark, store, messy_dir):
 
 
 def test_corrections_rewrite_only_their_months_and_survive_a_stop(spark, store, monkeypatch):
-    march, moved, same = (trip(at=f"2025-0{month}-01", ride_id=key) for month, key in zip("344", "abc"))
-    corrections.store_current_rides(store, raw(spark, "trips_raw", [march, moved, same, trip(ride_id="")]))
-    before, march_files = store.read(corrections.RIDES), store.read(corrections.RIDES, [date(2025, 3, 1)]).inputFiles()
+    march, moved, same = (
+        trip(at=f"2025-0{month}-01", ride_id=key) for month, key in zip("344", "abc")
+    )
+    corrections.store_current_rides(
+        store, raw(spark, "trips_raw", [march, moved, same, trip(ride_id="")])
+    )
+    before, march_files = store.read(corrections.RIDES), store.read(
+        corrections.RIDES, [date(2025, 3, 1)]
+    ).inputFiles()
     revised = [moved | {"started_at": None}, same, trip(ride_id="d"), trip(ride_id=None), "broken"]
     lines = raw(spark, "trip_csv_lines", csv_file("revised.csv", revised))
 
@@ -89,7 +99,9 @@ def test_corrections_rewrite_only_their_months_and_survive_a_stop(spark, store,
     assert store.read(corrections.RIDES, [date(2025, 3, 1)]).inputFiles() == march_files
 
     folders = store.folders(corrections.RIDES)
-    assert_same_rows(corrections.merge_corrections(store, lines).drop("outcome"), merged.drop("outcome"))
+    assert_same_rows(
+        corrections.merge_corrections(store, lines).drop("outcome"), merged.drop("outcome")
+    )
     assert store.folders(corrections.RIDES) == folders
     assert store.read(corrections.ROWS_WITHOUT_RIDE_ID).count() == 2
     assert store.read(corrections.REJECTED_CORRECTIONS).count() == 1

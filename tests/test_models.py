@@ -58,11 +58,18 @@ def test_the_seven_cases_of_id_resolution(spark):
 
 def test_an_id_with_two_names_is_reported_and_does_not_multiply_its_trips(spark):
     corrupted = ALDER._replace(station_id="1.1")
-    trips = [trip(ALDER), trip(corrupted), trip(corrupted), trip(corrupted._replace(station_name="A"))]
+    trips = [
+        trip(ALDER),
+        trip(corrupted),
+        trip(corrupted),
+        trip(corrupted._replace(station_name="A")),
+    ]
     models = models_of(spark, trips, [listing(ALDER), listing(ALDER, 20)])
     assert [row.start_station_id for row in models.fct_trips.collect()] == ["1.10"] * 4
     reported = ids_with_several_names(models.station_id_mapping)
-    assert_same_rows(reported.select("station_id", "station_name"), [("1.1", "A"), ("1.1", "Alder St")])
+    assert_same_rows(
+        reported.select("station_id", "station_name"), [("1.1", "A"), ("1.1", "Alder St")]
+    )
 
 
 def test_valid_trips_last_from_one_minute_to_just_under_two_hours(spark):
@@ -76,14 +83,18 @@ def test_an_end_in_a_neighbouring_network_is_blanked_but_a_dockless_one_keeps_it
     ends = [Place("JC1", "Far bank"), Place("", "", 10.0, 20.0), ALDER]
     enriched = models_of(spark, [trip(ALDER, end) for end in ends]).trips_enriched
     assert_same_rows(
-        enriched.select("end_station_id", "end_station_name", "end_lat", "is_round_trip", "trip_distance_km"),
+        enriched.select(
+            "end_station_id", "end_station_name", "end_lat", "is_round_trip", "trip_distance_km"
+        ),
         [(None,) * 5, (None, None, 10.0, None, 0.0), ("1.10", "Alder St", 10.0, True, 0.0)],
     )
 
 
 def test_a_trip_over_midnight_arrives_on_its_start_date_for_flow_but_not_for_swing(spark):
     models = models_of(spark, [trip(at="2025-05-05 23:55")])
-    assert_same_rows(models.station_daily_net_flow, [("1.10", MONDAY, 1, 0, -1), ("2.01", MONDAY, 0, 1, 1)])
+    assert_same_rows(
+        models.station_daily_net_flow, [("1.10", MONDAY, 1, 0, -1), ("2.01", MONDAY, 0, 1, 1)]
+    )
     assert_same_rows(models.station_daily_swing, [("1.10", MONDAY, 0), ("2.01", TUESDAY, 0)])
 
 
@@ -94,7 +105,9 @@ def test_departures_come_first_at_one_instant(spark):
     models = models_of(spark, trips)
     assert_same_rows(models.station_daily_swing, [("1.10", MONDAY, 4)])
     for docks, directions in ((2, ["drain"]), (3, ["fill"]), (4, [])):
-        alerts = swing_alerts(models.station_instants, raw(spark, "station_info", [listing(ALDER, docks)]))
+        alerts = swing_alerts(
+            models.station_instants, raw(spark, "station_info", [listing(ALDER, docks)])
+        )
         expected = [("1.10", MONDAY, datetime(2025, 5, 5, 8), way, docks, 4) for way in directions]
         assert_same_rows(alerts, expected)
 
@@ -103,7 +116,9 @@ def test_the_station_mart(spark):
     trips = [trip(ALDER, BIRCH, ride_id="twice")] * 2 + [trip(ALDER, BIRCH, member_casual="casual")]
     trips += [trip(BIRCH, ALDER, "2025-05-06 08:00"), trip(NOWHERE, NOWHERE, "2025-05-07 08:00")]
     boundaries = {"West": "POLYGON((19 9, 20.005 9, 20.005 11, 19 11, 19 9))"}
-    mart = models_of(spark, trips, [listing(ALDER, 8), listing(BIRCH, 0)], boundaries).agg_station_demand
+    mart = models_of(
+        spark, trips, [listing(ALDER, 8), listing(BIRCH, 0)], boundaries
+    ).agg_station_demand
     alder, birch = mart.orderBy("station_id").collect()
     assert alder.asDict() == {
         **listing(ALDER, 8),
@@ -133,12 +148,19 @@ def test_the_station_mart(spark):
         "avg_daily_swing": 1.0,
         "avg_daily_swing_to_capacity_pct": 12.5,
     }
-    assert (birch.capacity, birch.borough, birch.activity_per_dock, birch.net_flow) == (None, None, None, 2)
+    assert (birch.capacity, birch.borough, birch.activity_per_dock, birch.net_flow) == (
+        None,
+        None,
+        None,
+        2,
+    )
 
 
 def test_the_dimension_weights_positions_by_trips_and_the_borough_does_not(spark):
     trips = [trip(ALDER, NOWHERE)] * 3 + [trip(ALDER._replace(lng=24.0), NOWHERE)]
-    models = models_of(spark, trips, [], {"Middle": "POLYGON((21.5 9, 23 9, 23 11, 21.5 11, 21.5 9))"})
+    models = models_of(
+        spark, trips, [], {"Middle": "POLYGON((21.5 9, 23 9, 23 11, 21.5 11, 21.5 9))"}
+    )
     assert models.dim_stations.first().lng == 21.0
     assert models.station_borough.first().borough == "Middle"
 
@@ -146,7 +168,9 @@ def test_the_dimension_weights_positions_by_trips_and_the_borough_does_not(spark
 def test_unreadable_values_are_reported_with_their_text_but_missing_ones_are_not(spark):
     trips = [trip(started_at="n/a", end_lat="NaN"), trip(ended_at="", start_lat=None), trip()]
     report = unreadable_trips(raw(spark, "trips_raw", trips))
-    assert_same_rows(report.select("started_at", "unreadable_columns"), [("n/a", "started_at,end_lat")])
+    assert_same_rows(
+        report.select("started_at", "unreadable_columns"), [("n/a", "started_at,end_lat")]
+    )
 
 
 def test_an_unreadable_boundary_keeps_its_row_without_figures(spark):

@@ -43,7 +43,9 @@ def test_flow_rank_is_the_limit_of_the_walk(spark, source):
     stations = [key for (key,) in expected.rows("dim_stations", "station_id")]
     routes = expected.rows("agg_routes", "start_station_id, end_station_id, trip_count")
     exact = brute_force.pagerank(stations, [route for route in routes if route[0] != route[1]])
-    assert dict(queries.station_flow_rank(spark, source).collect()) == pytest.approx(exact, abs=1e-9)
+    assert dict(queries.station_flow_rank(spark, source).collect()) == pytest.approx(
+        exact, abs=1e-9
+    )
 
 
 def test_ride_times_are_the_cheapest_chains_of_median_legs(spark, source):
@@ -67,15 +69,20 @@ def test_zones_are_connected_and_keep_trips_inside_as_well_as_boroughs_do(spark,
     rows = queries.rebalancing_zones(spark, source).collect()
     zones = {row.station_id: row.zone_id for row in rows}
 
-    parts = brute_force.components([link for link in links if zones[link[0]] == zones[link[1]]], boroughs)
-    assert_same_rows(rows, [(key, boroughs[key], min(part), len(part)) for part in parts for key in part])
+    parts = brute_force.components(
+        [link for link in links if zones[link[0]] == zones[link[1]]], boroughs
+    )
+    assert_same_rows(
+        rows, [(key, boroughs[key], min(part), len(part)) for part in parts for key in part]
+    )
     assert brute_force.modularity(links, zones) >= brute_force.modularity(links, boroughs)
 
 
 def test_moves_equal_a_visit_of_all_pairs_by_distance(spark, source):
     parties = Expected(source).query(
         """
-        SELECT DISTINCT ON (station_id) station_id, round(net_flow / n_days)::int, listed.lat, listed.lng
+        SELECT DISTINCT ON (station_id)
+            station_id, round(net_flow / n_days)::int, listed.lat, listed.lng
         FROM agg_station_demand JOIN station_info AS listed USING (station_id)
         WHERE isfinite(listed.lat + listed.lng)
         ORDER BY station_id, listed.lat, listed.lng
@@ -101,14 +108,20 @@ def station_days_in_trouble(source, legs):
         (station, day)
         for (station, day), changes in days.items()
         if docks[station]
-        for stock in accumulate((delta for *_, delta in sorted(changes)), initial=docks[station] // 2)
+        for stock in accumulate(
+            (delta for *_, delta in sorted(changes)), initial=docks[station] // 2
+        )
         if not 0 < stock < docks[station]
     }
 
 
 def test_trucks_save_most_days_of_watched_stations_and_harm_no_other(spark, sample_dir):
     expected, fleet = Expected(sample_dir), Fleet()
-    watched = {row[0] for name in ("imbalance_watchlist", "peak_day_breaches") for row in expected.rows(name)}
+    watched = {
+        row[0]
+        for name in ("imbalance_watchlist", "peak_day_breaches")
+        for row in expected.rows(name)
+    }
     legs = queries.safe_intraday_rebalancing(spark, sample_dir).collect()
 
     before, after = (station_days_in_trouble(sample_dir, plan) for plan in ([], legs))

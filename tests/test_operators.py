@@ -47,7 +47,9 @@ def test_positions_and_ranks_carry_across_ranges(spark):
     positions = with_position(rows, [F.desc("score"), "id"], "n").select("n", "id")
     assert_same_rows(positions, list(enumerate(in_order, start=1)))
 
-    ranks = [(key, 1 + sum(other > score for other in scores.values())) for key, score in scores.items()]
+    ranks = [
+        (key, 1 + sum(other > score for other in scores.values())) for key, score in scores.items()
+    ]
     assert_same_rows(with_rank(rows, "score", "id", "n").select("id", "n"), ranks)
 
     leaders = top(rows, [F.desc("score"), "id"], 3, "n").select("n", "id")

@@ -43,7 +43,13 @@ def broken(spark):
 
 def test_the_suite_has_62_tests_with_distinct_names():
     kinds = Counter(kind for kind, _ in {(check.kind, check.name) for check in suite.ALL_CHECKS})
-    assert kinds == {"unique": 9, "not_null": 42, "accepted_values": 3, "relationships": 2, "assertion": 6}
+    assert kinds == {
+        "unique": 9,
+        "not_null": 42,
+        "accepted_values": 3,
+        "relationships": 2,
+        "assertion": 6,
+    }
 
 
 def test_counts_and_violating_rows_agree(broken):
@@ -70,7 +76,10 @@ def test_counts_and_violating_rows_agree(broken):
     assert_same_rows(summary, [(name, *counts) for name, counts in expected.items()])
     for check in checks:
         rows = violating_rows(broken, check)
-        assert (rows.columns, rows.count()) == (broken[check.model].columns, expected[check.name][2])
+        assert (rows.columns, rows.count()) == (
+            broken[check.model].columns,
+            expected[check.name][2],
+        )
 
 
 def test_a_run_stores_the_rows_of_failed_tests_and_clears_them_once_all_pass(broken, store):
@@ -79,7 +88,9 @@ def test_a_run_stores_the_rows_of_failed_tests_and_clears_them_once_all_pass(bro
 
     verdict = validate(store, broken, [*failing, passing])
     assert not verdict.passed and verdict.failed == failing and verdict.report.count() == 3
-    kept = [(row.test_name, json.loads(row.violating_row)) for row in store.read(VIOLATIONS).collect()]
+    kept = [
+        (row.test_name, json.loads(row.violating_row)) for row in store.read(VIOLATIONS).collect()
+    ]
     assert kept.count(("dim_stations.station_id", {"station_id": "1"})) == 2
     assert dict(kept)["fct_trips.user_type"]["trip_duration_minutes"] == 5.0 and len(kept) == 3
 

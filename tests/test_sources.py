@@ -77,7 +77,11 @@ def test_only_complete_documents_with_stations_are_good(spark):
     body = '{"data": {"stations": [{"short_name": "1.10"}, {}]}, "ttl": 60}'
     bad = [body[:cut] for cut in range(len(body))]
     bad += [None, body + "x", body + "}", body * 2, f"[{body}]", body.replace('"', "'"), "null"]
-    bad += ['{"data": {"stations": []}}', '{"data": {"stations": {}}}', body.replace("data", "Data")]
+    bad += [
+        '{"data": {"stations": []}}',
+        '{"data": {"stations": {}}}',
+        body.replace("data", "Data"),
+    ]
     good = [body, f" \n{body}\n"]
     feed = [pull("2025-05-05", {}, body=text, pull_id=i) for i, text in enumerate(good + bad)]
     feed += [pull("2025-05-05", {"1": 1}, http_status=code, pull_id=-1) for code in (None, 504)]
@@ -87,7 +91,14 @@ def test_only_complete_documents_with_stations_are_good(spark):
 
 def test_feed_entries_keep_their_values(spark):
     entries = [
-        {"lon": 2, "lat": 1.5, "capacity": 0, "name": 'Île "x"', "short_name": "1.10", "other": [1]},
+        {
+            "lon": 2,
+            "lat": 1.5,
+            "capacity": 0,
+            "name": 'Île "x"',
+            "short_name": "1.10",
+            "other": [1],
+        },
         {"station_id": "internal", "Name": "wrong case", "capacity": None},
     ]
     feed = [pull("2025-05-05", {}, body=json.dumps({"data": {"stations": entries}}))]

@@ -30,7 +30,13 @@ def test_borders_holes_islands_and_overlaps(spark):
         "isles": "MULTIPOLYGON(((3 3, 5 3, 5 5, 3 5, 3 3)), ((7 0, 8.2 0.3, 7 0.6, 6 0.3, 7 0)))",
         "unreadable": "POLYGON((0 0, 9 0, 9 9, 0 9))",
     }
-    inside = {(0.5, 1): "ring", (0.5, 2): "ring", (3, 3): "ring", (3.5, 3.5): "isles", (7, 0.3): "isles"}
+    inside = {
+        (0.5, 1): "ring",
+        (0.5, 2): "ring",
+        (3, 3): "ring",
+        (3.5, 3.5): "isles",
+        (7, 0.3): "isles",
+    }
     on_borders = [(0, 0), (2, 0), (0, 2), (2, 4), (1, 1.5), (1.5, 2), (7.4, 0.1), (8.2, 0.3)]
     outside = [(1.5, 1.5), (-1, 0), (5, 0.3), (6.5, 0.6), (1, 99), (None, 1), (1, None)]
     expected = inside | dict.fromkeys(on_borders + outside)
@@ -62,7 +68,9 @@ def scatter(rng, n, lat, lng, spread):
 def test_nearest_sites_in_crowds_across_the_date_line_and_from_afar(request, spark, k, joins):
     request.getfixturevalue(joins)
     rng = random.Random(2)
-    spots = scatter(rng, 300, 41, -38, 0.1) + scatter(rng, 300, 41, -38, 1e-4) + [(41.01, -38)] * 300
+    spots = scatter(rng, 300, 41, -38, 0.1) + scatter(
+        rng, 300, 41, -38, 1e-4
+    ) + [(41.01, -38)] * 300
     sites = [("a", f"s{i:03d}", *spot) for i, spot in enumerate([*spots, (5, 179.99), (5, -179)])]
     sites.append(("b", "only", 0, 0))
     spots = scatter(rng, 60, 41, -38, 0.2) + scatter(rng, 20, 41, -38, 2e-4)
@@ -76,8 +84,12 @@ def test_nearest_sites_in_crowds_across_the_date_line_and_from_afar(request, spa
     )
     expected = []
     for layer, *here in points:
-        ranked = sorted((brute_force.metres(here, site[2:]), site[1]) for site in sites if site[0] == layer)
-        expected += [(layer, *map(float, here), rank, key) for rank, (_, key) in enumerate(ranked[:k], 1)]
+        ranked = sorted(
+            (brute_force.metres(here, site[2:]), site[1]) for site in sites if site[0] == layer
+        )
+        expected += [
+            (layer, *map(float, here), rank, key) for rank, (_, key) in enumerate(ranked[:k], 1)
+        ]
     assert_same_rows(found.select("layer", "lat", "lng", "site_rank", "site_id"), expected)
 
 
@@ -98,5 +110,7 @@ def test_matching_in_many_blocks_equals_the_sequential_visit(spark, monkeypatch)
     rows = [(market, *party) for market, parties in markets.items() for party in parties]
     columns = "market string, party_id string, amount bigint, lat double, lng double"
     moves = matching.match_nearest_first(frame(spark, columns, rows), list_length=12)
-    expected = [(name, *move) for name in markets for move in brute_force.nearest_first(markets[name])]
+    expected = [
+        (name, *move) for name in markets for move in brute_force.nearest_first(markets[name])
+    ]
     assert_same_rows(moves, expected)

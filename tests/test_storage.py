@@ -43,7 +43,9 @@ def test_replacing_dates_empties_them_and_leaves_the_other_files_alone(spark, st
     store.commit(replace_dates("t", days(spark, (TUESDAY, 4)), "day", [TUESDAY, None]))
     assert_same_rows(store.read("t"), [(MONDAY, 1), (TUESDAY, 4)])
     assert store.read("t", [MONDAY]).inputFiles() == monday_files
-    assert "PartitionFilters: [isnotnull(day" in physical_plan(store.read("t").where("day = '2025-05-05'"))
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(
+        store.read("t").where("day = '2025-05-05'")
+    )
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):

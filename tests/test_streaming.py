@@ -87,13 +87,19 @@ def test_a_correction_empties_the_group_that_the_older_version_was_in(deliver):
 def test_a_late_arrival_withdraws_an_alert(spark, deliver, no_aliases):
     job = SwingAlerts(no_aliases, raw(spark, "station_info", [listing(ALDER, 1)]))
     store = deliver(job, [trip(ALDER, NOWHERE, f"2025-05-05 0{hour}:00") for hour in (7, 8, 9)])
-    assert_same_rows(job.result(store).select("alert_at", "direction"), [(datetime(2025, 5, 5, 9), "drain")])
+    assert_same_rows(
+        job.result(store).select("alert_at", "direction"), [(datetime(2025, 5, 5, 9), "drain")]
+    )
     assert job.result(deliver(job, [trip(NOWHERE, ALDER, "2025-05-05 08:10")])).isEmpty()
 
 
 def test_a_late_trip_splits_an_idle_spell(deliver, no_aliases):
     job = IdleSpells(no_aliases)
-    store = deliver(job, [trip(ALDER, NOWHERE, day) for day in ("2025-05-05", "2025-05-06 23:59:59")])
+    store = deliver(
+        job, [trip(ALDER, NOWHERE, day) for day in ("2025-05-05", "2025-05-06 23:59:59")]
+    )
     assert [row.idle_seconds for row in job.result(store).collect()] == [2 * 86400 - 1]
     store = deliver(job, [trip(ALDER, NOWHERE, "2025-05-06")])
-    assert_same_rows(job.result(store), [("1.10", datetime(2025, 5, 5), datetime(2025, 5, 6), 86400)])
+    assert_same_rows(
+        job.result(store), [("1.10", datetime(2025, 5, 5), datetime(2025, 5, 6), 86400)]
+    )

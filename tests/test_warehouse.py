@@ -36,7 +36,9 @@ def as_rows_of(table, expected, name):
     return [dict(zip(RAW_TABLES[table], row)) for row in expected.rows(name)]
 
 
-def test_a_build_resumes_is_kept_while_current_and_goes_stale_with_its_input(spark, store, tmp_path):
+def test_a_build_resumes_is_kept_while_current_and_goes_stale_with_its_input(
+    spark, store, tmp_path
+):
     tables = messy_tables()
     source = write_tables(tmp_path / "raw", **tables)
     failing = FailingStore(spark, store.root)
@@ -46,7 +48,9 @@ def test_a_build_resumes_is_kept_while_current_and_goes_stale_with_its_input(spa
     assert set(stopped) == {"fct_trips", "dim_stations"}
     assert list((tmp_path / "store" / "agg_station_demand").glob("*/*.parquet"))
 
-    Expected(source).assert_matches("build_warehouse", queries.build_warehouse(spark, source, store.root))
+    Expected(source).assert_matches(
+        "build_warehouse", queries.build_warehouse(spark, source, store.root)
+    )
     finished = mart_folders(spark, store.root)
     assert rewritten(stopped, finished) == set(MARTS) - set(stopped)
     assert_marts_match(spark, store.root, Expected(source))
@@ -76,12 +80,21 @@ def test_a_backfill_equals_a_fresh_build_over_all_rows(spark, store, messy_dir,
     assert mart_folders(spark, store.root) == folders
 
 
-def test_a_refresh_follows_the_feed_and_lists_the_changed_stations(spark, store, messy_dir, tmp_path):
+def test_a_refresh_follows_the_feed_and_lists_the_changed_stations(
+    spark, store, messy_dir, tmp_path
+):
     before = Expected(messy_dir)
-    tables = messy_tables() | {"station_info": as_rows_of("station_info", before, "load_station_feed")}
+    tables = messy_tables() | {
+        "station_info": as_rows_of("station_info", before, "load_station_feed")
+    }
     after = Expected(write_tables(tmp_path / "refreshed", **tables))
     old, new = (
-        {key: figures for key, *figures in version.rows("agg_station_demand", "station_id, capacity, total_station_activity, net_flow")}
+        {
+            key: figures
+            for key, *figures in version.rows(
+                "agg_station_demand", "station_id, capacity, total_station_activity, net_flow"
+            )
+        }
         for version in (before, after)
     )
     differences = []
@@ -97,11 +110,16 @@ def test_a_refresh_follows_the_feed_and_lists_the_changed_stations(spark, store,
     assert queries.refresh_feed_and_rebuild(spark, messy_dir, store.root).isEmpty()
 
 
-def test_a_load_touches_only_the_dates_it_affects_and_continues_after_a_stop(spark, store, monkeypatch):
+def test_a_load_touches_only_the_dates_it_affects_and_continues_after_a_stop(
+    spark, store, monkeypatch
+):
     cedar = Place("3.1", "Cedar St")
     in_june = {"loaded_at": datetime(2025, 6, 9)}
     may = [trip(ALDER, BIRCH, "2025-05-01"), trip(cedar, BIRCH, "2025-05-02")]
-    june = [trip(cedar._replace(station_id="3.10"), BIRCH, day, **in_june) for day in ("2025-05-03", "2025-06-01")]
+    june = [
+        trip(cedar._replace(station_id="3.10"), BIRCH, day, **in_june)
+        for day in ("2025-05-03", "2025-06-01")
+    ]
     stations = Input(["none"], lambda _: raw(spark, "station_info", []))
 
     def load(rows):
@@ -118,7 +136,12 @@ def test_a_load_touches_only_the_dates_it_affects_and_continues_after_a_stop(spa
     assert loaded.read("fct_trips", [date(2025, 5, 1)]).inputFiles() == first_of_may
     assert_same_rows(
         loaded.read("fct_trips").selectExpr("string(trip_date)", "start_station_id"),
-        [("2025-05-01", "1.10"), ("2025-05-02", "3.10"), ("2025-05-03", "3.10"), ("2025-06-01", "3.10")],
+        [
+            ("2025-05-01", "1.10"),
+            ("2025-05-02", "3.10"),
+            ("2025-05-03", "3.10"),
+            ("2025-06-01", "3.10"),
+        ],
     )
     assert loaded.read("endpoint_days").groupBy().sum("departures").first()[0] == 4
     assert load(may + june).folders("fct_trips") == loaded.folders("fct_trips")
