@@ -146,9 +146,9 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
         .where(begins | (ended_at < hour + one_hour))
         .groupBy(hour, moment.alias("moment"))
         .agg(F.sum("delta").alias("delta"), F.count_if(moment == started_at).alias("n_started"))
-        .withColumn("slice", F.minute("moment") * 60 + F.second("moment"))
+        .withColumn("slice", F.minute("moment"))
     )
-    seconds = summarize_slices(
+    minutes = summarize_slices(
         steps,
         ["hour_start"],
         "moment",
@@ -157,7 +157,7 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
         n_started=F.sum("n_started"),
     )
     peak = F.col("opening") + F.col("peak")
-    return seconds.groupBy(hour).agg(
+    return minutes.groupBy(hour).agg(
         F.max(peak).alias("peak_bikes"),
         F.min_by("peak_at", F.struct(-peak, "slice")).alias("peak_at"),
         F.sum("n_started").alias("trips_started"),

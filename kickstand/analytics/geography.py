@@ -32,7 +32,7 @@ def borough_flow_matrix(trips: DataFrame, boroughs: RegionIndex) -> DataFrame:
     """Trips between boroughs. Each end is placed by its own position, so dockless ends count."""
     located = computed_once(trips, *COORDINATE_COLUMNS)
     for side in ("start", "end"):
-        located = boroughs.locate(located, (f"{side}_lat", f"{side}_lng"), f"{side}_borough")
+        located = boroughs.locate_many(located, (f"{side}_lat", f"{side}_lng"), f"{side}_borough")
     return located.groupBy("start_borough", "end_borough").agg(
         F.count("*").alias("trip_count"),
         F.count_if(F.col("user_type") == CASUAL).alias("casual_trips"),

@@ -198,7 +198,7 @@ class Models:
 
     @cached_property
     def station_daily_swing(self) -> DataFrame:
-        return swing.daily_swing(self.station_instants)
+        return swing.daily_swing(daily_flow=self.station_daily_net_flow, events=self.station_events)
 
     @cached_property
     def station_swing_stats(self) -> DataFrame:

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.models.endpoints import flow_counts, net_flow
+from kickstand.models.endpoints import activity, flow_counts, net_flow
+from kickstand.operators.lookup import Lookup
 from kickstand.operators.running import before_here, summarize_slices, up_to_here
 
 STATION_DAY = ["station_id", "event_date"]
 
-_SLICE_MINUTES = 30
+_MAX_EVENTS_IN_ONE_SORT = 50_000
+_SLICE_MINUTES = 15
 
 
 def station_instants(events: DataFrame) -> DataFrame:
@@ -45,10 +47,28 @@ def count_ranges(instants: DataFrame, slice_minutes: int = _SLICE_MINUTES) -> Da
     return slices.withColumns({name: F.expr(f"opening + {name}") for name in ("low", "high")})
 
 
-def daily_swing(instants: DataFrame) -> DataFrame:
-    """The swing of each station-day that has events."""
-    days = count_ranges(instants).groupBy(STATION_DAY)
-    return days.agg(F.expr("max(high) - min(low) AS day_swing"))
+def daily_swing(
+    events: DataFrame, daily_flow: DataFrame, max_events: int = _MAX_EVENTS_IN_ONE_SORT
+) -> DataFrame:
+    """The swing of each station-day that has events.
+
+    ``daily_flow`` tells which stations have days of more than ``max_events``. Their events are
+    counted by instant and followed slice by slice. All others take a single shuffle.
+    """
+    crowded = daily_flow.where(activity() > max_events).select("station_id").distinct()
+    if crowded.isEmpty():
+        return _swing_of_whole_days(events)
+    marks = Lookup(crowded.withColumn("is_crowded", F.lit(True)), "station_id")
+    marked = marks.attach(events, "station_id")
+    slices = count_ranges(station_instants(marked.where("is_crowded")))
+    sliced = slices.groupBy(STATION_DAY).agg(F.expr("max(high) - min(low) AS day_swing"))
+    return sliced.unionByName(_swing_of_whole_days(marked.where("is_crowded IS NULL")))
+
+
+def _swing_of_whole_days(events: DataFrame) -> DataFrame:
+    so_far = up_to_here(STATION_DAY, "event_at", "is_arrival")
+    levels = events.withColumn("level", F.expr("sum(if(is_arrival, 1, -1))").over(so_far))
+    return levels.groupBy(STATION_DAY).agg(F.expr("max(level) - min(level) AS day_swing"))
 
 
 def swing_stats(swings: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ def rebalancing_moves(demand: DataFrame, station_info: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("lat", "lng")).alias("position"))
     )
     parties = demand.join(positions, "station_id").select(
-        F.lit("network").alias("market"),
         F.col("station_id").alias("party_id"),
         rounded_ratio("net_flow", "n_days", 0).cast("long").alias("amount"),
         "position.*",

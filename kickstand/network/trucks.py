@@ -5,8 +5,8 @@ full, and each day's trips as its demand. It is made in three steps:
 
 1. Calls. A watched station calls for a truck in the time slot before the one in which it would
    lose its last bike or its last free dock.
-2. Moves. Calls are served by the nearest stations off the watch list. These only give bikes, or
-   take them, that they can do without all day, so no move passes the problem on.
+2. Moves. Calls are served by nearby stations off the watch list. These only give bikes or docks
+   that they can do without all day, so no move passes the problem on.
 3. Routes. The moves of a slot are cut into truckloads and chained into routes that fit the slot.
 """
 
@@ -21,7 +21,7 @@ from kickstand.analytics.capacity import has_breach
 from kickstand.analytics.imbalance import is_on_watchlist
 from kickstand.functions.geo import great_circle, z_order
 from kickstand.models.swing import STATION_DAY, count_ranges
-from kickstand.operators.matching import match_nearest_first
+from kickstand.operators.pooling import serve_from_nearby
 from kickstand.operators.ranking import with_position
 from kickstand.operators.running import before_here, up_to_here
 from kickstand.storage.scratch import materialize
@@ -32,12 +32,13 @@ _LOADS_PER_DISPATCH = 32
 
 @dataclass(frozen=True)
 class Fleet:
-    """How the trucks work."""
+    """How the trucks work. Partners are sought in map cells of these widths, smallest first."""
 
     slot_minutes: int = 30
     bikes_per_truck: int = 20
     metres_per_second: float = 4.0
     seconds_per_stop: int = 120
+    search_degrees: tuple[float, ...] = (0.004, 0.012, 0.036, 0.108)
 
 
 def _slots_of_day() -> WindowSpec:
@@ -108,10 +109,10 @@ def truck_calls(ranges: DataFrame) -> DataFrame:
     )
 
 
-def truck_moves(ranges: DataFrame, calls: DataFrame) -> DataFrame:
-    """For each call, the partner stations that serve it and the bikes each gives or takes.
+def truck_moves(ranges: DataFrame, calls: DataFrame, fleet: Fleet) -> DataFrame:
+    """For each call, the partner stations that serve it and the ``amount`` each gives or takes.
 
-    A station's later calls count on its earlier ones. If the whole network cannot serve one in
+    A station's later calls count on its earlier ones. If its surroundings cannot serve one in
     full, the later ones of that day are left out.
     """
     partners = (
@@ -119,30 +120,40 @@ def truck_moves(ranges: DataFrame, calls: DataFrame) -> DataFrame:
         .groupBy(*STATION_DAY, "lat", "lng")
         .agg(F.expr("min(fewest) - 1 AS spare"), F.expr("min(capacity - 1 - most) AS room"))
         .where("spare >= 0 AND room >= 0")
-        .selectExpr("*", "stack(2, true, spare, false, -room) AS (delivers, amount)")
+        .selectExpr("*", "stack(2, true, spare, false, room) AS (delivers, amount)")
     )
-    callers = calls.selectExpr("*", "bikes > 0 AS delivers", "-bikes AS amount")
+    callers = calls.selectExpr("*", "bikes > 0 AS delivers", "abs(bikes) AS amount")
     parties = materialize(
-        callers.unionByName(partners, allowMissingColumns=True).select(
-            F.concat_ws("/", "event_date", "delivers").alias("market"),
-            F.format_string("%04d/%s", F.zeroifnull("slot"), "station_id").alias("party_id"),
-            *("amount", "lat", "lng", *STATION_DAY, "slot"),
+        callers.unionByName(partners, allowMissingColumns=True).selectExpr(
+            "(event_date, delivers) AS market",
+            "(station_id, slot, lat, lng) AS party_id",
+            "slot IS NOT NULL AS is_need",
+            "slot AS priority",
+            *("amount", "lat", "lng"),
         )
     )
-    moves = match_nearest_first(parties.drop(*STATION_DAY, "slot"), list_length=8)
-    for role in ("donor", "recipient"):
-        details = parties.selectExpr("market", f"party_id AS {role}_id", f"struct(*) AS {role}")
-        moves = moves.join(details, ["market", f"{role}_id"])
+    matches = serve_from_nearby(parties, fleet.search_degrees)
 
-    shortfall = F.abs("caller.amount") - F.sum("amount").over(_slots_of_day().rangeBetween(0, 0))
+    # A call counts against its matches, so the running sum over a station's day is its shortfall.
+    asked = parties.where("is_need").selectExpr(
+        "market", "party_id AS need_id", "-amount AS amount"
+    )
     earlier_slots = _slots_of_day().rangeBetween(Window.unboundedPreceding, -1)
+    distance = great_circle(("lat", "lng"), ("offer_id.lat", "offer_id.lng"))
     return (
-        moves.withColumn("caller", F.expr("if(donor.slot IS NULL, recipient, donor)"))
-        .withColumns({name: F.col("caller")[name] for name in (*STATION_DAY, "slot")})
-        .withColumn("shortfall", shortfall)
-        .withColumn("earlier_shortfall", F.max("shortfall").over(earlier_slots))
-        .where("zeroifnull(earlier_shortfall) = 0")
-        .select(*STATION_DAY, "slot", "donor", "recipient", "amount", "distance_m")
+        matches.unionByName(asked, allowMissingColumns=True)
+        .select("*", "market.*", "need_id.*")
+        .withColumn("earlier_shortfall", F.sum(-F.col("amount")).over(earlier_slots))
+        .where("amount > 0 AND zeroifnull(earlier_shortfall) = 0")
+        .withColumn("distance_m", F.round(distance).cast("long"))
+        .selectExpr(
+            *STATION_DAY,
+            "slot",
+            "if(delivers, offer_id, need_id) AS donor",
+            "if(delivers, need_id, offer_id) AS recipient",
+            "amount",
+            "distance_m",
+        )
     )
 
 
@@ -155,7 +166,7 @@ def truck_routes(moves: DataFrame, fleet: Fleet) -> DataFrame:
     slot_seconds, size = fleet.slot_minutes * 60, fleet.bikes_per_truck
     loads = moves.withColumn("n_left", F.explode(F.sequence("amount", F.lit(1), F.lit(-size))))
     loads = loads.withColumn("place", z_order(F.col("donor.lat"), F.col("donor.lng")))
-    line_up = ["event_date", "slot", "place", "donor.party_id", "recipient.party_id", "n_left"]
+    line_up = ["event_date", "slot", "place", "donor.station_id", "recipient.station_id", "n_left"]
     loads = with_position(loads, line_up, "load_no")
 
     dispatch = ["event_date", "slot", F.floor(F.col("load_no") / _LOADS_PER_DISPATCH)]
@@ -202,4 +213,4 @@ def truck_routes(moves: DataFrame, fleet: Fleet) -> DataFrame:
 def plan_routes(instants: DataFrame, demand: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
     """The truck routes for every loaded day."""
     ranges = stock_ranges(instants, demand, fleet)
-    return truck_routes(truck_moves(ranges, truck_calls(ranges)), fleet)
+    return truck_routes(truck_moves(ranges, truck_calls(ranges), fleet), fleet)

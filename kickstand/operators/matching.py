@@ -14,22 +14,25 @@ from pyspark.sql import functions as F
 from kickstand.functions.geo import z_order
 from kickstand.operators.columns import union_all
 from kickstand.operators.lookup import Lookup
-from kickstand.operators.nearest import nearest_sites
-from kickstand.operators.skew import materialize_sized
-from kickstand.storage.scratch import materialize, materialize_counted
+from kickstand.operators.nearest import distance_to_gather, nearest_sites
+from kickstand.storage.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-_MOVES = "market string, donor_id string, recipient_id string, amount bigint, distance_m bigint"
+_MOVES = "donor_id string, recipient_id string, amount bigint, distance_m bigint"
 _PAIRS_PER_TASK = 250_000
+_MIN_PARTIES_PER_TASK = 100
+
+_OWN_SIDE = "if(amount > 0, 'donors', 'recipients') AS layer"
+_OTHER_SIDE = "if(amount > 0, 'recipients', 'donors') AS layer"
 
 
 def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
-    """The moves that result from visiting each market's donor-recipient pairs by distance.
+    """The moves that result from visiting all donor-recipient pairs by distance.
 
-    ``parties`` are ``(market, party_id, amount, lat, lng)``: donors have a positive amount and
-    recipients a negative one. Pairs are ordered by whole metres, donor and recipient, and each
-    moves as much as both sides have left.
+    ``parties`` are ``(party_id, amount, lat, lng)``: donors have a positive amount and recipients
+    a negative one. Pairs are ordered by whole metres, donor and recipient, and each moves as much
+    as both sides have left.
 
     In a pass every party lists its nearest partners, and each task settles, for a block of
     neighbouring parties, the pairs whose outcome these lists determine. The rest go into the next
@@ -37,90 +40,96 @@ def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
     passes end, with exactly the result of the sequential visit.
     """
     settled = [parties.sparkSession.createDataFrame([], _MOVES).limit(0)]
-    parties, n_open = _open_parties(parties)
-    n_pairs = n_open * list_length
-    while n_open:
-        k = min(n_pairs // n_open, _PAIRS_PER_TASK // 100)
-        log.debug("%d open parties list %d partners each", n_open, k)
-        blocks = _blocks(parties, k, math.ceil(n_open * k / _PAIRS_PER_TASK))
+    n_pairs = None
+    while True:
+        parties, found = materialize_measured(
+            parties.where("amount != 0"),
+            n_open=F.count("*"),
+            largest=F.expr("max(abs(amount))"),
+            has_both_sides=F.expr("min(amount) < 0 AND max(amount) > 0"),
+        )
+        if not found["has_both_sides"]:
+            return union_all(settled)
+        n_pairs = n_pairs or found["n_open"] * list_length
+        k = min(n_pairs // found["n_open"], _PAIRS_PER_TASK // _MIN_PARTIES_PER_TASK)
+        log.debug("%d open parties list %d partners each", found["n_open"], k)
+
+        listings = _listings(parties, k, has_hubs=found["largest"] > k)
+        blocks = _blocks(listings, math.ceil(found["n_open"] * k / _PAIRS_PER_TASK))
         settled.append(materialize(blocks.mapInPandas(_settler(), _MOVES)))
-        parties, n_open = _open_parties(_after(parties, settled[-1]))
-    return union_all(settled)
-
-
-def _open_parties(parties: DataFrame) -> tuple[DataFrame, int]:
-    """The parties that have an amount left and someone to match it with, and their number."""
-    unsettled, size = materialize_sized(parties.where("amount != 0"))
-    is_open = F.expr("min(amount) < 0 AND max(amount) > 0 AS is_open")
-    markets = Lookup(unsettled.groupBy("market").agg(is_open), "market", size_bound=size)
-    return materialize_counted(markets.attach(unsettled, "market").where("is_open").drop("is_open"))
+        parties = _after(parties, settled[-1])
 
 
 def _after(parties: DataFrame, moves: DataFrame) -> DataFrame:
     changes = (
-        moves.selectExpr(
-            "market", "stack(2, donor_id, -amount, recipient_id, amount) (party_id, n)"
-        )
-        .groupBy("market", "party_id")
-        .agg(F.sum("n").alias("change"))
+        moves.selectExpr("stack(2, donor_id, -amount, recipient_id, amount) AS (party_id, change)")
+        .groupBy("party_id")
+        .agg(F.sum("change").alias("change"))
     )
-    changed = parties.join(changes, ["market", "party_id"], "left")
-    return changed.withColumn("amount", F.col("amount") + F.zeroifnull("change")).drop("change")
+    changed = parties.join(changes, "party_id", "left")
+    return changed.withColumn("amount", F.expr("amount + zeroifnull(change)")).drop("change")
 
 
-def _blocks(parties: DataFrame, k: int, n_blocks: int) -> DataFrame:
-    """One row per party and listed partner, partitioned into blocks of neighbouring parties."""
+def _listings(parties: DataFrame, k: int, has_hubs: bool) -> DataFrame:
+    """Each party's ``k`` nearest partners, and whether each ``is_ample``.
+
+    A hub may trade with more parties than any list holds. But it cannot run out before the distance
+    at which the other side first adds up to its amount. Closer in it is ample: whoever gets to it
+    in their own list can settle without knowing its balance.
+    """
+    points = parties.selectExpr("*", _OTHER_SIDE)
+    sites = parties.selectExpr(_OWN_SIDE, "party_id AS site_id", "lat", "lng", "abs(amount) weight")
+    listings = nearest_sites(points, sites, k, whole_metres=True)
+    if not has_hubs:
+        return listings.withColumn("is_ample", F.lit(False))
+    hubs = points.withColumn("quota", F.abs("amount")).where(F.col("quota") > k)
+    reaches = hubs.join(distance_to_gather(hubs, sites), "party_id", "left").selectExpr(
+        "party_id", "ifnull(distance_m, double('inf')) AS reach_m"
+    )
+    is_ample = F.expr("(distance_m + 1 < reach_m) IS TRUE")
+    return Lookup(reaches, "party_id").attach(listings, "site_id").withColumn("is_ample", is_ample)
 
-    def layer(gives: Column) -> Column:
-        return F.concat(F.when(gives, "+").otherwise("-"), "market")
 
-    def pair(partner_id: Column) -> tuple[Column, Column]:
-        donor = F.when(gives, own_id).otherwise(partner_id)
-        recipient = F.when(gives, partner_id).otherwise(own_id)
-        return donor.alias("donor_id"), recipient.alias("recipient_id")
+def _blocks(listings: DataFrame, n_blocks: int) -> DataFrame:
+    """The listings as pairs in the order of the visit, in blocks of neighbouring parties."""
 
-    gives, own_id = F.col("amount") > 0, F.col("party_id")
-    sites = parties.select(layer(gives).alias("layer"), own_id.alias("site_id"), "lat", "lng")
-    points = parties.withColumn("layer", layer(~gives))
-    partner = F.struct("distance_m", "site_id", "site_lat", "site_lng")
-    lists = (
-        nearest_sites(points, sites, k, whole_metres=True)
-        .groupBy(points.columns)
-        .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
+    def pair(partner_id: str) -> tuple[Column, Column]:
+        return (
+            F.expr(f"if(amount > 0, party_id, {partner_id}) AS donor_id"),
+            F.expr(f"if(amount > 0, {partner_id}, party_id) AS recipient_id"),
+        )
+
+    partner = F.struct("distance_m", "site_id", "site_lat", "site_lng", "is_ample")
+    lists = listings.groupBy("party_id", "amount", "lat", "lng", "layer").agg(
+        F.sort_array(F.collect_list(partner)).alias("partners")
     )
     # A party is placed by its closest pair, so two that are each other's closest share a block.
-    closest = F.col("partners")[0]
-    midpoint = ((F.col(axis) + closest[f"site_{axis}"]) / 2 for axis in ("lat", "lng"))
+    midpoint = (F.expr(f"({axis} + partners[0].site_{axis}) / 2") for axis in ("lat", "lng"))
     return (
-        lists.repartitionByRange(n_blocks, "market", z_order(*midpoint), *pair(closest["site_id"]))
-        .select("market", own_id, "amount", F.inline("partners"))
-        .select("market", "distance_m", *pair(F.col("site_id")), own_id, "amount")
-        .sortWithinPartitions("market", "distance_m", "donor_id", "recipient_id")
+        lists.repartitionByRange(n_blocks, z_order(*midpoint), *pair("partners[0].site_id"))
+        .select("party_id", "amount", F.inline("partners"))
+        .select("distance_m", *pair("site_id"), "party_id", "amount", "is_ample")
+        .sortWithinPartitions("distance_m", "donor_id", "recipient_id")
     )
 
 
 def _settler() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     # A closure that only uses pandas, so executors need not have this package.
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        left, undecided, moves = {}, set(), []
-        for pair, listings in groupby(rows, key=lambda row: row[:4]):
-            market, distance, donor_id, recipient_id = pair
-            donor, recipient = (market, donor_id), (market, recipient_id)
-            listed_by = set()
-            for *_, party_id, amount in listings:
-                listed_by.add((market, party_id))
-                left.setdefault((market, party_id), abs(amount))
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        left, unsure, moves = {}, set(), []
+        for (distance, donor, recipient), listings in groupby(rows, key=lambda row: row[:3]):
+            sure = [row for row in listings if row.party_id not in unsure]
+            balances = [left.setdefault(row.party_id, abs(row.amount)) for row in sure]
             if left.get(donor) == 0 or left.get(recipient) == 0:
                 continue
-            if len(listed_by) < 2 or not undecided.isdisjoint(listed_by):
-                # One side's balance is unknown here, so from now on the other side's is too.
-                undecided |= listed_by
-                continue
-            amount = min(left[donor], left[recipient])
-            left[donor] -= amount
-            left[recipient] -= amount
-            moves.append((market, donor_id, recipient_id, amount, distance))
+            if len(sure) == 2 or any(row.is_ample for row in sure):
+                moves.append((donor, recipient, min(balances), distance))
+                for row in sure:
+                    left[row.party_id] -= min(balances)
+            else:
+                # One side's balance is not known here, so from now on the other's is not either.
+                unsure.update(row.party_id for row in sure)
         if moves:
             yield pd.DataFrame(moves)
 

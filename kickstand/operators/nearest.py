@@ -1,92 +1,141 @@
-"""Exact nearest neighbours on the sphere, at any distance, without comparing all pairs."""
+"""Exact searches by distance on the sphere, at any range, without comparing all pairs.
+
+Sites are summarized on ever finer grids. A point starts with a few coarse cells and, at each level,
+opens only those that can still matter to its answer. Dense districts and far-off points therefore
+both cost a few dozen comparisons per level.
+
+``points`` are distinct rows with ``layer``, ``lat``, ``lng`` and any other columns. A point only
+sees the sites of its own layer.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import great_circle, unit_vector
-from kickstand.operators.skew import broadcast_if_small
+from kickstand.operators.skew import broadcast_if_small, materialize_sized
 from kickstand.rules import EARTH_RADIUS_METRES
-from kickstand.storage.scratch import materialize_measured
 
 # At zoom z a cell is 2**-z degrees wide: from 256 degrees down to below a centimetre.
 _ZOOMS = range(-8, 25, 2)
 _MAX_FIRST_CELLS = 64
 _MAX_LEAF_SITES = 16
 _AXES = ("x", "y", "z")
-# An upper bound on the bytes of a cell or site, apart from its text.
-_FIXED_ROW_BYTES = 128
+# An upper bound on the bytes of a cell, apart from its layer.
+_CELL_BYTES = 128
+_ONE_METRE = 1 / EARTH_RADIUS_METRES
 
 
 def nearest_sites(
     points: DataFrame, sites: DataFrame, k: int = 1, whole_metres: bool = False
 ) -> DataFrame:
-    """Pair each point with the ``k`` nearest sites of its ``layer``; ties go to the smaller id.
-
-    ``points`` are distinct rows with ``layer``, ``lat``, ``lng`` and any other columns; ``sites``
-    have ``layer``, ``site_id``, ``lat`` and ``lng``. The points gain ``site_id``, ``site_lat``,
-    ``site_lng``, ``distance_m`` (rounded before ranking if ``whole_metres``) and ``site_rank``.
+    """Pair each point with its ``k`` nearest ``(layer, site_id, lat, lng)``; ties go by id.
 
-    The sites are summarized on ever finer grids. A point starts with a few coarse cells and, at
-    each level, opens only those that could still hold one of its nearest. Dense districts and
-    far-off points therefore both cost a few dozen comparisons per level.
+    The points gain ``site_id``, ``site_lat``, ``site_lng``, ``site_rank`` and ``distance_m``,
+    which is rounded before ranking if ``whole_metres``.
     """
-    point = points.columns
-    sites, site_bytes = _usable_sites(sites, k)
-    levels = _plan_levels(sites)
+    # Of any number of sites at one spot, only the k least ids can win.
+    at_one_spot = Window.partitionBy("layer", "lat", "lng").orderBy("site_id")
+    usable = (
+        sites.withColumn("place", F.row_number().over(at_one_spot))
+        .where(F.col("place") <= k)
+        .selectExpr("layer", "site_id", "lat AS site_lat", "lng AS site_lng", "1 AS weight")
+    )
+    per_point = Window.partitionBy(points.columns)
     # Rounding can make a slightly farther site tie with a nearer one.
-    slack = (2.0 if whole_metres else 1e-3) / EARTH_RADIUS_METRES
-
-    # The windows below all run per point, so this is the points' only shuffle while the cells fit
-    # a broadcast.
-    frontier = points.repartition(*point).withColumns(unit_vector(("lat", "lng")))
-    parent_zoom = None
-    for level in levels:
-        cells = broadcast_if_small(_cells(sites, level.zoom, parent_zoom), level.n_bytes)
-        opened = _open(frontier, cells, parent_zoom)
-        frontier = _promising(opened, point, k, slack).selectExpr(*point, *_AXES, "cell AS parent")
-        parent_zoom = level.zoom
-
-    leaves = sites.withColumn("parent", _cell(parent_zoom))
-    distance = great_circle(("lat", "lng"), ("site_lat", "site_lng"))
-    by_distance = Window.partitionBy(point).orderBy("distance_m", "site_id")
+    slack = _ONE_METRE * (2 if whole_metres else 1e-3)
+
+    def prune(cells: DataFrame) -> DataFrame:
+        """Drop the cells beyond a distance within which k sites are certain."""
+        n_within = F.sum("weight").over(per_point.orderBy("far")) if k > 1 else F.col("weight")
+        reach = F.expr(f"min(if(n_within >= {k}, far, NULL))").over(per_point)
+        bounded = cells.withColumn("n_within", n_within).withColumn("reach", reach)
+        return bounded.where(f"reach IS NULL OR near <= reach + {slack}")
+
+    pairs = _descend(points, usable, prune)
+    if whole_metres:
+        pairs = pairs.withColumn("distance_m", F.expr("floor(distance_m + 0.5D)"))
     return (
-        _open(frontier, broadcast_if_small(leaves, site_bytes), parent_zoom)
-        .withColumn("distance_m", F.floor(distance + 0.5) if whole_metres else distance)
-        .select(*point, "site_id", "site_lat", "site_lng", "distance_m")
-        .withColumn("site_rank", F.row_number().over(by_distance))
+        pairs.select(*points.columns, "site_id", "site_lat", "site_lng", "distance_m")
+        .withColumn("site_rank", F.row_number().over(per_point.orderBy("distance_m", "site_id")))
         .where(F.col("site_rank") <= k)
     )
 
 
-def _usable_sites(sites: DataFrame, k: int) -> tuple[DataFrame, int]:
-    """The sites and their size. Of any number at one spot, only the ``k`` least ids can win."""
-    at_one_spot = Window.partitionBy("layer", "lat", "lng").orderBy("site_id")
-    usable = (
-        sites.withColumn("place", F.row_number().over(at_one_spot))
-        .where(F.col("place") <= k)
-        .selectExpr("layer", "site_id", "lat AS site_lat", "lng AS site_lng")
-    )
-    row_bytes = F.octet_length("layer") + F.octet_length("site_id") + _FIXED_ROW_BYTES
-    usable, measured = materialize_measured(usable, size=F.sum(row_bytes))
-    return usable, measured["size"] or 0
+def distance_to_gather(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """The ``distance_m`` at which ``(layer, lat, lng, weight)`` sites reach a point's ``quota``.
 
+    A point has no row if its whole layer weighs less. Only cells near that distance are opened;
+    those surely within it just count toward the quota.
+    """
+    point = [name for name in points.columns if name != "quota"]
+    per_point = Window.partitionBy(point)
+    spots = sites.groupBy("layer", F.expr("lat AS site_lat"), F.expr("lng AS site_lng"))
+
+    def prune(cells: DataFrame) -> DataFrame:
+        for edge, bound in (("near", "at_least"), ("far", "at_most")):
+            cells = cells.withColumn("gathered", F.sum("weight").over(per_point.orderBy(edge)))
+            first = F.expr(f"min(if(gathered >= quota, {edge}, NULL))")
+            cells = cells.withColumn(bound, first.over(per_point))
+        within = F.expr("sum(if(far < at_least, weight, 0))").over(per_point)
+        rest = cells.withColumn("quota", F.col("quota") - within)
+        return rest.where("far >= at_least AND near <= at_most")
 
-def _cell(zoom: Column | int | None) -> Column:
-    scale = F.pow(2.0, F.lit(zoom))
-    return F.struct(
-        *(F.floor(F.col(f"site_{axis}") * scale).alias(axis) for axis in ("lat", "lng"))
+    return (
+        _descend(points, spots.agg(F.sum("weight").alias("weight")), prune, point)
+        .withColumn("gathered", F.sum("weight").over(per_point.orderBy("distance_m")))
+        .where("gathered >= quota")
+        .groupBy(point)
+        .agg(F.min("distance_m").alias("distance_m"))
     )
 
 
+def _descend(
+    points: DataFrame,
+    sites: DataFrame,
+    prune: Callable[[DataFrame], DataFrame],
+    point_key: list[str] | None = None,
+) -> DataFrame:
+    """Each point beside the sites, and their ``distance_m``, in the cells that survive ``prune``.
+
+    That is given each point's open cells with their ``weight`` and with ``near`` and ``far``,
+    bounds on the straight distance to their sites through the unit sphere.
+    """
+    sites, site_bytes = materialize_sized(sites)
+    # All pruning is per point, so this is the points' only shuffle while the cells fit a broadcast.
+    frontier = points.repartition(*(point_key or points.columns))
+    frontier = frontier.withColumns(unit_vector(("lat", "lng")))
+    carried, path, parent_zoom = frontier.columns, ["layer"], "NULL"
+    to_centre = _length(f"{axis} - centre_{axis}" for axis in _AXES)
+    bounds = {"near": to_centre - F.col("radius"), "far": to_centre + F.col("radius")}
+    for level in _plan_levels(sites):
+        cells = broadcast_if_small(_cells(sites, level.zoom, parent_zoom), level.n_bytes)
+        kept = prune(frontier.join(cells, path).withColumns(bounds))
+        frontier = kept.selectExpr(*carried, "cell AS parent")
+        path, parent_zoom = ["layer", "parent"], level.zoom
+
+    leaves = broadcast_if_small(sites.withColumn("parent", _cell(parent_zoom)), site_bytes)
+    distance = great_circle(("lat", "lng"), ("site_lat", "site_lng"))
+    return frontier.join(leaves, path).withColumn("distance_m", distance)
+
+
+def _cell(zoom: int | str) -> Column:
+    row, column = (f"floor(site_{axis} * pow(2, {zoom}))" for axis in ("lat", "lng"))
+    return F.expr(f"({row}, {column})")
+
+
+def _length(components: Iterable[str]) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({component}, 2)" for component in components)))
+
+
 def _plan_levels(sites: DataFrame) -> list[Row]:
     """The zooms to visit: from the finest with few cells, until cells hold few sites."""
     zooms = (
         sites.withColumn("zoom", F.explode(F.lit(list(_ZOOMS))))
-        .groupBy("zoom", "layer", _cell(F.col("zoom")))
+        .groupBy("zoom", "layer", _cell("zoom"))
         .count()
         .groupBy("zoom", "layer")
         .agg(F.count("*").alias("n_cells"), F.max("count").alias("n_sites"))
@@ -94,7 +143,7 @@ def _plan_levels(sites: DataFrame) -> list[Row]:
         .agg(
             F.max("n_cells").alias("n_cells"),
             F.max("n_sites").alias("n_sites"),
-            F.sum(F.col("n_cells") * (F.octet_length("layer") + _FIXED_ROW_BYTES)).alias("n_bytes"),
+            F.expr(f"sum(n_cells * (octet_length(layer) + {_CELL_BYTES})) AS n_bytes"),
         )
     )
     levels: list[Row] = []
@@ -106,39 +155,15 @@ def _plan_levels(sites: DataFrame) -> list[Row]:
     return levels
 
 
-def _cells(sites: DataFrame, zoom: int, parent_zoom: int | None) -> DataFrame:
-    """Each occupied cell with its number of sites and a ball in space that holds them all."""
+def _cells(sites: DataFrame, zoom: int, parent_zoom: int | str) -> DataFrame:
+    """Each occupied cell with the weight of its sites and a ball in space that holds them all."""
     diagonal = _length(f"max({axis}) - min({axis})" for axis in _AXES)
     return (
         sites.withColumns(unit_vector(("site_lat", "site_lng")))
         .groupBy("layer", _cell(parent_zoom).alias("parent"), _cell(zoom).alias("cell"))
         .agg(
-            F.count("*").alias("n_sites"),
+            F.sum("weight").alias("weight"),
             *(F.expr(f"(min({axis}) + max({axis})) / 2 AS centre_{axis}") for axis in _AXES),
             (diagonal / 2).alias("radius"),
         )
     )
-
-
-def _length(components: Iterable[str]) -> Column:
-    return F.sqrt(F.expr(" + ".join(f"pow({component}, 2)" for component in components)))
-
-
-def _open(frontier: DataFrame, children: DataFrame, parent_zoom: int | None) -> DataFrame:
-    return frontier.join(children, ["layer"] if parent_zoom is None else ["layer", "parent"])
-
-
-def _promising(opened: DataFrame, point: Sequence[str], k: int, slack: float) -> DataFrame:
-    """Drop the cells that lie wholly beyond a distance within which ``k`` sites are certain."""
-    to_centre = _length(f"{axis} - centre_{axis}" for axis in _AXES)
-    outward = Window.partitionBy(*point).orderBy("far")
-    all_cells = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reach = F.min(F.when(F.col("n_within") >= k, F.col("far"))).over(all_cells)
-    return (
-        opened.withColumns(
-            {"near": to_centre - F.col("radius"), "far": to_centre + F.col("radius")}
-        )
-        .withColumn("n_within", F.sum("n_sites").over(outward) if k > 1 else F.col("n_sites"))
-        .withColumn("reach", reach)
-        .where(F.isnull("reach") | (F.col("near") <= F.col("reach") + slack))
-    )

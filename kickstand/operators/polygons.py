@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ _GEOMETRY = rf"^(?:POLYGON{_POLYGON}|MULTIPOLYGON\({_POLYGON}(?:,{_POLYGON})*+\)
 # A point this close to an edge, in degrees, lies on it: just above the error of reading decimals.
 _BORDER_WIDTH = 1e-13
 
+_RASTER_WIDTH = 160
+_RASTER_MARGIN = 1e-9
+
 
 def parse_polygons(text: str) -> Column:
     """A POLYGON or MULTIPOLYGON as polygons of rings of ``(lng, lat)``; null if unreadable.
@@ -56,8 +61,11 @@ class RegionIndex:
     """
 
     def __init__(self, regions: DataFrame, name: str, polygons: str) -> None:
-        edges = _edges(regions, name, polygons)
-        mean_height = edges.agg(F.avg(F.abs(F.col("y2") - F.col("y1")))).first()[0]
+        self._edges = edges = _edges(regions, name, polygons)
+        figures = edges.selectExpr("avg(abs(y2 - y1))", "min(x1)", "max(x1)", "min(y1)", "max(y1)")
+        mean_height, west, east, south, north = (figure or 0.0 for figure in figures.first())
+        self._origin = {"x": west, "y": south}
+        self._cell_side = max(east - west, north - south) / _RASTER_WIDTH or 1.0
         self._band_height = mean_height or 1.0
         bands = (
             edges.withColumn("band", F.explode(F.sequence(self._band("y1"), self._band("y2"))))
@@ -74,9 +82,46 @@ class RegionIndex:
 
     def locate(self, points: DataFrame, position: Position, name: str) -> DataFrame:
         """Add, as ``name``, the least region that has the point strictly inside, else null."""
+        return self._cast_rays(points, position, name, self._band(position[0]))
+
+    def locate_many(self, points: DataFrame, position: Position, name: str) -> DataFrame:
+        """``locate`` for millions of points: rays are cast only for those near a border."""
+        y, x = position
+        cell = F.expr(f"({self._raster_index(x, 'x')} AS i, {self._raster_index(y, 'y')} AS j)")
+        band = F.when(F.isnull("_is_clear"), self._band(y))
+        tested = self._cast_rays(self._raster.attach(points, cell), position, name, band)
+        return tested.withColumn(name, F.coalesce("_region", name)).drop("_region", "_is_clear")
+
+    @cached_property
+    def _raster(self) -> Lookup:
+        """The cells of a fixed raster that no edge comes near, each with the region it lies in."""
+
+        def span(axis: str) -> Column:
+            first = self._raster_index(f"least({axis}1, {axis}2) - {_RASTER_MARGIN}", axis)
+            last = self._raster_index(f"greatest({axis}1, {axis}2) + {_RASTER_MARGIN}", axis)
+            return F.expr(f"explode(sequence({first}, {last}))")
+
+        def centre(index: str, axis: str) -> str:
+            return f"{self._origin[axis]}D + ({index} + 0.5D) * {self._cell_side}D AS {axis}"
+
+        crossed = self._edges.withColumn("i", span("x")).withColumn("j", span("y"))
+        centres = (
+            self._edges.sparkSession.range(_RASTER_WIDTH**2)
+            .selectExpr(f"id div {_RASTER_WIDTH} AS i", f"id % {_RASTER_WIDTH} AS j")
+            .join(crossed.select("i", "j").distinct(), ["i", "j"], "left_anti")
+            .selectExpr("(i, j) AS cell", "true AS _is_clear", centre("i", "x"), centre("j", "y"))
+        )
+        return Lookup(self.locate(centres, ("y", "x"), "_region").drop("x", "y"), "cell")
+
+    def _raster_index(self, value: str, axis: str) -> str:
+        return f"floor(({value} - {self._origin[axis]}D) / {self._cell_side}D)"
+
+    def _cast_rays(
+        self, points: DataFrame, position: Position, name: str, band: Column
+    ) -> DataFrame:
         y, x = position
         holders = f"filter(_pieces, piece -> {_contains('piece', x, y)})"
-        located = self._bands.attach(points, self._band(y))
+        located = self._bands.attach(points, band)
         return located.selectExpr("* EXCEPT (_pieces)", f"array_min({holders}.region) AS {name}")
 
     def _band(self, lat: str) -> Column:

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def up_to_here(keys: Sequence[str], order: str) -> WindowSpec:
+def up_to_here(keys: Sequence[Column | str], *order: str) -> WindowSpec:
     """The rows of a group up to and including the current one."""
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def before_here(keys: Sequence[str], order: str) -> WindowSpec:
+def before_here(keys: Sequence[Column | str], *order: str) -> WindowSpec:
     """The rows of a group before the current one."""
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def summarize_slices(

@@ -10,10 +10,10 @@ from kickstand.models import queries
 from kickstand.models.project import Models
 from kickstand.models.staging import unreadable_trips
 from kickstand.models.station_ids import Case, ids_with_several_names
-from kickstand.models.swing import swing_alerts
+from kickstand.models.swing import daily_swing, swing_alerts
 from kickstand.storage.store import Store
 from tests.builders import ALDER, BIRCH, Place, listing, raw, trip
-from tests.compare import assert_same_rows
+from tests.compare import Expected, assert_same_rows
 
 NOWHERE = Place(None, None, None, None)
 MONDAY, TUESDAY = date(2025, 5, 5), date(2025, 5, 6)
@@ -112,6 +112,13 @@ def test_departures_come_first_at_one_instant(spark):
         assert_same_rows(alerts, expected)
 
 
+@pytest.mark.parametrize("max_events", [0, 100])
+def test_slicing_crowded_stations_does_not_change_their_swing(spark, messy_dir, max_events):
+    models = Models(spark, messy_dir)
+    swings = daily_swing(models.station_events, models.station_daily_net_flow, max_events)
+    Expected(messy_dir).assert_matches("station_daily_swing", swings)
+
+
 def test_the_station_mart(spark):
     trips = [trip(ALDER, BIRCH, ride_id="twice")] * 2 + [trip(ALDER, BIRCH, member_casual="casual")]
     trips += [trip(BIRCH, ALDER, "2025-05-06 08:00"), trip(NOWHERE, NOWHERE, "2025-05-07 08:00")]

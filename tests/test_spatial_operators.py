@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import random
 
@@ -9,8 +10,9 @@ import pytest
 
 from kickstand.models.staging import borough_shapes
 from kickstand.operators import matching
-from kickstand.operators.nearest import nearest_sites
+from kickstand.operators.nearest import distance_to_gather, nearest_sites
 from kickstand.operators.polygons import RegionIndex
+from kickstand.operators.pooling import serve_from_nearby
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -19,9 +21,11 @@ from tests.compare import assert_same_rows
 def locate(spark, regions, points):
     boundaries = frame(spark, "borough string, county_geom string", list(regions.items()))
     index = RegionIndex(borough_shapes(boundaries), "borough", "polygons")
-    located = index.locate(frame(spark, "x double, y double", list(points)), ("y", "x"), "region")
-    assert located.count() == len(points)
-    return {(row.x, row.y): row.region for row in located.collect()}
+    rows = frame(spark, "x double, y double", list(points))
+    located = index.locate(rows, ("y", "x"), "region").collect()
+    assert len(located) == len(points)
+    assert_same_rows(index.locate_many(rows, ("y", "x"), "region"), located)
+    return {(row.x, row.y): row.region for row in located}
 
 
 def test_borders_holes_islands_and_overlaps(spark):
@@ -93,24 +97,80 @@ def test_nearest_sites_in_crowds_across_the_date_line_and_from_afar(request, spa
     assert_same_rows(found.select("layer", "lat", "lng", "site_rank", "site_id"), expected)
 
 
-def test_matching_in_many_blocks_equals_the_sequential_visit(spark, monkeypatch):
+def test_the_distance_at_which_weights_reach_a_quota(spark):
+    rng = random.Random(4)
+    spots = scatter(rng, 3000, 41, -38, 0.1) + [(41.01, -38)] * 50
+    sites = [("a", *spot, rng.randint(1, 5)) for spot in spots]
+    total = sum(weight for *_, weight in sites)
+    quotas = (1, 40, 2000, total, total + 1)
+    points = [("a", *spot, n) for n in quotas for spot in scatter(rng, 3, 41, -38, 0.2)]
+
+    found = distance_to_gather(
+        frame(spark, "layer string, lat double, lng double, quota bigint", points),
+        frame(spark, "layer string, lat double, lng double, weight bigint", sites),
+    )
+    expected = []
+    for layer, *here, quota in points:
+        units = [
+            brute_force.metres(here, spot) for _, *spot, weight in sites for _ in range(weight)
+        ]
+        expected += [(layer, *here, distance) for distance in sorted(units)[quota - 1 : quota]]
+    rounded = [
+        [(*row[:3], round(row[3], 3)) for row in rows] for rows in (found.collect(), expected)
+    ]
+    assert_same_rows(*rounded)
+
+
+def assert_matched_like_the_sequential_visit(spark, amounts_and_spots):
+    parties = [(f"p{i:03d}", amount, *spot) for i, (amount, spot) in enumerate(amounts_and_spots)]
+    rows = frame(spark, "party_id string, amount bigint, lat double, lng double", parties)
+    moves = matching.match_nearest_first(rows, list_length=12)
+    assert_same_rows(moves, brute_force.nearest_first(parties))
+
+
+def test_matching_in_many_blocks_with_ties_and_distant_groups(spark, monkeypatch):
     monkeypatch.setattr(matching, "_PAIRS_PER_TASK", 1500)
     rng = random.Random(3)
-    amounts_and_spots = {
-        "mixed": [(rng.randint(-5, 5), spot) for spot in scatter(rng, 300, 41, -38, 0.01)],
-        "apart": [(s * 2, spot) for s in (1, -1) for spot in scatter(rng, 20, 41 + s, -38, 0.01)],
-        "hub": [(30, (41, -38))] + [(-1, spot) for spot in scatter(rng, 40, 41, -38, 0.01)],
-        "ties": [(rng.choice((-2, 3)), (41, -38 + rng.randrange(2) / 1000)) for _ in range(30)],
-        "donors only": [(1, (41, -38)), (0, (41, -38))],
-    }
-    markets = {
-        market: [(f"p{i:03d}", amount, *spot) for i, (amount, spot) in enumerate(entries)]
-        for market, entries in amounts_and_spots.items()
-    }
-    rows = [(market, *party) for market, parties in markets.items() for party in parties]
-    columns = "market string, party_id string, amount bigint, lat double, lng double"
-    moves = matching.match_nearest_first(frame(spark, columns, rows), list_length=12)
-    expected = [
-        (name, *move) for name in markets for move in brute_force.nearest_first(markets[name])
+    mixed = [(rng.randint(-5, 5), spot) for spot in scatter(rng, 300, 41, -38, 0.01)]
+    apart = [
+        (sign * 2, spot) for sign in (1, -1) for spot in scatter(rng, 20, 41 + sign, -38, 0.01)
+    ]
+    ties = [(rng.choice((-2, 3)), (41, -38 + rng.randrange(2) / 1000)) for _ in range(30)]
+    assert_matched_like_the_sequential_visit(spark, [*mixed, *apart, *ties, (30, (41.001, -38))])
+
+
+def test_hubs_that_trade_with_hundreds_need_few_passes(spark, monkeypatch, caplog):
+    monkeypatch.setattr(matching, "_PAIRS_PER_TASK", 1500)
+    rng = random.Random(5)
+    donors = [(rng.randint(1, 3), spot) for spot in scatter(rng, 600, 41, -38, 0.05)]
+    recipients = [(-2, spot) for spot in scatter(rng, 30, 41, -38, 0.05)]
+    hubs = [(-700, (41, -38)), (-200, (41.05, -38))]
+    with caplog.at_level(logging.DEBUG, matching.log.name):
+        assert_matched_like_the_sequential_visit(spark, donors + recipients + hubs)
+    assert sum(record.name == matching.log.name for record in caplog.records) <= 5
+
+
+def test_needs_are_served_by_priority_from_the_nearest_offers_of_their_market(spark):
+    parties = [
+        ("m", "urgent", True, 3, 1, 0.1, 0.1),
+        ("m", "later", True, 9, 2, 0.1, 0.1),
+        ("m", "next door", False, 2, None, 0.2, 0.1),
+        ("m", "same cell", False, 3, None, 0.9, 0.1),
+        ("m", "larger cell", False, 4, None, 3.0, 0.1),
+        ("m", "out of range", False, 9, None, 9.0, 0.1),
+        ("other", "need", True, 2, 1, 0.1, 0.1),
+        ("other", "exact", False, 2, None, 0.1, 0.1),
+        ("other", "unneeded", False, 2, None, 0.5, 0.1),
     ]
-    assert_same_rows(moves, expected)
+    columns = "market string, party_id string, is_need boolean, amount bigint, priority int"
+    served = serve_from_nearby(frame(spark, f"{columns}, lat double, lng double", parties), (1, 4))
+    assert_same_rows(
+        served,
+        [
+            ("m", "urgent", "next door", 2),
+            ("m", "urgent", "same cell", 1),
+            ("m", "later", "same cell", 2),
+            ("m", "later", "larger cell", 4),
+            ("other", "need", "exact", 2),
+        ],
+    )
