@@ -7,7 +7,9 @@ holders AS (
     SELECT x, y, borough
     FROM points JOIN borough_edges ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
     GROUP BY x, y, borough, polygon_no
-    HAVING count(*) FILTER ((y1 > y) != (y2 > y) AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
+    HAVING count(*) FILTER (
+            (y1 > y) != (y2 > y) AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+        ) % 2 = 1
         AND NOT bool_or(
             (x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
             AND x BETWEEN least(x1, x2) AND greatest(x1, x2)

@@ -9,7 +9,8 @@ WITH flagged AS (
 dated AS (
     SELECT
         *,
-        max(trip_date) FILTER (opens) OVER (PARTITION BY station_id ORDER BY trip_date) AS first_date
+        max(trip_date) FILTER (opens) OVER (PARTITION BY station_id ORDER BY trip_date)
+            AS first_date
     FROM flagged
 )
 SELECT

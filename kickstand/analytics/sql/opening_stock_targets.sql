@@ -4,7 +4,8 @@ WITH trials AS (
         station_id, isodow(event_date) >= 6 AS is_weekend, capacity, stock,
         bool_and(stock + bikes BETWEEN 0 AND capacity) AS is_served
     FROM running_bike_counts
-    JOIN (SELECT *, unnest(generate_series(0, capacity)) AS stock FROM dim_stations) USING (station_id)
+    JOIN (SELECT *, unnest(generate_series(0, capacity)) AS stock FROM dim_stations)
+        USING (station_id)
     GROUP BY station_id, event_date, capacity, stock
 ),
 stocks AS (

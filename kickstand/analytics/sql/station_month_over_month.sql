@@ -10,7 +10,9 @@ loaded AS (
     FROM fct_trips
     GROUP BY ALL
 ),
-rates AS (SELECT *, activity / n_days AS avg_daily_activity FROM months JOIN loaded USING (month_start))
+rates AS (
+    SELECT *, activity / n_days AS avg_daily_activity FROM months JOIN loaded USING (month_start)
+)
 SELECT this.*, this.avg_daily_activity / previous.avg_daily_activity AS growth_ratio
 FROM rates AS this
 LEFT JOIN rates AS previous

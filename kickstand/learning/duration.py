@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.analytics.imbalance import EVENING_RUSH, MORNING_RUSH
@@ -19,12 +19,12 @@ _MIN_KM, _MAX_KM = 0.05, 50
 _MINUTES_WITHOUT_HISTORY = 12.0
 
 
-def with_features(fact: DataFrame) -> DataFrame:
-    """Add ``features``: distance, bike, rider and time of departure."""
+def trip_traits() -> Column:
+    """What the model knows of a trip, as an array: distance, bike, rider and time of departure."""
     km = F.col("trip_distance_km")
     is_loop = (km < _MIN_KM) | F.col("is_round_trip").eqNullSafe(True)
     is_telling = ~is_loop & (km <= _MAX_KM)
-    log_km = F.when(is_telling, F.log(km + 0.3)).otherwise(0.0)
+    log_km = F.when(is_telling, F.rint(F.log(km + 0.3) * 100) / 100).otherwise(0.0)
     is_casual = F.col("user_type").eqNullSafe(CASUAL)
     is_classic = F.col("rideable_type").eqNullSafe(CLASSIC_BIKE)
     traits = (
@@ -39,15 +39,14 @@ def with_features(fact: DataFrame) -> DataFrame:
         F.col("is_weekend"),
         ~F.col("is_weekend") & F.col("trip_hour").isin(*MORNING_RUSH, *EVENING_RUSH),
     )
-    vector = array_to_vector(F.array(*(trait.cast("double") for trait in traits)))
-    return fact.withColumn("features", vector)
+    return F.array(*(trait.cast("double") for trait in traits))
 
 
 def predict_durations(store: Store, fact: DataFrame, n_held_out: int = 14) -> DataFrame:
     """Train a regression, store it, and give each held-out trip its ``predicted_minutes``.
 
     It is fitted on the logarithm of the duration, so it predicts the typical trip and is little
-    moved by very long ones. The normal equations need a single pass over the training trips.
+    moved by very long ones. Trips with the same traits become one weighted example.
     """
     unused = ("ended_at", "day_of_week", "start_station_id", "end_station_id")
     split = split_by_date(fact.drop(*unused), n_held_out)
@@ -57,13 +56,18 @@ def predict_durations(store: Store, fact: DataFrame, n_held_out: int = 14) -> Da
     if training.isEmpty():
         scored, path = trips.withColumn("predicted_minutes", F.lit(_MINUTES_WITHOUT_HISTORY)), None
     else:
-        learner = LinearRegression(solver="normal", regParam=1e-4)
-        examples = with_features(training).withColumn("label", F.log(minutes))
+        learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="n_trips")
+        examples = (
+            training.groupBy(trip_traits().alias("traits"))
+            .agg(F.avg(F.log(minutes)).alias("label"), F.count("*").alias("n_trips"))
+            .withColumn("features", array_to_vector(F.col("traits")))
+        )
         model, path = store_model(store, NAME, learner.fit(examples))
         bounded = F.least(
             F.greatest(F.exp("prediction"), F.lit(MIN_TRIP_MINUTES)), F.lit(MAX_TRIP_MINUTES)
         )
-        scored = model.transform(with_features(trips)).withColumn("predicted_minutes", bounded)
+        described = trips.withColumn("features", array_to_vector(trip_traits()))
+        scored = model.transform(described).withColumn("predicted_minutes", bounded)
 
     baseline = training.agg(F.median(minutes)).scalar()
     quality = scored.withColumn("baseline", baseline).agg(

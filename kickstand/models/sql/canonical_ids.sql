@@ -1,3 +1,5 @@
-SELECT station_id, first(canonical_station_id ORDER BY n_trip_rows DESC, station_name) AS canonical_id
+SELECT
+    station_id,
+    first(canonical_station_id ORDER BY n_trip_rows DESC, station_name) AS canonical_id
 FROM station_id_mapping
 GROUP BY station_id

@@ -4,5 +4,6 @@ SELECT
     start_lat AS lat, start_lng AS lng
 FROM stage_trips
 UNION ALL
-SELECT 'end', rideable_type, trip_duration_minutes, end_station_id, end_station_name, end_lat, end_lng
+SELECT
+    'end', rideable_type, trip_duration_minutes, end_station_id, end_station_name, end_lat, end_lng
 FROM stage_trips

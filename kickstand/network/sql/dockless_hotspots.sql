@@ -12,7 +12,8 @@ reached (cell, origin) AS (
     UNION
     SELECT dense.cell, origin
     FROM reached
-    JOIN dense ON abs(dense.cell[1] - reached.cell[1]) <= 1 AND abs(dense.cell[2] - reached.cell[2]) <= 1
+    JOIN dense
+        ON abs(dense.cell[1] - reached.cell[1]) <= 1 AND abs(dense.cell[2] - reached.cell[2]) <= 1
 )
 SELECT
     least_cell[1] AS cell_lat, least_cell[2] AS cell_lng, count(*) AS n_cells,

@@ -32,6 +32,14 @@ def materialize_sized(table: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["size"] or 0
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the rows that match none of ``keys``, if those fit a broadcast."""
+    keys, size = materialize_sized(keys)
+    if not fits_broadcast(keys.sparkSession, size):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 class SaltedRows:
     """Rows whose frequent keys are each spread over as many tasks as their share calls for.
 

@@ -1,6 +1,7 @@
--- Each station that an area ever listed, at each of the area's pulls, beside its state one pull earlier.
+-- Each station that an area ever listed, at each of the area's pulls, and one pull earlier.
 WITH listings AS (
-    SELECT area_id, pull_id, entry.short_name AS station_id, max(nullif(entry.capacity, 0)) AS capacity
+    SELECT
+        area_id, pull_id, entry.short_name AS station_id, max(nullif(entry.capacity, 0)) AS capacity
     FROM (SELECT area_id, pull_id, unnest(stations) AS entry FROM good_feed_pulls)
     WHERE station_id IS NOT NULL
     GROUP BY ALL

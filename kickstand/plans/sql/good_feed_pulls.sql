@@ -4,7 +4,8 @@ FROM (
         *,
         json_transform(
             try_cast(body AS json) -> '$.data.stations',
-            '[{"short_name": "text", "name": "text", "capacity": "int", "lat": "double", "lon": "double"}]'
+            '[{"short_name": "text", "name": "text", "capacity": "int",
+               "lat": "double", "lon": "double"}]'
         ) AS stations
     FROM station_feed
 )

@@ -3,5 +3,8 @@ SELECT
     entry.lat AS lat, entry.lon AS lng
 FROM (
     SELECT unnest(stations) AS entry
-    FROM (SELECT * FROM good_feed_pulls QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY area_id))
+    FROM (
+        SELECT * FROM good_feed_pulls
+        QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY area_id)
+    )
 )

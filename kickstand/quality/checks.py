@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -104,16 +106,11 @@ def relationship(model: str, column: str, parent_model: str, parent_key: str) ->
     )
 
 
-def _by_evaluation(checks: Iterable[Check]) -> tuple[dict[str, list[RowCheck]], list[ValueCheck]]:
+def summarize(tables: Tables, checks: Iterable[Check]) -> DataFrame:
+    """One line per check, passed or not. All row checks of a model share a single pass."""
     row_checks, value_checks = defaultdict(list), []
     for check in checks:
         (row_checks[check.model] if isinstance(check, RowCheck) else value_checks).append(check)
-    return row_checks, value_checks
-
-
-def summarize(tables: Tables, checks: Iterable[Check]) -> DataFrame:
-    """One line per check, passed or not. All row checks of a model share a single pass."""
-    row_checks, value_checks = _by_evaluation(checks)
     lines = []
     for model, group in row_checks.items():
         failures = (f"count_if({check.fails_when})" for check in group)
@@ -127,36 +124,40 @@ def summarize(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     return union_all(lines).select(F.inline("outcomes")).toDF(*SUMMARY_COLUMNS)
 
 
+def _flag_rows(tables: Tables, checks: Sequence[Check]) -> tuple[DataFrame, list[Column]]:
+    """The rows of the model that the checks share, and for each check whether a row violates it."""
+    rows, flags = tables[checks[0].model], []
+    for number, check in enumerate(checks):
+        if isinstance(check, RowCheck):
+            flags.append(F.expr(check.fails_when))
+            continue
+        value = F.struct(*check.columns)
+        failing = check.judged_values(tables).where("fails").select(value.alias("value"), "fails")
+        rows = Lookup(failing, "value").attach(rows, value, prefix=f"_{number}_")
+        flags.append(F.col(f"_{number}_fails"))
+    return rows, flags
+
+
 def violating_rows(tables: Tables, check: Check) -> DataFrame:
     """The rows of the check's model that make it fail, with all their columns."""
-    rows = tables[check.model]
-    if isinstance(check, RowCheck):
-        return rows.where(check.fails_when)
-    value = F.struct(*check.columns)
-    failing = check.judged_values(tables).where("fails").select(value.alias("value"), "fails")
-    return Lookup(failing, "value").attach(rows, value, prefix="_").where("_fails").drop("_fails")
+    rows, (violates,) = _flag_rows(tables, [check])
+    return rows.where(violates).select(tables[check.model].columns)
 
 
 def all_violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The violating rows of one or more checks in one table, each row as JSON."""
-
-    def label(check: Check) -> Column:
-        return F.struct(F.lit(check.kind).alias("test_kind"), F.lit(check.name).alias("test_name"))
-
-    def as_json(model: str) -> Column:
-        row = F.struct(*tables[model].columns)
-        return F.to_json(row, {"ignoreNullFields": "false"}).alias("violating_row")
-
-    row_checks, value_checks = _by_evaluation(checks)
-    parts = []
-    for model, group in row_checks.items():
-        failed = F.array(*(F.when(F.expr(check.fails_when), label(check)) for check in group))
-        flagged = tables[model].withColumn("_check", F.explode(failed)).where("_check IS NOT NULL")
-        parts.append(flagged.select("_check.*", as_json(model)))
-
-    def flag(check: ValueCheck) -> DataFrame:
-        flagged = violating_rows(tables, check).withColumn("_check", label(check))
-        return flagged.select("_check.*", as_json(check.model))
-
-    spark = tables[checks[0].model].sparkSession
-    return union_all([*parts, *map_concurrently(spark, flag, value_checks)])
+    """The violating rows of one or more checks, each as JSON, from one full read per model."""
+
+    def violations_in(model: str) -> DataFrame:
+        own_checks = [check for check in checks if check.model == model]
+        rows, flags = _flag_rows(tables, own_checks)
+        labels = (F.expr(f"({c.kind!r} AS test_kind, {c.name!r} AS test_name)") for c in own_checks)
+        as_json = F.to_json(F.struct(*tables[model].columns), {"ignoreNullFields": "false"})
+        return (
+            rows.where(reduce(or_, flags))
+            .withColumn("_check", F.explode(F.array(*map(F.when, flags, labels))))
+            .where("_check IS NOT NULL")
+            .select("_check.*", as_json.alias("violating_row"))
+        )
+
+    models = list(dict.fromkeys(check.model for check in checks))
+    return union_all(map_concurrently(tables[models[0]].sparkSession, violations_in, models))

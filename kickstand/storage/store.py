@@ -81,6 +81,7 @@ class Store:
         self.spark = spark
         self.root = root or new_folder(spark, "store").path
         self._lock = threading.Lock()
+        self._last_read: dict[str, tuple[tuple[str, ...], DataFrame]] = {}
         self._state: dict[str, Any] = {"version": 0, "tables": {}}
         names = files.list_names(spark, self.path(_COMMITS))
         commits = [name for name in names if name.endswith(".json")]
@@ -124,8 +125,13 @@ class Store:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
         if not folders:
             return self._no_rows(schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        return reader.parquet(*(self.path(table, name) for name in folders)).select(*schema.names)
+        # Folders never change, so reading the same ones again needs no new listing of their files.
+        read_before, rows = self._last_read.get(table, (None, None))
+        if read_before != tuple(folders):
+            reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+            rows = reader.parquet(*(self.path(table, name) for name in folders))
+            self._last_read[table] = (tuple(folders), rows)
+        return rows.selectExpr(*schema.names)
 
     def commit(self, *changes: Change, note: Any = None) -> None:
         """Write the changes, then publish them in one step, each with the JSON value ``note``."""

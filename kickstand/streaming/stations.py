@@ -75,14 +75,19 @@ class SwingAlerts(StationJob):
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
         new, dates = materialize_with_dates(station_instants(self.events(batch)), "event_date")
         touched = new.select(STATION_DAY).distinct()
-        instants = (
-            store.read(self.instants, dates, empty=new.schema)
-            .join(touched, STATION_DAY, "left_semi")
-            .unionByName(new)
-            .groupBy(*STATION_DAY, "event_at")
+        known = store.read(self.instants, dates, empty=new.schema).unionByName(new)
+        # A count cannot move farther than there are departures or arrivals.
+        at_risk = (
+            known.groupBy(STATION_DAY)
             .agg(*flow_sums())
+            .join(touched, STATION_DAY, "left_semi")
+            .join(self._capacities, "station_id")
+            .where("greatest(departures, arrivals) > capacity")
         )
-        raised = swing_alerts(instants, self._capacities)
+        day = F.struct(*STATION_DAY)
+        days = Lookup(at_risk.select(day.alias("day"), F.lit(True).alias("is_at_risk")), "day")
+        instants = days.attach(known, day).where("is_at_risk").groupBy(*STATION_DAY, "event_at")
+        raised = swing_alerts(materialize(instants.agg(*flow_sums())), self._capacities)
         standing = store.read(self.target, dates, empty=raised.schema)
         alerts = standing.join(touched, STATION_DAY, "left_anti").unionByName(raised)
         return [

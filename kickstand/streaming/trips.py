@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.models.endpoints import is_valid_trip
 from kickstand.models.staging import STAGED_TRIP_COLUMNS, stage_trips
 from kickstand.operators.columns import computed_once, union_all
+from kickstand.operators.skew import narrowed_to
 from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Change, Store, append, replace
 from kickstand.streaming.runner import StreamJob
@@ -30,6 +31,8 @@ class TripIngest(StreamJob):
         trips = trips.withColumn("trip_date", F.to_date("started_at"))
         dates = [row.trip_date for row in trips.select("trip_date").distinct().collect()]
         stored = store.read(self.target, dates, empty=trips.schema)
+        if self.target in store:
+            stored = narrowed_to(stored, batch.select("ride_id"))
         # One aggregation drops both the copies within the batch and those already stored.
         unseen = (
             stored.withColumn("is_new", F.lit(False))
@@ -60,9 +63,9 @@ class DailyRideCounts(StreamJob):
         )
         rides = batch.where("ride_id != ''")
         offered = stage_trips(rides, "loaded_at").select("ride_id", version.alias("version"))
-        counted = store.read(self.versions, empty=offered.schema).join(
-            rides.select("ride_id").distinct(), "ride_id", "left_semi"
-        )
+        counted = store.read(self.versions, empty=offered.schema)
+        if self.versions in store:
+            counted = narrowed_to(counted, rides.select("ride_id"))
         superseding = materialize(
             counted.withColumn("old", F.col("version"))
             .unionByName(offered, allowMissingColumns=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from kickstand.session import start_session
 from kickstand.storage.store import Store
 from tests.builders import write_tables
 from tests.messy_network import messy_tables
+from tests.outcomes import Outcome, run_query
 from tests.settings import changed_settings
 
 
@@ -51,6 +53,30 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def started_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run a module's selected queries several at a time: small tables leave most cores idle."""
+    cases = dict.fromkeys(
+        item.callspec.params["outcome"]
+        for item in request.session.items
+        if item.module is request.module and "outcome" in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(6)
+    for name, source in cases:
+        folders = request.getfixturevalue(source), str(tmp_path_factory.mktemp("store"))
+        cases[name, source] = pool.submit(run_query, spark, name, *folders)
+    yield cases
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request: pytest.FixtureRequest, started_queries: dict) -> Outcome:
+    """What the query that ``runs`` names for the test has produced."""
+    return started_queries[request.param].result()
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))

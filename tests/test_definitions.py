@@ -2,51 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from functools import cache
-
 import pytest
-from pyspark.sql import SparkSession
 
 from kickstand import definitions
 from kickstand.catalog import all_queries
 from tests.compare import Expected, assert_same_rows
+from tests.outcomes import EMPTY, MESSY, SAMPLE, expected_for, runs
 
-QUERIES = {name: query for name, query in all_queries().items() if name in definitions.statements()}
-SOURCES = ("messy_dir", "sample_dir", "empty_dir")
-
-expected_for = cache(Expected)
-
-
-@pytest.fixture(scope="module")
-def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """Run the selected cases several at a time, since small tables leave most cores idle."""
-
-    def run(name: str, folder: str) -> tuple:
-        result = QUERIES[name](spark, folder)
-        return result.dtypes, result.collect()
-
-    selected = (item for item in request.session.items if "results" in item.fixturenames)
-    cases = [(item.callspec.params["name"], item.callspec.params["source"]) for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (name, source): pool.submit(run, name, request.getfixturevalue(source))
-        for name, source in cases
-    }
-    pool.shutdown(cancel_futures=True)
+DEFINED = [name for name in all_queries() if name in definitions.statements()]
 
 
-@pytest.mark.parametrize("source", SOURCES)
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(request, results, name, source):
-    expected = expected_for(request.getfixturevalue(source))
-    dtypes, rows = results[name, source].result()
-    assert dtypes == expected.dtypes(name)
-    assert_same_rows(rows, expected.rows(name))
+@runs(DEFINED, MESSY, SAMPLE, EMPTY)
+def test_query_matches_its_definition(outcome):
+    assert outcome.dtypes == outcome.expected.dtypes(outcome.name)
+    assert_same_rows(outcome.rows, outcome.expected.rows(outcome.name))
+    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert operator not in outcome.plan
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", DEFINED)
 def test_definition_also_runs_as_one_statement(messy_dir, name):
     alone = Expected(messy_dir).query(definitions.standalone_sql(name))
     assert alone, "the messy network should give every query something to return"

@@ -10,21 +10,28 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kickstand.analytics.queries import approx_distinct_routes
-from kickstand.learning import duration, forecast, queries, rider_type, usage_clusters
+from kickstand.learning import duration, forecast, rider_type, usage_clusters
 from kickstand.models.project import Models
 from kickstand.storage.scratch import materialize
-from kickstand.storage.store import Store
 from tests.builders import frame
 from tests.compare import Expected, assert_same_rows
+from tests.outcomes import EMPTY, MESSY, SAMPLE, runs
+
+WITHOUT_SQL = (
+    "rider_type_model",
+    "trip_duration_model",
+    "station_demand_forecast",
+    "station_usage_clusters",
+    "approx_distinct_routes",
+)
 
 
 def first_held_out_date(expected, n_dates):
     return sorted(expected.rows("fct_trips", "DISTINCT trip_date"))[-n_dates][0]
 
 
-def reported(spark, store, name):
-    return Store(spark, store.root).read(f"{name}_quality").first()
+def reported(outcome, name):
+    return outcome.store.read(f"{name}_quality").first()
 
 
 @pytest.fixture(scope="module")
@@ -32,25 +39,22 @@ def messy_fact(spark, messy_dir):
     return materialize(Models(spark, messy_dir).fct_trips)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.rider_type_model,
-        queries.trip_duration_model,
-        queries.station_demand_forecast,
-        queries.station_usage_clusters,
-        approx_distinct_routes,
-    ],
-)
-def test_no_trips_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@runs(WITHOUT_SQL, EMPTY)
+def test_no_trips_give_no_rows(outcome):
+    assert outcome.rows == []
+
+
+@runs(WITHOUT_SQL, MESSY)
+def test_odd_rows_get_real_numbers_too(outcome):
+    assert outcome.rows and np.isfinite([row[-1] for row in outcome.rows]).all()
 
 
-def test_casual_trips_outscore_member_trips(spark, store, sample_dir):
-    expected = Expected(sample_dir)
+@runs("rider_type_model", SAMPLE)
+def test_casual_trips_outscore_member_trips(outcome):
+    expected = outcome.expected
     cut = first_held_out_date(expected, 14)
     trips = expected.rows("fct_trips", "ride_id, started_at, user_type")
-    rows = queries.rider_type_model(spark, sample_dir, store.root).collect()
+    rows = outcome.rows
     held_out = [t for t in trips if t[1].date() >= cut and t[2] in ("member", "casual")]
     assert_same_rows([row[:3] for row in rows], held_out)
 
@@ -58,22 +62,23 @@ def test_casual_trips_outscore_member_trips(spark, store, sample_dir):
     casual = np.array([row.user_type == "casual" for row in rows])
     area = (scores.rank()[casual].mean() - (casual.sum() + 1) / 2) / (~casual).sum()
     assert scores.between(0, 1).all() and area > 0.78
-    assert reported(spark, store, rider_type.NAME).area_under_roc == pytest.approx(area, abs=1e-3)
+    assert reported(outcome, rider_type.NAME).area_under_roc == pytest.approx(area, abs=1e-3)
 
 
-def test_predicted_durations_halve_the_error_of_the_median(spark, store, sample_dir):
-    expected = Expected(sample_dir)
+@runs("trip_duration_model", SAMPLE)
+def test_predicted_durations_halve_the_error_of_the_median(outcome):
+    expected = outcome.expected
     cut = first_held_out_date(expected, 14)
     columns = "ride_id, started_at, trip_duration_minutes, trip_distance_km"
     trips = [row[:3] for row in expected.rows("fct_trips", columns) if row[3] is not None]
-    rows = queries.trip_duration_model(spark, sample_dir, store.root).collect()
+    rows = outcome.rows
     assert_same_rows([row[:3] for row in rows], [t for t in trips if t[1].date() >= cut])
 
     typical = median(minutes for _, at, minutes in trips if at.date() < cut)
     error = fmean(abs(row.predicted_minutes - row.trip_duration_minutes) for row in rows)
     baseline = fmean(abs(typical - row.trip_duration_minutes) for row in rows)
     assert error < 0.5 * baseline
-    assert reported(spark, store, duration.NAME) == pytest.approx((len(rows), error, baseline))
+    assert reported(outcome, duration.NAME) == pytest.approx((len(rows), error, baseline))
 
 
 @pytest.mark.parametrize(
@@ -114,8 +119,9 @@ def test_trips_are_scored_even_if_the_history_is_uniform_or_missing(
     assert predictions and np.isfinite(predictions).all()
 
 
-def test_the_forecast_beats_repeating_last_week(spark, store, sample_dir):
-    expected = Expected(sample_dir)
+@runs("station_demand_forecast", SAMPLE)
+def test_the_forecast_beats_repeating_last_week(outcome):
+    expected = outcome.expected
     cut = first_held_out_date(expected, 7)
     columns = "station_id, trip_date, departures"
     counts = Counter(
@@ -123,7 +129,7 @@ def test_the_forecast_beats_repeating_last_week(spark, store, sample_dir):
     )
     stations = {key for (key, day), n in counts.items() if n and day < cut}
     dates = {day for _, day in counts if day >= cut}
-    rows = queries.station_demand_forecast(spark, sample_dir, store.root).collect()
+    rows = outcome.rows
     assert_same_rows(
         [row[:3] for row in rows], [(s, d, counts[s, d]) for s in stations for d in dates]
     )
@@ -131,7 +137,7 @@ def test_the_forecast_beats_repeating_last_week(spark, store, sample_dir):
     error = fmean(abs(predicted - true) for *_, true, predicted in rows)
     baseline = fmean(abs(counts[key, day - timedelta(7)] - true) for key, day, true, _ in rows)
     assert error < 0.9 * baseline and min(row.predicted_departures for row in rows) >= 0
-    assert reported(spark, store, forecast.NAME) == pytest.approx((len(rows), error, baseline))
+    assert reported(outcome, forecast.NAME) == pytest.approx((len(rows), error, baseline))
 
 
 def test_the_forecast_sees_through_a_rainy_day_and_not_into_the_future(spark, store):
@@ -144,13 +150,14 @@ def test_the_forecast_sees_through_a_rainy_day_and_not_into_the_future(spark, st
     assert_same_rows(forecasts.drop("departures"), expected)
 
 
-def test_clusters_are_tight_and_their_centres_are_stored(spark, store, sample_dir):
+@runs("station_usage_clusters", SAMPLE)
+def test_clusters_are_tight_and_their_centres_are_stored(outcome):
     profiles = {}
-    for station, at, delta in Expected(sample_dir).rows(
+    for station, at, delta in outcome.expected.rows(
         "station_visits", "station_id, event_at, delta"
     ):
         profiles.setdefault(station, np.zeros(48))[at.hour + 24 * (delta > 0)] += 1
-    rows = queries.station_usage_clusters(spark, sample_dir, store.root).collect()
+    rows = outcome.rows
     busy = [(key, int(counts.sum())) for key, counts in profiles.items() if counts.sum() >= 50]
     assert_same_rows([row[:2] for row in rows], busy)
 
@@ -163,7 +170,7 @@ def test_clusters_are_tight_and_their_centres_are_stored(spark, store, sample_di
     assert [row.distance for row in rows] == pytest.approx(own)
     assert (distances.argmin(axis=1) == labels).all()
     assert (own**2).sum() < 0.8 * ((points - points.mean(axis=0)) ** 2).sum()
-    stored = Store(spark, store.root).read(usage_clusters.CENTRES).orderBy("cluster_id").collect()
+    stored = outcome.store.read(usage_clusters.CENTRES).orderBy("cluster_id").collect()
     assert np.array([row.centre for row in stored]) == pytest.approx(centres)
 
 
@@ -178,10 +185,9 @@ def test_there_are_fewer_clusters_only_if_fewer_profiles_differ(spark, store, n_
     }
 
 
-@pytest.mark.parametrize("source", ["messy_dir", "sample_dir"])
-def test_distinct_counts_from_daily_sketches_are_close(request, spark, source):
-    folder = request.getfixturevalue(source)
-    exact = Expected(folder).query(
+@runs("approx_distinct_routes", MESSY, SAMPLE)
+def test_distinct_counts_from_daily_sketches_are_close(outcome):
+    exact = outcome.expected.query(
         """
         SELECT period, period_start, count(*), count(DISTINCT ride_id),
             count(DISTINCT start_station_id || '>' || end_station_id)
@@ -194,5 +200,5 @@ def test_distinct_counts_from_daily_sketches_are_close(request, spark, source):
         """,
         "fct_trips",
     )
-    estimates = {row[:3]: row[3:] for row in approx_distinct_routes(spark, folder).collect()}
+    estimates = {row[:3]: row[3:] for row in outcome.rows}
     assert estimates == {row[:3]: pytest.approx(row[3:], rel=0.03, abs=2) for row in exact}

@@ -12,10 +12,8 @@ from kickstand.models.staging import unreadable_trips
 from kickstand.models.station_ids import Case, ids_with_several_names
 from kickstand.models.swing import daily_swing, swing_alerts
 from kickstand.storage.store import Store
-from tests.builders import ALDER, BIRCH, Place, listing, raw, trip
+from tests.builders import ALDER, BIRCH, NOWHERE, Place, listing, raw, trip
 from tests.compare import Expected, assert_same_rows
-
-NOWHERE = Place(None, None, None, None)
 MONDAY, TUESDAY = date(2025, 5, 5), date(2025, 5, 6)
 
 

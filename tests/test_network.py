@@ -13,73 +13,61 @@ import pytest
 from kickstand.network import queries
 from kickstand.network.trucks import Fleet
 from tests import brute_force
-from tests.builders import ALDER, Place, listing, trip, write_tables
-from tests.compare import Expected, assert_same_rows
-
-NOWHERE = Place(None, None, None, None)
-
-
-@pytest.fixture(params=["messy_dir", "sample_dir"])
-def source(request):
-    return request.getfixturevalue(request.param)
+from tests.builders import ALDER, NOWHERE, Place, listing, trip, write_tables
+from tests.compare import assert_same_rows
+from tests.outcomes import EMPTY, MESSY, SAMPLE, runs
+
+WITHOUT_SQL = (
+    "station_flow_rank",
+    "ride_times_from_hub",
+    "rebalancing_zones",
+    "rebalancing_moves",
+    "safe_intraday_rebalancing",
+)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.station_flow_rank,
-        queries.ride_times_from_hub,
-        queries.rebalancing_zones,
-        queries.rebalancing_moves,
-        queries.safe_intraday_rebalancing,
-    ],
-)
-def test_no_trips_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@runs(WITHOUT_SQL, EMPTY)
+def test_no_trips_give_no_rows(outcome):
+    assert outcome.rows == []
 
 
-def test_flow_rank_is_the_limit_of_the_walk(spark, source):
-    expected = Expected(source)
-    stations = [key for (key,) in expected.rows("dim_stations", "station_id")]
-    routes = expected.rows("agg_routes", "start_station_id, end_station_id, trip_count")
+@runs("station_flow_rank", MESSY, SAMPLE)
+def test_flow_rank_is_the_limit_of_the_walk(outcome):
+    stations = [key for (key,) in outcome.expected.rows("dim_stations", "station_id")]
+    routes = outcome.expected.rows("agg_routes", "start_station_id, end_station_id, trip_count")
     exact = brute_force.pagerank(stations, [route for route in routes if route[0] != route[1]])
-    assert dict(queries.station_flow_rank(spark, source).collect()) == pytest.approx(
-        exact, abs=1e-9
-    )
+    assert dict(outcome.rows) == pytest.approx(exact, abs=1e-9)
 
 
-def test_ride_times_are_the_cheapest_chains_of_median_legs(spark, source):
-    expected = Expected(source)
+@runs("ride_times_from_hub", MESSY, SAMPLE)
+def test_ride_times_are_the_cheapest_chains_of_median_legs(outcome):
     durations = defaultdict(list)
     columns = "start_station_id, end_station_id, date_sub('second', started_at, ended_at)"
-    for start, end, seconds in expected.rows("fct_trips", columns):
+    for start, end, seconds in outcome.expected.rows("fct_trips", columns):
         if start and end and start != end:
             durations[start, end].append(seconds)
     legs = [(*leg, median_low(times)) for leg, times in durations.items() if len(times) >= 3]
-    stations = expected.rows("dim_stations", "-appearance_count, station_id")
+    stations = outcome.expected.rows("dim_stations", "-appearance_count, station_id")
     best = brute_force.cheapest_paths(legs, min(stations)[1])
-    rows = [(key, *best.get(key, (None, None))) for _, key in stations]
-    assert_same_rows(queries.ride_times_from_hub(spark, source), rows)
+    assert_same_rows(outcome.rows, [(key, *best.get(key, (None, None))) for _, key in stations])
 
 
-def test_zones_are_connected_and_keep_trips_inside_as_well_as_boroughs_do(spark, source):
-    expected = Expected(source)
-    links = expected.rows("corridor_imbalance", "station_a, station_b, trips_ab + trips_ba")
-    boroughs = dict(expected.rows("agg_station_demand", "station_id, borough"))
-    rows = queries.rebalancing_zones(spark, source).collect()
-    zones = {row.station_id: row.zone_id for row in rows}
+@runs("rebalancing_zones", MESSY, SAMPLE)
+def test_zones_are_connected_and_keep_trips_inside_as_well_as_boroughs_do(outcome):
+    links = outcome.expected.rows("corridor_imbalance", "station_a, station_b, trips_ab + trips_ba")
+    boroughs = dict(outcome.expected.rows("agg_station_demand", "station_id, borough"))
+    zones = {row.station_id: row.zone_id for row in outcome.rows}
 
-    parts = brute_force.components(
-        [link for link in links if zones[link[0]] == zones[link[1]]], boroughs
-    )
-    assert_same_rows(
-        rows, [(key, boroughs[key], min(part), len(part)) for part in parts for key in part]
-    )
+    inner_links = [link for link in links if zones[link[0]] == zones[link[1]]]
+    parts = brute_force.components(inner_links, boroughs)
+    expected = [(key, boroughs[key], min(part), len(part)) for part in parts for key in part]
+    assert_same_rows(outcome.rows, expected)
     assert brute_force.modularity(links, zones) >= brute_force.modularity(links, boroughs)
 
 
-def test_moves_equal_a_visit_of_all_pairs_by_distance(spark, source):
-    parties = Expected(source).query(
+@runs("rebalancing_moves", MESSY, SAMPLE)
+def test_moves_equal_a_visit_of_all_pairs_by_distance(outcome):
+    parties = outcome.expected.query(
         """
         SELECT DISTINCT ON (station_id)
             station_id, round(net_flow / n_days)::int, listed.lat, listed.lng
@@ -91,12 +79,11 @@ def test_moves_equal_a_visit_of_all_pairs_by_distance(spark, source):
     )
     moves = brute_force.nearest_first(parties)
     assert moves
-    assert_same_rows(queries.rebalancing_moves(spark, source), moves)
+    assert_same_rows(outcome.rows, moves)
 
 
-def station_days_in_trouble(source, legs):
+def station_days_in_trouble(expected, legs):
     """Play riders and trucks forward from half-full stations, and see which run empty or full."""
-    expected = Expected(source)
     docks = dict(expected.rows("dim_stations", "station_id, capacity"))
     days = defaultdict(list)
     for station, at, delta in expected.rows("station_visits", "station_id, event_at, delta"):
@@ -115,16 +102,16 @@ def station_days_in_trouble(source, legs):
     }
 
 
-def test_trucks_save_most_days_of_watched_stations_and_harm_no_other(spark, sample_dir):
-    expected, fleet = Expected(sample_dir), Fleet()
+@runs("safe_intraday_rebalancing", SAMPLE)
+def test_trucks_save_most_days_of_watched_stations_and_harm_no_other(outcome):
+    legs, expected, fleet = outcome.rows, outcome.expected, Fleet()
     watched = {
         row[0]
         for name in ("imbalance_watchlist", "peak_day_breaches")
         for row in expected.rows(name)
     }
-    legs = queries.safe_intraday_rebalancing(spark, sample_dir).collect()
 
-    before, after = (station_days_in_trouble(sample_dir, plan) for plan in ([], legs))
+    before, after = (station_days_in_trouble(expected, plan) for plan in ([], legs))
     assert after <= before
     n_before, n_after = (sum(station in watched for station, _ in days) for days in (before, after))
     assert n_after <= 0.2 * n_before

@@ -15,13 +15,11 @@ from kickstand.streaming.feed import FeedChanges
 from kickstand.streaming.runner import follow, start
 from kickstand.streaming.stations import HourlyFlow, IdleSpells, SwingAlerts
 from kickstand.streaming.trips import DailyRideCounts, TripIngest
-from tests.builders import ALDER, Place, frame, listing, raw, trip, write_file
+from tests.builders import ALDER, NOWHERE, frame, listing, raw, trip, write_file
 from tests.compare import Expected, assert_same_rows
 from tests.faults import Stopped
 from tests.messy_network import messy_tables
 
-NOWHERE = Place(None, None, None, None)
-
 JOBS = {
     "stream_trip_ingest": lambda models: TripIngest(),
     "stream_daily_trips": lambda models: DailyRideCounts(),
