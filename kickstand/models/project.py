@@ -57,6 +57,13 @@ class Models:
         map_concurrently(self.spark, lambda name: getattr(self, name), names)
         return self
 
+    def ignoring_station_identity(self) -> Models:
+        """Leave the fact's ids as delivered, for a job that never tells one station from another.
+
+        That saves the scan which id resolution takes.
+        """
+        return self.use(fct_trips=trips.trip_fact(trips.with_derived_columns(self.valid_trips)))
+
     def _raw(self, name: str) -> DataFrame:
         if self._source_dir is None:
             raise LookupError(

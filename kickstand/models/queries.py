@@ -111,7 +111,8 @@ def agg_demand_by_time(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return demand by weekday, hour and rider type."""
-    return _stored_mart(spark, source_dir, output_dir, "agg_demand_by_time")
+    models = Models(spark, source_dir).ignoring_station_identity()
+    return Store(spark, output_dir).save("agg_demand_by_time", models.agg_demand_by_time)
 
 
 def agg_routes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -51,9 +51,14 @@ def valid_trips(staged_trips: DataFrame) -> DataFrame:
 
 
 def enrich_trips(valid: DataFrame, aliases: Lookup) -> DataFrame:
-    """Valid trips with canonical station ids, calendar parts and straight-line distance."""
+    """Valid trips with canonical station ids and derived columns."""
+    return with_derived_columns(resolve_ids(valid, aliases, "start_station_id", "end_station_id"))
+
+
+def with_derived_columns(valid: DataFrame) -> DataFrame:
+    """Add calendar parts, whether the trip returns to its start, and its straight-line distance."""
     start, end = ("start_lat", "start_lng"), ("end_lat", "end_lng")
-    return resolve_ids(valid, aliases, "start_station_id", "end_station_id").withColumns(
+    return valid.withColumns(
         {
             "trip_hour": F.hour("started_at"),
             "day_of_week": day_name("trip_date"),

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.concurrency import map_concurrently
-from kickstand.functions.clock import month_start
 from kickstand.plans.loading import ADOPTED_FILES, RAW_TRIPS, STATION_LIST
 from kickstand.sources.tables import fingerprint, read_table, table_path
 from kickstand.storage import files
@@ -51,23 +48,34 @@ def stored_input(store: Store, table: str) -> Input:
     return Input(store.folders(table), lambda loads: store.read_folders(table, loads))
 
 
-def monthly_input(trips_raw: DataFrame) -> Input:
-    """Trips as one load per month of ``loaded_at``, oldest first.
+def daily_input(trips_raw: DataFrame) -> Input:
+    """Trips as one load per date of ``loaded_at``, oldest first.
 
-    A load's name includes its row count, so a month that has grown since is not taken for applied.
+    A load's name includes its row count, so a day that has grown since is not taken for applied.
     """
-    month = month_start("loaded_at")
-    extents = trips_raw.groupBy(month).agg(F.count("*"), F.min("source_file"), F.max("source_file"))
-    # The range of file names is implied by the month, but unlike the month it reaches the scan.
-    filters = {
-        f"{first_day:%Y-%m}/{n_rows}": (month == first_day) & F.col("source_file").between(*names)
-        for first_day, n_rows, *names in sorted(extents.collect())
-    }
-
-    def read(loads: Sequence[str]) -> DataFrame:
-        return trips_raw.where(reduce(or_, map(filters.get, loads), F.lit(False)))
-
-    return Input(list(filters), read)
+    day = F.to_date("loaded_at")
+    files_by_day = trips_raw.groupBy(day.alias("day"), "source_file").count()
+    extents = files_by_day.groupBy("day").agg(
+        F.sum("count").alias("n_rows"),
+        F.min("source_file").alias("first_file"),
+        F.max("source_file").alias("last_file"),
+    )
+    loads = {f"{load.day}/{load.n_rows}": load for load in sorted(extents.collect())}
+
+    def read(names: Sequence[str]) -> DataFrame:
+        if not names:
+            return trips_raw.limit(0)
+        days, _, first_files, last_files = zip(*(loads[name] for name in names))
+        # The range of file names is implied by the dates, but unlike them it reaches the scan.
+        in_files = F.col("source_file").between(min(first_files), max(last_files))
+        return trips_raw.where(in_files & day.isin(*days))
+
+    return Input(list(loads), read)
+
+
+def month_of(daily_load: str) -> str:
+    """The month in the name of a load of ``daily_input``."""
+    return daily_load[: len("YYYY-MM")]
 
 
 def current_inputs(store: Store, source_dir: str) -> Inputs:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import month_start, trip_seconds
 from kickstand.plans import corrections, loading, recovery
-from kickstand.plans.inputs import current_inputs, monthly_input, source_input, stored_input
+from kickstand.plans.inputs import current_inputs, daily_input, month_of, source_input, stored_input
 from kickstand.plans.validation import validate
 from kickstand.plans.warehouse import Warehouse, register_views, station_differences
 from kickstand.quality.suite import MUCH_TESTED_VIEWS
@@ -103,9 +103,9 @@ def incremental_fact_load(
 ) -> DataFrame:
     """Apply the trips to the stored fact one load month at a time; return it by date and route."""
     store = Store(spark, output_dir)
-    warehouse = Warehouse(store)
-    trips = monthly_input(read_table(spark, source_dir, "trips_raw"))
-    warehouse.update_fact_stepwise(trips, source_input(spark, source_dir, "station_info"))
+    trips = daily_input(read_table(spark, source_dir, "trips_raw"))
+    stations = source_input(spark, source_dir, "station_info")
+    Warehouse(store).update_fact_in_batches(trips, stations, month_of)
     return (
         store.read("fct_trips")
         .groupBy("trip_date", "start_station_id", "end_station_id")

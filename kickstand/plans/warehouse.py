@@ -7,7 +7,9 @@ refreshed station list are thus the same job: do the work that these notes show
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,23 +109,27 @@ class Warehouse:
         aliases = models.aliases.table
 
         applied, pending = self._split_loads("fct_trips", trips)
+        stale = _dates_with_changed_ids(days, self.store.read(_ALIASES), aliases) if applied else []
+        log.info("fct_trips: adding %d loads, rewriting %d dates", len(pending), len(stale))
         rows = trips.read(pending)
-        if not applied:
-            change = replace("fct_trips", models.use(trips_raw=rows).fct_trips, "trip_date")
-        else:
-            stale = _dates_with_changed_ids(days, self.store.read(_ALIASES), aliases)
-            if stale:
-                rows = rows.unionByName(trips.read(applied).where(_starts_on(stale)))
-            fact = models.use(trips_raw=rows).fct_trips
+        if stale:
+            rows = rows.unionByName(trips.read(applied).where(_starts_on(stale)))
+        fact = models.use(trips_raw=rows).fct_trips
+        if applied:
             change = replace_dates("fct_trips", fact, "trip_date", stale)
-            log.info("fct_trips: adding %d loads, rewriting %d dates", len(pending), len(stale))
+        else:
+            change = replace("fct_trips", fact, "trip_date")
         self.store.commit(change, replace(_ALIASES, aliases), note=basis)
 
-    def update_fact_stepwise(self, trips: Input, stations: Input) -> None:
-        """Apply the pending loads one at a time, so that a stop loses the work of one at most."""
+    def update_fact_in_batches(
+        self, trips: Input, stations: Input, batch_of: Callable[[str], str]
+    ) -> None:
+        """Apply the pending loads batch by batch, so that a stop loses one batch's work at most."""
         applied, pending = self._split_loads("fct_trips", trips)
-        for n_more in range(1, len(pending)):
-            self.update_fact(Input(applied + pending[:n_more], trips.read), stations)
+        for _, batch in groupby(pending, batch_of):
+            applied = [*applied, *batch]
+            self.update_fact(Input(sorted(applied, key=trips.loads.index), trips.read), stations)
+        # The station list may have changed even if no trips are pending.
         self.update_fact(trips, stations)
 
     def invalidate(self) -> None:

@@ -35,8 +35,8 @@ def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many unexpected rider and bike types occur, and in how many rows."""
-    outcomes = summarize(Models(spark, source_dir), suite.ACCEPTED_VALUES)
-    return outcomes.selectExpr(*_COLUMN_TEST, "n_bad_rows")
+    models = Models(spark, source_dir).ignoring_station_identity()
+    return summarize(models, suite.ACCEPTED_VALUES).selectExpr(*_COLUMN_TEST, "n_bad_rows")
 
 
 def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,9 +56,7 @@ def dq_mart_assertions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_conservation_by_bike_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether departures and arrivals nearly balance for each bike type."""
-    models = Models(spark, source_dir)
-    # Resolution never turns an id null or the reverse, so it can be left out.
-    return models.use(fct_trips=models.valid_trips).bike_type_balance
+    return Models(spark, source_dir).ignoring_station_identity().bike_type_balance
 
 
 def dq_network_conservation(spark: SparkSession, source_dir: str) -> DataFrame:

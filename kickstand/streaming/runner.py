@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kickstand.functions.clock import month_start
 from kickstand.sources.tables import declared_schema, read_table
 from kickstand.storage import files
 from kickstand.storage.scratch import scratch_scope
@@ -66,20 +67,26 @@ def replay(job: StreamJob, source_dir: str, store: Store) -> DataFrame:
     """Stream an archived raw table through a job in the months in which its rows arrived.
 
     The stream stops after each month and resumes from its checkpoint, as a scheduled one would.
+    Replaying into the same store again delivers only the days that have been archived since.
     """
     spark = store.spark
     rows = read_table(spark, source_dir, job.source)
     inbox = store.path("_inbox", job.target)
+    delivered = [name.removeprefix("day=") for name in files.list_names(spark, inbox)]
+    by_day = rows.withColumn("day", F.to_date(_ARRIVAL_TIME[job.source]))
     waiting = files.OwnFolder(spark, store.path("_inbox"), "waiting")
-    by_month = rows.withColumn("month", month_start(_ARRIVAL_TIME[job.source]))
-    by_month.write.partitionBy("month").parquet(waiting.path)
-
-    delivered = files.list_names(spark, inbox)
-    for month in files.list_names(spark, waiting.path):
-        if month.startswith("month="):
-            if month not in delivered:
-                files.move(spark, f"{waiting.path}/{month}", f"{inbox}/{month}")
-            start(job, follow(spark, inbox, job.source), store).awaitTermination()
+    by_day.where(~F.col("day").isin(delivered)).write.partitionBy("day").parquet(waiting.path)
+
+    def catch_up() -> None:
+        start(job, follow(spark, inbox, job.source), store).awaitTermination()
+
+    if delivered:
+        catch_up()
+    days = [name for name in files.list_names(spark, waiting.path) if name.startswith("day=")]
+    for _, month in groupby(days, key=lambda name: name[: len("day=YYYY-MM")]):
+        for day in month:
+            files.move(spark, f"{waiting.path}/{day}", f"{inbox}/{day}")
+        catch_up()
     waiting.remove()
     if job.target not in store:
         store.commit(*job.changes(store, rows.limit(0)))

@@ -187,18 +187,6 @@ def test_there_are_fewer_clusters_only_if_fewer_profiles_differ(spark, store, n_
 
 @runs("approx_distinct_routes", MESSY, SAMPLE)
 def test_distinct_counts_from_daily_sketches_are_close(outcome):
-    exact = outcome.expected.query(
-        """
-        SELECT period, period_start, count(*), count(DISTINCT ride_id),
-            count(DISTINCT start_station_id || '>' || end_station_id)
-        FROM (
-            SELECT *, unnest(['day', 'month', 'all']) AS period,
-                unnest([trip_date, date_trunc('month', trip_date)::date, NULL]) AS period_start
-            FROM fct_trips
-        )
-        GROUP BY ALL
-        """,
-        "fct_trips",
-    )
+    exact = outcome.expected.rows("exact_distinct_counts")
     estimates = {row[:3]: row[3:] for row in outcome.rows}
     assert estimates == {row[:3]: pytest.approx(row[3:], rel=0.03, abs=2) for row in exact}

@@ -67,17 +67,7 @@ def test_zones_are_connected_and_keep_trips_inside_as_well_as_boroughs_do(outcom
 
 @runs("rebalancing_moves", MESSY, SAMPLE)
 def test_moves_equal_a_visit_of_all_pairs_by_distance(outcome):
-    parties = outcome.expected.query(
-        """
-        SELECT DISTINCT ON (station_id)
-            station_id, round(net_flow / n_days)::int, listed.lat, listed.lng
-        FROM agg_station_demand JOIN station_info AS listed USING (station_id)
-        WHERE isfinite(listed.lat + listed.lng)
-        ORDER BY station_id, listed.lat, listed.lng
-        """,
-        "agg_station_demand",
-    )
-    moves = brute_force.nearest_first(parties)
+    moves = brute_force.nearest_first(outcome.expected.rows("daily_station_amounts"))
     assert moves
     assert_same_rows(outcome.rows, moves)
 

@@ -9,7 +9,7 @@ import pytest
 from kickstand.analytics.riders import bike_mix_by_rider
 from kickstand.models.endpoints import endpoint_days
 from kickstand.models.project import Models
-from kickstand.plans.inputs import monthly_input
+from kickstand.plans.inputs import daily_input
 from tests.compare import physical_plan
 from tests.settings import changed_settings
 
@@ -52,8 +52,8 @@ def test_swing_without_crowded_stations_is_one_shuffle(models):
     assert n_shuffles(physical_plan(models.station_daily_swing)) == 1
 
 
-def test_one_month_of_loads_is_a_filter_on_the_scan(spark, models):
-    months = monthly_input(models.trips_raw)
+def test_one_day_of_loads_is_a_filter_on_the_scan(spark, models):
+    days = daily_input(models.trips_raw)
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        pushed = physical_plan(months.read(months.loads[:1])).partition("PushedFilters")[2]
+        pushed = physical_plan(days.read(days.loads[:1])).partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(source_file" in pushed and "LessThanOrEqual(source_file" in pushed

@@ -12,10 +12,10 @@ from kickstand.models.project import Models
 from kickstand.operators.lookup import Lookup
 from kickstand.storage.store import Store
 from kickstand.streaming.feed import FeedChanges
-from kickstand.streaming.runner import follow, start
+from kickstand.streaming.runner import follow, replay, start
 from kickstand.streaming.stations import HourlyFlow, IdleSpells, SwingAlerts
 from kickstand.streaming.trips import DailyRideCounts, TripIngest
-from tests.builders import ALDER, NOWHERE, frame, listing, raw, trip, write_file
+from tests.builders import ALDER, NOWHERE, frame, listing, raw, trip, write_file, write_tables
 from tests.compare import Expected, assert_same_rows
 from tests.faults import Stopped
 from tests.messy_network import messy_tables
@@ -67,6 +67,15 @@ def test_shuffled_batches_with_a_crash_between_them(spark, messy_dir, deliver, n
     Expected(messy_dir).assert_matches(name, job.result(deliver(job, rows[1::2])))
 
 
+def test_a_second_replay_delivers_only_the_newly_archived_days(spark, store, tmp_path, no_aliases):
+    archive = []
+    for day in (12, 19):
+        archive.append(trip(ALDER, NOWHERE, loaded_at=datetime(2025, 5, day)))
+        source = write_tables(tmp_path / "archive", trips_raw=archive)
+        hours = replay(HourlyFlow(no_aliases), source, Store(spark, store.root))
+        assert [row.departures for row in hours.collect()] == [len(archive)]
+
+
 def test_rows_without_id_or_times_are_quarantined_with_their_text(deliver):
     rejected = [trip(ride_id=""), trip(started_at="31 June"), trip(ended_at=None)]
     store = deliver(TripIngest(), [*rejected, trip(seconds=-5)])

@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from kickstand.plans import queries
-from kickstand.plans.inputs import Input, current_inputs, monthly_input
+from kickstand.plans.inputs import Input, current_inputs, daily_input, month_of
 from kickstand.plans.recovery import BuildStopped, FailingStore
 from kickstand.plans.warehouse import MARTS, VIEWS, Warehouse
 from kickstand.sources.tables import RAW_TABLES, table_path
@@ -124,7 +124,8 @@ def test_a_load_touches_only_the_dates_it_affects_and_continues_after_a_stop(
 
     def load(rows):
         warehouse = Warehouse(Store(spark, store.root))
-        warehouse.update_fact_stepwise(monthly_input(raw(spark, "trips_raw", rows)), stations)
+        trips = daily_input(raw(spark, "trips_raw", rows))
+        warehouse.update_fact_in_batches(trips, stations, month_of)
         return warehouse.store
 
     first_of_may = load(may).read("fct_trips", [date(2025, 5, 1)]).inputFiles()
@@ -145,3 +146,8 @@ def test_a_load_touches_only_the_dates_it_affects_and_continues_after_a_stop(
     )
     assert loaded.read("endpoint_days").groupBy().sum("departures").first()[0] == 4
     assert load(may + june).folders("fct_trips") == loaded.folders("fct_trips")
+
+    later_in_june = trip(at="2025-05-01", loaded_at=datetime(2025, 6, 16))
+    grown = load([*may, *june, later_in_june])
+    assert grown.folders("fct_trips")[:-1] == loaded.folders("fct_trips")
+    assert grown.read("fct_trips").count() == 5
