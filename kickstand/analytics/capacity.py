@@ -9,7 +9,6 @@ from kickstand.analytics.imbalance import is_breach, is_on_watchlist
 from kickstand.concurrency import map_concurrently
 from kickstand.functions.clock import is_weekend
 from kickstand.models.endpoints import activity, is_out_of_network
-from kickstand.models.swing import STATION_DAY
 from kickstand.operators.ranking import with_position, with_rank
 from kickstand.storage.scratch import materialize
 
@@ -32,18 +31,14 @@ def capacity_strain_candidates(demand: DataFrame) -> DataFrame:
         )
     )
     urgency = [F.desc("strain"), "capacity", "station_id"]
-    rankings = {
-        "volume_rank": lambda name: with_rank(stations, "volume", "station_id", name),
-        "strain_rank": lambda name: with_rank(stations, "strain", "station_id", name),
-        "review_order": lambda name: with_position(stations.where("has_breach"), urgency, name),
-    }
-    candidates = stations
-    for ranked in map_concurrently(
-        demand.sparkSession,
-        lambda name: rankings[name](name).select("station_id", name),
-        list(rankings),
-    ):
-        candidates = candidates.join(ranked, "station_id", "left")
+    rankings = (
+        lambda: with_rank(stations, "volume", "station_id", "volume_rank"),
+        lambda: with_rank(stations, "strain", "station_id", "strain_rank"),
+        lambda: with_position(stations.where("has_breach"), urgency, "review_order"),
+    )
+    by_volume, by_strain, queue = map_concurrently(demand.sparkSession, lambda r: r(), rankings)
+    candidates = by_volume.join(by_strain.select("station_id", "strain_rank"), "station_id")
+    candidates = candidates.join(queue.select("station_id", "review_order"), "station_id", "left")
     return candidates.select(*shown, "volume_rank", "strain_rank", "has_breach", "review_order")
 
 
@@ -80,7 +75,7 @@ def docks_needed(swings: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
-def opening_stock_targets(count_ranges: DataFrame, capacities: DataFrame) -> DataFrame:
+def opening_stock_targets(daily_ranges: DataFrame, capacities: DataFrame) -> DataFrame:
     """The bikes to leave at each station overnight, before weekdays and before weekend days.
 
     A day is served if no rider would have lacked a bike or a dock, which holds for an interval of
@@ -88,11 +83,12 @@ def opening_stock_targets(count_ranges: DataFrame, capacities: DataFrame) -> Dat
     null if no stock serves any day.
     """
     group = ["station_id", "is_weekend", "capacity"]
-    days = (
-        count_ranges.groupBy(STATION_DAY)
-        .agg(F.expr("greatest(-min(low), 0) AS fewest"), F.expr("greatest(max(high), 0) AS gain"))
-        .join(capacities.where("capacity > 0"), "station_id")
-        .withColumns({"is_weekend": is_weekend("event_date"), "most": F.expr("capacity - gain")})
+    days = daily_ranges.join(capacities.where("capacity > 0"), "station_id").withColumns(
+        {
+            "is_weekend": is_weekend("event_date"),
+            "fewest": F.expr("greatest(-low, 0)"),
+            "most": F.expr("capacity - greatest(high, 0)"),
+        }
     )
     n_served = F.sum(F.expr("if(fewest <= most, step, 0)"))
     best = "min_by(stock, (-n_served, stock)) FILTER (WHERE n_served > 0)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.analytics import capacity, demand, findings, geography, imbalance, riders, summaries
-from kickstand.models import marts, swing
+from kickstand.models import marts
 from kickstand.models.capacity_history import capacity_history, capacity_pulls
 from kickstand.models.project import Models
 from kickstand.sources.station_feed import parse_pulls
@@ -167,8 +167,7 @@ def docks_needed(spark: SparkSession, source_dir: str) -> DataFrame:
 def opening_stock_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """The overnight stock with which each station gets through most days without a truck."""
     models = Models(spark, source_dir)
-    ranges = swing.count_ranges(models.station_instants)
-    return capacity.opening_stock_targets(ranges, models.listed_stations)
+    return capacity.opening_stock_targets(models.station_daily_range, models.listed_stations)
 
 
 def underused_stations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ WITH ends AS (
     SELECT end_lat, end_lng, 1, end_station_id IS NULL FROM trips_enriched
 )
 SELECT
-    floor(lat::decimal(24, 12) * 100)::bigint AS cell_lat,
-    floor(lng::decimal(24, 12) * 100)::bigint AS cell_lng,
+    floor(lat::text::decimal(30, 15) * 100)::bigint AS cell_lat,
+    floor(lng::text::decimal(30, 15) * 100)::bigint AS cell_lng,
     count(*) FILTER (delta < 0) AS departures,
     count(*) FILTER (delta > 0) AS arrivals,
     sum(delta)::bigint AS net_flow,

@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.catalog import all_queries
@@ -109,8 +110,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     options = _parser().parse_args(arguments)
     if options.action is None:
-        for name, query in all_queries().items():
-            print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+        sys.stdout.write("".join(f"{name:34}{purpose}\n" for name, purpose in purposes.items()))
         return SUCCESS
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -119,6 +120,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             return options.action(spark, options)
-    except SourceSchemaError as error:
+    except (SourceSchemaError, AnalysisException) as error:
         print(f"kickstand: {error}", file=sys.stderr)
         return BAD_INPUT

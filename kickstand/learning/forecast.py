@@ -16,7 +16,7 @@ from kickstand.storage.store import Store
 NAME = "station_demand_forecast"
 
 _HALF_LIFE_DAYS = 14
-# How much a weekday says about a station's share of weekend trips, and the other way round.
+# How much a weekday says about a station's share of weekend trips, and the reverse.
 _OTHER_DAY_TYPE_WEIGHT = 0.1
 _STATION_DAY = ["station_id", "trip_date"]
 

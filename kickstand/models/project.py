@@ -200,12 +200,13 @@ class Models:
         return flows.station_events(self.fct_trips)
 
     @cached_property
-    def station_instants(self) -> DataFrame:
-        return swing.station_instants(self.station_events)
+    def station_daily_range(self) -> DataFrame:
+        self.prepare("endpoint_days")
+        return swing.daily_ranges(self.station_events, self.station_daily_net_flow)
 
     @cached_property
     def station_daily_swing(self) -> DataFrame:
-        return swing.daily_swing(daily_flow=self.station_daily_net_flow, events=self.station_events)
+        return swing.daily_swing(self.station_daily_range)
 
     @cached_property
     def station_swing_stats(self) -> DataFrame:
@@ -235,7 +236,8 @@ class Models:
 
     @cached_property
     def agg_routes(self) -> DataFrame:
-        return marts.routes(stations=self.dim_stations, fact=self.fct_trips)
+        self.prepare("endpoint_days")
+        return marts.routes(self.fct_trips, self.dim_stations)
 
     @cached_property
     def agg_daily_trips(self) -> DataFrame:

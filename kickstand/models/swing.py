@@ -47,28 +47,36 @@ def count_ranges(instants: DataFrame, slice_minutes: int = _SLICE_MINUTES) -> Da
     return slices.withColumns({name: F.expr(f"opening + {name}") for name in ("low", "high")})
 
 
-def daily_swing(
+def daily_ranges(
     events: DataFrame, daily_flow: DataFrame, max_events: int = _MAX_EVENTS_IN_ONE_SORT
 ) -> DataFrame:
-    """The swing of each station-day that has events.
+    """The ``low`` and ``high`` of the count on each station-day that has events.
 
     ``daily_flow`` tells which stations have days of more than ``max_events``. Their events are
     counted by instant and followed slice by slice. All others take a single shuffle.
     """
     crowded = daily_flow.where(activity() > max_events).select("station_id").distinct()
     if crowded.isEmpty():
-        return _swing_of_whole_days(events)
+        return _ranges_of_whole_days(events)
     marks = Lookup(crowded.withColumn("is_crowded", F.lit(True)), "station_id")
     marked = marks.attach(events, "station_id")
     slices = count_ranges(station_instants(marked.where("is_crowded")))
-    sliced = slices.groupBy(STATION_DAY).agg(F.expr("max(high) - min(low) AS day_swing"))
-    return sliced.unionByName(_swing_of_whole_days(marked.where("is_crowded IS NULL")))
+    sliced = slices.groupBy(STATION_DAY).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return sliced.unionByName(_ranges_of_whole_days(marked.where("is_crowded IS NULL")))
 
 
-def _swing_of_whole_days(events: DataFrame) -> DataFrame:
+def _ranges_of_whole_days(events: DataFrame) -> DataFrame:
     so_far = up_to_here(STATION_DAY, "event_at", "is_arrival")
-    levels = events.withColumn("level", F.expr("sum(if(is_arrival, 1, -1))").over(so_far))
-    return levels.groupBy(STATION_DAY).agg(F.expr("max(level) - min(level) AS day_swing"))
+    return (
+        events.withColumn("level", F.expr("sum(if(is_arrival, 1, -1))").over(so_far))
+        .groupBy(STATION_DAY)
+        .agg(F.min("level").alias("low"), F.max("level").alias("high"))
+    )
+
+
+def daily_swing(ranges: DataFrame) -> DataFrame:
+    """The width of each station-day's range."""
+    return ranges.selectExpr(*STATION_DAY, "high - low AS day_swing")
 
 
 def swing_stats(swings: DataFrame) -> DataFrame:

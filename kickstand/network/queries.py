@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.models.project import Models
 from kickstand.network import dockless, rebalancing, structure, trucks
+from kickstand.storage.store import Store
 
 
 def station_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,10 +41,19 @@ def rebalancing_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebalancing.rebalancing_moves(models.station_balance, models.station_info)
 
 
-def safe_intraday_rebalancing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Same-day truck routes that keep watch-list stations from running empty or full."""
-    models = Models(spark, source_dir).prepare("endpoint_days")
-    return trucks.plan_routes(models.station_instants, models.station_balance)
+def safe_intraday_rebalancing(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Same-day truck routes that keep watch-list stations from running empty or full.
+
+    Calls that nearby stations cannot serve in full are reported to the store in ``output_dir``.
+    """
+    models = Models(spark, source_dir).keep("station_balance")
+    plan = trucks.plan_trucks(
+        models.station_events, models.station_daily_range, models.station_balance, trucks.Fleet()
+    )
+    Store(spark, output_dir).report("short_truck_calls", plan.short_calls)
+    return plan.routes
 
 
 def dockless_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH RECURSIVE dense AS (
     SELECT
-        [floor(axis::decimal(24, 12) * 1000)::bigint FOR axis IN [end_lat, end_lng]] AS cell,
+        [floor(axis::text::decimal(30, 15) * 1000)::bigint FOR axis IN [end_lat, end_lng]]
+            AS cell,
         count(*) AS n, sum(end_lat) AS lat_sum, sum(end_lng) AS lng_sum
     FROM trips_enriched
     WHERE end_station_id IS NULL AND end_lat + end_lng IS NOT NULL

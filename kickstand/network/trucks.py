@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 
 from kickstand.analytics.capacity import has_breach
 from kickstand.analytics.imbalance import is_on_watchlist
+from kickstand.concurrency import map_concurrently
 from kickstand.functions.geo import great_circle, z_order
-from kickstand.models.swing import STATION_DAY, count_ranges
+from kickstand.models.swing import STATION_DAY, count_ranges, station_instants
+from kickstand.operators.lookup import Lookup
 from kickstand.operators.pooling import serve_from_nearby
 from kickstand.operators.ranking import with_position
 from kickstand.operators.running import before_here, up_to_here
 from kickstand.storage.scratch import materialize
 
+_OPENING_STOCK = "capacity div 2"
+_PLACED_DAY = [*STATION_DAY, "lat", "lng"]
+
 # Routes are packed within runs of this many neighbouring truckloads.
 _LOADS_PER_DISPATCH = 32
 
@@ -41,55 +46,64 @@ class Fleet:
     search_degrees: tuple[float, ...] = (0.004, 0.012, 0.036, 0.108)
 
 
+@dataclass(frozen=True)
+class TruckPlan:
+    """The legs to drive, and the calls for which they bring or take too few bikes."""
+
+    routes: DataFrame
+    short_calls: DataFrame
+
+
 def _slots_of_day() -> WindowSpec:
     return Window.partitionBy(STATION_DAY).orderBy("slot")
 
 
-def stock_ranges(instants: DataFrame, demand: DataFrame, fleet: Fleet) -> DataFrame:
-    """The ``fewest`` and ``most`` bikes a station would hold in each slot with events, untended."""
-    stations = demand.where("capacity >= 2 AND lat IS NOT NULL AND lng IS NOT NULL").select(
-        "station_id",
-        "capacity",
-        "lat",
-        "lng",
-        (is_on_watchlist() | has_breach()).alias("is_watched"),
+def watched_slots(events: DataFrame, watched: DataFrame, fleet: Fleet) -> DataFrame:
+    """For each slot with events at a watched station, what keeps a bike and a dock there.
+
+    ``at_least`` and ``at_most`` bound the net number of bikes brought since the day began.
+    """
+    stations = Lookup(watched, "station_id")
+    own_events = stations.attach(events, "station_id").where("capacity IS NOT NULL")
+    slots = count_ranges(station_instants(own_events), fleet.slot_minutes)
+    return stations.attach(slots, "station_id").selectExpr(
+        *_PLACED_DAY,
+        "slice AS slot",
+        f"1 - {_OPENING_STOCK} - least(low, opening) AS at_least",
+        f"capacity - 1 - {_OPENING_STOCK} - greatest(high, opening) AS at_most",
     )
-    return materialize(
-        count_ranges(instants, fleet.slot_minutes)
-        .join(stations, "station_id")
+
+
+def partner_days(daily_ranges: DataFrame, unwatched: DataFrame) -> DataFrame:
+    """The bikes that a station can ``spare`` all day, and the ``room`` it has for more.
+
+    A station that will run empty or full by itself that day, or that nobody uses, is left alone.
+    """
+    return (
+        daily_ranges.join(unwatched, "station_id")
         .selectExpr(
-            *stations.columns,
-            "event_date",
-            "slice AS slot",
-            "capacity div 2 + least(low, opening) AS fewest",
-            "capacity div 2 + greatest(high, opening) AS most",
+            *_PLACED_DAY,
+            f"{_OPENING_STOCK} + least(low, 0) - 1 AS spare",
+            f"capacity - 1 - {_OPENING_STOCK} - greatest(high, 0) AS room",
         )
+        .where("spare >= 0 AND room >= 0")
     )
 
 
-def truck_calls(ranges: DataFrame) -> DataFrame:
+def truck_calls(slots: DataFrame) -> DataFrame:
     """The ``bikes`` to bring to a watched station ahead of a slot; negative to take them away.
 
-    ``at_least`` and ``at_most`` bound the net number of bikes brought so far that keeps the slot
-    safe. The truck may come at any time in the slot before, so that one's bounds apply as well.
-    Where riders alone overrun the station within the two slots, the overrun is split evenly.
+    The truck may come at any time in the slot before, so that one's bounds apply as well. Where
+    riders alone overrun the station within the two slots, the overrun is split evenly.
     """
     day = _slots_of_day()
     two_slots, rest_of_day = day.rangeBetween(-1, 0), day.rowsBetween(0, Window.unboundedFollowing)
-    bounded = ranges.where("is_watched").withColumns(
-        {"at_least": F.expr("1 - fewest"), "at_most": F.expr("capacity - 1 - most")}
-    )
     floor, ceiling = F.max("at_least").over(two_slots), F.min("at_most").over(two_slots)
     compromise = F.when(floor > ceiling, F.floor((floor + ceiling) / 2))
     # A visit also does as much as it safely can for the rest of the day, to save further visits.
-    slot = F.struct(
-        "at_least",
-        "at_most",
-        F.ifnull(compromise, F.least(ceiling, F.max("at_least").over(rest_of_day))).alias("up_to"),
-        F.ifnull(
-            compromise, F.greatest(floor, F.min("at_most").over(rest_of_day))
-        ).alias("down_to"),
-    )
+    up_to = F.ifnull(compromise, F.least(ceiling, F.max("at_least").over(rest_of_day)))
+    down_to = F.ifnull(compromise, F.greatest(floor, F.min("at_most").over(rest_of_day)))
+    slot = F.struct("at_least", "at_most", up_to.alias("up_to"), down_to.alias("down_to"))
 
     def tend(brought: Column, bounds: Column) -> Column:
         return (
@@ -100,37 +114,31 @@ def truck_calls(ranges: DataFrame) -> DataFrame:
 
     so_far = F.collect_list("bounds").over(up_to_here(STATION_DAY, "slot"))
     return (
-        bounded.withColumn("bounds", slot)
+        slots.withColumn("bounds", slot)
         .withColumn("so_far", so_far)
         .withColumn("brought", F.aggregate("so_far", F.lit(0).cast("long"), tend))
         .withColumn("bikes", F.col("brought") - F.lag("brought", 1, 0).over(day))
         .where("bikes != 0")
-        .select(*STATION_DAY, "slot", "lat", "lng", "bikes")
+        .select(*_PLACED_DAY, "slot", "bikes")
     )
 
 
-def truck_moves(ranges: DataFrame, calls: DataFrame, fleet: Fleet) -> DataFrame:
+def truck_moves(calls: DataFrame, partners: DataFrame, fleet: Fleet) -> DataFrame:
     """For each call, the partner stations that serve it and the ``amount`` each gives or takes.
 
     A station's later calls count on its earlier ones. If its surroundings cannot serve one in
     full, the later ones of that day are left out.
     """
-    partners = (
-        ranges.where("NOT is_watched")
-        .groupBy(*STATION_DAY, "lat", "lng")
-        .agg(F.expr("min(fewest) - 1 AS spare"), F.expr("min(capacity - 1 - most) AS room"))
-        .where("spare >= 0 AND room >= 0")
-        .selectExpr("*", "stack(2, true, spare, false, room) AS (delivers, amount)")
-    )
+    offers = partners.selectExpr("*", "stack(2, true, spare, false, room) AS (delivers, amount)")
     callers = calls.selectExpr("*", "bikes > 0 AS delivers", "abs(bikes) AS amount")
-    parties = materialize(
-        callers.unionByName(partners, allowMissingColumns=True).selectExpr(
-            "(event_date, delivers) AS market",
-            "(station_id, slot, lat, lng) AS party_id",
-            "slot IS NOT NULL AS is_need",
-            "slot AS priority",
-            *("amount", "lat", "lng"),
-        )
+    parties = callers.unionByName(offers, allowMissingColumns=True).selectExpr(
+        "(event_date, delivers) AS market",
+        "(station_id, slot, lat, lng) AS party_id",
+        "slot IS NOT NULL AS is_need",
+        "slot AS priority",
+        "amount",
+        "lat",
+        "lng",
     )
     matches = serve_from_nearby(parties, fleet.search_degrees)
 
@@ -210,7 +218,26 @@ def truck_routes(moves: DataFrame, fleet: Fleet) -> DataFrame:
     )
 
 
-def plan_routes(instants: DataFrame, demand: DataFrame, fleet: Fleet = Fleet()) -> DataFrame:
-    """The truck routes for every loaded day."""
-    ranges = stock_ranges(instants, demand, fleet)
-    return truck_routes(truck_moves(ranges, truck_calls(ranges), fleet), fleet)
+def plan_trucks(
+    events: DataFrame, daily_ranges: DataFrame, demand: DataFrame, fleet: Fleet
+) -> TruckPlan:
+    """The plan for every loaded day. Stations are watched for a lasting imbalance or a breach."""
+    stations = demand.where("capacity >= 2 AND lat IS NOT NULL AND lng IS NOT NULL")
+    is_watched = is_on_watchlist() | has_breach()
+    watched, unwatched = (
+        stations.where(chosen).select("station_id", "capacity", "lat", "lng")
+        for chosen in (is_watched, ~is_watched)
+    )
+    calls, partners = map_concurrently(
+        demand.sparkSession,
+        materialize,
+        [truck_calls(watched_slots(events, watched, fleet)), partner_days(daily_ranges, unwatched)],
+    )
+    moves = materialize(truck_moves(calls, partners, fleet))
+    call = [*STATION_DAY, "slot"]
+    short_calls = (
+        calls.join(moves.groupBy(call).agg(F.sum("amount").alias("moved")), call, "left")
+        .selectExpr(*call, "bikes", "abs(bikes) - zeroifnull(moved) AS bikes_short")
+        .where("bikes_short > 0")
+    )
+    return TruckPlan(truck_routes(moves, fleet), short_calls)

@@ -58,3 +58,9 @@ def test_a_source_without_a_required_column_stops_the_build(tmp_path, capsys):
     assert cli.main(["build", "--source", source, "--store", f"{source}/store"]) == cli.BAD_INPUT
     assert "trips_raw lacks the required columns: ended_at" in capsys.readouterr().err
     assert not (tmp_path / "store").exists()
+
+
+def test_a_missing_source_is_not_mistaken_for_a_failed_test(tmp_path, capsys):
+    arguments = ["test", "--source", f"{tmp_path}/nowhere", "--store", f"{tmp_path}/store"]
+    assert cli.main(arguments) == cli.BAD_INPUT
+    assert "nowhere/trips_raw.parquet" in capsys.readouterr().err

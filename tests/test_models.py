@@ -10,7 +10,7 @@ from kickstand.models import queries
 from kickstand.models.project import Models
 from kickstand.models.staging import unreadable_trips
 from kickstand.models.station_ids import Case, ids_with_several_names
-from kickstand.models.swing import daily_swing, swing_alerts
+from kickstand.models.swing import daily_ranges, daily_swing, swing_alerts
 from kickstand.storage.store import Store
 from tests.builders import ALDER, BIRCH, NOWHERE, Place, listing, raw, trip
 from tests.compare import Expected, assert_same_rows
@@ -113,8 +113,8 @@ def test_departures_come_first_at_one_instant(spark):
 @pytest.mark.parametrize("max_events", [0, 100])
 def test_slicing_crowded_stations_does_not_change_their_swing(spark, messy_dir, max_events):
     models = Models(spark, messy_dir)
-    swings = daily_swing(models.station_events, models.station_daily_net_flow, max_events)
-    Expected(messy_dir).assert_matches("station_daily_swing", swings)
+    ranges = daily_ranges(models.station_events, models.station_daily_net_flow, max_events)
+    Expected(messy_dir).assert_matches("station_daily_swing", daily_swing(ranges))
 
 
 def test_the_station_mart(spark):

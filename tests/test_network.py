@@ -12,6 +12,7 @@ import pytest
 
 from kickstand.network import queries
 from kickstand.network.trucks import Fleet
+from kickstand.storage.store import Store
 from tests import brute_force
 from tests.builders import ALDER, NOWHERE, Place, listing, trip, write_tables
 from tests.compare import assert_same_rows
@@ -121,7 +122,7 @@ def test_trucks_save_most_days_of_watched_stations_and_harm_no_other(outcome):
         assert seconds >= math.floor(empty_run / fleet.metres_per_second)
 
 
-def test_donors_keep_what_they_need_even_if_the_call_goes_short(spark, tmp_path):
+def test_donors_keep_what_they_need_even_if_the_call_goes_short(spark, store, tmp_path):
     near, far = Place("2", "Near").north(100), Place("3", "Far").north(900)
     trips = [trip(ALDER, NOWHERE, f"2025-05-05 {hour:02d}:00") for hour in range(6, 20)]
     trips += [trip(near, NOWHERE, "2025-05-05 23:00")] * 2 + [trip(NOWHERE, far)]
@@ -130,6 +131,10 @@ def test_donors_keep_what_they_need_even_if_the_call_goes_short(spark, tmp_path)
     source = write_tables(tmp_path, trips_raw=trips, station_info=stations)
 
     given = Counter()
-    for leg in queries.safe_intraday_rebalancing(spark, source).collect():
+    for leg in queries.safe_intraday_rebalancing(spark, source, store.root).collect():
         given[leg.donor_id] += leg.bikes
     assert given == {"2": 1, "3": 1}
+
+    # Six docks hold four more bikes at a time, so the twelve that are lacking take three calls.
+    short_calls = Store(spark, store.root).read("short_truck_calls").orderBy("slot").collect()
+    assert [(call.bikes, call.bikes_short) for call in short_calls] == [(4, 2), (4, 4), (4, 4)]
