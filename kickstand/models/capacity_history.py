@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.operators.running import with_next_time
+
 HISTORY_SCHEMA = (
     "area_id bigint, station_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "capacity int"
@@ -32,13 +34,10 @@ def capacity_pulls(parsed_pulls: DataFrame) -> DataFrame:
 
 def _listings(pulls: DataFrame) -> DataFrame:
     """One period per pull and listed station. Of simultaneous pulls the greatest id counts."""
-    # Only one narrow row per instant is ordered by area; the station lists are joined in after.
-    next_pull = F.lead("valid_from").over(Window.partitionBy("area_id").orderBy("valid_from"))
-    spans = (
-        pulls.groupBy("area_id", F.col("fetched_at").alias("valid_from"))
-        .agg(F.max("pull_id").alias("pull_id"))
-        .withColumn("valid_to", next_pull)
-    )
+    # Only one narrow row per instant is put in order; the station lists are joined in after.
+    instants = pulls.groupBy("area_id", F.col("fetched_at").alias("valid_from"))
+    counted = instants.agg(F.max("pull_id").alias("pull_id"))
+    spans = with_next_time(counted, ["area_id"], "valid_from", "valid_to")
     return (
         spans.join(pulls.select("pull_id", "stations"), "pull_id")
         .select("area_id", "valid_from", "valid_to", F.inline("stations"))

@@ -45,16 +45,20 @@ def judge_ids(endpoint_totals: DataFrame, station_info: DataFrame) -> DataFrame:
 
     # Each name elects one anchor, so an id is compared with that and not with every namesake.
     precedence = "(NOT has_capacity_match, -n_trip_rows, station_id)"
-    names = ids.groupBy("station_name").agg(
-        F.expr("count(*) = 1 AS is_alone"),
-        F.expr("count_if(has_capacity_match) AS n_listed"),
-        F.expr(f"min_by((station_id, lat, lng), {precedence}) AS anchor"),
+    shared_names = (
+        ids.groupBy("station_name")
+        .agg(
+            F.expr("count(*) AS n_ids"),
+            F.expr("count_if(has_capacity_match) AS n_listed"),
+            F.expr(f"min_by((station_id, lat, lng), {precedence}) AS anchor"),
+        )
+        .where("n_ids > 1")
     )
 
     is_near = f"(station_id = anchor.station_id OR anchor_metres <= {MERGE_GUARD_METRES})"
     first_that_applies = {
-        Case.ALONE_AND_LISTED: "is_alone AND has_capacity_match",
-        Case.ALONE_AND_UNLISTED: "is_alone",
+        Case.ALONE_AND_LISTED: "n_ids IS NULL AND has_capacity_match",
+        Case.ALONE_AND_UNLISTED: "n_ids IS NULL",
         Case.NEAR_THE_LISTED_ID: f"n_listed = 1 AND {is_near}",
         Case.FAR_FROM_THE_LISTED_ID: "n_listed = 1",
         Case.NEAR_THE_BUSIEST_ID: f"n_listed = 0 AND {is_near}",
@@ -63,7 +67,7 @@ def judge_ids(endpoint_totals: DataFrame, station_info: DataFrame) -> DataFrame:
     }
     branches = (f"WHEN {test} THEN {case.value}" for case, test in first_that_applies.items())
     return (
-        ids.join(names, "station_name")
+        ids.join(shared_names, "station_name", "left")
         .withColumn("anchor_metres", great_circle(("lat", "lng"), ("anchor.lat", "anchor.lng")))
         .selectExpr(
             "station_id",

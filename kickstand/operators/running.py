@@ -1,4 +1,4 @@
-"""Running totals over groups that are too long for one task."""
+"""Running totals and successors in groups that are too long for one task."""
 
 from __future__ import annotations
 
@@ -18,6 +18,21 @@ def before_here(keys: Sequence[Column | str], *order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Add, as ``name``, the next ``time`` of each row's group; null for its last row.
+
+    Rows are ordered one day at a time. A day's last row gets the first time of the next day with
+    rows, which takes only one row per day to find.
+    """
+    dated, one_day = rows.withColumn("_day", F.to_date(time)), [*keys, "_day"]
+    next_day = F.lead(F.min(time)).over(Window.partitionBy(*keys).orderBy("_day"))
+    same_day = F.lead(time).over(Window.partitionBy(*one_day).orderBy(time))
+    days = dated.groupBy(one_day).agg(next_day.alias("_next_day"))
+    return dated.join(days, one_day).select(
+        *rows.columns, F.ifnull(same_day, "_next_day").alias(name)
+    )
+
+
 def summarize_slices(
     steps: DataFrame, keys: Sequence[str], order: str, **summaries: Column
 ) -> DataFrame:

@@ -103,6 +103,15 @@ class Store:
         """The folders that hold a table's current rows, relative to the table's own folder."""
         return list(self._state["tables"][table]["folders"]) if table in self else []
 
+    def unused_paths(self, table: str) -> list[str]:
+        """A table's writes of which nothing is current: old versions and leftovers of stopped jobs.
+
+        They may be deleted while no job is running on the store.
+        """
+        in_use = {folder.partition("/")[0] for folder in self.folders(table)}
+        writes = files.list_names(self.spark, self.path(table))
+        return [self.path(table, write) for write in writes if write not in in_use]
+
     def read(
         self,
         table: str,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import accumulate
+from datetime import datetime
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from kickstand.operators.columns import computed_once, with_all_labels, with_share
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.ranking import top, with_position, with_rank
-from kickstand.operators.running import summarize_slices
+from kickstand.operators.running import summarize_slices, with_next_time
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
 
@@ -67,6 +68,15 @@ def test_slices_add_up_to_the_plain_running_total(spark):
     assert_same_rows(slices.selectExpr("key", "slice", "opening + high"), expected)
 
 
+def test_the_next_time_is_found_within_a_day_and_across_idle_days(spark):
+    times = [datetime(2025, 5, day, hour) for day, hour in ((1, 0), (1, 9), (2, 0), (9, 5), (9, 6))]
+    rows = frame(
+        spark, "key string, at timestamp_ntz", [("b", times[1]), *(("a", t) for t in times)]
+    )
+    expected = [("b", times[1], None), *(("a", *pair) for pair in pairwise([*times, None]))]
+    assert_same_rows(with_next_time(rows, ["key"], "at", "next_at"), expected)
+
+
 def test_filters_do_not_repeat_a_column_that_is_computed_once(spark):
     rows = computed_once(spark.range(10).selectExpr("cbrt(id) AS root"), "root")
     assert physical_plan(rows.where("root > 1 AND root < 2")).count("CBRT") == 1

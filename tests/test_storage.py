@@ -54,6 +54,17 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
     assert_same_rows(before, [(MONDAY, 1)])
 
 
+def test_unused_paths_can_go_without_changing_the_table(spark, store):
+    store.save("t", days(spark, (MONDAY, 1)), "day")
+    store.save("t", days(spark, (MONDAY, 2), (TUESDAY, 3)), "day")
+    store.commit(replace_dates("t", days(spark, (MONDAY, 4)), "day", [MONDAY]))
+    store.write(replace("t", days(spark, (MONDAY, 5)), "day"))
+    unused = store.unused_paths("t")
+    assert len(unused) == 2
+    assert not any(path in file for path in unused for file in store.read("t").inputFiles())
+    assert_same_rows(store.read("t"), [(MONDAY, 4), (TUESDAY, 3)])
+
+
 def test_one_failed_change_keeps_the_whole_commit_from_showing(spark, store):
     store.save("t", days(spark, (MONDAY, 1)))
     with pytest.raises(PySparkException):
