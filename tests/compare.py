@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -74,7 +72,5 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    """What ``explain`` prints, without going through the standard output that threads share."""
+    return rows._jdf.queryExecution().executedPlan().toString()

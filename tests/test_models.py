@@ -10,7 +10,7 @@ from kickstand.models import queries
 from kickstand.models.project import Models
 from kickstand.models.staging import unreadable_trips
 from kickstand.models.station_ids import Case, ids_with_several_names
-from kickstand.models.swing import daily_ranges, daily_swing, swing_alerts
+from kickstand.models.swing import daily_ranges, daily_swing, station_instants, swing_alerts
 from kickstand.storage.store import Store
 from tests.builders import ALDER, BIRCH, NOWHERE, Place, listing, raw, trip
 from tests.compare import Expected, assert_same_rows
@@ -103,9 +103,8 @@ def test_departures_come_first_at_one_instant(spark):
     models = models_of(spark, trips)
     assert_same_rows(models.station_daily_swing, [("1.10", MONDAY, 4)])
     for docks, directions in ((2, ["drain"]), (3, ["fill"]), (4, [])):
-        alerts = swing_alerts(
-            models.station_instants, raw(spark, "station_info", [listing(ALDER, docks)])
-        )
+        capacities = raw(spark, "station_info", [listing(ALDER, docks)])
+        alerts = swing_alerts(station_instants(models.station_events), capacities)
         expected = [("1.10", MONDAY, datetime(2025, 5, 5, 8), way, docks, 4) for way in directions]
         assert_same_rows(alerts, expected)
 
