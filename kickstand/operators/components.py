@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import count, islice
 
 import numpy as np
@@ -10,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.shipping import ship_package
 from kickstand.storage.scratch import materialize
 
 _BATCHES_PER_CHUNK = 100
@@ -23,10 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     way. Centres are picked by a hash that changes each time, so the number of passes is
     logarithmic however long the chains are. A component is named by an arbitrary member.
     """
+    ship_package(links.sparkSession)
     parents = []
     for depth in count():
+        collapse = partial(_collapse, depth)
         stars = materialize(
-            links.select("src", "dst").mapInPandas(_collapser(depth), "node string, centre string")
+            links.select("src", "dst").mapInPandas(collapse, "node string, centre string")
         )
         parent = stars.groupBy("node").agg(F.min("centre").alias("component"))
         parents.append(parent)
@@ -46,19 +50,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _collapser(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    # A closure that only uses numpy and pandas, so executors need not have this package.
-    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            codes, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
-            shuffled = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
-            nodes, ends = nodes[shuffled], np.argsort(shuffled)[codes].reshape(-1, 2)
-            centre = np.arange(len(nodes))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(centre, ends.max(axis=1), ends.min(axis=1))
-                while (centre[centre] != centre).any():
-                    centre = centre[centre]
-                ends = centre[ends]
-            yield pd.DataFrame({"node": nodes, "centre": nodes[centre]})
+def smallest_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node, numbered from 0, the smallest one that the pairs in ``ends`` connect it to."""
+    centre = np.arange(n_nodes)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(centre, ends.max(axis=1), ends.min(axis=1))
+        while (centre[centre] != centre).any():
+            centre = centre[centre]
+        ends = centre[ends]
+    return centre
 
-    return collapse
+
+def _collapse(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        codes, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
+        shuffled = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}"))
+        nodes, ends = nodes[shuffled], np.argsort(shuffled)[codes].reshape(-1, 2)
+        yield pd.DataFrame({"node": nodes, "centre": nodes[smallest_reachable(ends, len(nodes))]})

@@ -11,7 +11,7 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kickstand.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, OwnFolder] = {}
@@ -61,7 +62,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> str:
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write in the block as it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The shared folder for what has to last as long as this Spark application."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
@@ -77,19 +90,21 @@ def _remove_application_folders() -> None:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as read back from a scratch table."""
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as read back from a table with Parquet ``options``."""
     spark = rows.sparkSession
-    path = posixpath.join(_scope.get() or _application_folder(spark), uuid.uuid4().hex)
-    rows.write.parquet(path)
+    path = posixpath.join(_scope.get() or application_folder(spark), uuid.uuid4().hex)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, options: Mapping[str, str] | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the given aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), options), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
