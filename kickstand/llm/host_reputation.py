@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.llm import urls
-from kickstand.llm.texts import with_fields
+from kickstand.llm.texts import columns_except, with_fields
 from kickstand.operators.lookup import Lookup
 from kickstand.shipping import ship_package
 
@@ -49,7 +49,7 @@ def judge_urls(
     """
     host, path = F.col("host"), F.col("path")
     parsed = pages.select(
-        F.struct(*pages.drop(*_ADDED).columns).alias("page"),
+        F.struct(*columns_except(pages, _ADDED)).alias("page"),
         urls.host_of().alias("host"),
         urls.path_of().alias("path"),
     ).withColumns({"site": urls.bare_host(host), "fit": urls.longest_rule(rules, host, path)})

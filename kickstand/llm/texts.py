@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
@@ -60,15 +60,18 @@ def map_texts(compute: Callable[[bytes], Any], kind: str, texts: Column) -> Colu
     )
 
 
+def columns_except(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """The other columns, quoted so that any name can be selected."""
+    return ["`" + name.replace("`", "``") + "`" for name in rows.drop(*names).columns]
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any that have their names.
 
     They come out of a generator, so a later filter on them does not compute ``struct`` again.
     """
     fields = F.inline(F.array(struct))
-    added = {name.lower() for name in rows.select(fields).columns}
-    kept = (name.replace("`", "``") for name in rows.columns if name.lower() not in added)
-    return rows.select(*(f"`{name}`" for name in kept), fields)
+    return rows.select(*columns_except(rows, rows.select(fields).columns), fields)
 
 
 def kept_by(judge: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:

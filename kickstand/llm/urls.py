@@ -50,7 +50,7 @@ def suffix_and_domain(host: Column, compound_suffixes: Collection[str]) -> tuple
     """A bare host's public suffix and registered domain. An IP address is a domain of its own."""
 
     def last_labels(n: int | Column) -> Column:
-        return F.call_function("substring_index", host, F.lit("."), F.lit(n))
+        return F.call_function("substring_index", host, F.lit("."), -F.lit(n))
 
     depth = F.lit(1)
     for n in sorted({suffix.count(".") + 1 for suffix in compound_suffixes}):
