@@ -1 +1,4 @@
 """Models learned from trips. Predictions are tested on dates later than those trained on."""
+
+# As a limit on iterations, this leaves it to a learner's tolerance to end the fit.
+UNTIL_CONVERGED = 2**31 - 1

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.storage.files import OwnFolder
-from kickstand.storage.store import Store, materialize_with_dates, replace
+from kickstand.storage.store import Store, materialize_with_partitions, replace
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ class Split:
 
 def split_by_date(rows: DataFrame, n_held_out: int) -> Split:
     """Hold out the rows of the ``n_held_out`` latest values of ``trip_date``."""
-    rows, dates = materialize_with_dates(rows, "trip_date")
+    rows, dates = materialize_with_partitions(rows, "trip_date")
     is_held_out = F.col("trip_date").isin(dates[-n_held_out:])
     return Split(rows.where(~is_held_out), rows.where(is_held_out), dates[-n_held_out:])
 

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.learning import UNTIL_CONVERGED
 from kickstand.learning.holdout import report_quality, split_by_date, store_model
 from kickstand.rules import CASUAL, RIDER_TYPES
 from kickstand.storage.store import Store
@@ -50,7 +51,7 @@ def score_rider_types(store: Store, fact: DataFrame, n_held_out: int = 14) -> Da
     if training.isEmpty():
         scored, path = trips.withColumn("p_casual", F.lit(0.5)), None
     else:
-        learner = LogisticRegression(family="binomial", regParam=0.005, maxIter=15)
+        learner = LogisticRegression(family="binomial", regParam=0.005, maxIter=UNTIL_CONVERGED)
         model, path = store_model(store, NAME, learner.fit(training))
         chance = vector_to_array(F.col("probability"))[1]
         scored = model.transform(with_features(trips)).withColumn("p_casual", chance)

@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.learning import UNTIL_CONVERGED
 from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Store
 
@@ -43,7 +44,9 @@ def cluster_stations(store: Store, profiles: DataFrame, k: int = 4) -> DataFrame
     profiles = materialize(profiles.sortWithinPartitions("station_id"))
     if len(profiles.select("profile").distinct().take(k + 1)) > k:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        learner = KMeans(k=k, predictionCol="cluster_id", seed=1, initSteps=k, maxIter=100)
+        learner = KMeans(
+            k=k, predictionCol="cluster_id", seed=1, initSteps=k, maxIter=UNTIL_CONVERGED
+        )
         members = learner.fit(vectors).transform(vectors)
     else:
         members = profiles.withColumn("cluster_id", F.lit(0))

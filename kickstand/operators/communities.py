@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators.adjacency import Adjacency
@@ -14,11 +15,10 @@ from kickstand.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
-_SWEEPS_PER_LEVEL = 8
-# A level ends once all moves on offer would together add less modularity than this.
-_MIN_GAIN = 0.005
 # If all nodes moved at once, neighbours would keep swapping places.
-_MOVING_PERCENT = 75
+_MOVING_SHARE = 0.75
+# Differences in modularity below this are errors of rounding.
+_ROUNDING = 1e-12
 
 
 def find_communities(links: DataFrame) -> DataFrame:
@@ -57,22 +57,42 @@ def _graph(arcs: DataFrame) -> Adjacency:
 
 
 def _group_nodes(graph: Adjacency, total_weight: float) -> DataFrame | None:
-    """The best grouping that the sweeps come across; None if it is best to keep all apart."""
-    state = graph.loops.selectExpr("src AS node", "src AS community", "degree")
-    seen = []
-    for sweep in range(_SWEEPS_PER_LEVEL):
+    """Sweep for as long as modularity rises. None if no node gains by joining another.
+
+    Moves that each pay can cancel out when they are made at once. If the first ones do, ever fewer
+    nodes try, down to the one with most to gain, whose move cannot fail.
+    """
+    alone = graph.loops.selectExpr("src AS node", "src AS community", "degree")
+    state, best, best_fit, share = alone, None, 0.0, 1.0
+    noise = _ROUNDING * total_weight
+    # Moving only toward heavier nodes rules out swaps, so at first all may move.
+    is_allowed = F.expr("volume > degree OR (volume = degree AND community > dst)")
+    for sweep in count():
         moved, measured = materialize_measured(
-            _sweep(graph, state, total_weight, sweep), fit=F.sum("fit"), gain=F.sum("gain")
+            _sweep(graph, state, total_weight, is_allowed),
+            fit=F.sum("fit"),
+            gain=F.max("gain"),
+            keenest=F.expr("max_by(node, (gain, node))"),
         )
         log.debug("sweep %d: modularity up by %.4f", sweep, measured["fit"] / total_weight)
-        seen.append((measured["fit"], state if sweep else None))
-        state = moved
-        if measured["gain"] < _MIN_GAIN * total_weight:
+        draw = F.expr(f"pmod(xxhash64(dst, {sweep}), {2**32}) / {2**32}")
+        if state is alone:
+            is_keenest = F.col("dst") == F.lit(measured["keenest"])
+        elif measured["fit"] > best_fit + noise:
+            best, best_fit = state, measured["fit"]
+        elif best is None:
+            share /= 2
+            state, is_allowed = alone, (draw < share) | is_keenest
+            continue
+        else:
+            break
+        if measured["gain"] <= 2 * noise:
             break
-    return max(seen, key=lambda entry: entry[0])[1]
+        state, is_allowed = moved, draw < _MOVING_SHARE
+    return best
 
 
-def _sweep(graph: Adjacency, state: DataFrame, total_weight: float, sweep: int) -> DataFrame:
+def _sweep(graph: Adjacency, state: DataFrame, total_weight: float, is_allowed: Column) -> DataFrame:
     """Each node's next community, its ``fit`` in the current one, and the ``gain`` on offer.
 
     The fits add up to the modularity, times the total weight, that the grouping has over nodes
@@ -88,13 +108,9 @@ def _sweep(graph: Adjacency, state: DataFrame, total_weight: float, sweep: int)
         .groupBy("dst", "degree", "community", "volume")
         .agg(F.expr("sum(if(src = dst, 0, weight)) AS pull"), F.expr("any(src = dst) AS is_home"))
         .withColumn("fit", F.expr(f"pull - {expected_pull}"))
+        .withColumn("is_open", F.col("is_home") | is_allowed)
     )
-    if sweep == 0:
-        # All start alone. Moving only toward heavier nodes rules out swaps, so all may move.
-        is_allowed = "volume > degree OR (volume = degree AND community > dst)"
-    else:
-        is_allowed = f"pmod(xxhash64(dst, {sweep}), 100) < {_MOVING_PERCENT}"
-    best = f"max_by(community, (fit, is_home, community)) FILTER (WHERE is_home OR {is_allowed})"
+    best = "max_by(community, (fit, is_home, community)) FILTER (WHERE is_open)"
     home_fit = "max(fit) FILTER (WHERE is_home)"
     return options.groupBy(F.expr("dst AS node"), "degree").agg(
         F.expr(f"{best} AS community"),

@@ -71,3 +71,10 @@ def test_communities_recover_loosely_linked_cliques(spark):
     links += [(a[0], b[1], 1) for a, b in pairwise(cliques)]
     found = find_communities(link_frame(spark, links)).collect()
     assert brute_force.groups(found) == set(map(frozenset, cliques))
+
+
+def test_communities_form_where_the_first_moves_only_shift_labels(spark):
+    # Each node's best heavier neighbour is the next one, so all would move along by one.
+    links = [(a, b, 1) for a, b in pairwise([*NODES[:12], NODES[0]])]
+    found = dict(find_communities(link_frame(spark, links)).collect())
+    assert brute_force.modularity(links, found) > 0.3
