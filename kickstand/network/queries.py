@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.models.project import Models
 from kickstand.network import dockless, rebalancing, structure, trucks
+from kickstand.network.routing import Fleet
 from kickstand.storage.store import Store
 
 
@@ -46,13 +47,16 @@ def safe_intraday_rebalancing(
 ) -> DataFrame:
     """Same-day truck routes that keep watch-list stations from running empty or full.
 
-    Calls that nearby stations cannot serve in full are reported to the store in ``output_dir``.
+    The days on which a watched station stays unsafe, and the calls that nearby stations cannot serve
+    in full, are reported to the store in ``output_dir``.
     """
     models = Models(spark, source_dir).keep("station_balance")
     plan = trucks.plan_trucks(
-        models.station_events, models.station_daily_range, models.station_balance, trucks.Fleet()
+        models.station_events, models.station_daily_range, models.station_balance, Fleet()
     )
-    Store(spark, output_dir).report("short_truck_calls", plan.short_calls)
+    store = Store(spark, output_dir)
+    store.report("unsafe_station_days", plan.unsafe_days)
+    store.report("short_truck_calls", plan.short_calls)
     return plan.routes
 
 

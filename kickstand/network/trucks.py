@@ -1,13 +1,15 @@
 """Same-day truck routes that keep watch-list stations from running empty or full.
 
 Trips do not show how full a station is, so the plan takes every station to begin each day half
-full, and each day's trips as its demand. It is made in three steps:
+full, and each day's trips as its demand. It is made in four steps:
 
 1. Calls. A watched station calls for a truck in the time slot before the one in which it would
    lose its last bike or its last free dock.
-2. Moves. Calls are served by nearby stations off the watch list. These only give bikes or docks
-   that they can do without all day, so no move passes the problem on.
-3. Routes. The moves of a slot are cut into truckloads and chained into routes that fit the slot.
+2. Reservations. It reserves the bikes and docks for its day at nearby stations off the watch list.
+   These only give what they can do without all day, so no move passes the problem on.
+3. Moves. The calls are planned again within what was reserved, so after one that goes short the
+   later ones start from the stock that there really is.
+4. Routes. The moves of a slot are cut into truckloads and chained into routes that fit the slot.
 """
 
 from __future__ import annotations
@@ -20,38 +22,33 @@ from pyspark.sql import functions as F
 from kickstand.analytics.capacity import has_breach
 from kickstand.analytics.imbalance import is_on_watchlist
 from kickstand.concurrency import map_concurrently
-from kickstand.functions.geo import great_circle, z_order
+from kickstand.functions.geo import great_circle
 from kickstand.models.swing import STATION_DAY, count_ranges, station_instants
+from kickstand.network.routing import Fleet, truck_routes
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.pooling import serve_from_nearby
-from kickstand.operators.ranking import with_position
-from kickstand.operators.running import before_here, up_to_here
+from kickstand.operators.running import up_to_here
 from kickstand.storage.scratch import materialize
 
 _OPENING_STOCK = "capacity div 2"
 _PLACED_DAY = [*STATION_DAY, "lat", "lng"]
-
-# Routes are packed within runs of this many neighbouring truckloads.
-_LOADS_PER_DISPATCH = 32
-
-
-@dataclass(frozen=True)
-class Fleet:
-    """How the trucks work. Partners are sought in map cells of these widths, smallest first."""
-
-    slot_minutes: int = 30
-    bikes_per_truck: int = 20
-    metres_per_second: float = 4.0
-    seconds_per_stop: int = 120
-    search_degrees: tuple[float, ...] = (0.004, 0.012, 0.036, 0.108)
+_ERRAND = [*STATION_DAY, "delivers"]
+_HAS_DOCKS = "capacity >= 2"
+_HAS_POSITION = "isnotnull(lat + lng)"
+_UNLIMITED = 2**62
 
 
 @dataclass(frozen=True)
 class TruckPlan:
-    """The legs to drive, and the calls for which they bring or take too few bikes."""
+    """The legs to drive, and what they leave undone.
+
+    Every day on which a watched station still runs empty or full is in ``unsafe_days``, with the
+    ``reason``. ``short_calls`` are the calls for which too few bikes or docks are within reach.
+    """
 
     routes: DataFrame
     short_calls: DataFrame
+    unsafe_days: DataFrame
 
 
 def _slots_of_day() -> WindowSpec:
@@ -68,6 +65,7 @@ def watched_slots(events: DataFrame, watched: DataFrame, fleet: Fleet) -> DataFr
     slots = count_ranges(station_instants(own_events), fleet.slot_minutes)
     return stations.attach(slots, "station_id").selectExpr(
         *_PLACED_DAY,
+        "capacity",
         "slice AS slot",
         f"1 - {_OPENING_STOCK} - least(low, opening) AS at_least",
         f"capacity - 1 - {_OPENING_STOCK} - greatest(high, opening) AS at_most",
@@ -90,130 +88,110 @@ def partner_days(daily_ranges: DataFrame, unwatched: DataFrame) -> DataFrame:
     )
 
 
-def truck_calls(slots: DataFrame) -> DataFrame:
-    """The ``bikes`` to bring to a watched station ahead of a slot; negative to take them away.
+def tended_slots(slots: DataFrame, may_bring: Column, may_take: Column) -> DataFrame:
+    """Add the ``bikes`` to bring ahead of each slot, negative to take away, and all ``brought`` yet.
 
-    The truck may come at any time in the slot before, so that one's bounds apply as well. Where
-    riders alone overrun the station within the two slots, the overrun is split evenly.
+    The truck may come at any time in the slot before, so that one's bounds apply as well. Where the
+    two clash, the visit ``is_timed`` to the moment between the slots. Where riders overrun the
+    station within one slot, the overrun is split evenly. The day's totals stay within the limits.
     """
     day = _slots_of_day()
     two_slots, rest_of_day = day.rangeBetween(-1, 0), day.rowsBetween(0, Window.unboundedFollowing)
-    floor, ceiling = F.max("at_least").over(two_slots), F.min("at_most").over(two_slots)
-    compromise = F.when(floor > ceiling, F.floor((floor + ceiling) / 2))
+    at_least, at_most = F.col("at_least"), F.col("at_most")
+    floor, ceiling = F.max(at_least).over(two_slots), F.min(at_most).over(two_slots)
+    is_timed = floor > ceiling
+    floor = F.when(is_timed, at_least).otherwise(floor)
+    ceiling = F.when(is_timed, at_most).otherwise(ceiling)
+    compromise = F.when(at_least > at_most, F.floor((at_least + at_most) / 2))
     # A visit also does as much as it safely can for the rest of the day, to save further visits.
-    up_to = F.ifnull(compromise, F.least(ceiling, F.max("at_least").over(rest_of_day)))
-    down_to = F.ifnull(compromise, F.greatest(floor, F.min("at_most").over(rest_of_day)))
-    slot = F.struct("at_least", "at_most", up_to.alias("up_to"), down_to.alias("down_to"))
-
-    def tend(brought: Column, bounds: Column) -> Column:
-        return (
-            F.when(brought < bounds["at_least"], bounds["up_to"])
-            .when(brought > bounds["at_most"], bounds["down_to"])
-            .otherwise(brought)
+    up_to = F.ifnull(compromise, F.least(ceiling, F.max(at_least).over(rest_of_day)))
+    down_to = F.ifnull(compromise, F.greatest(floor, F.min(at_most).over(rest_of_day)))
+    bounds = F.struct(at_least, at_most, up_to.alias("up_to"), down_to.alias("down_to"))
+
+    def tend(totals: Column, slot: Column) -> Column:
+        net = totals["added"] - totals["removed"]
+        lack = F.when(net < slot["at_least"], slot["up_to"] - net)
+        excess = F.when(net > slot["at_most"], net - slot["down_to"])
+        return F.struct(
+            F.least(totals["added"] + F.greatest(lack, F.lit(0)), may_bring).alias("added"),
+            F.least(totals["removed"] + F.greatest(excess, F.lit(0)), may_take).alias("removed"),
         )
 
     so_far = F.collect_list("bounds").over(up_to_here(STATION_DAY, "slot"))
+    untended = F.expr("(0L AS added, 0L AS removed)")
+    brought = F.aggregate("so_far", untended, tend, lambda totals: totals["added"] - totals["removed"])
     return (
-        slots.withColumn("bounds", slot)
+        slots.withColumns({"bounds": bounds, "is_timed": is_timed})
         .withColumn("so_far", so_far)
-        .withColumn("brought", F.aggregate("so_far", F.lit(0).cast("long"), tend))
+        .withColumn("brought", brought)
         .withColumn("bikes", F.col("brought") - F.lag("brought", 1, 0).over(day))
-        .where("bikes != 0")
-        .select(*_PLACED_DAY, "slot", "bikes")
+        .drop("bounds", "so_far")
     )
 
 
-def truck_moves(calls: DataFrame, partners: DataFrame, fleet: Fleet) -> DataFrame:
-    """For each call, the partner stations that serve it and the ``amount`` each gives or takes.
+def _calls(tended: DataFrame) -> DataFrame:
+    """The visits, each with its ``amount`` and where that ends in the day's total of its kind."""
+    return (
+        tended.where("bikes != 0")
+        .withColumns({"delivers": F.expr("bikes > 0"), "amount": F.abs("bikes")})
+        .withColumn("ends_at", F.sum("amount").over(up_to_here(_ERRAND, "slot")))
+    )
+
 
-    A station's later calls count on its earlier ones. If its surroundings cannot serve one in
-    full, the later ones of that day are left out.
-    """
+def reservations(calls: DataFrame, partners: DataFrame, fleet: Fleet) -> DataFrame:
+    """For a watched station's deliveries and pickups of a day, each ``partner`` and its ``share``."""
     offers = partners.selectExpr("*", "stack(2, true, spare, false, room) AS (delivers, amount)")
-    callers = calls.selectExpr("*", "bikes > 0 AS delivers", "abs(bikes) AS amount")
-    parties = callers.unionByName(offers, allowMissingColumns=True).selectExpr(
+    needs = calls.groupBy(*_PLACED_DAY, "delivers").agg(
+        F.sum("amount").alias("amount"), F.min("slot").alias("priority")
+    )
+    parties = needs.unionByName(offers, allowMissingColumns=True).selectExpr(
         "(event_date, delivers) AS market",
-        "(station_id, slot, lat, lng) AS party_id",
-        "slot IS NOT NULL AS is_need",
-        "slot AS priority",
-        "amount",
-        "lat",
-        "lng",
+        "(station_id, lat, lng) AS party_id",
+        "priority IS NOT NULL AS is_need",
+        *("priority", "amount", "lat", "lng"),
     )
-    matches = serve_from_nearby(parties, fleet.search_degrees)
-
-    # A call counts against its matches, so the running sum over a station's day is its shortfall.
-    asked = parties.where("is_need").selectExpr(
-        "market", "party_id AS need_id", "-amount AS amount"
+    stop_metres = 2 * fleet.seconds_per_stop * fleet.metres_per_second
+    distance = great_circle(("need_id.lat", "need_id.lng"), ("offer_id.lat", "offer_id.lng"))
+    return serve_from_nearby(parties, fleet.max_leg_metres, stop_metres).select(
+        "need_id.station_id",
+        "market.*",
+        F.col("offer_id").alias("partner"),
+        F.col("amount").alias("share"),
+        F.round(distance).cast("long").alias("distance_m"),
     )
-    earlier_slots = _slots_of_day().rangeBetween(Window.unboundedPreceding, -1)
-    distance = great_circle(("lat", "lng"), ("offer_id.lat", "offer_id.lng"))
+
+
+def truck_moves(calls: DataFrame, reserved: DataFrame) -> DataFrame:
+    """Lay a day's calls end to end, and its partners' shares beside them. Each overlap is a move."""
+    nearest_first = up_to_here(_ERRAND, "distance_m", "partner")
+    overlap = "least(ends_at, share_end) - greatest(ends_at - amount, share_end - share)"
     return (
-        matches.unionByName(asked, allowMissingColumns=True)
-        .select("*", "market.*", "need_id.*")
-        .withColumn("earlier_shortfall", F.sum(-F.col("amount")).over(earlier_slots))
-        .where("amount > 0 AND zeroifnull(earlier_shortfall) = 0")
-        .withColumn("distance_m", F.round(distance).cast("long"))
+        calls.join(reserved.withColumn("share_end", F.sum("share").over(nearest_first)), _ERRAND)
         .selectExpr(
-            *STATION_DAY,
-            "slot",
-            "if(delivers, offer_id, need_id) AS donor",
-            "if(delivers, need_id, offer_id) AS recipient",
-            "amount",
-            "distance_m",
+            *(*STATION_DAY, "slot", "is_timed", "distance_m"),
+            "if(delivers, partner, (station_id, lat, lng)) AS donor",
+            "if(delivers, (station_id, lat, lng), partner) AS recipient",
+            f"{overlap} AS amount",
         )
+        .where("amount > 0")
     )
 
 
-def truck_routes(moves: DataFrame, fleet: Fleet) -> DataFrame:
-    """One row per leg: a truck loads ``bikes`` at the donor and unloads them at the recipient.
-
-    A slot's loads are lined up along a space-filling curve, and a route takes on the next one as
-    long as it can finish it before the slot ends.
-    """
-    slot_seconds, size = fleet.slot_minutes * 60, fleet.bikes_per_truck
-    loads = moves.withColumn("n_left", F.explode(F.sequence("amount", F.lit(1), F.lit(-size))))
-    loads = loads.withColumn("place", z_order(F.col("donor.lat"), F.col("donor.lng")))
-    line_up = ["event_date", "slot", "place", "donor.station_id", "recipient.station_id", "n_left"]
-    loads = with_position(loads, line_up, "load_no")
-
-    dispatch = ["event_date", "slot", F.floor(F.col("load_no") / _LOADS_PER_DISPATCH)]
-    empty_run = great_circle(("previous.lat", "previous.lng"), ("donor.lat", "donor.lng"))
-    work = F.ceil(F.col("distance_m") / fleet.metres_per_second) + 2 * fleet.seconds_per_stop
-    # A lone load that takes longer than a slot must still reach the watched station in time.
-    delivers = F.col("station_id") == F.col("recipient.station_id")
-    timing = F.struct(
-        F.ceil(empty_run / fleet.metres_per_second).alias("approach"),
-        work.alias("work"),
-        F.when(delivers, F.least(work, F.lit(slot_seconds))).otherwise(work).alias("done_if_first"),
-    )
-
-    def take_on(route: Column, load: Column) -> Column:
-        done = route["done"] + load["approach"] + load["work"]
-        extended = F.struct((route["n_legs"] + 1).alias("n_legs"), done.alias("done"))
-        fresh = F.struct(F.lit(1).alias("n_legs"), load["done_if_first"].alias("done"))
-        return F.when(done <= slot_seconds, extended).otherwise(fresh)
-
-    def clock(seconds: Column | int) -> Column:
-        since_midnight = (F.col("slot") - 1) * slot_seconds + seconds
-        return F.timestamp_add("SECOND", since_midnight, F.col("event_date").cast("timestamp_ntz"))
-
+def unsafe_days(tended: DataFrame) -> DataFrame:
+    """The days with a slot whose bounds the plan misses, and why it misses the first."""
+    reason = f"""CASE
+        WHEN NOT {_HAS_DOCKS} THEN 'too_few_docks'
+        WHEN NOT {_HAS_POSITION} THEN 'no_position'
+        WHEN at_least > at_most THEN 'overrun_within_a_slot'
+        ELSE 'no_partner_in_reach'
+    END"""
     return (
-        loads.withColumn("previous", F.last("recipient").over(before_here(dispatch, "load_no")))
-        .withColumn("so_far", F.collect_list(timing).over(up_to_here(dispatch, "load_no")))
-        .withColumn("route", F.aggregate("so_far", F.expr("(0 AS n_legs, 0L AS done)"), take_on))
-        .select(
-            F.col("event_date").alias("service_date"),
-            (F.col("load_no") - F.col("route.n_legs") + 1).alias("route_id"),
-            F.col("route.n_legs").alias("leg_no"),
-            F.col("donor.station_id").alias("donor_id"),
-            F.col("recipient.station_id").alias("recipient_id"),
-            F.least("n_left", F.lit(size)).alias("bikes"),
-            "distance_m",
-            clock(F.col("route.done") - work).alias("pickup_at"),
-            clock(F.col("route.done")).alias("dropoff_at"),
-            F.col("station_id").alias("watched_station_id"),
-            clock(slot_seconds).alias("due_at"),
+        tended.where("brought NOT BETWEEN at_least AND at_most")
+        .groupBy(STATION_DAY)
+        .agg(
+            F.min("slot").alias("first_slot"),
+            F.count("*").alias("n_slots"),
+            F.min_by(F.expr(reason), "slot").alias("reason"),
         )
     )
 
@@ -222,22 +200,32 @@ def plan_trucks(
     events: DataFrame, daily_ranges: DataFrame, demand: DataFrame, fleet: Fleet
 ) -> TruckPlan:
     """The plan for every loaded day. Stations are watched for a lasting imbalance or a breach."""
-    stations = demand.where("capacity >= 2 AND lat IS NOT NULL AND lng IS NOT NULL")
     is_watched = is_on_watchlist() | has_breach()
+    can_be_served = F.expr(f"{_HAS_DOCKS} AND {_HAS_POSITION}")
     watched, unwatched = (
-        stations.where(chosen).select("station_id", "capacity", "lat", "lng")
-        for chosen in (is_watched, ~is_watched)
+        demand.where(chosen).select("station_id", "capacity", "lat", "lng")
+        for chosen in (is_watched, ~is_watched & can_be_served)
     )
-    calls, partners = map_concurrently(
+    slots, partners = map_concurrently(
         demand.sparkSession,
         materialize,
-        [truck_calls(watched_slots(events, watched, fleet)), partner_days(daily_ranges, unwatched)],
+        [watched_slots(events, watched, fleet), partner_days(daily_ranges, unwatched)],
     )
-    moves = materialize(truck_moves(calls, partners, fleet))
-    call = [*STATION_DAY, "slot"]
+    unlimited = F.lit(_UNLIMITED)
+    wishes = materialize(_calls(tended_slots(slots.where(can_be_served), unlimited, unlimited)))
+    reserved = materialize(reservations(wishes, partners, fleet))
+    limits = reserved.groupBy(STATION_DAY).agg(
+        F.expr("sum(if(delivers, share, 0)) AS may_bring"),
+        F.expr("sum(if(delivers, 0, share)) AS may_take"),
+    )
+    may_bring, may_take = F.zeroifnull("may_bring"), F.zeroifnull("may_take")
+    tended = materialize(tended_slots(slots.join(limits, STATION_DAY, "left"), may_bring, may_take))
+
+    beyond_limit = F.col("ends_at") - F.when(F.col("delivers"), may_bring).otherwise(may_take)
     short_calls = (
-        calls.join(moves.groupBy(call).agg(F.sum("amount").alias("moved")), call, "left")
-        .selectExpr(*call, "bikes", "abs(bikes) - zeroifnull(moved) AS bikes_short")
+        wishes.join(limits, STATION_DAY, "left")
+        .select(*STATION_DAY, "slot", "bikes", F.least("amount", beyond_limit).alias("bikes_short"))
         .where("bikes_short > 0")
     )
-    return TruckPlan(truck_routes(moves, fleet), short_calls)
+    routes = truck_routes(truck_moves(_calls(tended), reserved), fleet)
+    return TruckPlan(routes, short_calls, unsafe_days(tended))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 
 import pandas as pd
@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.geo import z_order
 from kickstand.operators.columns import union_all
+from kickstand.operators.front import MOVES, as_points, as_sites, settle_front
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.nearest import distance_to_gather, nearest_sites
-from kickstand.storage.scratch import materialize, materialize_measured
+from kickstand.shipping import ship_package
+from kickstand.storage.scratch import materialize, materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
-_MOVES = "donor_id string, recipient_id string, amount bigint, distance_m bigint"
 _PAIRS_PER_TASK = 250_000
 _MIN_PARTIES_PER_TASK = 100
-
-_OWN_SIDE = "if(amount > 0, 'donors', 'recipients') AS layer"
-_OTHER_SIDE = "if(amount > 0, 'recipients', 'donors') AS layer"
+# Lists have stalled if they give fewer moves than this share of the open parties.
+_STALLED_SHARE = 0.1
 
 
 def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
@@ -38,8 +38,13 @@ def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
     neighbouring parties, the pairs whose outcome these lists determine. The rest go into the next
     pass, where fewer parties get longer lists. The closest open pair is always settled, so the
     passes end, with exactly the result of the sequential visit.
+
+    Where the lists stall, the pass also settles the front. Its depth is the square root of the
+    number of parties times ``list_length``, which keeps the work of a pass linear.
     """
-    settled = [parties.sparkSession.createDataFrame([], _MOVES).limit(0)]
+    spark = parties.sparkSession
+    ship_package(spark)
+    settled = [spark.createDataFrame([], MOVES).limit(0)]
     n_pairs = None
     while True:
         parties, found = materialize_measured(
@@ -54,10 +59,20 @@ def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
         k = min(n_pairs // found["n_open"], _PAIRS_PER_TASK // _MIN_PARTIES_PER_TASK)
         log.debug("%d open parties list %d partners each", found["n_open"], k)
 
-        listings = _listings(parties, k, has_hubs=found["largest"] > k)
-        blocks = _blocks(listings, math.ceil(found["n_open"] * k / _PAIRS_PER_TASK))
-        settled.append(materialize(blocks.mapInPandas(_settler(), _MOVES)))
-        parties = _after(parties, settled[-1])
+        listings = materialize(_listings(parties, k, has_hubs=found["largest"] > k))
+        n_blocks = max(
+            math.ceil(found["n_open"] * k / _PAIRS_PER_TASK),
+            min(spark.sparkContext.defaultParallelism, found["n_open"] // (4 * k)),
+        )
+        moves, n_moves = materialize_counted(_blocks(listings, n_blocks).mapInPandas(_settle, MOVES))
+        settled.append(moves)
+        parties = _after(parties, moves)
+        if n_moves < _STALLED_SHARE * found["n_open"]:
+            nearest = listings.where("site_rank = 1").selectExpr("party_id", "distance_m nearest_m")
+            depth = list_length * math.isqrt(n_pairs // list_length) // 2
+            still_open = parties.where("amount != 0").join(nearest, "party_id")
+            settled.append(materialize(settle_front(still_open, depth)))
+            parties = _after(parties, settled[-1])
 
 
 def _after(parties: DataFrame, moves: DataFrame) -> DataFrame:
@@ -77,8 +92,7 @@ def _listings(parties: DataFrame, k: int, has_hubs: bool) -> DataFrame:
     at which the other side first adds up to its amount. Closer in it is ample: whoever gets to it
     in their own list can settle without knowing its balance.
     """
-    points = parties.selectExpr("*", _OTHER_SIDE)
-    sites = parties.selectExpr(_OWN_SIDE, "party_id AS site_id", "lat", "lng", "abs(amount) weight")
+    points, sites = as_points(parties), as_sites(parties)
     listings = nearest_sites(points, sites, k, whole_metres=True)
     if not has_hubs:
         return listings.withColumn("is_ample", F.lit(False))
@@ -113,24 +127,20 @@ def _blocks(listings: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _settler() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    # A closure that only uses pandas, so executors need not have this package.
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False))
-        left, unsure, moves = {}, set(), []
-        for (distance, donor, recipient), listings in groupby(rows, key=lambda row: row[:3]):
-            sure = [row for row in listings if row.party_id not in unsure]
-            balances = [left.setdefault(row.party_id, abs(row.amount)) for row in sure]
-            if left.get(donor) == 0 or left.get(recipient) == 0:
-                continue
-            if len(sure) == 2 or any(row.is_ample for row in sure):
-                moves.append((donor, recipient, min(balances), distance))
-                for row in sure:
-                    left[row.party_id] -= min(balances)
-            else:
-                # One side's balance is not known here, so from now on the other's is not either.
-                unsure.update(row.party_id for row in sure)
-        if moves:
-            yield pd.DataFrame(moves)
-
-    return settle
+def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = (row for batch in batches for row in batch.itertuples(index=False))
+    left, unsure, moves = {}, set(), []
+    for (distance, donor, recipient), listings in groupby(rows, key=lambda row: row[:3]):
+        if left.get(donor) == 0 or left.get(recipient) == 0:
+            continue
+        sure = [row for row in listings if row.party_id not in unsure]
+        balances = [left.setdefault(row.party_id, abs(row.amount)) for row in sure]
+        if len(sure) == 2 or any(row.is_ample for row in sure):
+            moves.append((donor, recipient, min(balances), distance))
+            for row in sure:
+                left[row.party_id] -= min(balances)
+        else:
+            # One side's balance is not known here, so from now on the other's is not either.
+            unsure.update(row.party_id for row in sure)
+    if moves:
+        yield pd.DataFrame(moves)

@@ -1,63 +1,102 @@
-"""Serve needs from nearby offers in a fixed number of passes, without forming pairs."""
+"""Serve needs from the nearest offers, in many markets at once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from kickstand.functions.geo import great_circle
 from kickstand.operators.columns import union_all
-from kickstand.storage.scratch import materialize
+from kickstand.operators.nearest import nearest_sites
+from kickstand.operators.running import before_here
+from kickstand.storage.scratch import materialize, materialize_measured
+
+log = logging.getLogger(__name__)
 
 _PARTY = ["market", "party_id"]
-_POOL = ["market", "cell"]
+_FIRST_LIST_LENGTH = 16
 
 
-def serve_from_nearby(parties: DataFrame, cell_degrees: Sequence[float]) -> DataFrame:
+def serve_from_nearby(parties: DataFrame, max_metres: float, stop_metres: float = 0) -> DataFrame:
     """``(market, need_id, offer_id, amount)`` for each need and offer that are matched.
 
-    ``parties`` are ``(market, party_id, is_need, amount, priority, lat, lng)``. The needs in a map
-    cell are served, least ``priority`` first, by the offers in that cell that lie nearest to them.
-    What stays open is tried in the next larger cell. Many markets are served at the same time.
+    ``parties`` are ``(market, party_id, is_need, amount, priority, lat, lng)``. In each pass the open
+    needs list their nearest offers and ask the cheapest for what they lack, and every offer grants
+    by least ``priority``. A need stays short only if every offer within ``max_metres`` is used up.
+
+    An offer costs its distance. With ``stop_metres``, which is what a stop is worth in driving, it
+    costs both per unit that it can supply, so that one large load is preferred to many small ones.
     """
-    served: list[DataFrame] = []
-    for size in cell_degrees:
-        unmatched = _less(parties, union_all(served)) if served else parties
-        cell = F.expr(f"(floor(lat / {size}D), floor(lng / {size}D))")
-        served.append(materialize(_pool(unmatched.where("amount > 0").withColumn("cell", cell))))
-    return union_all(served)
+    served = [parties.selectExpr("market", "party_id need_id", "party_id offer_id", "amount").limit(0)]
+    n_pairs = None
+    while True:
+        parties, found = materialize_measured(
+            parties.where("amount > 0"),
+            n_parties=F.count("*"),
+            n_needs=F.count_if("is_need"),
+            lacking=F.expr("sum(if(is_need, amount, 0))"),
+        )
+        if not 0 < found["n_needs"] < found["n_parties"]:
+            return union_all(served).groupBy("market", "need_id", "offer_id").agg(_total())
+        # Fewer needs get longer lists, so that no pass forms more pairs than the first or than there
+        # are parties.
+        n_pairs = max(n_pairs, found["n_parties"]) if n_pairs else found["n_needs"] * _FIRST_LIST_LENGTH
+        k = min(n_pairs // found["n_needs"], max(found["lacking"], _FIRST_LIST_LENGTH))
+        log.debug("%d open needs list %d offers each", found["n_needs"], k)
 
+        listings = materialize(_listings(parties, k).where(F.col("distance_m") <= max_metres))
+        served.append(materialize(_grants(_requests(listings, stop_metres))))
+        hopeful = parties.join(listings, _PARTY, "left_semi")
+        parties = _less(hopeful.unionByName(parties.where("NOT is_need")), served[-1])
 
-def _less(parties: DataFrame, matches: DataFrame) -> DataFrame:
-    used = (
-        matches.withColumn("party_id", F.explode(F.array("need_id", "offer_id")))
-        .groupBy(_PARTY)
-        .agg(F.sum("amount").alias("used"))
-    )
-    left = F.expr("amount - zeroifnull(used)")
-    return parties.join(used, _PARTY, "left").withColumn("amount", left)
+
+def _total() -> Column:
+    return F.sum("amount").alias("amount")
+
+
+def _ahead(amount: str, order: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(order))
+
+
+def _listings(parties: DataFrame, k: int) -> DataFrame:
+    """Each need beside its ``k`` nearest offers, and what they have ``on_offer``."""
+    layered = parties.withColumn("layer", F.col("market").cast("string"))
+    offers = layered.where("NOT is_need").withColumnRenamed("party_id", "site_id")
+    stocks = offers.selectExpr("layer", "site_id", "amount AS on_offer")
+    return nearest_sites(layered.where("is_need"), offers, k).join(stocks, ["layer", "site_id"])
 
 
-def _pool(parties: DataFrame) -> DataFrame:
-    """Lay a cell's needs end to end, and its offers beside them. Where two overlap, they match."""
-    centres = parties.where("is_need").groupBy(_POOL)
-    centres = centres.agg(F.avg("lat").alias("centre_lat"), F.avg("lng").alias("centre_lng"))
-    distance = great_circle(("lat", "lng"), ("centre_lat", "centre_lng"))
-    own_line = Window.partitionBy(_POOL).orderBy("priority", distance, "party_id")
-    needed, offered = (
-        F.expr(f"sum(if({side}, amount, 0))").over(own_line) for side in ("is_need", "NOT is_need")
+def _requests(listings: DataFrame, stop_metres: float) -> DataFrame:
+    """What each need has ``asked`` of each offer.
+
+    Needs with the same nearest offer have much the same lists. They queue up, and each passes over
+    as much of its list as those ahead will take, so that they do not all ask for the same units.
+    """
+    queue = before_here(["market", "site_id"], "priority", "party_id")
+    places = listings.where("site_rank = 1").select(*_PARTY, _ahead("amount", queue).alias("skipped"))
+    load = F.least("amount", "on_offer") if stop_metres else 1
+    cheaper = _ahead("on_offer", before_here(_PARTY, "cost", "site_rank"))
+    return (
+        listings.join(places, _PARTY)
+        .withColumn("cost", (F.col("distance_m") + stop_metres) / load)
+        .withColumn("start", cheaper - F.col("skipped"))
+        .withColumn("asked", F.expr("least(start + on_offer, amount) - greatest(start, 0)"))
+        .where("asked > 0")
     )
-    backward = Window.partitionBy(_POOL).orderBy(F.desc("ends_at"), "is_need")
+
+
+def _grants(requests: DataFrame) -> DataFrame:
+    promised = _ahead("asked", before_here(["market", "site_id"], "priority", "party_id"))
     return (
-        parties.join(centres, _POOL)
-        .withColumn("ends_at", F.when(F.col("is_need"), needed).otherwise(offered))
-        .select(
-            "market",
-            F.expr("last(if(is_need, party_id, NULL), true)").over(backward).alias("need_id"),
-            F.expr("last(if(is_need, NULL, party_id), true)").over(backward).alias("offer_id"),
-            (F.col("ends_at") - F.lead("ends_at", 1, 0).over(backward)).alias("amount"),
-        )
-        .where("amount > 0 AND need_id IS NOT NULL AND offer_id IS NOT NULL")
+        requests.withColumn("amount", F.least("asked", F.col("on_offer") - promised))
+        .where("amount > 0")
+        .selectExpr("market", "party_id AS need_id", "site_id AS offer_id", "amount")
     )
+
+
+def _less(parties: DataFrame, matches: DataFrame) -> DataFrame:
+    used = matches.withColumn("party_id", F.explode(F.array("need_id", "offer_id")))
+    totals = used.groupBy(_PARTY).agg(F.sum("amount").alias("used"))
+    left = F.expr("amount - zeroifnull(used)")
+    return parties.join(totals, _PARTY, "left").withColumn("amount", left).drop("used")

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
-from datetime import timedelta
-from itertools import accumulate, pairwise
+from datetime import date, timedelta
+from itertools import accumulate, combinations, pairwise
 from statistics import median_low
 
 import pytest
 
 from kickstand.network import queries
-from kickstand.network.trucks import Fleet
+from kickstand.network.routing import Fleet, truck_routes
 from kickstand.storage.store import Store
 from tests import brute_force
 from tests.builders import ALDER, NOWHERE, Place, listing, trip, write_tables
-from tests.compare import assert_same_rows
+from tests.compare import Expected, assert_same_rows
 from tests.outcomes import EMPTY, MESSY, SAMPLE, runs
 
 WITHOUT_SQL = (
@@ -66,6 +67,20 @@ def test_zones_are_connected_and_keep_trips_inside_as_well_as_boroughs_do(outcom
     assert brute_force.modularity(links, zones) >= brute_force.modularity(links, boroughs)
 
 
+@pytest.mark.parametrize(("size", "within", "between"), [(300, 1, 0), (150, 0.9, 0.1)])
+def test_zones_find_two_dense_boroughs(spark, tmp_path, size, within, between):
+    rng = random.Random(1)
+    places = [Place(f"s{n}", f"Station {n}", 10.0 + n % 2) for n in range(2 * size)]
+    pairs = combinations(places, 2)
+    linked = [(a, b) for a, b in pairs if rng.random() < (within if a.lat == b.lat else between)]
+    source = write_tables(tmp_path, trips_raw=[trip(*pair) for pair in linked])
+
+    zones = {row.station_id: row.zone_id for row in queries.rebalancing_zones(spark, source).collect()}
+    links = [(a.station_id, b.station_id, 1) for a, b in linked]
+    boroughs = {place.station_id: place.lat for place in places}
+    assert brute_force.modularity(links, zones) >= 0.9 * brute_force.modularity(links, boroughs)
+
+
 @runs("rebalancing_moves", MESSY, SAMPLE)
 def test_moves_equal_a_visit_of_all_pairs_by_distance(outcome):
     moves = brute_force.nearest_first(outcome.expected.rows("daily_station_amounts"))
@@ -93,14 +108,23 @@ def station_days_in_trouble(expected, legs):
     }
 
 
+def watched_stations(expected):
+    lists = ("imbalance_watchlist", "peak_day_breaches")
+    return {row[0] for name in lists for row in expected.rows(name)}
+
+
+@runs("safe_intraday_rebalancing", MESSY, SAMPLE)
+def test_every_watched_station_day_is_either_safe_or_reported(outcome):
+    watched = watched_stations(outcome.expected)
+    in_trouble = station_days_in_trouble(outcome.expected, outcome.rows)
+    reported = outcome.store.read("unsafe_station_days").select("station_id", "event_date")
+    assert_same_rows(reported, [day for day in in_trouble if day[0] in watched])
+
+
 @runs("safe_intraday_rebalancing", SAMPLE)
 def test_trucks_save_most_days_of_watched_stations_and_harm_no_other(outcome):
     legs, expected, fleet = outcome.rows, outcome.expected, Fleet()
-    watched = {
-        row[0]
-        for name in ("imbalance_watchlist", "peak_day_breaches")
-        for row in expected.rows(name)
-    }
+    watched = watched_stations(expected)
 
     before, after = (station_days_in_trouble(expected, plan) for plan in ([], legs))
     assert after <= before
@@ -138,3 +162,45 @@ def test_donors_keep_what_they_need_even_if_the_call_goes_short(spark, store, tm
     # Six docks hold four more bikes at a time, so the twelve that are lacking take three calls.
     short_calls = Store(spark, store.root).read("short_truck_calls").orderBy("slot").collect()
     assert [(call.bikes, call.bikes_short) for call in short_calls] == [(4, 2), (4, 4), (4, 4)]
+
+
+def test_a_day_is_replanned_after_a_short_call_and_hopeless_stations_are_named(spark, store, tmp_path):
+    near, tiny, lost = Place("2", "Near").north(100), Place("3", "Tiny"), Place("4", "Lost", None, None)
+    trips = [trip(ALDER, NOWHERE, f"2025-05-05 0{hour}:00") for hour in range(1, 5)]
+    trips += [trip(NOWHERE, ALDER, f"2025-05-05 {hour}:00") for hour in range(10, 20)]
+    # The one partner has docks to spare, but needs all but one of its bikes itself.
+    trips += [trip(near, near)] * 9 + [trip(tiny, NOWHERE)] + [trip(lost, NOWHERE)] * 2
+    stations = [listing(ALDER, 6), listing(near, 20), listing(tiny, 1), listing(lost, 4)]
+    source = write_tables(tmp_path, trips_raw=trips, station_info=stations)
+
+    legs = queries.safe_intraday_rebalancing(spark, source, store.root).collect()
+    # The two bikes that never came in the morning need not be taken away in the evening.
+    assert [(leg.donor_id, leg.recipient_id, leg.bikes) for leg in legs] == [("1.10", "2", 6 - 2)]
+    assert_same_rows(
+        Store(spark, store.root).read("unsafe_station_days").select("station_id", "reason"),
+        [("1.10", "no_partner_in_reach"), ("3", "too_few_docks"), ("4", "no_position")],
+    )
+    assert ("2", date(2025, 5, 5)) not in station_days_in_trouble(Expected(source), legs)
+
+
+def test_a_route_ends_only_where_its_next_load_would_not_fit(spark):
+    rng, place = random.Random(2), "struct<station_id: string, lat: double, lng: double>"
+    distances = [rng.choice((0, 0, 400, 2000)) for _ in range(90)]
+    rows = [
+        (f"r{n:02d}", date(2025, 5, day), 16, False, metres, ("d", 1.0, 1.0), (f"r{n:02d}", 1.0, 1.0), 5)
+        for day in (5, 6)
+        for n, metres in enumerate(distances)
+    ]
+    moves = spark.createDataFrame(
+        rows,
+        "station_id string, event_date date, slot int, is_timed boolean, distance_m long, "
+        f"donor {place}, recipient {place}, amount long",
+    )
+    expected, leg_no, done = [], 0, 0
+    for n, metres in enumerate(distances):
+        work = 240 + metres // 4
+        leg_no, done = (leg_no + 1, done + work) if done + work <= 1800 else (1, work)
+        expected += [(f"r{n:02d}", leg_no)] * 2
+    for loads_per_block in (8, 256):
+        legs = truck_routes(moves, Fleet(), loads_per_block)
+        assert_same_rows(legs.select("recipient_id", "leg_no"), expected)

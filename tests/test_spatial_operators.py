@@ -121,10 +121,10 @@ def test_the_distance_at_which_weights_reach_a_quota(spark):
     assert_same_rows(*rounded)
 
 
-def assert_matched_like_the_sequential_visit(spark, amounts_and_spots):
+def assert_matched_like_the_sequential_visit(spark, amounts_and_spots, list_length=12):
     parties = [(f"p{i:03d}", amount, *spot) for i, (amount, spot) in enumerate(amounts_and_spots)]
     rows = frame(spark, "party_id string, amount bigint, lat double, lng double", parties)
-    moves = matching.match_nearest_first(rows, list_length=12)
+    moves = matching.match_nearest_first(rows, list_length)
     assert_same_rows(moves, brute_force.nearest_first(parties))
 
 
@@ -150,27 +150,53 @@ def test_hubs_that_trade_with_hundreds_need_few_passes(spark, monkeypatch, caplo
     assert sum(record.name == matching.log.name for record in caplog.records) <= 5
 
 
+def test_passes_between_distant_districts_grow_far_more_slowly_than_the_parties(spark, caplog):
+    rng, n_passes = random.Random(6), []
+    for n in (150, 1200):
+        districts = [(1, scatter(rng, n, 41, -38, 0.01)), (-1, scatter(rng, n, 41.1, -38, 0.01))]
+        parties = [(sign * rng.randint(1, 3), spot) for sign, spots in districts for spot in spots]
+        caplog.clear()
+        with caplog.at_level(logging.DEBUG, matching.log.name):
+            assert_matched_like_the_sequential_visit(spark, parties, list_length=32)
+        n_passes.append(sum(record.name == matching.log.name for record in caplog.records))
+    assert n_passes[1] <= 3 * n_passes[0] <= 6
+
+
+def test_two_crowds_that_each_stand_on_one_spot(spark):
+    crowds = [(2, (41, -38))] * 400 + [(-3, (41.01, -38))] * 300
+    assert_matched_like_the_sequential_visit(spark, crowds)
+
+
+def served_from_nearby(spark, parties, *options):
+    columns = "market string, party_id string, is_need boolean, amount bigint, priority int"
+    return serve_from_nearby(frame(spark, f"{columns}, lat double, lng double", parties), *options)
+
+
 def test_needs_are_served_by_priority_from_the_nearest_offers_of_their_market(spark):
     parties = [
         ("m", "urgent", True, 3, 1, 0.1, 0.1),
         ("m", "later", True, 9, 2, 0.1, 0.1),
         ("m", "next door", False, 2, None, 0.2, 0.1),
-        ("m", "same cell", False, 3, None, 0.9, 0.1),
-        ("m", "larger cell", False, 4, None, 3.0, 0.1),
+        ("m", "nearby", False, 3, None, 0.9, 0.1),
+        ("m", "far", False, 4, None, 3.0, 0.1),
         ("m", "out of range", False, 9, None, 9.0, 0.1),
-        ("other", "need", True, 2, 1, 0.1, 0.1),
-        ("other", "exact", False, 2, None, 0.1, 0.1),
-        ("other", "unneeded", False, 2, None, 0.5, 0.1),
+        ("other", "need", True, 2, 1, 1e-5, 1e-5),
+        ("other", "across every grid line", False, 2, None, -1e-5, -1e-5),
+        ("other", "unneeded", False, 2, None, 0.001, 0.001),
     ]
-    columns = "market string, party_id string, is_need boolean, amount bigint, priority int"
-    served = serve_from_nearby(frame(spark, f"{columns}, lat double, lng double", parties), (1, 4))
     assert_same_rows(
-        served,
+        served_from_nearby(spark, parties, 500_000),
         [
             ("m", "urgent", "next door", 2),
-            ("m", "urgent", "same cell", 1),
-            ("m", "later", "same cell", 2),
-            ("m", "later", "larger cell", 4),
-            ("other", "need", "exact", 2),
+            ("m", "urgent", "nearby", 1),
+            ("m", "later", "nearby", 2),
+            ("m", "later", "far", 4),
+            ("other", "need", "across every grid line", 2),
         ],
     )
+
+
+def test_a_costly_stop_favours_one_large_load(spark):
+    crumbs = [("m", f"crumb {n}", False, 1, None, n / 1000, 0.0) for n in (1, 2, 3)]
+    parties = [("m", "need", True, 3, 1, 0.0, 0.0), ("m", "heap", False, 5, None, 0.004, 0.0)]
+    assert_same_rows(served_from_nearby(spark, parties + crumbs, 1e4, 1e3), [("m", "need", "heap", 3)])
