@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.analytics import capacity, demand, findings, geography, imbalance, riders, summaries
+from kickstand.analytics import (
+    capacity,
+    demand,
+    findings,
+    geography,
+    imbalance,
+    riders,
+    stock,
+    summaries,
+)
 from kickstand.models import marts
 from kickstand.models.capacity_history import capacity_history, capacity_pulls
 from kickstand.models.project import Models
+from kickstand.models.status import status_intervals
+from kickstand.models.swing import station_instants
 from kickstand.sources.station_feed import parse_pulls
 from kickstand.sources.tables import read_table
 from kickstand.storage.scratch import materialize
@@ -92,6 +103,11 @@ def bike_mix_by_rider(spark: SparkSession, source_dir: str) -> DataFrame:
     return riders.bike_mix_by_rider(Models(spark, source_dir).valid_trips)
 
 
+def rider_mix_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member against casual riding on each route, to tell commutes from leisure rides."""
+    return riders.rider_mix_by_route(Models(spark, source_dir).fct_trips)
+
+
 def casual_share_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations ranked by casual riders' share of activity, as targets for membership offers."""
     models = Models(spark, source_dir)
@@ -227,3 +243,31 @@ def approx_distinct_routes(
 def approx_top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The destinations that take at least 5% of a station's trips."""
     return summaries.top_destinations(Models(spark, source_dir).fct_trips)
+
+
+# Observed stock
+
+
+def station_service_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every time a station sat empty or full for an hour, and whether trips had flagged it."""
+    models = Models(spark, source_dir)
+    return stock.service_failures(models.stage_station_status, models.station_balance)
+
+
+def inferred_rebalancing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bikes that crews already add and remove at each station each day."""
+    models = Models(spark, source_dir).prepare("endpoint_days")
+    intervals = status_intervals(models.station_status)
+    instants = station_instants(models.station_events)
+    return stock.inferred_rebalancing(intervals, instants, models.dim_stations)
+
+
+def daily_stock_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rides that would find no bike or dock if no truck came after midnight."""
+    models = Models(spark, source_dir).prepare("endpoint_days")
+    return stock.daily_stock_replay(
+        models.stage_station_status,
+        station_instants(models.station_events),
+        models.dim_stations,
+        models.station_daily_net_flow,
+    )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import is_weekend
 from kickstand.models.endpoints import activity
+from kickstand.models.marts import ROUTE, between_stations
 from kickstand.operators.columns import with_share
 from kickstand.operators.ranking import with_position
-from kickstand.rules import CLASSIC_BIKE, ELECTRIC_BIKE
+from kickstand.rules import CLASSIC_BIKE, ELECTRIC_BIKE, RIDER_TYPES
 from kickstand.storage.scratch import materialize
 
 
@@ -33,6 +34,26 @@ def duration_by_rider(trips: DataFrame) -> DataFrame:
     )
 
 
+def rider_mix_by_route(fact: DataFrame) -> DataFrame:
+    """Trips and mean duration by rider type on each ordered pair of stations."""
+
+    def by_rider(aggregate: str, name: str) -> list[str]:
+        return [
+            f"{aggregate} FILTER (WHERE user_type = '{rider}') AS {rider}_{name}"
+            for rider in RIDER_TYPES
+        ]
+
+    measures = by_rider("count(*)", "trips") + by_rider("avg(trip_duration_minutes)", "avg_minutes")
+    routes = between_stations(fact).groupBy(*ROUTE, "is_round_trip")
+    return routes.agg(F.count("*").alias("trip_count"), *map(F.expr, measures)).selectExpr(
+        "* EXCEPT (member_avg_minutes, casual_avg_minutes)",
+        "trip_count - member_trips - casual_trips AS other_trips",
+        "casual_trips / trip_count AS casual_share",
+        "member_avg_minutes",
+        "casual_avg_minutes",
+    )
+
+
 def weekend_ratio(trips: DataFrame) -> DataFrame:
     """Weekend against weekday trips by rider type, in total and per day with any trips."""
     days = materialize(trips.groupBy("user_type", "trip_date").count())

@@ -12,8 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.catalog import all_queries
+from kickstand.models.project import Models
 from kickstand.plans import loading
-from kickstand.plans.inputs import current_inputs
+from kickstand.plans.inputs import inputs_with_loads, source_inputs
+from kickstand.plans.publishing import publish
 from kickstand.plans.validation import validate
 from kickstand.plans.warehouse import Warehouse, register_views
 from kickstand.quality.suite import MUCH_TESTED_VIEWS
@@ -34,28 +36,34 @@ def _show(rows: DataFrame) -> int:
     return SUCCESS
 
 
+def _built(store: Store, options: argparse.Namespace) -> Models:
+    if options.source_only:
+        return Warehouse(store).build(source_inputs(store.spark, options.source))
+    return Warehouse(store).build(inputs_with_loads(store, options.source))
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build the marts, or bring them up to date."""
     warehouse = Warehouse(Store(spark, options.store))
     if options.full:
         warehouse.invalidate()
-    warehouse.build(current_inputs(warehouse.store, options.source))
+    _built(warehouse.store, options)
+    if options.publish:
+        publish(warehouse.store)
     return _show(warehouse.control_totals())
 
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the data tests on up-to-date marts; exit with 1 if any fails."""
     store = Store(spark, options.store)
-    models = Warehouse(store).build(current_inputs(store, options.source))
-    verdict = validate(store, models.keep(*MUCH_TESTED_VIEWS))
+    verdict = validate(store, _built(store, options).keep(*MUCH_TESTED_VIEWS))
     _show(verdict.report.orderBy("passed", "test_kind", "test_name"))
     return SUCCESS if verdict.passed else TESTS_FAILED
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a Spark SQL statement on the models and marts."""
-    store = Store(spark, options.store)
-    register_views(Warehouse(store).build(current_inputs(store, options.source)))
+    register_views(_built(Store(spark, options.store), options))
     return _show(spark.sql(options.statement))
 
 
@@ -99,6 +107,10 @@ def _parser() -> argparse.ArgumentParser:
             sub[name].add_argument("files", help="a file, a folder or a glob")
         else:
             sub[name].add_argument("--source", required=True, help="folder of raw Parquet tables")
+    for name in ("build", "test", "sql"):
+        purpose = "leave out the trips and stations that were loaded into the store"
+        sub[name].add_argument("--source-only", action="store_true", help=purpose)
+    sub["build"].add_argument("--publish", action="store_true", help="also publish plain Parquet")
     sub["build"].add_argument("--full", action="store_true", help="rebuild even what is current")
     sub["sql"].add_argument("statement")
     sub["run"].add_argument("query", choices=all_queries(), metavar="QUERY")

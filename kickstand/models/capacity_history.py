@@ -6,10 +6,11 @@ period that ends differs from the one that begins, and the history is the period
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators.running import with_next_time
+from kickstand.storage.scratch import materialize
 
 HISTORY_SCHEMA = (
     "area_id bigint, station_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
@@ -32,7 +33,7 @@ def capacity_pulls(parsed_pulls: DataFrame) -> DataFrame:
     return good.select("pull_id", "area_id", "fetched_at", entries.alias("stations"))
 
 
-def _listings(pulls: DataFrame) -> DataFrame:
+def listed_periods(pulls: DataFrame) -> DataFrame:
     """One period per pull and listed station. Of simultaneous pulls the greatest id counts."""
     # Only one narrow row per instant is put in order; the station lists are joined in after.
     instants = pulls.groupBy("area_id", F.col("fetched_at").alias("valid_from"))
@@ -69,10 +70,8 @@ def capacity_changes(periods: DataFrame) -> DataFrame:
 
 def _coalesce(periods: DataFrame) -> DataFrame:
     """Join adjoining periods of equal capacity. Only a station's changes are put in order."""
-    next_change = F.lead("changed_at").over(Window.partitionBy(_STATION).orderBy("changed_at"))
     return (
-        capacity_changes(periods)
-        .withColumn("valid_to", next_change)
+        with_next_time(materialize(capacity_changes(periods)), _STATION, "changed_at", "valid_to")
         .where("change != 'removed'")
         .selectExpr(*_STATION, "changed_at AS valid_from", "valid_to", "new_capacity AS capacity")
     )
@@ -80,7 +79,7 @@ def _coalesce(periods: DataFrame) -> DataFrame:
 
 def capacity_history(pulls: DataFrame) -> DataFrame:
     """One row per station and longest run of pulls that list it with the same capacity."""
-    return _coalesce(_listings(pulls))
+    return _coalesce(listed_periods(pulls))
 
 
 def extend_history(history: DataFrame, earlier_pulls: DataFrame, new_pulls: DataFrame) -> DataFrame:
@@ -97,4 +96,4 @@ def extend_history(history: DataFrame, earlier_pulls: DataFrame, new_pulls: Data
         .drop("cut_at")
     )
     overtaken = earlier_pulls.join(cuts, "area_id").where("fetched_at >= cut_at").drop("cut_at")
-    return _coalesce(kept.unionByName(_listings(new_pulls.unionByName(overtaken))))
+    return _coalesce(kept.unionByName(listed_periods(new_pulls.unionByName(overtaken))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kickstand.models.staging import COORDINATE_COLUMNS
 from kickstand.operators.columns import computed_once
 from kickstand.rules import MAX_TRIP_MINUTES, MIN_TRIP_MINUTES, NEIGHBOUR_PREFIXES
+from kickstand.storage.scratch import materialize
 
 # For each column of an endpoint, the trip's columns that supply it at the start and at the end.
 _SIDED_COLUMNS = {
@@ -22,6 +23,7 @@ _SIDED_COLUMNS = {
     "lng": ("start_lng", "end_lng"),
     "event_at": ("started_at", "ended_at"),
 }
+_DAY_KEYS = ("trip_date", "is_valid")
 
 
 def is_valid_trip() -> Column:
@@ -74,15 +76,24 @@ def activity() -> Column:
     return F.expr("arrivals + departures")
 
 
-def endpoint_totals(staged_trips: DataFrame, *keys: str) -> DataFrame:
-    """Counts and coordinate sums by delivered id, name and further ``keys``; null ids included."""
-    ends = trip_ends(computed_once(staged_trips, *COORDINATE_COLUMNS, *keys))
+def _endpoint_measures() -> tuple[Column, ...]:
     coordinates = (
         F.expr(f"{measure}({axis}) AS {axis}_{measure}")
         for axis in ("lat", "lng")
         for measure in ("sum", "count")
     )
-    return ends.groupBy("station_id", "station_name", *keys).agg(*flow_counts(), *coordinates)
+    return *flow_counts(), *coordinates
+
+
+def _dated(staged_trips: DataFrame) -> DataFrame:
+    values = (F.to_date("started_at"), is_valid_trip())
+    return staged_trips.withColumns(dict(zip(_DAY_KEYS, values)))
+
+
+def endpoint_totals(staged_trips: DataFrame, *keys: str) -> DataFrame:
+    """Counts and coordinate sums by delivered id, name and further ``keys``; null ids included."""
+    ends = trip_ends(computed_once(staged_trips, *COORDINATE_COLUMNS, *keys))
+    return ends.groupBy("station_id", "station_name", *keys).agg(*_endpoint_measures())
 
 
 def mean_position() -> tuple[Column, ...]:
@@ -95,11 +106,24 @@ def mean_position() -> tuple[Column, ...]:
 
 def endpoint_days(staged_trips: DataFrame) -> DataFrame:
     """Endpoint totals by ``trip_date``, apart for trips that are and are not ``is_valid``."""
-    keys = {"trip_date": F.to_date("started_at"), "is_valid": is_valid_trip()}
-    return endpoint_totals(staged_trips.withColumns(keys), *keys)
+    return endpoint_totals(_dated(staged_trips), *_DAY_KEYS)
 
 
 def endpoint_positions(valid_trips: DataFrame) -> DataFrame:
     """The distinct positions at which valid trips place each delivered id."""
     ends = trip_ends(computed_once(valid_trips, *COORDINATE_COLUMNS))
     return ends.select("station_id", "lat", "lng").dropna().distinct()
+
+
+def endpoint_summaries(staged_trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``endpoint_days`` and ``endpoint_positions``, computed now from a single scan."""
+    ends = trip_ends(computed_once(_dated(staged_trips), *COORDINATE_COLUMNS, *_DAY_KEYS))
+    is_placed = F.expr("is_valid AND isnotnull(lat + lng)") & ~is_out_of_network("station_id")
+    by_day, by_place = ["station_id", "station_name", *_DAY_KEYS], ["station_id", "place"]
+    both = materialize(
+        ends.withColumn("place", F.when(is_placed, F.struct("lat", "lng")))
+        .groupingSets([by_day, by_place], *by_day, "place")
+        .agg(*_endpoint_measures(), (F.grouping("place") == 1).alias("is_day"))
+    )
+    positions = both.where("place IS NOT NULL").select("station_id", "place.*")
+    return both.where("is_day").drop("place", "is_day"), positions

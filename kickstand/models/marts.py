@@ -117,6 +117,12 @@ def demand_by_time(fact: DataFrame) -> DataFrame:
     )
 
 
+def demand_by_date_hour(fact: DataFrame) -> DataFrame:
+    """The measures of ``demand_by_time`` for each calendar date, so that single days show."""
+    keys = ("trip_date", "trip_hour", "user_type", "day_of_week", "is_weekend")
+    return fact.groupBy(*keys).agg(*_trip_measures())
+
+
 def between_stations(fact: DataFrame) -> DataFrame:
     """The trips that have a station at both ends."""
     return fact.where("start_station_id IS NOT NULL AND end_station_id IS NOT NULL")

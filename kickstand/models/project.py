@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.concurrency import map_concurrently
 from kickstand.models import endpoints, flows, marts, staging, station_ids, stations, swing, trips
+from kickstand.models.status import status_readings
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.polygons import RegionIndex
 from kickstand.sources.tables import read_table
@@ -89,6 +90,10 @@ class Models:
     def borough_boundaries(self) -> DataFrame:
         return self._raw("borough_boundaries")
 
+    @cached_property
+    def station_status(self) -> DataFrame:
+        return self._raw("station_status")
+
     # Staging
 
     @cached_property
@@ -99,6 +104,10 @@ class Models:
     def stage_station_info(self) -> DataFrame:
         return staging.stage_station_info(self.station_info)
 
+    @cached_property
+    def stage_station_status(self) -> DataFrame:
+        return status_readings(self.station_status)
+
     @cached_property
     def stage_boroughs(self) -> DataFrame:
         return staging.stage_boroughs(self.borough_boundaries)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.models import staging, station_ids
+from kickstand.models import marts, staging, station_ids, status
 from kickstand.models.project import Models
 from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Store
@@ -26,6 +26,15 @@ def stage_station_info(spark: SparkSession, source_dir: str) -> DataFrame:
     return Models(spark, source_dir).stage_station_info
 
 
+def stage_station_status(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One reading of bikes and free docks per station and instant. Unusable rows are reported."""
+    models = Models(spark, source_dir)
+    Store(spark, output_dir).report("unusable_status", status.unusable_rows(models.station_status))
+    return models.stage_station_status
+
+
 def stage_boroughs(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -104,7 +113,8 @@ def agg_station_demand(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the main mart: demand, imbalance, peak days and swing by station."""
-    return _stored_mart(spark, source_dir, output_dir, "agg_station_demand")
+    models = Models(spark, source_dir).keep("stage_trips")
+    return Store(spark, output_dir).save("agg_station_demand", models.agg_station_demand)
 
 
 def agg_demand_by_time(
@@ -115,6 +125,14 @@ def agg_demand_by_time(
     return Store(spark, output_dir).save("agg_demand_by_time", models.agg_demand_by_time)
 
 
+def demand_by_date_hour(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return demand by calendar date, hour and rider type."""
+    fact = Models(spark, source_dir).ignoring_station_identity().fct_trips
+    return Store(spark, output_dir).save("demand_by_date_hour", marts.demand_by_date_hour(fact))
+
+
 def agg_routes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the station-to-station routes, with names and positions of both ends."""
     return _stored_mart(spark, source_dir, output_dir, "agg_routes")

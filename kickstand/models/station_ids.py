@@ -19,6 +19,9 @@ from kickstand.operators.columns import with_all_labels
 from kickstand.operators.lookup import Lookup
 from kickstand.rules import MERGE_GUARD_METRES
 
+# The ids of one name, which may be a placeholder that many share, are spread over this many tasks.
+_NAME_SALTS = 32
+
 
 class Case(IntEnum):
     """What is known about an id from the ids that share its name."""
@@ -53,6 +56,7 @@ def judge_ids(endpoint_totals: DataFrame, station_info: DataFrame) -> DataFrame:
             F.expr(f"min_by((station_id, lat, lng), {precedence}) AS anchor"),
         )
         .where("n_ids > 1")
+        .withColumn("salt", F.expr(f"explode(sequence(0, {_NAME_SALTS - 1}))"))
     )
 
     is_near = f"(station_id = anchor.station_id OR anchor_metres <= {MERGE_GUARD_METRES})"
@@ -67,7 +71,8 @@ def judge_ids(endpoint_totals: DataFrame, station_info: DataFrame) -> DataFrame:
     }
     branches = (f"WHEN {test} THEN {case.value}" for case, test in first_that_applies.items())
     return (
-        ids.join(shared_names, "station_name", "left")
+        ids.withColumn("salt", F.expr(f"pmod(hash(station_id), {_NAME_SALTS})"))
+        .join(shared_names, ["station_name", "salt"], "left")
         .withColumn("anchor_metres", great_circle(("lat", "lng"), ("anchor.lat", "anchor.lng")))
         .selectExpr(
             "station_id",

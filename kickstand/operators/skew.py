@@ -12,10 +12,13 @@ _DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
     """Whether a table of this uncompressed size may be sent to every executor."""
-    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return measured_bytes <= int(limit)
+    return measured_bytes <= _broadcast_limit(spark)
 
 
 def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
@@ -33,11 +36,22 @@ def materialize_sized(table: DataFrame) -> tuple[DataFrame, int]:
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a shuffle, drop the rows that match none of ``keys``, if those fit a broadcast."""
+    """Ahead of a shuffle, drop rows that match none of ``keys``. Some of them may stay.
+
+    Keys that do not fit a broadcast are folded into a Bloom filter that does.
+    """
     keys, size = materialize_sized(keys)
-    if not fits_broadcast(keys.sparkSession, size):
+    if fits_broadcast(keys.sparkSession, size):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    n_words = _broadcast_limit(keys.sparkSession) // (2 * _ROW_OVERHEAD_BYTES)
+    if n_words < 1:
         return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({hashed} >> 18, {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12))
+    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    may_match = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return rows.join(F.broadcast(sieve), may_match, "left_semi")
 
 
 class SaltedRows:

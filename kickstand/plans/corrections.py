@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import month_start
 from kickstand.functions.parsing import blank_to_null, parse_wall_clock
+from kickstand.operators.skew import broadcast_if_small, materialize_sized, narrowed_to
 from kickstand.sources.tables import TRIP_FILE_COLUMNS
 from kickstand.sources.trip_files import rejected_lines, trip_records
 from kickstand.storage.scratch import materialize
-from kickstand.storage.store import Change, Store, append, replace, replace_dates
+from kickstand.storage.store import Change, Store, append, replace, replace_partitions
 
 RIDES = "current_rides"
 ROWS_WITHOUT_RIDE_ID = "rows_without_ride_id"
@@ -53,11 +54,12 @@ def store_current_rides(store: Store, trips_raw: DataFrame) -> None:
 def merge_corrections(store: Store, lines: DataFrame) -> DataFrame:
     """Merge trip files into the stored rides; of a ride's versions, the latest file's counts.
 
-    Returns all rides as now stored, each with its ``outcome``. Only months with an updated ride
-    are rewritten, and the earlier table stays in force until the merge commits.
+    Returns all rides as now stored, each with its ``outcome``. Only the stored versions of incoming
+    rides are compared, only months with an updated ride are rewritten, and the earlier table stays
+    in force until the merge commits.
     """
-    records = trip_records(lines)
-    stored = store.read(RIDES).select(
+    records = materialize(trip_records(lines))
+    stored = narrowed_to(store.read(RIDES), records.select("ride_id")).select(
         "ride_id", F.struct(*TRIP_FILE_COLUMNS).alias("stored"), F.col(_MONTH).alias("old_month")
     )
     outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")
@@ -70,11 +72,12 @@ def merge_corrections(store: Store, lines: DataFrame) -> DataFrame:
     )
     updated_months = changed.where("outcome = 'updated'").select("old_month").distinct()
     months = [row.old_month for row in updated_months.collect()]
-    kept = store.read(RIDES, months).join(changed, "ride_id", "left_anti")
+    outcomes = broadcast_if_small(*materialize_sized(changed.select("ride_id", "outcome")))
+    kept = store.read(RIDES, months).join(outcomes, "ride_id", "left_anti")
     store.commit(
-        replace_dates(RIDES, kept.unionByName(changed.select(kept.columns)), _MONTH, months),
+        replace_partitions(RIDES, kept.unionByName(changed.select(kept.columns)), _MONTH, months),
         _quarantine(store, ROWS_WITHOUT_RIDE_ID, _without_ride_id(records), "source_file"),
         _quarantine(store, REJECTED_CORRECTIONS, rejected_lines(lines), "file_name"),
     )
-    rides = store.read(RIDES).join(changed.select("ride_id", "outcome"), "ride_id", "left")
+    rides = store.read(RIDES).join(outcomes, "ride_id", "left")
     return rides.drop(_MONTH).fillna({"outcome": "unchanged"})

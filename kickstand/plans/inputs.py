@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.concurrency import map_concurrently
-from kickstand.plans.loading import ADOPTED_FILES, RAW_TRIPS, STATION_LIST
-from kickstand.sources.tables import fingerprint, read_table, table_path
+from kickstand.operators.columns import union_all
+from kickstand.plans.loading import RAW_TRIPS, STATION_LIST
+from kickstand.sources.tables import TRIP_FILE_COLUMNS, file_versions, read_files, table_path
 from kickstand.storage import files
-from kickstand.storage.store import Store
+from kickstand.storage.store import Store, append, replace
+
+ARCHIVED_TRIPS = "archived_trips"
+_BOUNDARIES = "borough_boundaries"
 
 
 @dataclass(frozen=True)
@@ -26,6 +30,12 @@ class Input:
         """The rows of all loads."""
         return self.read(self.loads)
 
+    def split(self, applied: Sequence[str]) -> tuple[list[str], list[str]]:
+        """The ``applied`` loads and the pending ones. If one was withdrawn, all are pending."""
+        done = set(applied) if set(applied) <= set(self.loads) else set()
+        pending = [load for load in self.loads if load not in done]
+        return [load for load in self.loads if load in done], pending
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -37,10 +47,11 @@ class Inputs:
 
 
 def source_input(spark: SparkSession, source_dir: str, table: str) -> Input:
-    """A table of the source folder as one load, named after the state of its files."""
-    rows = read_table(spark, source_dir, table)
-    name = fingerprint(spark, source_dir, table)
-    return Input([name], lambda loads: rows if loads else rows.limit(0))
+    """A table of the source folder, with one load for each of its files."""
+    # Listed first, so that a file which arrives meanwhile is neither named nor read.
+    paths = file_versions(spark, source_dir, table)
+    scan = spark.read.parquet(table_path(source_dir, table))
+    return Input(list(paths), lambda loads: read_files(scan, table, [paths[n] for n in loads]))
 
 
 def stored_input(store: Store, table: str) -> Input:
@@ -78,21 +89,44 @@ def month_of(daily_load: str) -> str:
     return daily_load[: len("YYYY-MM")]
 
 
-def current_inputs(store: Store, source_dir: str) -> Inputs:
-    """The source folder's tables, except those that the store has come to hold itself.
+def source_inputs(spark: SparkSession, source_dir: str) -> Inputs:
+    """The tables of the source folder and nothing else."""
+    tables = (RAW_TRIPS, STATION_LIST, _BOUNDARIES)
+    return Inputs(*map_concurrently(spark, lambda t: source_input(spark, source_dir, t), tables))
 
-    It holds the station list once that was loaded from the feed. It holds the trips once it has
-    adopted the source folder's for a backfill, or if all its trips were loaded from files.
-    """
-    has_own_trips = RAW_TRIPS in store and (
-        ADOPTED_FILES in store or not files.exists(store.spark, table_path(source_dir, RAW_TRIPS))
-    )
-    is_held = {RAW_TRIPS: has_own_trips, STATION_LIST: STATION_LIST in store}
 
-    def choose(table: str) -> Input:
-        if is_held.get(table):
-            return stored_input(store, table)
-        return source_input(store.spark, source_dir, table)
+def inputs_with_loads(store: Store, source_dir: str) -> Inputs:
+    """The source folder's tables together with what was loaded into the store.
 
-    tables = (RAW_TRIPS, STATION_LIST, "borough_boundaries")
-    return Inputs(*map_concurrently(store.spark, choose, tables))
+    Loaded trip files add to the folder's trips, if it has any. A loaded station feed takes the
+    place of the folder's station list.
+    """
+    spark = store.spark
+    trips = [stored_input(store, RAW_TRIPS)] if RAW_TRIPS in store else []
+    if not trips or files.exists(spark, table_path(source_dir, RAW_TRIPS)):
+        trips.insert(0, source_input(spark, source_dir, RAW_TRIPS))
+    if STATION_LIST in store:
+        stations = stored_input(store, STATION_LIST)
+    else:
+        stations = source_input(spark, source_dir, STATION_LIST)
+    return Inputs(all_trips(*trips), stations, source_input(spark, source_dir, _BOUNDARIES))
+
+
+def all_trips(*parts: Input) -> Input:
+    """The trips of several inputs as one."""
+
+    def read(loads: Sequence[str]) -> DataFrame:
+        wanted = set(loads)
+        rows = (part.read([load for load in part.loads if load in wanted]) for part in parts)
+        return union_all(trips.select(*TRIP_FILE_COLUMNS) for trips in rows)
+
+    return Input([load for part in parts for load in part.loads], read)
+
+
+def archived(store: Store, trips: Input) -> Input:
+    """Bring the store's own copy of ``trips`` up to date, and return that copy."""
+    if store.note(ARCHIVED_TRIPS) != trips.loads:
+        copied, pending = trips.split(store.note(ARCHIVED_TRIPS) or [])
+        change = (append if copied else replace)(ARCHIVED_TRIPS, trips.read(pending))
+        store.commit(change, note=trips.loads)
+    return stored_input(store, ARCHIVED_TRIPS)

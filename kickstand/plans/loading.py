@@ -8,31 +8,24 @@ from pyspark.sql import functions as F
 from kickstand.models.capacity_history import HISTORY_SCHEMA, capacity_pulls, extend_history
 from kickstand.operators.lookup import Lookup
 from kickstand.sources.station_feed import current_stations, failed_pulls, parse_pulls
-from kickstand.sources.tables import TRIP_FILE_COLUMNS
 from kickstand.sources.trip_files import rejected_lines, trip_records
 from kickstand.storage.scratch import materialize
-from kickstand.storage.store import Change, Store, append, replace
+from kickstand.storage.store import Store, append, replace
 
 RAW_TRIPS = "trips_raw"
 REJECTED_LINES = "rejected_lines"
 LOADED_FILES = "loaded_files"
-ADOPTED_FILES = "adopted_files"
 STATION_LIST = "station_info"
 FAILED_PULLS = "failed_pulls"
 MERGED_PULLS = "merged_pulls"
 CAPACITY_HISTORY = "station_capacity_history"
 
 
-def _from_new_files(store: Store, ledger: str, rows: DataFrame, file_name: str) -> DataFrame:
-    if ledger not in store:
-        return rows
-    seen = Lookup(store.read(ledger), "file_name").attach(rows, file_name, prefix="_")
-    return seen.where("_n_lines IS NULL").drop("_n_lines")
-
-
-def _ledger_entries(ledger: str, rows: DataFrame, file_name: str) -> Change:
-    by_file = rows.groupBy(F.col(file_name).alias("file_name"))
-    return append(ledger, by_file.agg(F.count("*").alias("n_lines")))
+def _from_new_files(store: Store, lines: DataFrame) -> DataFrame:
+    if LOADED_FILES not in store:
+        return lines
+    seen = Lookup(store.read(LOADED_FILES), "file_name").attach(lines, "file_name")
+    return seen.where("n_lines IS NULL").drop("n_lines")
 
 
 def load_trip_files(store: Store, lines: DataFrame) -> DataFrame:
@@ -41,26 +34,16 @@ def load_trip_files(store: Store, lines: DataFrame) -> DataFrame:
     Records, rejected lines and the ledger of file names are committed together, so a file is
     loaded exactly once however often the job is stopped or the file is offered.
     """
-    new = _from_new_files(store, LOADED_FILES, lines, "file_name")
+    new = _from_new_files(store, lines)
     if LOADED_FILES not in store or not new.isEmpty():
         store.commit(
             append(RAW_TRIPS, trip_records(new)),
             append(REJECTED_LINES, rejected_lines(new)),
-            _ledger_entries(LOADED_FILES, new, "file_name"),
+            append(LOADED_FILES, new.groupBy("file_name").agg(F.count("*").alias("n_lines"))),
         )
     return store.read(RAW_TRIPS)
 
 
-def adopt_trips(store: Store, trips_raw: DataFrame) -> None:
-    """Append trips that were loaded elsewhere to the store's raw trips, each source file once."""
-    new = _from_new_files(store, ADOPTED_FILES, trips_raw, "source_file")
-    if ADOPTED_FILES not in store or not new.isEmpty():
-        store.commit(
-            append(RAW_TRIPS, new.select(*TRIP_FILE_COLUMNS, "source_file")),
-            _ledger_entries(ADOPTED_FILES, new, "source_file"),
-        )
-
-
 def load_station_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Replace the station list by the newest good pulls, report the bad ones, return the list."""
     pulls = materialize(parse_pulls(feed))
@@ -68,16 +51,11 @@ def load_station_feed(store: Store, feed: DataFrame) -> DataFrame:
     return store.save(STATION_LIST, current_stations(pulls))
 
 
-def capacity_history_changes(store: Store, feed: DataFrame) -> tuple[Change, Change]:
-    """What merging the not yet merged pulls changes: the history, and the record of pulls."""
+def merge_feed_pulls(store: Store, feed: DataFrame) -> DataFrame:
+    """Merge pulls, in any order and any number of times, into the stored capacity history."""
     merged_ids = store.read(MERGED_PULLS, empty="pull_id bigint").select("pull_id")
     new = materialize(capacity_pulls(parse_pulls(feed.join(merged_ids, "pull_id", "left_anti"))))
     history = store.read(CAPACITY_HISTORY, empty=HISTORY_SCHEMA)
     extended = extend_history(history, store.read(MERGED_PULLS, empty=new.schema), new)
-    return replace(CAPACITY_HISTORY, extended), append(MERGED_PULLS, new)
-
-
-def merge_feed_pulls(store: Store, feed: DataFrame) -> DataFrame:
-    """Merge pulls, in any order and any number of times, into the stored capacity history."""
-    store.commit(*capacity_history_changes(store, feed))
+    store.commit(replace(CAPACITY_HISTORY, extended), append(MERGED_PULLS, new))
     return store.read(CAPACITY_HISTORY)

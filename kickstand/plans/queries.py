@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import month_start, trip_seconds
 from kickstand.plans import corrections, loading, recovery
-from kickstand.plans.inputs import current_inputs, daily_input, month_of, source_input, stored_input
+from kickstand.plans.inputs import (
+    all_trips,
+    archived,
+    daily_input,
+    month_of,
+    source_input,
+    source_inputs,
+    stored_input,
+)
 from kickstand.plans.validation import validate
 from kickstand.plans.warehouse import Warehouse, register_views, station_differences
 from kickstand.quality.suite import MUCH_TESTED_VIEWS
@@ -42,7 +50,7 @@ def build_warehouse(
 ) -> DataFrame:
     """Build and store the six marts, register all models as views, and return control totals."""
     warehouse = Warehouse(Store(spark, output_dir))
-    register_views(warehouse.build(current_inputs(warehouse.store, source_dir)))
+    register_views(warehouse.build(source_inputs(spark, source_dir)))
     return warehouse.control_totals()
 
 
@@ -51,7 +59,7 @@ def check_warehouse(
 ) -> DataFrame:
     """Bring the marts up to date, run all data tests on them, and return the stored report."""
     store = Store(spark, output_dir)
-    models = Warehouse(store).build(current_inputs(store, source_dir))
+    models = Warehouse(store).build(source_inputs(spark, source_dir))
     return validate(store, models.keep(*MUCH_TESTED_VIEWS)).report
 
 
@@ -60,12 +68,17 @@ def resume_build(spark: SparkSession, source_dir: str, output_dir: str | None =
     return recovery.rehearse_restart(spark, source_dir, output_dir)
 
 
+def publish_marts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the marts as plain Parquet twice, stop a third build, and show what readers see."""
+    return recovery.rehearse_publishing(spark, source_dir, output_dir)
+
+
 def refresh_feed_and_rebuild(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh the station list from the feed, update the marts, and list the changed stations."""
     store = Store(spark, output_dir)
-    inputs = current_inputs(store, source_dir)
+    inputs = source_inputs(spark, source_dir)
     old = Warehouse(store).build(inputs)
     loading.load_station_feed(store, read_table(spark, source_dir, "station_feed"))
     refreshed = replace(inputs, stations=stored_input(store, loading.STATION_LIST))
@@ -78,11 +91,13 @@ def backfill_months(
 ) -> DataFrame:
     """Add further trip files to the marts of the loaded months; return the stations' figures."""
     store = Store(spark, output_dir)
-    loading.adopt_trips(store, read_table(spark, source_dir, "trips_raw"))
-    inputs = current_inputs(store, source_dir)
-    Warehouse(store).build(inputs)
+    inputs = source_inputs(spark, source_dir)
+    loaded = archived(store, inputs.trips)
+    if "fct_trips" not in store:
+        Warehouse(store).build(replace(inputs, trips=loaded))
     loading.load_trip_files(store, read_table(spark, source_dir, "trip_csv_lines"))
-    models = Warehouse(store).build(replace(inputs, trips=stored_input(store, loading.RAW_TRIPS)))
+    trips = all_trips(loaded, stored_input(store, loading.RAW_TRIPS))
+    models = Warehouse(store).build(replace(inputs, trips=trips))
     return models.agg_station_demand.select(
         "station_id",
         "borough",

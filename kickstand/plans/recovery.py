@@ -1,6 +1,6 @@
-"""A recovery drill: break a build half way and see that a restart finishes it properly.
+"""Recovery drills: break a build half way, and see what a restart and a reader then find.
 
-Run it once against any new storage system, since resuming relies on how that one renames files.
+Run them once against any new storage system, since both rely on how that one renames files.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.plans.inputs import current_inputs
-from kickstand.plans.warehouse import MARTS, Warehouse
+from kickstand.plans.inputs import Input, Inputs, source_inputs
+from kickstand.plans.publishing import address, publish
+from kickstand.plans.warehouse import MARTS, Warehouse, control_totals
+from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Change, Store, replace
 
 
@@ -20,12 +22,18 @@ class BuildStopped(RuntimeError):
 
 
 class FailingStore(Store):
-    """A store that gives up in the middle of the station mart, leaving part of it on disk."""
+    """A store that gives up in the middle of one mart, leaving part of it on disk."""
+
+    def __init__(
+        self, spark: SparkSession, root: str | None, mart: str = "agg_station_demand"
+    ) -> None:
+        super().__init__(spark, root)
+        self._mart = mart
 
     def write(self, change: Change) -> list[str]:
-        if change.table != "agg_station_demand":
+        if change.table != self._mart:
             return super().write(change)
-        super().write(replace(change.table, change.rows.where("net_flow < 0")))
+        super().write(replace(change.table, change.rows.where("xxhash64(*) > 0")))
         raise BuildStopped(change.table)
 
 
@@ -33,12 +41,40 @@ def rehearse_restart(spark: SparkSession, source_dir: str, output_dir: str | Non
     """The control totals after a stop and a restart, and which marts the restart ``reused``."""
     failing = FailingStore(spark, output_dir)
     with suppress(BuildStopped):
-        Warehouse(failing, threads=1).build(current_inputs(failing, source_dir))
+        Warehouse(failing, threads=1).build(source_inputs(spark, source_dir))
 
     # The restart knows nothing but what it finds in the folder.
     store = Store(spark, failing.root)
     found = {mart: store.folders(mart) for mart in MARTS if mart in store}
     warehouse = Warehouse(store)
-    warehouse.build(current_inputs(store, source_dir))
+    warehouse.build(source_inputs(spark, source_dir))
     reused = [mart for mart, folders in found.items() if store.folders(mart) == folders]
     return warehouse.control_totals().withColumn("reused", F.col("mart").isin(reused))
+
+
+def rehearse_publishing(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
+    """The control totals that a plain reader gets after two builds and a third that stops.
+
+    The first build lacks the last day's loads, the second has all, and the third goes back to the
+    first's. ``first_row_count`` is what the reader counted after the first.
+    """
+    store = Store(spark, output_dir)
+    whole = source_inputs(spark, source_dir)
+    earlier = Inputs(_without_last_day(whole.trips), whole.stations, whole.boundaries)
+
+    def release(target: Store, inputs: Inputs) -> DataFrame:
+        with suppress(BuildStopped):
+            Warehouse(target).build(inputs)
+            publish(target)
+        return control_totals(lambda mart: spark.read.parquet(address(target, mart)))
+
+    first = materialize(release(store, earlier).selectExpr("mart", "row_count AS first_row_count"))
+    release(store, whole)
+    return first.join(release(FailingStore(spark, store.root, "fct_trips"), earlier), "mart")
+
+
+def _without_last_day(trips: Input) -> Input:
+    last_day = trips.read_all().agg(F.max(F.to_date("loaded_at"))).first()[0]
+    is_earlier = F.to_date("loaded_at") < F.lit(last_day)
+    whole = {f"{load} before {last_day}": load for load in trips.loads}
+    return Input(list(whole), lambda loads: trips.read([whole[n] for n in loads]).where(is_earlier))

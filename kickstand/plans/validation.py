@@ -8,15 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from kickstand.quality.checks import Check, Tables, all_violations, summarize
+from kickstand.quality.checks import Check, Tables, evaluate
 from kickstand.quality.suite import ALL_CHECKS
-from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Store, replace
 
 log = logging.getLogger(__name__)
 
 REPORT = "test_report"
 VIOLATIONS = "test_violations"
+VERDICT = "test_verdict"
 
 
 @dataclass(frozen=True)
@@ -33,19 +33,17 @@ class Verdict:
 
 
 def validate(store: Store, models: Tables, checks: Sequence[Check] = ALL_CHECKS) -> Verdict:
-    """Run all checks, then store the report and the violating rows of those that failed."""
-    report = materialize(
-        summarize(models, checks).selectExpr(
-            "kind AS test_kind", "name AS test_name", "n_violations", "n_violations = 0 AS passed"
-        )
+    """Run all checks, then store the report, the violating rows and the overall verdict."""
+    summary, failed, violations = evaluate(models, checks)
+    report = summary.selectExpr(
+        "kind AS test_kind", "name AS test_name", "n_violations", "n_violations = 0 AS passed"
+    )
+    overall = report.selectExpr("count(*) AS n_tests", "count_if(NOT passed) AS n_failed")
+    store.commit(
+        replace(REPORT, report),
+        replace(VIOLATIONS, violations),
+        replace(VERDICT, overall.selectExpr("*", "n_failed = 0 AS passed")),
     )
-    failures = {tuple(line[:2]) for line in report.where("NOT passed").collect()}
-    failed = [check for check in checks if (check.kind, check.name) in failures]
-    if failed:
-        violations = all_violations(models, failed)
-    else:
-        violations = report.selectExpr("test_kind", "test_name", "'' AS violating_row").limit(0)
-    store.commit(replace(REPORT, report), replace(VIOLATIONS, violations))
     level = logging.WARNING if failed else logging.INFO
     log.log(level, "%d of %d data tests failed; see %s", len(failed), len(checks), store.root)
     return Verdict(store.read(REPORT), failed)

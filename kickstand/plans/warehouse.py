@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from kickstand.concurrency import DEFAULT_THREADS, map_concurrently
 from kickstand.functions.clock import trip_seconds
-from kickstand.models.endpoints import endpoint_days, endpoint_positions, is_out_of_network
+from kickstand.models.endpoints import endpoint_summaries, is_out_of_network
 from kickstand.models.project import Models
 from kickstand.models.staging import stage_trips
-from kickstand.models.trips import valid_trips
 from kickstand.operators.columns import union_all
 from kickstand.plans.inputs import Input, Inputs
-from kickstand.storage.store import Store, append, replace, replace_dates
+from kickstand.storage.store import Store, append, replace, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +50,7 @@ VIEWS = (
     "station_swing_stats",
 )
 
-_SUMMARIES = {
-    "endpoint_days": endpoint_days,
-    "endpoint_positions": lambda staged: endpoint_positions(valid_trips(staged)),
-}
+_SUMMARIES = ("endpoint_days", "endpoint_positions")
 _ALIASES = "station_aliases"
 
 
@@ -75,7 +71,6 @@ class Warehouse:
         )
         foundations = (
             lambda: self.update_fact(inputs.trips, inputs.stations),
-            lambda: self._update_summary("endpoint_positions", inputs.trips),
             lambda: models.borough_index,
         )
         map_concurrently(self.store.spark, lambda step: step(), foundations, self._threads)
@@ -100,15 +95,15 @@ class Warehouse:
         New trips are appended to their own dates, however late they come. Stored dates are
         rewritten only where they hold an id whose canonical station has changed.
         """
+        self._update_summaries(trips)
         basis = {"trips": trips.loads, "stations": stations.loads}
         if self.store.note("fct_trips") == basis:
             return
-        self._update_summary("endpoint_days", trips)
         days = self.store.read("endpoint_days")
         models = Models(self.store.spark, endpoint_days=days, station_info=stations.read_all())
         aliases = models.aliases.table
 
-        applied, pending = self._split_loads("fct_trips", trips)
+        applied, pending = self._split_fact_loads(trips)
         stale = _dates_with_changed_ids(days, self.store.read(_ALIASES), aliases) if applied else []
         log.info("fct_trips: adding %d loads, rewriting %d dates", len(pending), len(stale))
         rows = trips.read(pending)
@@ -116,7 +111,7 @@ class Warehouse:
             rows = rows.unionByName(trips.read(applied).where(_starts_on(stale)))
         fact = models.use(trips_raw=rows).fct_trips
         if applied:
-            change = replace_dates("fct_trips", fact, "trip_date", stale)
+            change = replace_partitions("fct_trips", fact, "trip_date", stale)
         else:
             change = replace("fct_trips", fact, "trip_date")
         self.store.commit(change, replace(_ALIASES, aliases), note=basis)
@@ -125,7 +120,7 @@ class Warehouse:
         self, trips: Input, stations: Input, batch_of: Callable[[str], str]
     ) -> None:
         """Apply the pending loads batch by batch, so that a stop loses one batch's work at most."""
-        applied, pending = self._split_loads("fct_trips", trips)
+        applied, pending = self._split_fact_loads(trips)
         for _, batch in groupby(pending, batch_of):
             applied = [*applied, *batch]
             self.update_fact(Input(sorted(applied, key=trips.loads.index), trips.read), stations)
@@ -137,34 +132,38 @@ class Warehouse:
         self.store.clear_notes(*_SUMMARIES, *MARTS)
 
     def control_totals(self) -> DataFrame:
-        """Each stored mart's number of rows, and a sum by which two builds can be compared."""
-        checked = {
-            "fct_trips": trip_seconds(),
-            "dim_stations": F.col("appearance_count"),
-            "agg_station_demand": F.abs("net_flow"),
-        }
-        return union_all(
-            self.store.read(mart).agg(
-                F.lit(mart).alias("mart"),
-                F.count("*").alias("row_count"),
-                F.zeroifnull(F.sum(checked.get(mart, "trip_count"))).alias("check_total"),
-            )
-            for mart in MARTS
-        )
+        """The ``control_totals`` of the stored marts."""
+        return control_totals(self.store.read)
 
-    def _update_summary(self, table: str, trips: Input) -> None:
+    def _update_summaries(self, trips: Input) -> None:
         basis = {"trips": trips.loads}
-        if self.store.note(table) != basis:
-            applied, pending = self._split_loads(table, trips)
-            rows = _SUMMARIES[table](stage_trips(trips.read(pending)))
-            self.store.commit((append if applied else replace)(table, rows), note=basis)
-
-    def _split_loads(self, table: str, trips: Input) -> tuple[list[str], list[str]]:
-        """The loads a table holds and those it lacks. If one was withdrawn, it starts afresh."""
-        applied = (self.store.note(table) or {}).get("trips", [])
-        if not set(applied) <= set(trips.loads):
-            applied = []
-        return applied, [load for load in trips.loads if load not in applied]
+        of_days, of_positions = map(self.store.note, _SUMMARIES)
+        if of_days == of_positions == basis:
+            return
+        are_in_step = of_days and of_days == of_positions
+        applied, pending = trips.split(of_days["trips"] if are_in_step else [])
+        summaries = endpoint_summaries(stage_trips(trips.read(pending)))
+        self.store.commit(*map(append if applied else replace, _SUMMARIES, summaries), note=basis)
+
+    def _split_fact_loads(self, trips: Input) -> tuple[list[str], list[str]]:
+        return trips.split((self.store.note("fct_trips") or {}).get("trips", []))
+
+
+def control_totals(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Each mart's number of rows, and a sum by which two builds can be compared."""
+    checked = {
+        "fct_trips": trip_seconds(),
+        "dim_stations": F.col("appearance_count"),
+        "agg_station_demand": F.abs("net_flow"),
+    }
+    return union_all(
+        read(mart).agg(
+            F.lit(mart).alias("mart"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(checked.get(mart, "trip_count"))).alias("check_total"),
+        )
+        for mart in MARTS
+    )
 
 
 def register_views(models: Models) -> None:

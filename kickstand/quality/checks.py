@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kickstand.concurrency import map_concurrently
 from kickstand.operators.columns import union_all
 from kickstand.operators.lookup import Lookup
+from kickstand.storage.scratch import materialize
 
 SUMMARY_COLUMNS = ("kind", "name", "model", "subject", "n_checked", "n_violations", "n_bad_rows")
 
@@ -161,3 +162,14 @@ def all_violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
     models = list(dict.fromkeys(check.model for check in checks))
     return union_all(map_concurrently(tables[models[0]].sparkSession, violations_in, models))
+
+
+def evaluate(tables: Tables, checks: Sequence[Check]) -> tuple[DataFrame, list[Check], DataFrame]:
+    """Run the checks now. Returns their summary, those that failed, and the violating rows."""
+    summary = materialize(summarize(tables, checks))
+    failures = {(line.kind, line.name) for line in summary.where("n_violations > 0").collect()}
+    failed = [check for check in checks if (check.kind, check.name) in failures]
+    if failed:
+        return summary, failed, all_violations(tables, failed)
+    none = summary.selectExpr("kind AS test_kind", "name AS test_name", "'' AS violating_row")
+    return summary, failed, none.limit(0)

@@ -17,13 +17,39 @@ from kickstand.models.endpoints import (
 from kickstand.models.staging import stage_trips
 from kickstand.operators.columns import computed_once, with_all_labels, with_share
 from kickstand.operators.lookup import Lookup
-from kickstand.rules import MAX_TRIP_MINUTES, MIN_TRIP_MINUTES
+from kickstand.rules import MAX_TRIP_MINUTES, MEMBER, MIN_TRIP_MINUTES
 from kickstand.sources.tables import TRIP_FILE_COLUMNS
 from kickstand.sources.trip_files import line_outcome
 
 DURATION_BANDS = ("unknown", "negative", "too_short", "valid", "too_long")
 
 
+def plausibility(fact: DataFrame) -> DataFrame:
+    """Pass or fail the trips on what any commuter network shows.
+
+    Members make over half of them. On weekdays, the three hours of each rush have more trips per
+    hour than the six between. A check without trips to compare with fails.
+    """
+
+    def on_weekdays(first_hour: int, last_hour: int) -> str:
+        return f"count_if(NOT is_weekend AND trip_hour BETWEEN {first_hour} AND {last_hour})"
+
+    # The trips, their base, how many times longer the base's hours last, and the threshold.
+    checks = {
+        "member_share": (f"count_if(user_type = '{MEMBER}')", "count(*)", "1", "0.5D"),
+        "morning_peak": (on_weekdays(7, 9), on_weekdays(10, 15), "2", "1D"),
+        "evening_peak": (on_weekdays(16, 18), on_weekdays(10, 15), "2", "1D"),
+    }
+    lines = ", ".join(f"struct('{name}', {', '.join(parts)})" for name, parts in checks.items())
+    return (
+        fact.agg(F.expr(f"array({lines}) AS lines"))
+        .selectExpr("inline(lines) AS (check_name, trip_count, base_count, scale, threshold)")
+        .withColumn("observed", F.expr("try_divide(trip_count * scale, base_count)"))
+        .select("check_name", "trip_count", "base_count", "observed", "threshold")
+        .withColumn("passed", F.expr("(observed > threshold) IS TRUE"))
+    )
+
+
 def network_conservation(demand: DataFrame, trips: DataFrame) -> DataFrame:
     """One row: the stations' summed flows, and whether unknown trip ends explain the remainder."""
     contributions = trips.select(

@@ -1,59 +1,85 @@
 """Run one family of data tests, or one profile, on the raw tables in ``source_dir``.
 
-The rows behind any count are one call away: ``checks.violating_rows(models, check)``.
+A family keeps the rows behind its counts in the store in ``output_dir``, or in a fresh one on shared
+storage, as the table ``<family>_violations``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.models.project import Models
 from kickstand.quality import profiles, suite
-from kickstand.quality.checks import summarize
+from kickstand.quality.checks import Check, evaluate
 from kickstand.sources.station_feed import parse_pulls
-from kickstand.sources.tables import read_table
+from kickstand.sources.tables import declared_schema, read_table, table_path
+from kickstand.storage import files
+from kickstand.storage.store import Store
 
 _COLUMN_TEST = ("model", "subject AS column_name", "n_checked", "n_violations")
 
 
 def _all_models(spark: SparkSession, source_dir: str) -> Models:
     """The models, with those that several tested ones build on computed just once."""
-    models = Models(spark, source_dir).prepare("station_balance", "borough_index")
-    return models.keep(*suite.MUCH_TESTED_VIEWS)
+    models = Models(spark, source_dir).keep("stage_trips")
+    return models.prepare("station_balance", "borough_index").keep(*suite.MUCH_TESTED_VIEWS)
+
+
+def _tested(models: Models, checks: Sequence[Check], output_dir: str | None) -> DataFrame:
+    summary, _, violations = evaluate(models, checks)
+    Store(models.spark, output_dir).report(f"{checks[0].kind}_violations", violations)
+    return summary
 
 
-def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_unique(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each model's key: how many values occur more than once, and how many rows too many."""
-    outcomes = summarize(_all_models(spark, source_dir), suite.UNIQUE)
+    outcomes = _tested(_all_models(spark, source_dir), suite.UNIQUE, output_dir)
     return outcomes.selectExpr(*_COLUMN_TEST, "n_bad_rows - n_violations AS n_surplus_rows")
 
 
-def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_not_null(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each required column of each model: how many rows leave it null."""
-    return summarize(_all_models(spark, source_dir), suite.NOT_NULL).selectExpr(*_COLUMN_TEST)
+    outcomes = _tested(_all_models(spark, source_dir), suite.NOT_NULL, output_dir)
+    return outcomes.selectExpr(*_COLUMN_TEST)
 
 
-def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_accepted_values(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many unexpected rider and bike types occur, and in how many rows."""
-    models = Models(spark, source_dir).ignoring_station_identity()
-    return summarize(models, suite.ACCEPTED_VALUES).selectExpr(*_COLUMN_TEST, "n_bad_rows")
+    models = Models(spark, source_dir).keep("stage_trips")
+    outcomes = _tested(models, suite.ACCEPTED_VALUES, output_dir)
+    return outcomes.selectExpr(*_COLUMN_TEST, "n_bad_rows")
 
 
-def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_relationships(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How many trips of the fact name a station that the dimension lacks."""
     models = Models(spark, source_dir).prepare("endpoint_days")
-    return summarize(models, suite.RELATIONSHIPS).selectExpr(*_COLUMN_TEST)
+    return _tested(models, suite.RELATIONSHIPS, output_dir).selectExpr(*_COLUMN_TEST)
 
 
-def dq_mart_assertions(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_mart_assertions(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The marts' own rules: flow arithmetic, null ratios, durations, scope and daily grain."""
-    models = Models(spark, source_dir)
-    # The rules only read the station mart's flow columns, which need no boundaries.
-    models.use(agg_station_demand=models.station_balance)
-    outcomes = summarize(models, suite.MART_ASSERTIONS)
+    models = Models(spark, source_dir).keep("stage_trips")
+    # No rule reads a borough, so a source folder without boundaries can be tested too.
+    if not files.exists(spark, table_path(source_dir, "borough_boundaries")):
+        no_boundaries = spark.createDataFrame([], declared_schema("borough_boundaries"))
+        models.use(borough_boundaries=no_boundaries)
+    outcomes = _tested(models, suite.MART_ASSERTIONS, output_dir)
     return outcomes.selectExpr("name AS check_name", "n_checked", "n_violations")
 
 
+def dq_plausibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether members make most trips, and weekdays show both commute peaks."""
+    return profiles.plausibility(Models(spark, source_dir).ignoring_station_identity().fct_trips)
+
+
 def dq_conservation_by_bike_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether departures and arrivals nearly balance for each bike type."""
     return Models(spark, source_dir).ignoring_station_identity().bike_type_balance

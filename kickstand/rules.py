@@ -28,3 +28,9 @@ MAX_NET_FLOW_RATE = {CLASSIC_BIKE: 0.001, ELECTRIC_BIKE: 0.01}
 
 # A station is monitored once a day's net flow reaches this percentage of its docks.
 WATCHLIST_PERCENT = 10
+
+# A station reports at least this often. After a longer silence its state is unknown.
+MAX_READING_AGE_HOURS = 6
+
+# Standing empty or full is a service failure once it lasts this long.
+MIN_FAILURE_SECONDS = 3600

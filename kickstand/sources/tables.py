@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ RAW_TABLES = {
         "http_status": "int",
         "body": "string",
     },
+    "station_status": {
+        "station_id": "string",
+        "observed_at": "timestamp_ntz",
+        "bikes_available": "int",
+        "docks_available": "int",
+    },
     "borough_boundaries": {"borough": "string", "county_geom": "string"},
 }
 
@@ -90,12 +97,20 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(F.col(column).cast(kind) for column, kind in declared.items()))
 
 
-def fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
-    """A value that changes whenever a file of the table does. No file is opened."""
+def file_versions(spark: SparkSession, source_dir: str, name: str) -> dict[str, str]:
+    """A table's file paths, each under a name that changes whenever the file does.
+
+    No file is opened. The list is as long as the one that Spark keeps for any scan of the table.
+    """
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(table_path(source_dir, name))
     )
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+    version = F.hex(F.xxhash64("path", "length", "modificationTime"))
+    return dict(sorted(listing.select(version, "_metadata.file_path").collect()))
+
+
+def read_files(table: DataFrame, name: str, paths: Collection[str]) -> DataFrame:
+    """The declared columns of some files of a raw ``table`` as scanned. No other is opened."""
+    return conform(table.where(F.col("_metadata.file_path").isin(*paths)), name)

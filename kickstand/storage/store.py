@@ -17,6 +17,7 @@ import logging
 import posixpath
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -33,6 +34,10 @@ from kickstand.storage.scratch import materialize_measured, new_folder
 log = logging.getLogger(__name__)
 
 _COMMITS = "_commits"
+# The name of a write has one of these for each time that its rows were compacted.
+_COMPACTED = "z"
+
+Partition = date | int | None
 
 
 @dataclass(frozen=True)
@@ -43,7 +48,9 @@ class Change:
     rows: DataFrame
     partition_by: str | None = None
     supersedes_all: bool = False
-    superseded_dates: Collection[date | None] = ()
+    superseded_partitions: Collection[Partition] = ()
+    superseded_folders: Collection[str] = ()
+    times_compacted: int = 0
 
 
 def replace(table: str, rows: DataFrame, partition_by: str | None = None) -> Change:
@@ -56,21 +63,28 @@ def append(table: str, rows: DataFrame, partition_by: str | None = None) -> Chan
     return Change(table, rows, partition_by)
 
 
-def replace_dates(
-    table: str, rows: DataFrame, partition_by: str, dates: Collection[date | None]
+def replace_partitions(
+    table: str, rows: DataFrame, partition_by: str, partitions: Collection[Partition]
 ) -> Change:
-    """The table loses its partitions of ``dates`` and gains ``rows``, whatever their dates."""
-    return Change(table, rows, partition_by, superseded_dates=dates)
+    """The table loses these ``partitions`` and gains ``rows``, in whichever they belong."""
+    return Change(table, rows, partition_by, superseded_partitions=partitions)
+
 
+def materialize_with_partitions(
+    rows: DataFrame, partition: Column | str
+) -> tuple[DataFrame, list[Partition]]:
+    """Materialize ``rows`` and list their non-null dates or buckets, which are never many."""
+    table, measured = materialize_measured(rows, partitions=F.collect_set(partition))
+    return table, sorted(measured["partitions"])
 
-def materialize_with_dates(rows: DataFrame, day: Column | str) -> tuple[DataFrame, list[date]]:
-    """Materialize ``rows`` and list their non-null dates, whose number the calendar bounds."""
-    table, measured = materialize_measured(rows, dates=F.collect_set(day))
-    return table, sorted(measured["dates"])
 
+def bucket_of(key: str, n_buckets: int) -> Column:
+    """A partition column ``bucket`` for a table that is looked into by ``key``."""
+    return F.expr(f"int(pmod(xxhash64({key}), {n_buckets})) AS bucket")
 
-def _folders_of(folders: list[str], dates: Collection[date | None]) -> list[str]:
-    labels = {day.isoformat() if day else "__HIVE_DEFAULT_PARTITION__" for day in dates}
+
+def _folders_of(folders: list[str], partitions: Collection[Partition]) -> list[str]:
+    labels = {"__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in partitions}
     return [folder for folder in folders if folder.rpartition("=")[2] in labels]
 
 
@@ -115,10 +129,10 @@ class Store:
     def read(
         self,
         table: str,
-        dates: Collection[date | None] | None = None,
+        partitions: Collection[Partition] | None = None,
         empty: StructType | str | None = None,
     ) -> DataFrame:
-        """A table's rows, or those in the partitions of ``dates``.
+        """A table's rows, or those in some of its ``partitions``.
 
         A table that was never written is an error, unless ``empty`` gives its schema.
         """
@@ -127,7 +141,14 @@ class Store:
                 raise LookupError(f"{self.root} holds no table {table}")
             return self._no_rows(empty)
         folders = self.folders(table)
-        return self.read_folders(table, folders if dates is None else _folders_of(folders, dates))
+        if partitions is not None:
+            folders = _folders_of(folders, partitions)
+        return self.read_folders(table, folders)
+
+    def read_since(self, table: str, first: date | None, empty: StructType | str) -> DataFrame:
+        """The rows in a table's date partitions from ``first`` on; none if there is no ``first``."""
+        stored = {date.fromisoformat(name.rpartition("=")[2]) for name in self.folders(table)}
+        return self.read(table, [day for day in stored if first and day >= first], empty)
 
     def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a table's folders, such as those appended since an earlier look."""
@@ -157,17 +178,45 @@ class Store:
                 }
             )
 
+    def correction(
+        self, table: str, withdrawn: DataFrame, found: DataFrame, partition_by: str
+    ) -> Change:
+        """The change that swaps stored rows for ``found``. It rewrites only where a row differs."""
+        gone, partitions = materialize_with_partitions(withdrawn.subtract(found), partition_by)
+        rows = found.subtract(withdrawn)
+        if partitions:
+            rows = rows.unionByName(self.read(table, partitions).subtract(gone))
+        return replace_partitions(table, rows, partition_by, partitions)
+
+    def compact(self, table: str, fan_in: int = 16) -> None:
+        """Merge the folders of a partition once ``fan_in`` of them were compacted equally often.
+
+        So a table's folders, and the times a row is copied, grow with the logarithm of its appends.
+        """
+        peers = defaultdict(list)
+        for folder in self.folders(table):
+            write, _, partition = folder.partition("/")
+            peers[write.count(_COMPACTED), partition].append(folder)
+        due = defaultdict(list)
+        for (times, partition), folders in peers.items():
+            if len(folders) >= fan_in:
+                due[times + 1, partition.partition("=")[0] or None] += folders
+        for (times, column), folders in due.items():
+            rows = self.read_folders(table, folders)
+            merged = Change(table, rows, column, superseded_folders=folders, times_compacted=times)
+            self.commit(merged, note=self.note(table))
+
+    def truncate(self, *tables: str, note: Any) -> None:
+        """Make these tables empty in one step, each with ``note``."""
+        self._amend(tables, {"folders": [], "note": note})
+
     def clear_notes(self, *tables: str) -> None:
         """Drop the notes on these tables, and leave their rows as they are."""
-        with self._lock:
-            stored = self._state["tables"]
-            self._publish(
-                {name: stored[name] | {"note": None} for name in tables if name in stored}
-            )
+        self._amend(tables, {"note": None})
 
     def write(self, change: Change) -> list[str]:
         """Write a change's rows without publishing them, and return their folders."""
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = f"write=w{_COMPACTED * change.times_compacted}{uuid.uuid4().hex}"
         path = self.path(change.table, folder)
         column = change.partition_by
         if column is None:
@@ -190,6 +239,11 @@ class Store:
         log.log(level, "%s: %d rows, kept in %s", table, n_rows, self.root)
         return n_rows
 
+    def _amend(self, tables: Collection[str], fields: dict[str, Any]) -> None:
+        with self._lock:
+            stored = self._state["tables"]
+            self._publish({name: stored[name] | fields for name in tables if name in stored})
+
     def _publish(self, entries: dict[str, dict]) -> None:
         version = self._state["version"] + 1
         state = {"version": version, "tables": self._state["tables"] | entries}
@@ -202,7 +256,8 @@ class Store:
         if change.supersedes_all:
             return []
         stored = self.folders(change.table)
-        superseded = set(_folders_of(stored, change.superseded_dates))
+        superseded = set(_folders_of(stored, change.superseded_partitions))
+        superseded.update(change.superseded_folders)
         return [folder for folder in stored if folder not in superseded]
 
     def _no_rows(self, schema: StructType | str) -> DataFrame:

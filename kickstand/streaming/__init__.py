@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as trips and feed pulls arrive.
 
 Rows may come any time later and none may be dropped, so no watermark could bound a state store.
-The jobs keep their state in stored tables instead, and a batch reads only the part it touches.
+The jobs keep their state in stored tables instead, partitioned by date or by a hash of the key. A
+batch shuffles only the state of its own keys, and rewrites only partitions in which a row changes.
 """

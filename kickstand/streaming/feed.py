@@ -3,22 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kickstand.models.capacity_history import capacity_changes
-from kickstand.plans.loading import capacity_history_changes
-from kickstand.storage.store import Change, Store, replace
+from kickstand.models.capacity_history import capacity_changes, capacity_pulls, listed_periods
+from kickstand.operators.lookup import Lookup
+from kickstand.sources.station_feed import parse_pulls
+from kickstand.storage.scratch import materialize
+from kickstand.storage.store import Change, Store, append, materialize_with_partitions
 from kickstand.streaming.runner import StreamJob
 
 
 class FeedChanges(StreamJob):
     """Log the stations that are added, removed and resized from one good pull to the next.
 
-    The state is the capacity history, which grows with the changes and not with the pulls.
+    An area's log stands up to its first pull in the batch. From that cut on it is derived afresh,
+    from the last pull before the cut and those after. Of all other pulls only the times are read,
+    and pulls that come in order only ever append to the log.
     """
 
     source = "station_feed"
     target = "station_changes"
+    pulls = "logged_pulls"
+    state = (pulls,)
 
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
-        history, pulls = capacity_history_changes(store, batch)
-        return [replace(self.target, capacity_changes(history.rows)), history, pulls]
+        good = capacity_pulls(parse_pulls(batch)).withColumn("pull_date", F.to_date("fetched_at"))
+        new, dates = materialize_with_partitions(good, "pull_date")
+        cuts = Lookup(new.groupBy("area_id").agg(F.min("fetched_at").alias("cut_at")), "area_id")
+
+        last_before = F.expr("ifnull(max(if(fetched_at < cut_at, fetched_at, NULL)), min(cut_at))")
+        known = cuts.attach(store.read(self.pulls, empty=new.schema), "area_id")
+        starts = Lookup(
+            known.where("cut_at IS NOT NULL").groupBy("area_id").agg(last_before.alias("start_at")),
+            "area_id",
+        )
+        first_date = starts.table.agg(F.min(F.to_date("start_at"))).first()[0]
+        recent = starts.attach(store.read_since(self.pulls, first_date, new.schema), "area_id")
+        compared = new.unionByName(recent.where("fetched_at >= start_at").drop("start_at"))
+
+        def from_the_cut(log: DataFrame) -> DataFrame:
+            return cuts.attach(log, "area_id").where("changed_at >= cut_at").drop("cut_at")
+
+        log = capacity_changes(listed_periods(compared))
+        found = materialize(from_the_cut(log.withColumn("change_date", F.to_date("changed_at"))))
+        logged = store.read_since(self.target, min(dates, default=None), found.schema)
+        return [
+            store.correction(self.target, from_the_cut(logged), found, "change_date"),
+            append(self.pulls, new, "pull_date"),
+        ]
+
+    def result(self, store: Store) -> DataFrame:
+        return store.read(self.target).drop("change_date")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 from abc import ABC, abstractmethod
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,9 @@ class StreamJob(ABC):
 
     source: str = "trips_raw"
     target: str
+    state: tuple[str, ...] = ()
+    # What the output depends on besides the stream. If it changes, the stream is read anew.
+    basis: str = ""
 
     @abstractmethod
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
@@ -48,16 +52,24 @@ def start(
     A batch's changes and its number are one commit. If Spark offers a batch again after a stop,
     that number shows whether it has taken effect.
     """
+    noted = store.note(job.target) or {"basis": job.basis}
+    reading = {"basis": job.basis, "reading": noted.get("reading", 0)}
+    if noted.get("basis") != job.basis:
+        reading["reading"] += 1
+        store.truncate(job.target, *job.state, note=reading)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.note(job.target) != {"batch": batch_id}:
+        note = reading | {"batch": batch_id}
+        if store.note(job.target) != note:
             with scratch_scope(store.spark):
-                store.commit(*job.changes(store, batch), note={"batch": batch_id})
+                store.commit(*job.changes(store, batch), note=note)
+        for table in (job.target, *job.state):
+            store.compact(table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", store.path("_streams", job.target))
+        .option("checkpointLocation", store.path("_streams", f"{job.target}-{reading['reading']}"))
         .trigger(**trigger)
         .start()
     )
@@ -67,27 +79,41 @@ def replay(job: StreamJob, source_dir: str, store: Store) -> DataFrame:
     """Stream an archived raw table through a job in the months in which its rows arrived.
 
     The stream stops after each month and resumes from its checkpoint, as a scheduled one would.
-    Replaying into the same store again delivers only the days that have been archived since.
+    Replaying into the same store again delivers exactly the rows that the archive has gained.
     """
     spark = store.spark
     rows = read_table(spark, source_dir, job.source)
-    inbox = store.path("_inbox", job.target)
-    delivered = [name.removeprefix("day=") for name in files.list_names(spark, inbox)]
-    by_day = rows.withColumn("day", F.to_date(_ARRIVAL_TIME[job.source]))
-    waiting = files.OwnFolder(spark, store.path("_inbox"), "waiting")
-    by_day.where(~F.col("day").isin(delivered)).write.partitionBy("day").parquet(waiting.path)
+    inbox, day = store.path("_inbox", job.target), F.to_date(_ARRIVAL_TIME[job.source])
 
     def catch_up() -> None:
         start(job, follow(spark, inbox, job.source), store).awaitTermination()
 
-    if delivered:
+    if files.exists(spark, inbox):
         catch_up()
+        delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        rows = _undelivered(rows, delivered, day)
+    waiting = files.OwnFolder(spark, store.path("_inbox"), "delivery")
+    rows.withColumn("day", day).write.partitionBy("day").parquet(waiting.path)
     days = [name for name in files.list_names(spark, waiting.path) if name.startswith("day=")]
+    delivery = posixpath.join(inbox, posixpath.basename(waiting.path))
     for _, month in groupby(days, key=lambda name: name[: len("day=YYYY-MM")]):
-        for day in month:
-            files.move(spark, f"{waiting.path}/{day}", f"{inbox}/{day}")
+        for name in month:
+            files.move(spark, f"{waiting.path}/{name}", f"{delivery}/{name}")
         catch_up()
     waiting.remove()
     if job.target not in store:
         store.commit(*job.changes(store, rows.limit(0)))
     return job.result(store)
+
+
+def content_digest(*columns: str) -> Column:
+    """An aggregate that changes with the rows, whatever their order. Repeats count."""
+    hashed = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws("/", F.count("*"), F.sum(hashed.cast("decimal(28)")))
+
+
+def _undelivered(archive: DataFrame, delivered: DataFrame, day: Column) -> DataFrame:
+    """Rows are compared only on the days whose digests differ, which the calendar bounds."""
+    have, had = (rows.groupBy(day).agg(content_digest(*rows.columns)) for rows in (archive, delivered))
+    has_changed = day.isin([changed for changed, _ in have.subtract(had).collect()])
+    return archive.where(has_changed).exceptAll(delivered.where(has_changed))

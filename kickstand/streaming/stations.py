@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import seconds_between
@@ -11,19 +13,29 @@ from kickstand.models.flows import hourly_flow, station_events
 from kickstand.models.staging import stage_trips
 from kickstand.models.swing import STATION_DAY, station_instants, swing_alerts
 from kickstand.models.trips import enrich_trips, valid_trips
+from kickstand.operators.columns import union_all
 from kickstand.operators.lookup import Lookup
+from kickstand.operators.skew import broadcast_if_small, materialize_sized
 from kickstand.storage.scratch import materialize
 from kickstand.storage.store import (
     Change,
     Store,
     append,
-    materialize_with_dates,
-    replace,
-    replace_dates,
+    bucket_of,
+    materialize_with_partitions,
+    replace_partitions,
 )
-from kickstand.streaming.runner import StreamJob
+from kickstand.streaming.runner import StreamJob, content_digest
 
 _IDLE_SECONDS = 24 * 3600
+_SPELLS = """
+    station_id string, idle_from timestamp_ntz, idle_until timestamp_ntz, idle_seconds bigint,
+    end_date date
+"""
+
+
+def _digest(table: DataFrame) -> str:
+    return table.agg(content_digest(*table.columns)).first()[0]
 
 
 class StationJob(StreamJob):
@@ -31,6 +43,7 @@ class StationJob(StreamJob):
 
     def __init__(self, aliases: Lookup) -> None:
         self._aliases = aliases
+        self.basis = f"aliases {_digest(aliases.table)}"
 
     def events(self, batch: DataFrame) -> DataFrame:
         """The departures and arrivals of a batch's valid trips."""
@@ -44,7 +57,7 @@ class HourlyFlow(StationJob):
 
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
         hours = hourly_flow(self.events(batch)).withColumn("event_date", F.to_date("hour_start"))
-        added, dates = materialize_with_dates(hours, "event_date")
+        added, dates = materialize_with_partitions(hours, "event_date")
         totals = (
             store.read(self.target, dates, empty=added.schema)
             .unionByName(added)
@@ -52,7 +65,7 @@ class HourlyFlow(StationJob):
             .agg(*flow_sums())
             .withColumn("net_flow", net_flow())
         )
-        return [replace_dates(self.target, totals, "event_date", dates)]
+        return [replace_partitions(self.target, totals, "event_date", dates)]
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.target).drop("event_date")
@@ -67,13 +80,15 @@ class SwingAlerts(StationJob):
 
     target = "swing_alerts"
     instants = "station_instants"
+    state = (instants,)
 
     def __init__(self, aliases: Lookup, capacities: DataFrame) -> None:
         super().__init__(aliases)
         self._capacities = materialize(capacities.select("station_id", "capacity").dropna())
+        self.basis += f", capacities {_digest(self._capacities)}"
 
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
-        new, dates = materialize_with_dates(station_instants(self.events(batch)), "event_date")
+        new, dates = materialize_with_partitions(station_instants(self.events(batch)), "event_date")
         touched = new.select(STATION_DAY).distinct()
         known = store.read(self.instants, dates, empty=new.schema).unionByName(new)
         # A count cannot move farther than there are departures or arrivals.
@@ -91,7 +106,7 @@ class SwingAlerts(StationJob):
         standing = store.read(self.target, dates, empty=raised.schema)
         alerts = standing.join(touched, STATION_DAY, "left_anti").unionByName(raised)
         return [
-            replace_dates(self.target, alerts, "event_date", dates),
+            replace_partitions(self.target, alerts, "event_date", dates),
             append(self.instants, new, "event_date"),
         ]
 
@@ -99,34 +114,76 @@ class SwingAlerts(StationJob):
 class IdleSpells(StationJob):
     """List the gaps of a day or more between two events of a station.
 
-    Such a gap always runs from one date's last event to a later date's first, so these two times
-    per station and date are all the state that is needed.
+    Such a gap always runs from one date's last event to a later date's first. A batch can only
+    change the gaps next to its own station-days, and the event at the other end of such a gap is on
+    an adjacent date, or bounds a stored spell, or is the station's very first or last.
     """
 
     target = "idle_spells"
     active_days = "station_active_days"
+    lifetimes = "station_lifetimes"
+    state = (active_days, lifetimes)
+
+    def __init__(self, aliases: Lookup, n_buckets: int = 32) -> None:
+        super().__init__(aliases)
+        self._bucket = bucket_of("station_id", n_buckets)
+        self.basis += f", {n_buckets} buckets"
 
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
-        new = materialize(
-            self.events(batch)
-            .groupBy(STATION_DAY)
-            .agg(F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"))
+        new, dates = materialize_with_partitions(
+            self.events(batch).groupBy(STATION_DAY).agg(*_first_and_last()), "event_date"
         )
-        touched = new.select("station_id").distinct()
-        in_order = Window.partitionBy("station_id").orderBy("event_date")
-        found = (
-            store.read(self.active_days, empty=new.schema)
-            .join(touched, "station_id", "left_semi")
-            .unionByName(new)
-            .groupBy(STATION_DAY)
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("idle_from"))
-            .select(
-                "station_id", "idle_from", F.lead("first_at").over(in_order).alias("idle_until")
-            )
-            .withColumn("idle_seconds", seconds_between("idle_from", "idle_until"))
-            .where(F.col("idle_seconds") >= _IDLE_SECONDS)
-        )
-        others = store.read(self.target, empty=found.schema).join(
-            touched, "station_id", "left_anti"
+        stations, size = materialize_sized(new.select("station_id", self._bucket).distinct())
+        buckets = [bucket for (bucket,) in stations.select("bucket").distinct().collect()]
+
+        def of_batch(rows: DataFrame) -> DataFrame:
+            return rows.join(broadcast_if_small(stations, size), "station_id", "left_semi")
+
+        lives = _times(store.read(self.lifetimes, buckets, empty=new.schema))
+        adjacent = {day + timedelta(shift) for day in dates for shift in (-1, 0, 1)}
+        days = _times(store.read(self.active_days, adjacent, empty=new.schema))
+        spells = of_batch(store.read_since(self.target, min(dates, default=None), _SPELLS))
+        landmarks = [of_batch(lives), of_batch(days), _times(spells, "idle_from", "idle_until")]
+        gaps = materialize(_gaps_beside(_times(new), union_all(landmarks)))
+
+        begun = spells.withColumn("event_date", F.to_date("idle_from"))
+        withdrawn = begun.join(gaps, STATION_DAY, "left_semi").select(spells.columns)
+        found = gaps.where(F.col("idle_seconds") >= _IDLE_SECONDS).select(spells.columns)
+        lives = lives.union(_times(new)).groupBy("station_id", self._bucket).agg(*_first_and_last())
+        return [
+            store.correction(self.target, withdrawn, found, "end_date"),
+            append(self.active_days, new, "event_date"),
+            replace_partitions(self.lifetimes, lives, "bucket", buckets),
+        ]
+
+    def result(self, store: Store) -> DataFrame:
+        return store.read(self.target).drop("end_date")
+
+
+def _first_and_last() -> tuple[Column, Column]:
+    return F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at")
+
+
+def _times(rows: DataFrame, first: str = "first_at", last: str = "last_at") -> DataFrame:
+    return rows.select("station_id", F.explode(F.array(first, last)).alias("event_at"))
+
+
+def _gaps_beside(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The gaps before and after each date with ``new`` events, by the date on which they begin."""
+    in_order = Window.partitionBy("station_id").orderBy("event_date")
+    return (
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("station_id", F.to_date("event_at").alias("event_date"))
+        .agg(*_first_and_last(), F.bool_or("is_new").alias("is_new"))
+        .withColumn("idle_until", F.lead("first_at").over(in_order))
+        .withColumn("is_affected", F.col("is_new") | F.lead("is_new").over(in_order))
+        .where("is_affected")
+        .select(
+            *STATION_DAY,
+            F.col("last_at").alias("idle_from"),
+            "idle_until",
+            seconds_between("last_at", "idle_until").alias("idle_seconds"),
+            F.to_date("idle_until").alias("end_date"),
         )
-        return [replace(self.target, others.unionByName(found)), append(self.active_days, new)]
+    )

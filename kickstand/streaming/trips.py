@@ -10,7 +10,14 @@ from kickstand.models.staging import STAGED_TRIP_COLUMNS, stage_trips
 from kickstand.operators.columns import computed_once, union_all
 from kickstand.operators.skew import narrowed_to
 from kickstand.storage.scratch import materialize
-from kickstand.storage.store import Change, Store, append, replace
+from kickstand.storage.store import (
+    Change,
+    Store,
+    append,
+    bucket_of,
+    materialize_with_partitions,
+    replace,
+)
 from kickstand.streaming.runner import StreamJob
 
 
@@ -22,6 +29,7 @@ class TripIngest(StreamJob):
 
     target = "ingested_trips"
     quarantine = "quarantined_trips"
+    state = (quarantine,)
 
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
         staged = stage_trips(batch.withColumn("original", F.struct("*")), "original")
@@ -52,24 +60,35 @@ class TripIngest(StreamJob):
 
 
 class DailyRideCounts(StreamJob):
-    """Count rides by day and rider type. A newer version of a ride takes back the older one's."""
+    """Count rides by day and rider type. A newer version of a ride takes back the older one's.
+
+    The counted versions lie in ``n_buckets`` partitions by ride id. A batch opens only those of its
+    own rides, and drops all other rides before anything is shuffled.
+    """
 
     target = "daily_ride_counts"
     versions = "counted_ride_versions"
+    state = (versions,)
+
+    def __init__(self, n_buckets: int = 32) -> None:
+        self._bucket = bucket_of("ride_id", n_buckets)
+        self.basis = f"{n_buckets} buckets"
 
     def changes(self, store: Store, batch: DataFrame) -> list[Change]:
         version = F.struct(
             "loaded_at", "started_at", "ended_at", "user_type", "trip_duration_minutes"
         )
-        rides = batch.where("ride_id != ''")
-        offered = stage_trips(rides, "loaded_at").select("ride_id", version.alias("version"))
-        counted = store.read(self.versions, empty=offered.schema)
+        rides = stage_trips(batch.where("ride_id != ''"), "loaded_at")
+        offered, buckets = materialize_with_partitions(
+            rides.select("ride_id", self._bucket, version.alias("version")), "bucket"
+        )
+        counted = store.read(self.versions, buckets, empty=offered.schema)
         if self.versions in store:
-            counted = narrowed_to(counted, rides.select("ride_id"))
+            counted = narrowed_to(counted, offered.select("ride_id"))
         superseding = materialize(
             counted.withColumn("old", F.col("version"))
             .unionByName(offered, allowMissingColumns=True)
-            .groupBy("ride_id")
+            .groupBy("ride_id", "bucket")
             .agg(F.max("version").alias("version"), F.max("old").alias("old"))
             .where("version IS DISTINCT FROM old")
         )
@@ -91,4 +110,5 @@ class DailyRideCounts(StreamJob):
             .agg(F.sum("ride_count").alias("ride_count"), F.sum("valid_rides").alias("valid_rides"))
             .where("ride_count > 0")
         )
-        return [replace(self.target, counts), append(self.versions, superseding.drop("old"))]
+        newest = superseding.drop("old")
+        return [replace(self.target, counts), append(self.versions, newest, "bucket")]

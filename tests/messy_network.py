@@ -12,7 +12,7 @@ import random
 from datetime import datetime, timedelta
 from functools import cache
 
-from tests.builders import Place, csv_file, csv_line, listing, pull, trip
+from tests.builders import Place, csv_file, csv_line, listing, pull, reading, trip
 
 HUB = Place("1.10", "Hub", 10.05, -20.05)
 TWIN = Place("7.06", "Twin", 10.15, -20.05)
@@ -143,6 +143,19 @@ def _feed(rng: random.Random) -> list[dict]:
     return pulls
 
 
+def _status(rng: random.Random) -> list[dict]:
+    rows = []
+    for station_id in ("1.10", "7.06", "2.01", "2.02", "2.03", "3.01", "JC01", "1.1", "", None):
+        at, counts = datetime(2025, 2, 23, 18), (0, 3)
+        while at < datetime(2025, 3, 13):
+            for _ in range(rng.choice((1, 1, 1, 2))):
+                if rng.random() < 0.4:
+                    counts = rng.choices((0, 0, 0, 0, 1, 2, 3, 5, 8, 50, -1, None), k=2)
+                rows.append(reading(station_id, at, *counts))
+            at += timedelta(minutes=rng.choice((30, 30, 60, 120, 360, 360, 390)))
+    return rows
+
+
 def messy_tables() -> dict[str, list[dict]]:
     """The rows of every raw table, the same on every call."""
     return {name: list(rows) for name, rows in _tables().items()}
@@ -180,6 +193,7 @@ def _tables() -> dict[str, list[dict]]:
             listing(Place("3.03", "Unplaced", float("nan"), -20.06), 7),
         ],
         "station_feed": _feed(rng),
+        "station_status": _status(rng),
         "borough_boundaries": [
             {"borough": name, "county_geom": text} for name, text in _BOUNDARIES.items()
         ],

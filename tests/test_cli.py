@@ -45,6 +45,17 @@ def test_from_files_to_tested_marts(spark, tmp_path, capsys):
     assert set(Store(spark, store[1]).folders("fct_trips")).isdisjoint(before)
 
 
+def test_loaded_files_are_built_together_with_the_source(spark, tmp_path):
+    source = ["--source", write_tables(tmp_path / "raw", trips_raw=[trip()])]
+    store = ["--store", str(tmp_path / "store")]
+    lines = csv_file("more.csv", [trip(), trip()])
+    (tmp_path / "more.csv").write_text("\n".join(line["line_text"] for line in lines))
+    assert cli.main(["load-trips", str(tmp_path / "more.csv"), *store]) == cli.SUCCESS
+    for options, n_trips in (([], 3), (["--source-only"], 1)):
+        assert cli.main(["build", "--publish", *options, *source, *store]) == cli.SUCCESS
+        assert pq.read_table(tmp_path / "store" / "published" / "fct_trips").num_rows == n_trips
+
+
 def test_run_writes_a_result(messy_dir, tmp_path):
     target = str(tmp_path / "result")
     assert cli.main(["run", "duration_profile", "--source", messy_dir, "--write", target]) == 0

@@ -14,8 +14,10 @@ from kickstand.operators.columns import computed_once, with_all_labels, with_sha
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.ranking import top, with_position, with_rank
 from kickstand.operators.running import summarize_slices, with_next_time
+from kickstand.operators.skew import BROADCAST_LIMIT_SETTING, narrowed_to
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
+from tests.settings import changed_settings
 
 
 def looked_up(spark):
@@ -85,3 +87,11 @@ def test_filters_do_not_repeat_a_column_that_is_computed_once(spark):
 def test_missing_labels_get_zeros_and_a_zero_total_gives_no_share(spark):
     counts = with_all_labels(frame(spark, "label string, n bigint", []), "label", ["a", "b"])
     assert_same_rows(with_share(counts, "n", "share"), [("a", 0, None), ("b", 0, None)])
+
+
+def test_keys_beyond_the_broadcast_limit_still_narrow_the_rows(spark):
+    with changed_settings(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        narrowed = narrowed_to(spark.range(50_000), spark.range(0, 50_000, 50))
+    kept = {row.id for row in narrowed.collect()}
+    assert kept >= set(range(0, 50_000, 50)) and 1000 < len(kept) < 2000
+    assert "BroadcastHashJoin" in physical_plan(narrowed)

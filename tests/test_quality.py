@@ -7,11 +7,12 @@ from collections import Counter
 
 import pytest
 
-from kickstand.plans.validation import VIOLATIONS, validate
+from kickstand.plans.validation import VERDICT, VIOLATIONS, validate
 from kickstand.quality import suite
 from kickstand.quality.checks import accepted_values, not_null, summarize, unique, violating_rows
 from tests.builders import frame
 from tests.compare import assert_same_rows
+from tests.outcomes import MESSY, runs
 
 
 @pytest.fixture
@@ -93,6 +94,14 @@ def test_a_run_stores_the_rows_of_failed_tests_and_clears_them_once_all_pass(bro
     ]
     assert kept.count(("dim_stations.station_id", {"station_id": "1"})) == 2
     assert dict(kept)["fct_trips.user_type"]["trip_duration_minutes"] == 5.0 and len(kept) == 3
+    assert_same_rows(store.read(VERDICT), [(3, 2, False)])
 
     assert validate(store, broken, [passing]).passed
     assert store.read(VIOLATIONS).isEmpty()
+
+
+@runs("dq_accepted_values", MESSY)
+def test_a_family_of_tests_stores_the_rows_behind_its_counts(outcome):
+    kept = outcome.store.read("accepted_values_violations").groupBy("test_name").count()
+    counted = [(f"{row.model}.{row.column_name}", row.n_bad_rows) for row in outcome.rows]
+    assert_same_rows(kept, counted)

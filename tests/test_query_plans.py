@@ -7,11 +7,13 @@ import re
 import pytest
 
 from kickstand.analytics.riders import bike_mix_by_rider
+from kickstand.catalog import all_queries
 from kickstand.models.endpoints import endpoint_days
 from kickstand.models.project import Models
 from kickstand.plans.inputs import daily_input
 from tests.compare import physical_plan
 from tests.settings import changed_settings
+from tests.work import recorded_work
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +59,14 @@ def test_one_day_of_loads_is_a_filter_on_the_scan(spark, models):
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         pushed = physical_plan(days.read(days.loads[:1])).partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(source_file" in pushed and "LessThanOrEqual(source_file" in pushed
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"),
+    [("agg_station_demand", 1), ("build_warehouse", 2), ("dq_unique", 1), ("dq_not_null", 1)],
+)
+def test_scans_of_the_raw_trips_over_all_steps_of_a_job(spark, messy_dir, name, n_scans):
+    with recorded_work(spark) as work:
+        all_queries()[name](spark, messy_dir).collect()
+    assert work.scans_of("trips_raw.parquet") == n_scans
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(work.plans))

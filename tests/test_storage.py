@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kickstand.storage import scratch
-from kickstand.storage.store import Store, append, replace, replace_dates
+from kickstand.storage.store import Store, append, replace, replace_partitions
 from tests.builders import frame
 from tests.compare import assert_same_rows, physical_plan
 
@@ -31,6 +31,18 @@ def test_a_reopened_store_has_the_tables_and_notes_of_the_last_commit(spark, sto
     assert reopened.note("t") == {"batch": 2}
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_compaction_keeps_rows_and_notes_in_ever_fewer_folders(spark, store, partition_by):
+    n_folders = []
+    for n in range(6):
+        store.commit(append("t", days(spark, (MONDAY, n)), partition_by), note=n)
+        store.compact("t", fan_in=2)
+        n_folders.append(len(store.folders("t")))
+    assert n_folders == [1, 1, 2, 2, 2, 2]
+    assert store.note("t") == 5
+    assert_same_rows(store.read("t"), [(MONDAY, n) for n in range(6)])
+
+
 def test_a_missing_table_is_an_error_unless_it_may_be_empty(store):
     with pytest.raises(LookupError, match="no table t"):
         store.read("t")
@@ -40,7 +52,7 @@ def test_a_missing_table_is_an_error_unless_it_may_be_empty(store):
 def test_replacing_dates_empties_them_and_leaves_the_other_files_alone(spark, store):
     store.save("t", days(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3)), "day")
     monday_files = store.read("t", [MONDAY]).inputFiles()
-    store.commit(replace_dates("t", days(spark, (TUESDAY, 4)), "day", [TUESDAY, None]))
+    store.commit(replace_partitions("t", days(spark, (TUESDAY, 4)), "day", [TUESDAY, None]))
     assert_same_rows(store.read("t"), [(MONDAY, 1), (TUESDAY, 4)])
     assert store.read("t", [MONDAY]).inputFiles() == monday_files
     assert "PartitionFilters: [isnotnull(day" in physical_plan(
@@ -57,7 +69,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
 def test_unused_paths_can_go_without_changing_the_table(spark, store):
     store.save("t", days(spark, (MONDAY, 1)), "day")
     store.save("t", days(spark, (MONDAY, 2), (TUESDAY, 3)), "day")
-    store.commit(replace_dates("t", days(spark, (MONDAY, 4)), "day", [MONDAY]))
+    store.commit(replace_partitions("t", days(spark, (MONDAY, 4)), "day", [MONDAY]))
     store.write(replace("t", days(spark, (MONDAY, 5)), "day"))
     unused = store.unused_paths("t")
     assert len(unused) == 2

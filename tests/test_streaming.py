@@ -3,22 +3,38 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kickstand.catalog import all_queries
+from kickstand.concurrency import map_concurrently
 from kickstand.models.project import Models
 from kickstand.operators.lookup import Lookup
+from kickstand.plans.corrections import RIDES, merge_corrections, store_current_rides
 from kickstand.storage.store import Store
 from kickstand.streaming.feed import FeedChanges
 from kickstand.streaming.runner import follow, replay, start
 from kickstand.streaming.stations import HourlyFlow, IdleSpells, SwingAlerts
 from kickstand.streaming.trips import DailyRideCounts, TripIngest
-from tests.builders import ALDER, NOWHERE, frame, listing, raw, trip, write_file, write_tables
+from tests.builders import (
+    ALDER,
+    NOWHERE,
+    Place,
+    csv_file,
+    frame,
+    listing,
+    pull,
+    raw,
+    trip,
+    write_file,
+    write_tables,
+)
 from tests.compare import Expected, assert_same_rows
 from tests.faults import Stopped
 from tests.messy_network import messy_tables
+from tests.work import recorded_work
 
 JOBS = {
     "stream_trip_ingest": lambda models: TripIngest(),
@@ -67,15 +83,84 @@ def test_shuffled_batches_with_a_crash_between_them(spark, messy_dir, deliver, n
     Expected(messy_dir).assert_matches(name, job.result(deliver(job, rows[1::2])))
 
 
-def test_a_second_replay_delivers_only_the_newly_archived_days(spark, store, tmp_path, no_aliases):
-    archive = []
-    for day in (12, 19):
-        archive.append(trip(ALDER, NOWHERE, loaded_at=datetime(2025, 5, day)))
+def test_each_replay_delivers_what_the_archive_has_gained(spark, store, tmp_path, no_aliases):
+    early, late = (trip(ALDER, NOWHERE, loaded_at=datetime(2025, 5, day)) for day in (12, 19))
+    for archive in ([early], [early, late], [early, late, early], [early, late, early]):
         source = write_tables(tmp_path / "archive", trips_raw=archive)
         hours = replay(HourlyFlow(no_aliases), source, Store(spark, store.root))
         assert [row.departures for row in hours.collect()] == [len(archive)]
 
 
+def test_rows_added_to_delivered_days_give_the_result_of_a_fresh_run(spark, tmp_path):
+    # With its third trip, the misspelt id becomes the busier one and so the station's own.
+    misspelt = ALDER._replace(station_id="1.1")
+    trips = [trip(ALDER, NOWHERE, "2025-05-05 08:00")] * 2
+    trips += [trip(misspelt, NOWHERE, f"2025-05-0{day} 20:00") for day in (9, 5, 7)]
+    pulls = [pull(f"2025-05-05 {hour}:00", {"1.10": hour}) for hour in (10, 20, 15)]
+    stations = [listing(Place("9", "Elsewhere"), 1)]
+    elsewhere = [trip(Place("9", "Elsewhere"), NOWHERE)]
+
+    def run_all(source):
+        def run(name):
+            return all_queries()[name](spark, source, str(tmp_path / name))
+
+        return zip(JOBS, map_concurrently(spark, run, list(JOBS), threads=len(JOBS)))
+
+    tables = {"station_info": stations, "trips_raw": trips[:3] + elsewhere, "station_feed": pulls[:2]}
+    run_all(write_tables(tmp_path / "archive", **tables))
+    tables |= {"trips_raw": trips + elsewhere * 3, "station_feed": pulls}
+    source = write_tables(tmp_path / "archive", **tables)
+    for name, result in run_all(source):
+        assert Expected(source).rows(name)
+        Expected(source).assert_matches(name, result)
+
+
+def long_history():
+    """Trips and pulls of 3,000 stations, on every other day for a week."""
+    days = [datetime(2025, 5, 1) + timedelta(days=n) for n in range(0, 8, 2)]
+    places = [Place(f"{random.Random(n).getrandbits(64):x}", None) for n in range(3000)]
+    docks = [{place.station_id: 1 + n for place in places[:1500]} for n in range(len(days))]
+    return {
+        "trips_raw": [trip(place, NOWHERE, day) for place in places for day in days],
+        "station_feed": [
+            *(pull(str(day), listed, area_id=2) for day, listed in zip(days, docks)),
+            pull("2025-05-01", {"1.10": 4}),
+        ],
+    }
+
+
+@pytest.mark.parametrize("name", ["stream_daily_trips", "stream_idle_spells", "stream_feed_changes"])
+def test_a_small_batch_neither_shuffles_nor_rewrites_untouched_state(spark, empty_dir, deliver, name):
+    def files_of(store):
+        tables = job.state if name == "stream_daily_trips" else (job.target, *job.state)
+        return {(table, folder) for table in tables for folder in store.folders(table)}
+
+    job = JOBS[name](Models(spark, empty_dir))
+    history = long_history()[job.source]
+    small = {
+        "trips_raw": [trip(Place(history[0].get("start_station_id"), None), NOWHERE, "2025-05-09")],
+        "station_feed": [pull("2025-05-09", {"1.10": 5})],
+    }
+    with recorded_work(spark) as at_first:
+        before = files_of(deliver(job, history))
+    with recorded_work(spark) as later:
+        after = files_of(deliver(job, small[job.source]))
+    assert 0 < later.shuffled_bytes < at_first.shuffled_bytes / 20
+    assert [table for table, _ in before - after] in ([], [IdleSpells.lifetimes])
+
+
+def test_a_small_merge_shuffles_only_its_own_rides(spark, store):
+    june = trip(at="2025-06-01")
+    with recorded_work(spark) as at_first:
+        store_current_rides(store, raw(spark, "trips_raw", [*long_history()["trips_raw"], june]))
+    may, lines = store.folders(RIDES)[0], csv_file("fix.csv", [june | {"end_lat": "1"}, trip()])
+    with recorded_work(spark) as later:
+        rides = merge_corrections(store, raw(spark, "trip_csv_lines", lines)).collect()
+    assert 0 < later.shuffled_bytes < at_first.shuffled_bytes / 20
+    assert may in store.folders(RIDES)
+    assert len(rides) == len({ride.ride_id for ride in rides}) == 12_002
+
+
 def test_rows_without_id_or_times_are_quarantined_with_their_text(deliver):
     rejected = [trip(ride_id=""), trip(started_at="31 June"), trip(ended_at=None)]
     store = deliver(TripIngest(), [*rejected, trip(seconds=-5)])

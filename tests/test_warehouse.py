@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from kickstand.plans import queries
-from kickstand.plans.inputs import Input, current_inputs, daily_input, month_of
+from kickstand.plans.inputs import Input, daily_input, month_of, source_inputs
+from kickstand.plans.publishing import address, publish
 from kickstand.plans.recovery import BuildStopped, FailingStore
 from kickstand.plans.warehouse import MARTS, VIEWS, Warehouse
 from kickstand.sources.tables import RAW_TABLES, table_path
 from kickstand.storage.store import Store
-from tests.builders import ALDER, BIRCH, Place, raw, trip, write_file, write_tables
+from tests.builders import ALDER, BIRCH, Place, csv_file, raw, trip, write_file, write_tables
 from tests.compare import Expected, assert_same_rows
 from tests.faults import Stopped, stop
 from tests.messy_network import messy_tables
@@ -43,7 +45,7 @@ def test_a_build_resumes_is_kept_while_current_and_goes_stale_with_its_input(
     source = write_tables(tmp_path / "raw", **tables)
     failing = FailingStore(spark, store.root)
     with pytest.raises(BuildStopped):
-        Warehouse(failing, threads=1).build(current_inputs(failing, source))
+        Warehouse(failing, threads=1).build(source_inputs(spark, source))
     stopped = mart_folders(spark, store.root)
     assert set(stopped) == {"fct_trips", "dim_stations"}
     assert list((tmp_path / "store" / "agg_station_demand").glob("*/*.parquet"))
@@ -105,9 +107,57 @@ def test_a_refresh_follows_the_feed_and_lists_the_changed_stations(
             differences.append((key, change, *(value for pair in pairs for value in pair)))
     assert {row[1] for row in differences} == {"added", "removed", "changed"}
 
+    # A station list that the store holds already must not stand in for the given one.
+    queries.load_station_feed(spark, messy_dir, store.root)
     assert_same_rows(queries.refresh_feed_and_rebuild(spark, messy_dir, store.root), differences)
     assert_marts_match(spark, store.root, after)
-    assert queries.refresh_feed_and_rebuild(spark, messy_dir, store.root).isEmpty()
+
+
+def test_builds_and_backfills_see_rows_that_the_source_has_gained(spark, store, tmp_path):
+    def n_loaded_trips():
+        return Store(spark, store.root).read("agg_daily_trips").groupBy().sum().first()[0]
+
+    first, waiting = trip(), csv_file("april.csv", [trip(at="2025-04-01")] * 10)
+    source = write_tables(tmp_path / "raw", trips_raw=[first], trip_csv_lines=waiting)
+    queries.backfill_months(spark, source, store.root)
+    write_file(table_path(source, "trips_raw"), "trips_raw", [first, trip()])
+    queries.build_warehouse(spark, source, store.root)
+    assert n_loaded_trips() == 2
+    queries.backfill_months(spark, source, store.root)
+    assert n_loaded_trips() == 12
+
+
+def test_a_new_source_file_leaves_the_stored_trips_untouched(spark, store, tmp_path):
+    source = tmp_path / "raw tables"
+    for name in ("station_info", "borough_boundaries"):
+        write_file(table_path(str(source), name), name, [])
+    folders = []
+    for day in ("2025-05-01", "2025-05-02"):
+        write_file(source / "trips_raw.parquet" / f"{day}.parquet", "trips_raw", [trip(at=day)])
+        totals = queries.build_warehouse(spark, str(source), store.root)
+        folders.append(mart_folders(spark, store.root)["fct_trips"])
+    assert folders[1][:-1] == folders[0]
+    assert {("fct_trips", 2, 1200), ("agg_daily_trips", 2, 2)} <= set(totals.collect())
+
+
+def test_plain_readers_get_the_current_marts_after_two_builds_and_a_stop(spark, store, messy_dir):
+    expected = Expected(messy_dir)
+    totals = queries.publish_marts(spark, messy_dir, store.root)
+    expected.assert_matches("build_warehouse", totals.drop("first_row_count"))
+    fact = totals.where("mart = 'fct_trips'").first()
+    assert 0 < fact.first_row_count < fact.row_count
+
+    for mart in MARTS:
+        table = pq.read_table(address(store, mart))
+        assert table.column_names == [name for name, _ in expected.dtypes(mart)]
+        assert_same_rows([row.values() for row in table.to_pylist()], expected.rows(mart))
+    assert publish(Store(spark, store.root)) == []
+
+
+def test_empty_marts_are_published_with_their_columns(spark, store, empty_dir):
+    queries.build_warehouse(spark, empty_dir, store.root)
+    assert publish(Store(spark, store.root)) == list(MARTS)
+    assert pq.read_table(address(store, "fct_trips")).shape == (0, 14)
 
 
 def test_a_load_touches_only_the_dates_it_affects_and_continues_after_a_stop(
@@ -130,7 +180,7 @@ def test_a_load_touches_only_the_dates_it_affects_and_continues_after_a_stop(
 
     first_of_may = load(may).read("fct_trips", [date(2025, 5, 1)]).inputFiles()
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr("kickstand.plans.warehouse.replace_dates", stop)
+        patch.setattr("kickstand.plans.warehouse.replace_partitions", stop)
         load(may + june)
 
     loaded = load(may + june)
