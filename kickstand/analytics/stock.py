@@ -48,7 +48,9 @@ def service_failures(readings: DataFrame, demand: DataFrame) -> DataFrame:
     return flagged.attach(spells, "station_id").fillna(False, list(flags))
 
 
-def inferred_rebalancing(intervals: DataFrame, instants: DataFrame, stations: DataFrame) -> DataFrame:
+def inferred_rebalancing(
+    intervals: DataFrame, instants: DataFrame, stations: DataFrame
+) -> DataFrame:
     """The bikes that crews added and removed by day: the changes in stock that no ride explains.
 
     An interval spans at most two watches. It is lined up with the events of each, and an event

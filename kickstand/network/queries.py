@@ -47,8 +47,8 @@ def safe_intraday_rebalancing(
 ) -> DataFrame:
     """Same-day truck routes that keep watch-list stations from running empty or full.
 
-    The days on which a watched station stays unsafe, and the calls that nearby stations cannot serve
-    in full, are reported to the store in ``output_dir``.
+    The days on which a watched station stays unsafe, and the calls that nearby stations cannot
+    serve in full, are reported to the store in ``output_dir``.
     """
     models = Models(spark, source_dir).keep("station_balance")
     plan = trucks.plan_trucks(

@@ -42,9 +42,9 @@ def truck_routes(moves: DataFrame, fleet: Fleet, loads_per_block: int = 256) ->
     """One row per leg: a truck loads ``bikes`` at the donor and unloads them at the recipient.
 
     A slot's loads are lined up along a space-filling curve, and a route takes on the next one as
-    long as it can finish it before the slot ends. The line is worked on in blocks, which do not show
-    in the result: each block tells where its last route would end for every load at which its first
-    one might begin, and these few numbers are chained.
+    long as it can finish it before the slot ends. The line is worked on in blocks, which do not
+    show in the result: each block tells where its last route would end for every load at which its
+    first one might begin, and these few numbers are chained.
     """
     size = max(loads_per_block, fleet.max_legs)
     blocks = materialize(_blocks(_loads(moves, fleet), fleet, size))
@@ -102,7 +102,8 @@ def _loads(moves: DataFrame, fleet: Fleet) -> DataFrame:
     loads = with_position(loads, line_up, "load_no")
     slot = F.struct(*_SLOT)
     firsts = loads.groupBy(slot.alias("of")).agg(F.min("load_no").alias("first_no"))
-    return Lookup(firsts, "of").attach(loads, slot).withColumn("place", F.expr("load_no - first_no"))
+    place = F.expr("load_no - first_no")
+    return Lookup(firsts, "of").attach(loads, slot).withColumn("place", place)
 
 
 def _blocks(loads: DataFrame, fleet: Fleet, size: int) -> DataFrame:

@@ -89,7 +89,7 @@ def partner_days(daily_ranges: DataFrame, unwatched: DataFrame) -> DataFrame:
 
 
 def tended_slots(slots: DataFrame, may_bring: Column, may_take: Column) -> DataFrame:
-    """Add the ``bikes`` to bring ahead of each slot, negative to take away, and all ``brought`` yet.
+    """Add the ``bikes`` to bring or, if negative, take ahead of each slot, and all ``brought``.
 
     The truck may come at any time in the slot before, so that one's bounds apply as well. Where the
     two clash, the visit ``is_timed`` to the moment between the slots. Where riders overrun the
@@ -108,8 +108,11 @@ def tended_slots(slots: DataFrame, may_bring: Column, may_take: Column) -> DataF
     down_to = F.ifnull(compromise, F.greatest(floor, F.min(at_most).over(rest_of_day)))
     bounds = F.struct(at_least, at_most, up_to.alias("up_to"), down_to.alias("down_to"))
 
+    def net_of(totals: Column) -> Column:
+        return totals["added"] - totals["removed"]
+
     def tend(totals: Column, slot: Column) -> Column:
-        net = totals["added"] - totals["removed"]
+        net = net_of(totals)
         lack = F.when(net < slot["at_least"], slot["up_to"] - net)
         excess = F.when(net > slot["at_most"], net - slot["down_to"])
         return F.struct(
@@ -119,7 +122,7 @@ def tended_slots(slots: DataFrame, may_bring: Column, may_take: Column) -> DataF
 
     so_far = F.collect_list("bounds").over(up_to_here(STATION_DAY, "slot"))
     untended = F.expr("(0L AS added, 0L AS removed)")
-    brought = F.aggregate("so_far", untended, tend, lambda totals: totals["added"] - totals["removed"])
+    brought = F.aggregate("so_far", untended, tend, net_of)
     return (
         slots.withColumns({"bounds": bounds, "is_timed": is_timed})
         .withColumn("so_far", so_far)
@@ -139,7 +142,7 @@ def _calls(tended: DataFrame) -> DataFrame:
 
 
 def reservations(calls: DataFrame, partners: DataFrame, fleet: Fleet) -> DataFrame:
-    """For a watched station's deliveries and pickups of a day, each ``partner`` and its ``share``."""
+    """For a station's deliveries and pickups of a day, each ``partner`` and its ``share``."""
     offers = partners.selectExpr("*", "stack(2, true, spare, false, room) AS (delivers, amount)")
     needs = calls.groupBy(*_PLACED_DAY, "delivers").agg(
         F.sum("amount").alias("amount"), F.min("slot").alias("priority")
@@ -162,7 +165,7 @@ def reservations(calls: DataFrame, partners: DataFrame, fleet: Fleet) -> DataFra
 
 
 def truck_moves(calls: DataFrame, reserved: DataFrame) -> DataFrame:
-    """Lay a day's calls end to end, and its partners' shares beside them. Each overlap is a move."""
+    """Lay a day's calls end to end, and the partners' shares beside them. Overlaps are moves."""
     nearest_first = up_to_here(_ERRAND, "distance_m", "partner")
     overlap = "least(ends_at, share_end) - greatest(ends_at - amount, share_end - share)"
     return (

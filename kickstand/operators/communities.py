@@ -92,7 +92,9 @@ def _group_nodes(graph: Adjacency, total_weight: float) -> DataFrame | None:
     return best
 
 
-def _sweep(graph: Adjacency, state: DataFrame, total_weight: float, is_allowed: Column) -> DataFrame:
+def _sweep(
+    graph: Adjacency, state: DataFrame, total_weight: float, is_allowed: Column
+) -> DataFrame:
     """Each node's next community, its ``fit`` in the current one, and the ``gain`` on offer.
 
     The fits add up to the modularity, times the total weight, that the grouping has over nodes

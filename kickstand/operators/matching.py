@@ -64,7 +64,8 @@ def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
             math.ceil(found["n_open"] * k / _PAIRS_PER_TASK),
             min(spark.sparkContext.defaultParallelism, found["n_open"] // (4 * k)),
         )
-        moves, n_moves = materialize_counted(_blocks(listings, n_blocks).mapInPandas(_settle, MOVES))
+        blocks = _blocks(listings, n_blocks)
+        moves, n_moves = materialize_counted(blocks.mapInPandas(_settle, MOVES))
         settled.append(moves)
         parties = _after(parties, moves)
         if n_moves < _STALLED_SHARE * found["n_open"]:

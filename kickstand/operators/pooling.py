@@ -21,15 +21,16 @@ _FIRST_LIST_LENGTH = 16
 def serve_from_nearby(parties: DataFrame, max_metres: float, stop_metres: float = 0) -> DataFrame:
     """``(market, need_id, offer_id, amount)`` for each need and offer that are matched.
 
-    ``parties`` are ``(market, party_id, is_need, amount, priority, lat, lng)``. In each pass the open
-    needs list their nearest offers and ask the cheapest for what they lack, and every offer grants
-    by least ``priority``. A need stays short only if every offer within ``max_metres`` is used up.
+    ``parties`` are ``(market, party_id, is_need, amount, priority, lat, lng)``. In each pass the
+    open needs list their nearest offers and ask the cheapest for what they lack, and every offer
+    grants by least ``priority``. A need stays short only if every offer within ``max_metres`` is
+    used up.
 
     An offer costs its distance. With ``stop_metres``, which is what a stop is worth in driving, it
     costs both per unit that it can supply, so that one large load is preferred to many small ones.
     """
-    served = [parties.selectExpr("market", "party_id need_id", "party_id offer_id", "amount").limit(0)]
-    n_pairs = None
+    matches = parties.selectExpr("market", "party_id AS need_id", "party_id AS offer_id", "amount")
+    served, n_pairs = [matches.limit(0)], 0
     while True:
         parties, found = materialize_measured(
             parties.where("amount > 0"),
@@ -39,9 +40,7 @@ def serve_from_nearby(parties: DataFrame, max_metres: float, stop_metres: float
         )
         if not 0 < found["n_needs"] < found["n_parties"]:
             return union_all(served).groupBy("market", "need_id", "offer_id").agg(_total())
-        # Fewer needs get longer lists, so that no pass forms more pairs than the first or than there
-        # are parties.
-        n_pairs = max(n_pairs, found["n_parties"]) if n_pairs else found["n_needs"] * _FIRST_LIST_LENGTH
+        n_pairs = max(n_pairs, found["n_needs"] * _FIRST_LIST_LENGTH)
         k = min(n_pairs // found["n_needs"], max(found["lacking"], _FIRST_LIST_LENGTH))
         log.debug("%d open needs list %d offers each", found["n_needs"], k)
 
@@ -49,6 +48,8 @@ def serve_from_nearby(parties: DataFrame, max_metres: float, stop_metres: float
         served.append(materialize(_grants(_requests(listings, stop_metres))))
         hopeful = parties.join(listings, _PARTY, "left_semi")
         parties = _less(hopeful.unionByName(parties.where("NOT is_need")), served[-1])
+        # The fewer needs are left, the longer their lists, while the pairs of a pass stay linear.
+        n_pairs = max(n_pairs, found["n_parties"])
 
 
 def _total() -> Column:
@@ -74,7 +75,8 @@ def _requests(listings: DataFrame, stop_metres: float) -> DataFrame:
     as much of its list as those ahead will take, so that they do not all ask for the same units.
     """
     queue = before_here(["market", "site_id"], "priority", "party_id")
-    places = listings.where("site_rank = 1").select(*_PARTY, _ahead("amount", queue).alias("skipped"))
+    skipped = _ahead("amount", queue).alias("skipped")
+    places = listings.where("site_rank = 1").select(*_PARTY, skipped)
     load = F.least("amount", "on_offer") if stop_metres else 1
     cheaper = _ahead("on_offer", before_here(_PARTY, "cost", "site_rank"))
     return (

@@ -3,8 +3,9 @@
     <store>/published/<mart>/part-*.parquet
 
 A mart's address never changes, and every file under it is current. All marts are first copied in
-full, out of sight, and only then renamed into place. So a build or a copy that stops changes nothing
-for readers. Between its two renames a mart is missing for a moment, but it is never in part.
+full, out of sight, and only then renamed into place. So a build or a copy that stops changes
+nothing for readers. Between its two renames a mart is missing for a moment, but it is never in
+part.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Run one family of data tests, or one profile, on the raw tables in ``source_dir``.
 
-A family keeps the rows behind its counts in the store in ``output_dir``, or in a fresh one on shared
-storage, as the table ``<family>_violations``.
+A family keeps the rows behind its counts in the store in ``output_dir``, or in a fresh one on
+shared storage, as the table ``<family>_violations``.
 """
 
 from __future__ import annotations

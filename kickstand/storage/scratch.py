@@ -64,7 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each write in the block as it ends, not at some later collection."""
+    """Free the shuffle files of each write in the block as it ends, and not at some later time."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:

@@ -146,7 +146,7 @@ class Store:
         return self.read_folders(table, folders)
 
     def read_since(self, table: str, first: date | None, empty: StructType | str) -> DataFrame:
-        """The rows in a table's date partitions from ``first`` on; none if there is no ``first``."""
+        """The rows in a table's date partitions from ``first`` on; none without a ``first``."""
         stored = {date.fromisoformat(name.rpartition("=")[2]) for name in self.folders(table)}
         return self.read(table, [day for day in stored if first and day >= first], empty)
 

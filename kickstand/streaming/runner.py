@@ -114,6 +114,7 @@ def content_digest(*columns: str) -> Column:
 
 def _undelivered(archive: DataFrame, delivered: DataFrame, day: Column) -> DataFrame:
     """Rows are compared only on the days whose digests differ, which the calendar bounds."""
-    have, had = (rows.groupBy(day).agg(content_digest(*rows.columns)) for rows in (archive, delivered))
+    digest = content_digest(*archive.columns)
+    have, had = (rows.groupBy(day).agg(digest) for rows in (archive, delivered))
     has_changed = day.isin([changed for changed, _ in have.subtract(had).collect()])
     return archive.where(has_changed).exceptAll(delivered.where(has_changed))

@@ -77,7 +77,9 @@ def listing(place: Place, capacity: int | None = 10) -> dict:
     return place._asdict() | {"capacity": capacity}
 
 
-def reading(station_id: str | None, at: str | datetime, bikes: int | None, docks: int | None) -> dict:
+def reading(
+    station_id: str | None, at: str | datetime, bikes: int | None, docks: int | None
+) -> dict:
     """A row of the station status archive."""
     values = (station_id, datetime.fromisoformat(str(at)), bikes, docks)
     return dict(zip(RAW_TABLES["station_status"], values))

@@ -75,7 +75,7 @@ def test_zones_find_two_dense_boroughs(spark, tmp_path, size, within, between):
     linked = [(a, b) for a, b in pairs if rng.random() < (within if a.lat == b.lat else between)]
     source = write_tables(tmp_path, trips_raw=[trip(*pair) for pair in linked])
 
-    zones = {row.station_id: row.zone_id for row in queries.rebalancing_zones(spark, source).collect()}
+    zones = dict(queries.rebalancing_zones(spark, source).select("station_id", "zone_id").collect())
     links = [(a.station_id, b.station_id, 1) for a, b in linked]
     boroughs = {place.station_id: place.lat for place in places}
     assert brute_force.modularity(links, zones) >= 0.9 * brute_force.modularity(links, boroughs)
@@ -164,8 +164,9 @@ def test_donors_keep_what_they_need_even_if_the_call_goes_short(spark, store, tm
     assert [(call.bikes, call.bikes_short) for call in short_calls] == [(4, 2), (4, 4), (4, 4)]
 
 
-def test_a_day_is_replanned_after_a_short_call_and_hopeless_stations_are_named(spark, store, tmp_path):
-    near, tiny, lost = Place("2", "Near").north(100), Place("3", "Tiny"), Place("4", "Lost", None, None)
+def test_short_calls_are_replanned_and_hopeless_stations_are_named(spark, store, tmp_path):
+    near = Place("2", "Near").north(100)
+    tiny, lost = Place("3", "Tiny"), Place("4", "Lost", None, None)
     trips = [trip(ALDER, NOWHERE, f"2025-05-05 0{hour}:00") for hour in range(1, 5)]
     trips += [trip(NOWHERE, ALDER, f"2025-05-05 {hour}:00") for hour in range(10, 20)]
     # The one partner has docks to spare, but needs all but one of its bikes itself.
@@ -185,11 +186,11 @@ def test_a_day_is_replanned_after_a_short_call_and_hopeless_stations_are_named(s
 
 def test_a_route_ends_only_where_its_next_load_would_not_fit(spark):
     rng, place = random.Random(2), "struct<station_id: string, lat: double, lng: double>"
-    distances = [rng.choice((0, 0, 400, 2000)) for _ in range(90)]
+    distances = {f"r{n:02d}": rng.choice((0, 0, 400, 2000)) for n in range(90)}
     rows = [
-        (f"r{n:02d}", date(2025, 5, day), 16, False, metres, ("d", 1.0, 1.0), (f"r{n:02d}", 1.0, 1.0), 5)
+        (key, date(2025, 5, day), 16, False, metres, ("d", 1.0, 1.0), (key, 1.0, 1.0), 5)
         for day in (5, 6)
-        for n, metres in enumerate(distances)
+        for key, metres in distances.items()
     ]
     moves = spark.createDataFrame(
         rows,
@@ -197,10 +198,10 @@ def test_a_route_ends_only_where_its_next_load_would_not_fit(spark):
         f"donor {place}, recipient {place}, amount long",
     )
     expected, leg_no, done = [], 0, 0
-    for n, metres in enumerate(distances):
+    for key, metres in distances.items():
         work = 240 + metres // 4
         leg_no, done = (leg_no + 1, done + work) if done + work <= 1800 else (1, work)
-        expected += [(f"r{n:02d}", leg_no)] * 2
+        expected += [(key, leg_no)] * 2
     for loads_per_block in (8, 256):
         legs = truck_routes(moves, Fleet(), loads_per_block)
         assert_same_rows(legs.select("recipient_id", "leg_no"), expected)

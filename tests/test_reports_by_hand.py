@@ -12,7 +12,7 @@ from tests.builders import NOWHERE, Place, csv_file, listing, pull, trip, write_
 from tests.compare import assert_same_rows
 
 # A and C lie in the one borough, B and D outside it.
-A, B, C, D = (Place(key, f"{key} St", lat, 20.0) for key, lat in zip("ABCD", (10.0, 12.0, 10.5, 13.0)))
+A, B, C, D = (Place(key, f"{key} St", lat) for key, lat in zip("ABCD", (10.0, 12.0, 10.5, 13.0)))
 TOWN = [{"borough": "Town", "county_geom": "POLYGON((19 9, 21 9, 21 11, 19 11, 19 9))"}]
 DOCKLESS, FOREIGN = Place(None, None), Place("JC1", "Across")
 MON, TUE, WED, SAT = (date(2025, 5, day) for day in (5, 6, 7, 10))
@@ -66,7 +66,9 @@ CASES = {
     "findings_summary": (AROUND_A_TENTH, [(72, 71, 0, 3, 2, 1, 0, 0.0, -9.0, 10.0)]),
     "net_flow_distribution": (AROUND_A_TENTH, [(2, 0.5, 19 / 2**0.5, -8.05, 0.5, 9.05)]),
     "net_flow_extremes": (
-        network([*flows(B, 1), *flows(A, 1), trip(C, C), *flows(D, -2)], dict.fromkeys((A, B, C, D), 10)),
+        network(
+            [*flows(B, 1), *flows(A, 1), trip(C, C), *flows(D, -2)], dict.fromkeys((A, B, C, D), 10)
+        ),
         [
             ("fill", 1, "A", "A St", 10, 1.0, 10.0),
             ("fill", 2, "B", "B St", 10, 1.0, 10.0),
@@ -74,7 +76,10 @@ CASES = {
         ],
     ),
     "peak_day_breaches": (TIED_PEAKS, [("A", "A St", 2, 1, 1, MON, -3, 1.5)]),
-    "worst_days_ranked": (TIED_PEAKS, [("A", MON, -3, TUE, 3, 1.0), ("B", MON, 2, None, None, None)]),
+    "worst_days_ranked": (
+        TIED_PEAKS,
+        [("A", MON, -3, TUE, 3, 1.0), ("B", MON, 2, None, None, None)],
+    ),
     "imbalance_streaks": (
         network(flows(A, 1, 1, 2, 0, 1, 1, -1) + flows(B, 1, 1, 1), {A: 10, B: 11}),
         [("A", MON, WED, "fill", 3, 4)],
@@ -245,7 +250,8 @@ CASES = {
         network(
             [trip(source_file=name) for name in "abcde"] + [trip(source_file="a", ended_at="")],
             trip_manifest=[
-                {"file_name": name, "stated_rows": n} for name, n in zip("abcdf", (2, 2, 0, None, 0))
+                {"file_name": name, "stated_rows": n}
+                for name, n in zip("abcdf", (2, 2, 0, None, 0))
             ],
         ),
         [
@@ -263,7 +269,9 @@ CASES = {
         + [("valid", 2, 0.4), ("too_long", 1, 0.2)],
     ),
     "endpoint_profile": (
-        network([trip(FOREIGN, DOCKLESS), trip(Place("jc1", None), Place("", "", None), seconds=1)]),
+        network(
+            [trip(FOREIGN, DOCKLESS), trip(Place("jc1", None), Place("", "", None), seconds=1)]
+        ),
         [("start", "classic_bike", kind, 1, 0.5) for kind in ("out_of_network", "station")]
         + [("end", "classic_bike", kind, 1, 0.5) for kind in ("dockless", "missing")],
     ),

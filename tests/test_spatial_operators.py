@@ -199,4 +199,5 @@ def test_needs_are_served_by_priority_from_the_nearest_offers_of_their_market(sp
 def test_a_costly_stop_favours_one_large_load(spark):
     crumbs = [("m", f"crumb {n}", False, 1, None, n / 1000, 0.0) for n in (1, 2, 3)]
     parties = [("m", "need", True, 3, 1, 0.0, 0.0), ("m", "heap", False, 5, None, 0.004, 0.0)]
-    assert_same_rows(served_from_nearby(spark, parties + crumbs, 1e4, 1e3), [("m", "need", "heap", 3)])
+    served = served_from_nearby(spark, parties + crumbs, 10_000, 1_000)
+    assert_same_rows(served, [("m", "need", "heap", 3)])

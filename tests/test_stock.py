@@ -28,7 +28,8 @@ def played_event_by_event(expected):
     for station, docks in expected.rows("dim_stations", "station_id, ifnull(capacity, 0)"):
         for day in {day for _, day in events}:
             midnight = datetime.combine(day, time())
-            recent = [r for r in readings[station] if midnight - timedelta(hours=6) <= r[0] <= midnight]
+            evening = midnight - timedelta(hours=6)
+            recent = [entry for entry in readings[station] if evening <= entry[0] <= midnight]
             if docks > 0 and recent:
                 opening = bikes = min(max(recent)[1], docks)
                 misses = {-1: [], 1: []}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -106,10 +107,9 @@ def test_rows_added_to_delivered_days_give_the_result_of_a_fresh_run(spark, tmp_
 
         return zip(JOBS, map_concurrently(spark, run, list(JOBS), threads=len(JOBS)))
 
-    tables = {"station_info": stations, "trips_raw": trips[:3] + elsewhere, "station_feed": pulls[:2]}
-    run_all(write_tables(tmp_path / "archive", **tables))
-    tables |= {"trips_raw": trips + elsewhere * 3, "station_feed": pulls}
-    source = write_tables(tmp_path / "archive", **tables)
+    archive = partial(write_tables, tmp_path / "archive", station_info=stations)
+    run_all(archive(trips_raw=trips[:3] + elsewhere, station_feed=pulls[:2]))
+    source = archive(trips_raw=trips + elsewhere * 3, station_feed=pulls)
     for name, result in run_all(source):
         assert Expected(source).rows(name)
         Expected(source).assert_matches(name, result)
@@ -129,8 +129,10 @@ def long_history():
     }
 
 
-@pytest.mark.parametrize("name", ["stream_daily_trips", "stream_idle_spells", "stream_feed_changes"])
-def test_a_small_batch_neither_shuffles_nor_rewrites_untouched_state(spark, empty_dir, deliver, name):
+@pytest.mark.parametrize(
+    "name", ["stream_daily_trips", "stream_idle_spells", "stream_feed_changes"]
+)
+def test_a_small_batch_neither_shuffles_nor_rewrites_other_state(spark, empty_dir, deliver, name):
     def files_of(store):
         tables = job.state if name == "stream_daily_trips" else (job.target, *job.state)
         return {(table, folder) for table in tables for folder in store.folders(table)}
