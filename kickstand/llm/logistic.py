@@ -49,7 +49,12 @@ def fit_logistic(
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> Linear:
-    """Platt's scaling of held-out score columns. Its softened labels keep the fit finite."""
+    """Platt's scaling of held-out score columns. Its softened labels keep the fit finite.
+
+    A column that seems to point the wrong way does so by chance, and gets no weight.
+    """
     n_positive, n_negative = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    return fit_logistic(scores, targets, np.ones(len(labels)), ridge=1e-3)
+    fitted = fit_logistic(scores, targets, np.ones(len(labels)), ridge=1e-3)
+    is_useful = fitted.slopes >= 0
+    return fitted if is_useful.all() else calibrate(scores * is_useful, labels)

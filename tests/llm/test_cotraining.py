@@ -89,3 +89,4 @@ def test_regression_recovers_known_odds_and_calibration_stays_finite():
     separable = np.array([[-1.0]] * 8 + [[1.0]] * 8)
     scaling = calibrate(separable, (separable[:, 0] > 0).astype(int))
     assert sigmoid(scaling(separable[[0, -1]])) == pytest.approx([0.1, 0.9], abs=1e-3)
+    assert calibrate(-separable, (separable[:, 0] > 0).astype(int)).slopes == 0
