@@ -114,20 +114,15 @@ def _document_grams(docs: DataFrame, sizes: list[int]) -> DataFrame:
 
     Position 0 is there even in a text without words, so that no document goes missing.
     """
-    reach = max(sizes)
-    chunks = f"""transform(
-        sequence(0, greatest(size(words) - 1, 0), {_WORDS_PER_CHUNK}),
-        first -> named_struct(
-            'first', first,
-            'last', least(first + {_WORDS_PER_CHUNK}, greatest(size(words), 1)) - 1,
-            'chunk_start', greatest(first - {reach}, 0),
-            'chunk', slice(words, greatest(first - {reach}, 0) + 1, {_WORDS_PER_CHUNK + 3 * reach})
-        )
-    )"""
+    reach, step = max(sizes), _WORDS_PER_CHUNK
     words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD_PATTERN), 0)
     return (
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
-        .select("row", "doc_id", F.size("words").alias("n_words"), F.inline(F.expr(chunks)))
+        .withColumn("n_words", F.size("words"))
+        .withColumn("first", F.expr(f"explode(sequence(0, greatest(n_words - 1, 0), {step}))"))
+        .withColumn("last", F.expr(f"least(first + {step}, greatest(n_words, 1)) - 1"))
+        .withColumn("chunk_start", F.expr(f"greatest(first - {reach}, 0)"))
+        .withColumn("chunk", F.expr(f"slice(words, chunk_start + 1, {step + 3 * reach})"))
         .withColumn("k", F.explode(F.lit(sizes)))
         .withColumn("position", F.expr("explode(sequence(first, last))"))
         .withColumn("gram", F.expr("xxhash64(k, slice(chunk, position - chunk_start + 1, k))"))

@@ -10,7 +10,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,22 +43,25 @@ def cut_into_pieces(
     little-endian 32-bit integers. A null or empty text gives one piece with only the end id.
     """
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_path)
-    ids = map_slices(
-        lambda texts: binary_rows(*encoder.value.encode(texts, end_id)), "binary", text_bytes()
-    )
-    pieces = f"""transform(
-        sequence(0L, doc_tokens - 1, {capacity}L),
-        start -> named_struct(
-            'start', start,
-            'length', least({capacity}L, doc_tokens - start),
-            'doc_tokens', doc_tokens,
-            'token_ids', substring(ids, int({_ID_BYTES} * start + 1), {_ID_BYTES * capacity})
-        )
-    )"""
+
+    def cut(texts: pa.Array) -> pa.ListArray:
+        ids, bounds = encoder.value.encode(texts, end_id)
+        starts = [at for start, end in pairwise(bounds) for at in range(start, end, capacity)]
+        pieces = binary_rows(ids, [*starts, len(ids)])
+        return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), pieces)
+
+    in_last = f"length(element_at(pieces, -1)) DIV {_ID_BYTES}"
     return (
-        docs.select("doc_id", ids.alias("ids"))
-        .withColumn("doc_tokens", F.expr(f"length(ids) DIV {_ID_BYTES}"))
-        .select("doc_id", F.inline(F.expr(pieces)))
+        docs.select("doc_id", map_slices(cut, "array<binary>", text_bytes()).alias("pieces"))
+        .withColumn("doc_tokens", F.expr(f"(size(pieces) - 1L) * {capacity} + {in_last}"))
+        .select("doc_id", "doc_tokens", F.posexplode_outer("pieces").alias("number", "token_ids"))
+        .selectExpr(
+            "doc_id",
+            f"number * {capacity}L AS start",
+            f"length(token_ids) DIV {_ID_BYTES} AS length",
+            "doc_tokens",
+            "token_ids",
+        )
     )
 
 
@@ -97,8 +103,9 @@ def assemble_sequences(
         pieces.alias("pieces"), F.sum("length").alias("n_tokens")
     )
     content = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    n_pad_bytes = F.expr(f"int(if(bit_count(n_tokens) = 1, 0, {capacity} - n_tokens)) * {_ID_BYTES}")
-    padding = F.substring(F.lit(pad_id.to_bytes(_ID_BYTES, "little") * capacity), 1, n_pad_bytes)
+    n_pads = F.expr(f"int(if(bit_count(n_tokens) = 1, 0, {capacity} - n_tokens))")
+    only_pads = F.lit(pad_id.to_bytes(_ID_BYTES, "little") * capacity)
+    padding = F.substring(only_pads, 1, n_pads * _ID_BYTES)
     return sequences.select(
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
