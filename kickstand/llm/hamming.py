@@ -32,7 +32,8 @@ def spanning_links(
         raise ValueError(f"max_distance must be between 0 and {N_BITS - 1}")
     spark = fingerprints.sparkSession
     ship_package(spark)
-    distinct, n_distinct = materialize_counted(fingerprints.select("fingerprint").dropna().distinct())
+    values = fingerprints.select("fingerprint").dropna()
+    distinct, n_distinct = materialize_counted(values.distinct())
     n_parts = n_parts or pigeonhole.cheapest_part_count(n_distinct, max_distance)
     # The planner holds a few tables of 2**16 entries, whatever the number of fingerprints.
     planner = spark.sparkContext.broadcast(_plan(distinct, n_distinct, n_parts, max_distance))
@@ -87,12 +88,13 @@ def _list_entries(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for buckets, owners, is_probe in planner.value.entries(_unsigned(batch["fingerprint"])):
-            columns = [buckets.view(np.int64), owners.view(np.int64), np.full(len(owners), is_probe)]
+            flags = np.full(len(owners), is_probe)
+            columns = [buckets.view(np.int64), owners.view(np.int64), flags]
             yield pa.record_batch(columns, ["bucket", "fingerprint", "is_probe"])
 
 
 def _tiles(entries: DataFrame, side: int) -> DataFrame:
-    """``(probes, members)`` lists in which each probe of a bucket meets each of its members once."""
+    """``(probes, members)`` lists in which each probe of a bucket meets each member once."""
     grids = entries.groupBy("bucket").agg(
         F.expr(f"greatest(1, ceil(count_if(is_probe) / {side})) AS n_rows"),
         F.expr(f"greatest(1, ceil(count_if(NOT is_probe) / {side})) AS n_columns"),

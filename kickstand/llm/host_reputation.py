@@ -2,7 +2,8 @@
 
 Most hosts have few labelled pages or none. So a host's share of good pages gets a beta prior around
 that of its registered domain, the domain's around its suffix's, and the suffix's around the whole
-crawl's. How much siblings differ is estimated from the data, at each level, by the method of moments.
+crawl's. How much siblings differ is estimated from the data, at each level, by the method of
+moments.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ def judge_urls(
     """Add the ``host``, ``path``, fitting ``rule`` and ``verdict`` of each page's ``url``.
 
     The longest rule decides. Without one, a page is blocked if its host's share of good pages lies,
-    with ``confidence``, below ``min_good_share``. The figures of ``host_reputations`` are added too.
-    A null url, or one without ``://``, has an empty host and path and is judged as that host.
+    with ``confidence``, below ``min_good_share``. The figures of ``host_reputations`` are added
+    too. A null url, or one without ``://``, has an empty host and path and is judged as that host.
     """
     host, path = F.col("host"), F.col("path")
     parsed = pages.select(
@@ -72,8 +73,9 @@ def host_reputations(
     """``(site, n_labelled, reputation, upper_bound)`` for each distinct bare host in ``site``.
 
     ``outcomes`` has ``(url, is_good)`` for labelled pages. Repeated rows count each time, and null
-    outcomes not at all. ``reputation`` is the posterior mean share of good pages, and ``upper_bound``
-    its quantile at ``confidence``. Without any outcomes, the mean is one half and the bound near 1.
+    outcomes not at all. ``reputation`` is the posterior mean share of good pages, and
+    ``upper_bound`` its quantile at ``confidence``. Without any outcomes, the mean is one half and
+    the bound near 1.
     """
     suffix, domain = urls.suffix_and_domain(F.col("site"), compound_suffixes)
     ancestors = {"suffix": suffix, "domain": domain}

@@ -1,4 +1,4 @@
-"""Score documents with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
+"""Score documents with n-grams smoothed by deleted interpolation (Jelinek and Mercer, 1980).
 
 A token's probability is a weighted mean of a uniform distribution and the maximum-likelihood
 estimates of each n-gram length. A context that was seen often deserves more trust than one seen
@@ -142,7 +142,7 @@ def _learn_weights(cells: pa.Table, order: int) -> np.ndarray:
 
 
 def fit_mixture(estimates: np.ndarray, n_tokens: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The most likely weights for the columns of ``estimates``, whose rows occur ``n_tokens`` times."""
+    """The most likely weights for the columns of ``estimates``. Rows occur ``n_tokens`` times."""
     weights = np.full(len(prior), 1 / len(prior))
     while True:
         explained = weights * ((n_tokens / (estimates @ weights)) @ estimates)

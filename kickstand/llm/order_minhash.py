@@ -82,7 +82,8 @@ class OrderMinHash:
             hashes = self.multipliers[:, None] * keys[start : start + _KMERS_PER_STEP]
             for _ in range(min(self.tuple_length, hashes.shape[1])):
                 at = hashes.argmin(axis=1)
-                leaders.append(hashes[functions, at].astype(np.uint64) << 32 | positions[start + at])
+                least = hashes[functions, at].astype(np.uint64)
+                leaders.append(least << 32 | positions[start + at])
                 hashes[functions, at] = 0xFFFFFFFF
         return np.sort(np.stack(leaders, axis=1))[:, : self.tuple_length] & _LOW_HALF
 

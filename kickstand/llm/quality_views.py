@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import string
 import zlib
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ _METADATA_BUCKETS = 256
 _STORED_TYPE = np.dtype("<f2")
 
 # Kinds of bytes. All other ASCII characters are one more kind, and all other bytes another.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'\"-()")
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".,;:'\"-()")
 _N_KINDS = len(_KINDS) + 2
 _KIND_OF_BYTE = bytes(
     next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS) + (byte > 0x7F))

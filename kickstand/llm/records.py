@@ -44,7 +44,8 @@ _ENTRIES = pa.schema(
     {"shard": pa.string()} | dict.fromkeys(("record", "start", "offset", "size"), pa.int64())
 )
 _RECORDS = pa.schema(
-    dict.fromkeys(("record", "doc_id", "start", "n_tokens"), pa.int64()) | {"token_ids": pa.binary()}
+    dict.fromkeys(("record", "doc_id", "start", "n_tokens"), pa.int64())
+    | {"token_ids": pa.binary()}
 )
 
 Document = tuple[int | None, np.ndarray]
@@ -220,7 +221,8 @@ def _fetch(uri: str, entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     def records() -> Iterator[tuple[int, int, Document]]:
         for entry in _rows(entries):
-            content = open_shard(f"{entry['shard']}.records").read_at(entry["size"], entry["offset"])
+            shard = open_shard(f"{entry['shard']}.records")
+            content = shard.read_at(entry["size"], entry["offset"])
             yield entry["record"], entry["start"], read_frame(io.BytesIO(content))
 
     return _record_batches(records())

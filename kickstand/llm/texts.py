@@ -39,7 +39,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def map_slices(compute: Callable[[pa.Array], pa.Array], kind: str, texts: Column) -> Column:
-    """Apply a vectorized function to non-null binary ``texts``. It returns the SQL type ``kind``."""
+    """Apply a vectorized function with results of SQL type ``kind`` to non-null binary texts."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

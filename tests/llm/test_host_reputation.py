@@ -15,7 +15,9 @@ from tests.llm.corpus import with_clashes
 
 def outcomes(spark, counts):
     rows = [
-        (f"https://{host}/{n}", n < good) for host, (good, total) in counts.items() for n in range(total)
+        (f"https://{host}/{n}", n < good)
+        for host, (good, total) in counts.items()
+        for n in range(total)
     ]
     return frame(spark, "url string, is_good boolean", [*rows, ("http://a.test/", None)])
 

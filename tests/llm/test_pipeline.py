@@ -7,7 +7,15 @@ import pytest
 import corpus_pipeline
 from kickstand.storage.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, noise, prose, symbol_junk, with_clashes, write_corpus
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    noise,
+    prose,
+    symbol_junk,
+    with_clashes,
+    write_corpus,
+)
 
 CLEAN = [(100 + n, prose(10 + 2 * n, 100 + 40 * n)) for n in range(40)]
 JUNK = [(200 + n, symbol_junk(n)) for n in range(20)]
@@ -30,7 +38,8 @@ def test_each_stage_keeps_the_right_rows_unchanged(spark, tmp_path):
     for (_, stage), expected in zip(filters, survivors, strict=True):
         kept = materialize(stage(spark, docs, source))
         assert kept.dtypes == docs.dtypes
-        assert_same_rows(kept.select("doc_id", "text", "kept"), [(*row, "mine") for row in expected])
+        unchanged = [(*row, "mine") for row in expected]
+        assert_same_rows(kept.select("doc_id", "text", "kept"), unchanged)
         docs = kept
     first_pieces = pack(spark, docs, source).where("start = 0")
     assert_same_rows(first_pieces.select("doc_id"), docs.select("doc_id"))

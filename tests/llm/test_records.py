@@ -43,8 +43,8 @@ def test_a_frame_has_the_documented_layout():
 def test_every_flipped_bit_and_every_cut_is_noticed():
     intact = frame(5, np.arange(6))
     for at in range(len(intact)):
-        flips = (intact[:at] + bytes([intact[at] ^ 1 << bit]) + intact[at + 1 :] for bit in range(8))
-        for damaged in (intact[:at], *flips):
+        head, tail = intact[:at], intact[at + 1 :]
+        for damaged in (head, *(head + bytes([intact[at] ^ 1 << bit]) + tail for bit in range(8))):
             with pytest.raises(CorruptRecordError):
                 read_frame(io.BytesIO(damaged))
 
@@ -64,7 +64,9 @@ def test_odd_rows_come_back_in_id_order_with_their_running_start(spark, folder):
 
 
 def test_a_shuffled_read_is_a_repeatable_permutation(spark, folder):
-    first, again, other = (records.read_shuffled(spark, str(folder), n).collect() for n in (1, 1, 2))
+    first, again, other = (
+        records.read_shuffled(spark, str(folder), seed).collect() for seed in (1, 1, 2)
+    )
     in_order = sorted(records.read_records(spark, str(folder)).collect())
     assert in_order != first == again != other
     assert sorted(first) == sorted(other) == in_order

@@ -85,7 +85,7 @@ def test_thresholds_are_the_cheapest_valid_ones_and_avoid_crowded_parts():
     assert np.ptp(costs[0][2] - 10 * within_one) < 0.01
     valid = (shares for shares in product(range(5), repeat=4) if sum(shares) == 4)
     cheapest = np.min([sum(cost[n] for cost, n in zip(costs, shares)) for shares in valid], axis=0)
-    assert sum(np.choose(t + 1, cost) for t, cost in zip(thresholds, costs)) == pytest.approx(cheapest)
+    assert sum(map(np.choose, thresholds + 1, costs)) == pytest.approx(cheapest)
     assert ((thresholds + 1).sum(axis=0) == 4).all()
     assert (thresholds[:2, values % 2**32 == 0] == -1).all()
 
