@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kickstand.analytics.stock import midnight_stocks
 from kickstand.models.project import Models
 from kickstand.network import dockless, rebalancing, structure, trucks
 from kickstand.network.routing import Fleet
+from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Store
 
 
@@ -47,14 +49,27 @@ def safe_intraday_rebalancing(
 ) -> DataFrame:
     """Same-day truck routes that keep watch-list stations from running empty or full.
 
-    The days on which a watched station stays unsafe, and the calls that nearby stations cannot
-    serve in full, are reported to the store in ``output_dir``.
+    Stations are taken to begin each day half full. The days on which a watched station stays
+    unsafe, and the calls that go short, are reported to the store in ``output_dir``.
     """
-    models = Models(spark, source_dir).keep("station_balance")
+    return _planned_routes(Models(spark, source_dir), None, output_dir)
+
+
+def truck_routes_from_observed_stock(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """``safe_intraday_rebalancing`` from the stock that each station reported at midnight."""
+    models = Models(spark, source_dir)
+    stocks = materialize(midnight_stocks(models.stage_station_status))
+    return _planned_routes(models, stocks, output_dir)
+
+
+def _planned_routes(models: Models, stocks: DataFrame | None, output_dir: str | None) -> DataFrame:
+    models.keep("station_balance")
     plan = trucks.plan_trucks(
-        models.station_events, models.station_daily_range, models.station_balance, Fleet()
+        models.station_events, models.station_daily_range, models.station_balance, Fleet(), stocks
     )
-    store = Store(spark, output_dir)
+    store = Store(models.spark, output_dir)
     store.report("unsafe_station_days", plan.unsafe_days)
     store.report("short_truck_calls", plan.short_calls)
     return plan.routes

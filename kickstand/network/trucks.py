@@ -1,7 +1,7 @@
 """Same-day truck routes that keep watch-list stations from running empty or full.
 
-Trips do not show how full a station is, so the plan takes every station to begin each day half
-full, and each day's trips as its demand. It is made in four steps:
+The plan takes each day's trips as its demand. A station begins the day with its observed midnight
+stock where that is given, and else half full. The plan is made in four steps:
 
 1. Calls. A watched station calls for a truck in the time slot before the one in which it would
    lose its last bike or its last free dock.
@@ -30,7 +30,6 @@ from kickstand.operators.pooling import serve_from_nearby
 from kickstand.operators.running import up_to_here
 from kickstand.storage.scratch import materialize
 
-_OPENING_STOCK = "capacity div 2"
 _PLACED_DAY = [*STATION_DAY, "lat", "lng"]
 _ERRAND = [*STATION_DAY, "delivers"]
 _HAS_DOCKS = "capacity >= 2"
@@ -55,7 +54,17 @@ def _slots_of_day() -> WindowSpec:
     return Window.partitionBy(STATION_DAY).orderBy("slot")
 
 
-def watched_slots(events: DataFrame, watched: DataFrame, fleet: Fleet) -> DataFrame:
+def _with_opening_stock(days: DataFrame, stocks: DataFrame | None) -> DataFrame:
+    half_full = F.expr("capacity div 2")
+    if stocks is None:
+        return days.withColumn("stock", half_full)
+    stock = F.when(F.isnull("bikes"), half_full).otherwise(F.least("bikes", "capacity"))
+    return days.join(stocks, STATION_DAY, "left").withColumn("stock", stock)
+
+
+def watched_slots(
+    events: DataFrame, watched: DataFrame, stocks: DataFrame | None, fleet: Fleet
+) -> DataFrame:
     """For each slot with events at a watched station, what keeps a bike and a dock there.
 
     ``at_least`` and ``at_most`` bound the net number of bikes brought since the day began.
@@ -63,26 +72,28 @@ def watched_slots(events: DataFrame, watched: DataFrame, fleet: Fleet) -> DataFr
     stations = Lookup(watched, "station_id")
     own_events = stations.attach(events, "station_id").where("capacity IS NOT NULL")
     slots = count_ranges(station_instants(own_events), fleet.slot_minutes)
-    return stations.attach(slots, "station_id").selectExpr(
+    return _with_opening_stock(stations.attach(slots, "station_id"), stocks).selectExpr(
         *_PLACED_DAY,
         "capacity",
         "slice AS slot",
-        f"1 - {_OPENING_STOCK} - least(low, opening) AS at_least",
-        f"capacity - 1 - {_OPENING_STOCK} - greatest(high, opening) AS at_most",
+        "1 - stock - least(low, opening) AS at_least",
+        "capacity - 1 - stock - greatest(high, opening) AS at_most",
     )
 
 
-def partner_days(daily_ranges: DataFrame, unwatched: DataFrame) -> DataFrame:
+def partner_days(
+    daily_ranges: DataFrame, unwatched: DataFrame, stocks: DataFrame | None
+) -> DataFrame:
     """The bikes that a station can ``spare`` all day, and the ``room`` it has for more.
 
     A station that will run empty or full by itself that day, or that nobody uses, is left alone.
     """
     return (
-        daily_ranges.join(unwatched, "station_id")
+        _with_opening_stock(daily_ranges.join(unwatched, "station_id"), stocks)
         .selectExpr(
             *_PLACED_DAY,
-            f"{_OPENING_STOCK} + least(low, 0) - 1 AS spare",
-            f"capacity - 1 - {_OPENING_STOCK} - greatest(high, 0) AS room",
+            "stock + least(low, 0) - 1 AS spare",
+            "capacity - 1 - stock - greatest(high, 0) AS room",
         )
         .where("spare >= 0 AND room >= 0")
     )
@@ -200,9 +211,16 @@ def unsafe_days(tended: DataFrame) -> DataFrame:
 
 
 def plan_trucks(
-    events: DataFrame, daily_ranges: DataFrame, demand: DataFrame, fleet: Fleet
+    events: DataFrame,
+    daily_ranges: DataFrame,
+    demand: DataFrame,
+    fleet: Fleet,
+    stocks: DataFrame | None = None,
 ) -> TruckPlan:
-    """The plan for every loaded day. Stations are watched for a lasting imbalance or a breach."""
+    """The plan for every loaded day. Stations are watched for a lasting imbalance or a breach.
+
+    ``stocks`` has the ``bikes`` with which stations are known to begin some of their days.
+    """
     is_watched = is_on_watchlist() | has_breach()
     can_be_served = F.expr(f"{_HAS_DOCKS} AND {_HAS_POSITION}")
     watched, unwatched = (
@@ -212,7 +230,10 @@ def plan_trucks(
     slots, partners = map_concurrently(
         demand.sparkSession,
         materialize,
-        [watched_slots(events, watched, fleet), partner_days(daily_ranges, unwatched)],
+        [
+            watched_slots(events, watched, stocks, fleet),
+            partner_days(daily_ranges, unwatched, stocks),
+        ],
     )
     unlimited = F.lit(_UNLIMITED)
     wishes = materialize(_calls(tended_slots(slots.where(can_be_served), unlimited, unlimited)))

@@ -43,11 +43,15 @@ def _quarantine(store: Store, table: str, rows: DataFrame, file_name: str) -> Ch
     return append(table, rows.join(known, file_name, "left_anti").select(rows.columns))
 
 
-def store_current_rides(store: Store, trips_raw: DataFrame) -> None:
-    """Start the table from loaded trips, with each ride as it was loaded last."""
+def store_current_rides(store: Store, trips_raw: DataFrame, version: str | None = None) -> None:
+    """Start the table from loaded trips, with each ride as it was loaded last.
+
+    The table notes the ``version`` of the trips that it was started from.
+    """
     store.commit(
         replace(RIDES, _latest_versions(trips_raw, "loaded_at"), _MONTH),
         _quarantine(store, ROWS_WITHOUT_RIDE_ID, _without_ride_id(trips_raw), "source_file"),
+        note=version,
     )
 
 
@@ -78,6 +82,8 @@ def merge_corrections(store: Store, lines: DataFrame) -> DataFrame:
         replace_partitions(RIDES, kept.unionByName(changed.select(kept.columns)), _MONTH, months),
         _quarantine(store, ROWS_WITHOUT_RIDE_ID, _without_ride_id(records), "source_file"),
         _quarantine(store, REJECTED_CORRECTIONS, rejected_lines(lines), "file_name"),
+        note=store.note(RIDES),
     )
+    store.compact(RIDES, ROWS_WITHOUT_RIDE_ID, REJECTED_CORRECTIONS)
     rides = store.read(RIDES).join(outcomes, "ride_id", "left")
     return rides.drop(_MONTH).fillna({"outcome": "unchanged"})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,11 @@ class Input:
     loads: list[str]
     read: Callable[[Sequence[str]], DataFrame]
 
+    @property
+    def version(self) -> str:
+        """A short name for exactly these loads."""
+        return hashlib.sha256(repr(self.loads).encode()).hexdigest()
+
     def read_all(self) -> DataFrame:
         """The rows of all loads."""
         return self.read(self.loads)

@@ -41,6 +41,8 @@ def load_trip_files(store: Store, lines: DataFrame) -> DataFrame:
             append(REJECTED_LINES, rejected_lines(new)),
             append(LOADED_FILES, new.groupBy("file_name").agg(F.count("*").alias("n_lines"))),
         )
+        # The raw trips keep their folders, by which builds tell the loads apart.
+        store.compact(REJECTED_LINES, LOADED_FILES)
     return store.read(RAW_TRIPS)
 
 
@@ -58,4 +60,5 @@ def merge_feed_pulls(store: Store, feed: DataFrame) -> DataFrame:
     history = store.read(CAPACITY_HISTORY, empty=HISTORY_SCHEMA)
     extended = extend_history(history, store.read(MERGED_PULLS, empty=new.schema), new)
     store.commit(replace(CAPACITY_HISTORY, extended), append(MERGED_PULLS, new))
+    store.compact(MERGED_PULLS)
     return store.read(CAPACITY_HISTORY)

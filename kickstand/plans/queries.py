@@ -133,8 +133,9 @@ def upsert_trip_corrections(
 ) -> DataFrame:
     """Merge revised trip files into the current version of each ride, and say what that changed."""
     store = Store(spark, output_dir)
-    if corrections.RIDES not in store:
-        corrections.store_current_rides(store, read_table(spark, source_dir, "trips_raw"))
+    trips = source_input(spark, source_dir, "trips_raw")
+    if store.note(corrections.RIDES) != trips.version:
+        corrections.store_current_rides(store, trips.read_all(), trips.version)
     return corrections.merge_corrections(store, read_table(spark, source_dir, "trip_csv_lines"))
 
 

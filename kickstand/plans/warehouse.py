@@ -78,7 +78,7 @@ class Warehouse:
         models.use(**{table: self.store.read(table) for table in stored})
 
         def update_mart(mart: str) -> None:
-            basis = {name: getattr(inputs, name).loads for name in MARTS[mart]}
+            basis = {name: getattr(inputs, name).version for name in MARTS[mart]}
             if self.store.note(mart) != basis:
                 log.info("building %s", mart)
                 self.store.commit(replace(mart, models[mart]), note=basis)
@@ -96,7 +96,7 @@ class Warehouse:
         rewritten only where they hold an id whose canonical station has changed.
         """
         self._update_summaries(trips)
-        basis = {"trips": trips.loads, "stations": stations.loads}
+        basis = {"trips": trips.loads, "stations": stations.version}
         if self.store.note("fct_trips") == basis:
             return
         days = self.store.read("endpoint_days")
@@ -115,6 +115,7 @@ class Warehouse:
         else:
             change = replace("fct_trips", fact, "trip_date")
         self.store.commit(change, replace(_ALIASES, aliases), note=basis)
+        self.store.compact("fct_trips", *_SUMMARIES)
 
     def update_fact_in_batches(
         self, trips: Input, stations: Input, batch_of: Callable[[str], str]

@@ -188,20 +188,20 @@ class Store:
             rows = rows.unionByName(self.read(table, partitions).subtract(gone))
         return replace_partitions(table, rows, partition_by, partitions)
 
-    def compact(self, table: str, fan_in: int = 16) -> None:
+    def compact(self, *tables: str, fan_in: int = 16) -> None:
         """Merge the folders of a partition once ``fan_in`` of them were compacted equally often.
 
         So a table's folders, and the times a row is copied, grow with the logarithm of its appends.
         """
-        peers = defaultdict(list)
-        for folder in self.folders(table):
-            write, _, partition = folder.partition("/")
-            peers[write.count(_COMPACTED), partition].append(folder)
-        due = defaultdict(list)
-        for (times, partition), folders in peers.items():
+        peers, due = defaultdict(list), defaultdict(list)
+        for table in tables:
+            for folder in self.folders(table):
+                write, _, partition = folder.partition("/")
+                peers[table, write.count(_COMPACTED), partition].append(folder)
+        for (table, times, partition), folders in peers.items():
             if len(folders) >= fan_in:
-                due[times + 1, partition.partition("=")[0] or None] += folders
-        for (times, column), folders in due.items():
+                due[table, times + 1, partition.partition("=")[0] or None] += folders
+        for (table, times, column), folders in due.items():
             rows = self.read_folders(table, folders)
             merged = Change(table, rows, column, superseded_folders=folders, times_compacted=times)
             self.commit(merged, note=self.note(table))

@@ -63,8 +63,7 @@ def start(
         if store.note(job.target) != note:
             with scratch_scope(store.spark):
                 store.commit(*job.changes(store, batch), note=note)
-        for table in (job.target, *job.state):
-            store.compact(table)
+        store.compact(job.target, *job.state)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

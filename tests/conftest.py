@@ -8,14 +8,14 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from kickstand.operators.skew import BROADCAST_LIMIT_SETTING
 from kickstand.session import start_session
 from kickstand.storage.store import Store
 from tests.builders import write_tables
 from tests.messy_network import messy_tables
-from tests.outcomes import Outcome, run_query
+from tests.outcomes import Outcome, run_query, write_and_note_plan
 from tests.settings import changed_settings
 
 
@@ -64,11 +64,13 @@ def started_queries(
         if item.module is request.module and "outcome" in item.fixturenames
     )
     pool = ThreadPoolExecutor(6)
-    for name, source in cases:
-        folders = request.getfixturevalue(source), str(tmp_path_factory.mktemp("store"))
-        cases[name, source] = pool.submit(run_query, spark, name, *folders)
-    yield cases
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+        for name, source in cases:
+            folders = request.getfixturevalue(source), str(tmp_path_factory.mktemp("store"))
+            cases[name, source] = pool.submit(run_query, spark, name, *folders)
+        yield cases
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

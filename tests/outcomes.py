@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Iterable
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from itertools import product
 
 import pytest
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrameWriter, Row, SparkSession
 
 from kickstand.catalog import all_queries
 from kickstand.storage.store import Store
@@ -19,6 +20,9 @@ MESSY, SAMPLE, EMPTY = "messy_dir", "sample_dir", "empty_dir"
 
 expected_for = cache(Expected)
 
+_plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
+_write_parquet = DataFrameWriter.parquet
+
 
 def runs(queries: str | Iterable[str], *sources: str) -> pytest.MarkDecorator:
     """Run a test once for the ``outcome`` of each named query on each source folder."""
@@ -29,7 +33,7 @@ def runs(queries: str | Iterable[str], *sources: str) -> pytest.MarkDecorator:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a query returned and stored."""
+    """What a query returned and stored, and the ``plan`` of its result and of all it wrote."""
 
     name: str
     folder: str
@@ -43,11 +47,18 @@ class Outcome:
         return expected_for(self.folder)
 
 
+def write_and_note_plan(writer: DataFrameWriter, path: str) -> None:
+    """Stands in for ``DataFrameWriter.parquet``, so that a query's earlier steps are seen too."""
+    if (plans := _plans.get()) is not None:
+        plans.append(physical_plan(writer._df))
+    _write_parquet(writer, path)
+
+
 def run_query(spark: SparkSession, name: str, folder: str, output_dir: str) -> Outcome:
-    query = all_queries()[name]
+    query, plans = all_queries()[name], []
+    _plans.set(plans)
     stores_tables = "output_dir" in inspect.signature(query).parameters
     result = query(spark, folder, *([output_dir] if stores_tables else []))
     rows = result.collect()
-    return Outcome(
-        name, folder, result.dtypes, rows, physical_plan(result), Store(spark, output_dir)
-    )
+    plan = "\n".join([*plans, physical_plan(result)])
+    return Outcome(name, folder, result.dtypes, rows, plan, Store(spark, output_dir))

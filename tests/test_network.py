@@ -15,7 +15,7 @@ from kickstand.network import queries
 from kickstand.network.routing import Fleet, truck_routes
 from kickstand.storage.store import Store
 from tests import brute_force
-from tests.builders import ALDER, NOWHERE, Place, listing, trip, write_tables
+from tests.builders import ALDER, NOWHERE, Place, listing, reading, trip, write_tables
 from tests.compare import Expected, assert_same_rows
 from tests.outcomes import EMPTY, MESSY, SAMPLE, runs
 
@@ -184,6 +184,19 @@ def test_short_calls_are_replanned_and_hopeless_stations_are_named(spark, store,
     assert ("2", date(2025, 5, 5)) not in station_days_in_trouble(Expected(source), legs)
 
 
+def test_observed_stock_decides_who_needs_and_who_can_give_bikes(spark, tmp_path):
+    bare, unread = Place("2", "Bare").north(100), Place("3", "Unread").north(900)
+    trips = [trip(ALDER, NOWHERE)] * 3 + [trip(bare, bare), trip(unread, unread)]
+    source = write_tables(
+        tmp_path,
+        trips_raw=trips,
+        station_info=[listing(place, 10) for place in (ALDER, bare, unread)],
+        station_status=[reading(key, "2025-05-04 23:00", 2, 8) for key in ("1.10", "2")],
+    )
+    legs = queries.truck_routes_from_observed_stock(spark, source)
+    assert_same_rows(legs.select("donor_id", "recipient_id", "bikes"), [("3", "1.10", 2)])
+
+
 def test_a_route_ends_only_where_its_next_load_would_not_fit(spark):
     rng, place = random.Random(2), "struct<station_id: string, lat: double, lng: double>"
     distances = {f"r{n:02d}": rng.choice((0, 0, 400, 2000)) for n in range(90)}

@@ -127,6 +127,15 @@ def test_builds_and_backfills_see_rows_that_the_source_has_gained(spark, store,
     assert n_loaded_trips() == 12
 
 
+def test_corrections_are_merged_into_the_rides_that_the_source_has_now(spark, store, tmp_path):
+    first = trip(ride_id="a")
+    fix = csv_file("fix.csv", [first | {"member_casual": "casual"}])
+    for trips in ([first], [first, trip(ride_id="b")]):
+        source = write_tables(tmp_path / "raw", trips_raw=trips, trip_csv_lines=fix)
+        rides = queries.upsert_trip_corrections(spark, source, store.root)
+    assert_same_rows(rides.select("ride_id", "outcome"), [("a", "updated"), ("b", "unchanged")])
+
+
 def test_a_new_source_file_leaves_the_stored_trips_untouched(spark, store, tmp_path):
     source = tmp_path / "raw tables"
     for name in ("station_info", "borough_boundaries"):
