@@ -56,7 +56,7 @@ def suffix_and_domain(host: Column, compound_suffixes: Collection[str]) -> tuple
     for n in sorted({suffix.count(".") + 1 for suffix in compound_suffixes}):
         listed = [suffix for suffix in compound_suffixes if suffix.count(".") + 1 == n]
         depth = F.when(last_labels(n).isin(listed), n).otherwise(depth)
-    is_address = host.rlike(r"^(\[.*\]|[\d.]+)\z")
+    is_address = host.rlike(r"(\]|(^|\.)\d+)\z")
     return (
         F.when(is_address, "").otherwise(last_labels(depth)),
         F.when(is_address, host).otherwise(last_labels(depth + 1)),

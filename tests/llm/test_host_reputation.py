@@ -36,6 +36,7 @@ def test_hosts_are_placed_under_their_domain_and_suffix(spark):
         ("me:x@www.shop.test.:8080", "test", "shop.test"),
         ("10.0.0.1:80", "", "10.0.0.1"),
         ("[::1]", "", "[::1]"),
+        ("0x7f.0.1", "", "0x7f.0.1"),
         ("localhost", "localhost", "localhost"),
         ("", "", ""),
     ]
