@@ -9,7 +9,7 @@ import pyarrow as pa
 from numpy.typing import DTypeLike
 
 # Tasks work on this much text at a time, which bounds their temporary arrays.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def flat_values(column: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
@@ -31,12 +31,16 @@ def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 
 def slice_ranges(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of rows whose ``sizes`` fit ``limit``. A larger row is a run of its own."""
+    """Consecutive runs of rows whose ``sizes`` fit ``limit``. A larger row is a run of its own.
+
+    After each run Arrow hands back the memory it has freed, which a worker would otherwise keep.
+    """
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

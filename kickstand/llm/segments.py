@@ -22,7 +22,7 @@ SEPARABLE_PATTERNS = (BYTE_LEVEL_PATTERN, WORD_END_PATTERN)
 
 ID_LISTS = pa.list_(pa.int32())
 
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 32 << 20
 # The first bytes of the UTF-8 sequences among which there is white space.
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _IS_VISIBLE = bytes(byte > 0x20 and byte not in _WHITE_SPACE_LEADS for byte in range(256))

@@ -95,7 +95,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, *carried: C
     fingerprint = map_texts(partial(simhash, shingle_words=shingle_words), "long", text_bytes())
     members = materialize(docs.select("doc_id", fingerprint.alias("fingerprint"), *carried))
     links = spanning_links(members, max_distance).selectExpr("string(src)", "string(dst)")
-    groups = connected_components(links).selectExpr("bigint(node)", "bigint(component)")
+    # Written first, or each task would hold one Python worker for the links and one for the groups.
+    groups = connected_components(materialize(links)).selectExpr("bigint(node)", "bigint(component)")
     return (
         Lookup(groups, "node")
         .attach(members, "fingerprint")
