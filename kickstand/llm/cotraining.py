@@ -137,9 +137,13 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, settings: CoTraining)
     return by_document.attach(features, "doc_id").drop("doc_id")
 
 
+def _is_drawn(rate: Column) -> Column:
+    return F.col("draw") <= rate * 2.0**63
+
+
 def _sample(features: DataFrame, rate: Column, limit: int) -> pa.Table:
     """The distinct texts whose hash falls within ``rate``, and no more than ``limit`` of them."""
-    drawn = features.where(F.col("draw") <= rate * 2.0**63)
+    drawn = features.where(_is_drawn(rate))
     example = F.min(F.struct("label", "metadata", "content")).alias("example")
     distinct = drawn.groupBy("draw").agg(example)
     return distinct.orderBy("draw").limit(limit).select("example.*").toArrow()
@@ -169,8 +173,9 @@ def _pseudo_labels(
     ).first()
 
     def draw(view: str) -> pa.Table:
-        rates = [quota / max(1, n_offered) for quota, n_offered in zip(quotas, on_offer[view])]
-        offered = scored.withColumn("label", lessons[view])
+        rates = [quota / n if n else 0.0 for quota, n in zip(quotas, on_offer[view])]
+        # This filter reaches the scan, so only documents that could be drawn are scored again.
+        offered = scored.where(_is_drawn(F.lit(max(rates)))).withColumn("label", lessons[view])
         return _sample(offered, F.get(F.lit(rates), "label"), round(sum(quotas)))
 
     return {view: draw(view) for view in lessons}
