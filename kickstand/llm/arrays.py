@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
+from numpy.typing import ArrayLike, DTypeLike
 
 # Tasks work on this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 2 << 20
@@ -23,7 +23,7 @@ def flat_values(column: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarr
     return values, (bounds - bounds[0]) // values.itemsize
 
 
-def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+def binary_rows(values: np.ndarray, bounds: ArrayLike) -> pa.BinaryArray:
     """A binary column with the ``values`` between consecutive ``bounds`` as its rows."""
     offsets = pa.array(np.asarray(bounds, np.int64) * values.itemsize).cast(pa.int32())
     buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]

@@ -1,4 +1,4 @@
-"""A quality classifier that also learns from unlabelled text, by co-training (Blum and Mitchell, 1998).
+"""A quality classifier by co-training (Blum and Mitchell, 1998), which uses unlabelled text too.
 
 One classifier reads a document's content and another its page metadata. In each exchange both score
 every unlabelled document, and what one is sure of becomes training data for the other. Only true
@@ -38,9 +38,9 @@ class CoTraining:
 
     The classifiers are fitted on bounded samples, drawn by a hash of the text so that copies count
     once: at most ``max_labelled`` labelled documents, and for each view at most
-    ``pseudo_labels_per_exchange`` more pseudo-labelled ones with every exchange. These are drawn anew
-    each time, from all documents that one view scores with ``confidence`` unless the other is as sure
-    of the opposite, in the class proportions of the true labels.
+    ``pseudo_labels_per_exchange`` more pseudo-labelled ones with every exchange. These are drawn
+    anew each time, from all documents that one view scores with ``confidence`` unless the other is
+    as sure of the opposite, in the class proportions of the true labels.
     """
 
     metadata_columns: Sequence[str] = ("source", "lang")
@@ -120,7 +120,8 @@ def with_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -
                 yield model.scores(pa.array(content), metadata[rows])
 
     ship_package(docs.sparkSession)
-    scored = with_fields(docs, scores(text_bytes(), views.metadata_features(model.metadata_columns)))
+    metadata = views.metadata_features(model.metadata_columns)
+    scored = with_fields(docs, scores(text_bytes(), metadata))
     return scored.withColumn("kept", F.col("score") >= min_score)
 
 
@@ -174,7 +175,7 @@ def _pseudo_labels(
 
     def draw(view: str) -> pa.Table:
         rates = [quota / n if n else 0.0 for quota, n in zip(quotas, on_offer[view])]
-        # This filter reaches the scan, so only documents that could be drawn are scored again.
+        # Spark applies this filter first, so only documents that could be drawn are scored again.
         offered = scored.where(_is_drawn(F.lit(max(rates)))).withColumn("label", lessons[view])
         return _sample(offered, F.get(F.lit(rates), "label"), round(sum(quotas)))
 

@@ -96,9 +96,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, *carried: C
     members = materialize(docs.select("doc_id", fingerprint.alias("fingerprint"), *carried))
     links = spanning_links(members, max_distance).selectExpr("string(src)", "string(dst)")
     # Written first, or each task would hold one Python worker for the links and one for the groups.
-    groups = connected_components(materialize(links)).selectExpr("bigint(node)", "bigint(component)")
+    groups = connected_components(materialize(links))
     return (
-        Lookup(groups, "node")
+        Lookup(groups.selectExpr("bigint(node)", "bigint(component)"), "node")
         .attach(members, "fingerprint")
         .select(*members.columns, F.coalesce("component", "fingerprint").alias("group"))
     )
