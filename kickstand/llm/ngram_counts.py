@@ -3,7 +3,8 @@
 Joining one row per token with tables of counts would shuffle many times the corpus, and send every
 "the" to one task. Instead documents are gathered into blocks of a few megabytes. A block sends each
 of its distinct n-grams once, with its own count, to the shard that owns that range of hashes. The
-shard adds up what it got and answers in the order in which it was asked, so answers are bare counts.
+shard adds up what it got and answers in the order in which it was asked, so answers are bare
+counts.
 
 N-grams are told apart by 64-bit hashes.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from kickstand.llm.arrays import SLICE_BYTES, binary_rows, bounds_of, flat_values, scramble
+from kickstand.llm.arrays import binary_rows, bounds_of, flat_values, scramble
 from kickstand.llm.texts import text_bytes, text_slices
 from kickstand.operators.columns import union_all
 from kickstand.shipping import ship_package
@@ -43,7 +44,9 @@ class Role(IntEnum):
 _START = np.uint64(xxh64_intdigest(b" start"))
 _END = np.uint64(xxh64_intdigest(b" end"))
 
-_TOKENS_PER_SHARD = 1_000_000
+_BLOCK_BYTES = 8 << 20
+# A larger shard would strain a worker's memory, and smaller ones would only make more messages.
+_MIN_SHARD_TOKENS, _MAX_SHARD_TOKENS = 500_000, 2_000_000
 _SHARDS_PER_TASK = 4
 _LARGE_COUNT = 255
 # Rows take megabytes, so Parquet must check its sizes after each one.
@@ -55,6 +58,8 @@ _WIDE_ROWS = {
     "parquet.block.size": str(16 << 20),
 }
 
+# A block's number has the task that made it in its upper half, and a serial in its lower.
+_SERIAL = f"(block & {2**32 - 1})"
 _BLOCKS = """
     block long, role long, n_tokens long,
     doc_ids array<long>, lengths binary, words binary, codes binary
@@ -105,15 +110,20 @@ class NgramCounts:
             for role in Role
         }
         self._blocks, totals = materialize_measured(
-            texts.mapInArrow(_gather_blocks, _BLOCKS), _WIDE_ROWS, **sums
+            texts.mapInArrow(_gather_blocks, _BLOCKS),
+            _WIDE_ROWS,
+            blocks_per_task=F.expr(f"zeroifnull(max({_SERIAL})) + 1"),
+            **sums,
         )
         self.n_docs = {role: totals[f"docs_{role.name}"] for role in Role}
         self.n_tokens = {role: totals[f"tokens_{role.name}"] for role in Role}
 
-        n_shards = max(
-            _SHARDS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")),
-            math.ceil(sum(self.n_tokens.values()) / _TOKENS_PER_SHARD),
-        )
+        self._n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._turn = F.expr(f"(block >> 32) * {totals['blocks_per_task']} + {_SERIAL}")
+
+        n_tokens = max(1, sum(self.n_tokens.values()))
+        even_share = n_tokens / (_SHARDS_PER_TASK * self._n_tasks)
+        n_shards = math.ceil(n_tokens / np.clip(even_share, _MIN_SHARD_TOKENS, _MAX_SHARD_TOKENS))
         # One length at a time, so that the disks hold the questions of only one.
         with shuffles_released(spark):
             answers, measures = zip(*(self._answers_for(n + 1, n_shards) for n in range(order)))
@@ -131,13 +141,21 @@ class NgramCounts:
         With ``tuning``, only the tuning documents are visited, and only retained ones counted.
         """
 
-        def visit(row: pa.Table, answers: pa.Table) -> pa.Table:
-            block = Block(row)
-            return compute(block, _counts_by_token(block, answers))
+        def visit(rows: pa.Table) -> pa.Table:
+            is_answer = rows["shard"].is_valid()
+            block = Block(rows.filter(pc.invert(is_answer)))
+            return compute(block, _counts_by_token(block, rows.filter(is_answer)))
 
         blocks = self._blocks.where(f"role = {Role.TUNING:d}") if tuning else self._blocks
         answers = self._answers.where(F.col("retained_only") == tuning)
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(visit, schema)
+        # Blocks are few and large, so they are dealt out in turn: a hash would pile some up.
+        return (
+            blocks.unionByName(answers, allowMissingColumns=True)
+            .withColumn("task", (self._turn % self._n_tasks).cast("int"))
+            .repartitionById(self._n_tasks, "task")
+            .groupBy("task", "block")
+            .applyInArrow(visit, schema)
+        )
 
     def _answers_for(self, n: int, n_shards: int) -> tuple[DataFrame, dict]:
         def answer(questions: pa.Table) -> pa.Table:
@@ -158,7 +176,7 @@ def _gather_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 if not len(docs):
                     continue
                 held = sum(part.nbytes for part in waiting.get(role, ()))
-                if held and held + docs.nbytes > SLICE_BYTES:
+                if held and held + docs.nbytes > _BLOCK_BYTES:
                     yield _block_row(next(numbers), role, pa.concat_batches(waiting.pop(role)))
                 waiting.setdefault(role, []).append(docs)
     for role, parts in waiting.items():
