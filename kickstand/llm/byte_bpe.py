@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from kickstand.llm.arrays import SLICE_BYTES, binary_rows, bounds_of, flat_values, slice_ranges
 from kickstand.llm.segments import BYTE_LEVEL_PATTERN, ID_LISTS, SEPARABLE_PATTERNS, SegmentMemo
 from kickstand.llm.texts import map_slices, text_bytes, with_fields
+from kickstand.llm.unicode_tables import NEVER_ASSIGNED, unknown_to_tiktoken
 from kickstand.shipping import ship_package
 
 _REMEMBERED_PAIRS = 1 << 18
@@ -94,17 +95,24 @@ class Backtracker:
 class ByteBpe:
     """A vocabulary of ranked byte strings, with the pattern that splits text before merging.
 
-    Letters and digits are those of the Unicode version of the installed ``regex`` package.
+    The pattern takes the characters in ``unassigned`` for neither letters nor digits. By default
+    they are those that are newer than tiktoken's Unicode tables, so that both split any text alike.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = BYTE_LEVEL_PATTERN) -> None:
+    def __init__(
+        self,
+        ranks: Mapping[bytes, int],
+        pattern: str = BYTE_LEVEL_PATTERN,
+        unassigned: str | None = None,
+    ) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
+        self._unassigned = unknown_to_tiktoken() if unassigned is None else unassigned
 
     def __reduce__(self) -> tuple:
-        return ByteBpe, (self._ranks, self._pattern.pattern)
+        return ByteBpe, (self._ranks, self._pattern.pattern, self._unassigned)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each of the binary ``texts``."""
@@ -135,11 +143,19 @@ class ByteBpe:
         by_rank = {rank: token for token, rank in self._ranks.items()}
         return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
+    @cached_property
+    def _stand_ins(self) -> dict[int, str]:
+        return dict.fromkeys(map(ord, self._unassigned), NEVER_ASSIGNED)
+
+    def _split(self, text: str) -> Iterator[str]:
+        visible = text if text.isascii() else text.translate(self._stand_ins)
+        return (text[match.start() : match.end()] for match in self._pattern.finditer(visible))
+
     def _encode_each(self, texts: list[bytes]) -> pa.ListArray:
         ids, bounds = [], [0]
         for text in texts:
-            for match in self._pattern.finditer(text.decode(errors="surrogateescape")):
-                piece = match[0].encode(errors="surrogateescape").decode("latin-1")
+            for match in self._split(text.decode(errors="surrogateescape")):
+                piece = match.encode(errors="surrogateescape").decode("latin-1")
                 ids += self._backtracker.encode(piece)
             bounds.append(len(ids))
         return pa.ListArray.from_arrays(bounds, pa.array(ids, ID_LISTS.value_type))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 from functools import cache
 
@@ -43,6 +44,23 @@ def test_any_text_is_encoded_as_by_merging_and_restored(texts):
     assert vocabulary.decode(ids).to_pylist() == content
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_of_the_planes_in_use_is_split_as_by_tiktoken(plane):
+    vocabulary, merge = production()
+    points = range(plane << 16, (plane + 1) << 16)
+    # The ending stays one token after a letter or digit, and loses its apostrophe to anything else.
+    texts = [f"{chr(point)}'s" for point in points if not 0xD800 <= point < 0xE000]
+    ids = vocabulary.encode(pa.array(texts, pa.binary())).to_pylist()
+    assert [text for text, found in zip(texts, ids) if found != merge(text)] == []
+
+
+def test_workers_take_the_same_characters_to_be_unassigned():
+    vocabulary = byte_bpe.ByteBpe(SINGLE_BYTES | {b"'s": 256}, unassigned="é")
+    received = pickle.loads(pickle.dumps(vocabulary))
+    ids = received.encode(pa.array(["é's", "è's"], pa.binary()))
+    assert ids.to_pylist() == [[*"é's".encode()], [*"è".encode(), 256]]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_with_tokens_that_no_merge_reaches(seed):
     rng = random.Random(seed)
