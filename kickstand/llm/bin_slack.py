@@ -17,6 +17,58 @@ class Filling(NamedTuple):
     copies: dict[int, int]
     n_windows: int
 
+    @property
+    def size(self) -> int:
+        """How much of each window is used."""
+        return _total(self.copies)
+
+
+class Plan(NamedTuple):
+    """The ``parts`` into which pieces of some lengths are cut, and the windows for the outcome."""
+
+    parts: dict[int, list[int]]
+    histogram: dict[int, int]
+    fillings: list[Filling]
+
+
+def plan_windows(histogram: Mapping[int, int], capacity: int, max_padding: float) -> Plan:
+    """A plan that leaves at most the share ``max_padding`` of its windows empty, plus one window.
+
+    Some histograms have no such plan, such as one whose lengths all exceed half a window. Only then
+    is the longest length of each loose window cut in two, and all windows are planned anew. This
+    ends, since pieces of length 1 fill any window.
+    """
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must be between 0 and 1")
+    least_size = max(1, capacity - int(max_padding * capacity))
+    most_windows = -(-_total(histogram) // least_size)
+    parts = {length: [length] for length in histogram}
+    while True:
+        counts: Counter[int] = Counter()
+        for length, count in histogram.items():
+            for part in parts[length]:
+                counts[part] += count
+        fillings = list(plan_fillings(counts, capacity))
+        if sum(filling.n_windows for filling in fillings) <= most_windows:
+            cut = {length: own for length, own in parts.items() if len(own) > 1}
+            return Plan(cut, counts, fillings)
+        awkward = {max(filling.copies) for filling in fillings if filling.size < least_size} - {1}
+        halves = {length: _in_two(length, capacity) for length in awkward}
+        for length, own in parts.items():
+            parts[length] = [half for part in own for half in halves.get(part, [part])]
+
+
+def _total(counts: Mapping[int, int]) -> int:
+    return sum(length * count for length, count in counts.items())
+
+
+def _in_two(length: int, capacity: int) -> list[int]:
+    """Cut off a half, a quarter or an eighth of a window, and so on: such parts fit each other."""
+    head = capacity
+    while head >= length:
+        head //= 2
+    return [head, length - head]
+
 
 def plan_fillings(histogram: Mapping[int, int], capacity: int) -> Iterator[Filling]:
     """Fillings that use up exactly the pieces of ``histogram``, a count for each length.

@@ -1,25 +1,26 @@
 """Pack tokenized documents into training sequences with as little padding as possible.
 
-Only a document that is longer than a sequence is cut. The plan is made from the histogram of piece
-lengths, which has at most ``capacity`` entries, and each piece finds its place in that plan by its
-rank among the pieces of its length.
+A document is cut only if it is longer than a sequence, or if whole documents would leave too much
+padding. The plan is made from the histogram of piece lengths, which has at most ``capacity``
+entries, and each piece finds its place in that plan by its rank among the pieces of its length.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.llm.arrays import binary_rows
-from kickstand.llm.bin_slack import Filling, plan_fillings
-from kickstand.llm.texts import map_slices, text_bytes
+from kickstand.llm.bin_slack import Filling, plan_windows
+from kickstand.llm.texts import columns_except, map_slices, text_bytes
 from kickstand.llm.tokenizer import ID_TYPE, broadcast_encoder
 from kickstand.operators.running import before_here
 from kickstand.storage.scratch import materialize
@@ -65,22 +66,36 @@ def cut_into_pieces(
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Add a ``sequence_id`` and an ``offset`` to ``(doc_id, start, length, ...)`` pieces.
+def place_pieces(
+    pieces: DataFrame,
+    capacity: int = DEFAULT_CAPACITY,
+    max_padding: float = 0.01,
+    columns: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Add a ``sequence_id`` and an ``offset`` to ``(doc_id, start, length, token_ids)`` pieces.
+
+    Sequences are numbered from 0, hold at most ``capacity`` ids and have no gaps. Apart from one
+    sequence's worth, at most the share ``max_padding`` of them is padding. Pieces are cut further
+    where that takes it, and never if it is 1. ``columns``, by default all, are what is returned of
+    each final piece. Nothing else is shuffled.
 
-    Sequences are numbered from 0, hold at most ``capacity`` ids and have no gaps. Pieces of one
-    length are interchangeable, so repeated rows and null ids each get a place of their own. A
-    length that is null or does not fit is an error.
+    Pieces of one length are interchangeable, so repeated rows and null ids each get a place of
+    their own. A length that is null or does not fit is an error.
     """
-    spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"), {"compression": "zstd"})
+    spark, draw = pieces.sparkSession, f"draw_{uuid.uuid4().hex}"
+    returned = F.struct(*(columns or columns_except(pieces, ["sequence_id", "offset"])))
+    drawn = pieces.withColumn(draw, F.xxhash64("doc_id", "start", "token_ids"))
+    stored = materialize(drawn, {"compression": "zstd"})
     # Lengths that cannot be placed count as one, which keeps the histogram within the capacity.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    histogram = dict(pieces.groupBy(length).count().collect())
-    slots = spark.createDataFrame(list(_slots(plan_fillings(histogram, capacity))), _SLOTS)
+    plan = plan_windows(dict(stored.groupBy(length).count().collect()), capacity, max_padding)
+    final = _cut_further(stored, plan.parts).select(
+        returned.alias("piece"), "start", "length", F.col(draw).alias("draw")
+    )
+    slots = spark.createDataFrame(list(_slots(plan.fillings)), _SLOTS)
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return (
-        _ranked_by_length(pieces, histogram)
+        _ranked_by_length(final, plan.histogram)
         .join(F.broadcast(slots), in_slot)
         .selectExpr(
             "piece.*",
@@ -115,6 +130,27 @@ def assemble_sequences(
     )
 
 
+def _cut_further(pieces: DataFrame, parts: Mapping[int, Sequence[int]]) -> DataFrame:
+    """Replace each piece by the ``parts`` of its length, if any. The capacity bounds their list."""
+    if not parts:
+        return pieces
+    rows = [
+        (length, skipped, size)
+        for length, sizes in parts.items()
+        for skipped, size in zip(accumulate(sizes, initial=0), sizes)
+    ]
+    cuts = pieces.sparkSession.createDataFrame(rows, "whole int, skipped int, size int")
+    piece, skipped, size = F.col("piece"), F.zeroifnull("skipped"), F.ifnull("size", "piece.length")
+    ids = F.substring(piece["token_ids"], skipped * _ID_BYTES + 1, size.cast("int") * _ID_BYTES)
+    part = piece.withField("start", piece["start"] + skipped).withField("length", size)
+    return (
+        pieces.select(F.struct("*").alias("piece"))
+        .join(F.broadcast(cuts), piece["length"] == F.col("whole"), "left")
+        .select(part.withField("token_ids", ids).alias("piece"))
+        .select("piece.*")
+    )
+
+
 def _slots(fillings: Iterable[Filling]) -> Iterator[tuple[int, ...]]:
     """For each length of each filling, the ranks that it takes and where the first of them goes."""
     taken: Counter[int] = Counter()
@@ -134,19 +170,18 @@ def _ranked_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame
 
     A length is dealt over lanes in proportion to its share, and each lane is numbered on its own.
     The lanes, which are broadcast, number at most one per length and a few per shuffle partition.
+    ``draw`` covers a piece's tokens, so pieces that share an id are spread too, and a task that is
+    run again gives each of them the same rank.
     """
     spark = pieces.sparkSession
     n_lanes = _LANES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_pieces = sum(histogram.values())
     widths = [(length, math.ceil(n_lanes * n / n_pieces)) for length, n in histogram.items()]
-    dealt = (
-        pieces.select(F.struct("*").alias("piece"), "doc_id", "start", "length")
-        .join(F.broadcast(spark.createDataFrame(widths, "length long, n_lanes long")), "length")
-        .withColumn("lane", F.expr("pmod(xxhash64(doc_id, start), n_lanes)"))
-    )
+    shares = F.broadcast(spark.createDataFrame(widths, "length long, n_lanes long"))
+    dealt = pieces.join(shares, "length").withColumn("lane", F.pmod("draw", "n_lanes"))
     n_ahead = F.sum(F.count("*")).over(before_here(["length"], "lane"))
     lanes = dealt.groupBy("length", "lane").agg(F.zeroifnull(n_ahead).alias("n_ahead"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "start"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw", "start"))
     return dealt.join(F.broadcast(lanes), ["length", "lane"]).select(
         "piece", "length", (F.col("n_ahead") + in_lane - 1).alias("rank")
     )

@@ -78,7 +78,7 @@ def packed_pieces(
     vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
     pieces = packing.cut_into_pieces(docs, vocabulary, PACKING_END_ID)
     digest = F.crc32("token_ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", digest, "doc_tokens"))
+    return packing.place_pieces(pieces, columns=["doc_id", "start", "length", digest, "doc_tokens"])
 
 
 def token_records(

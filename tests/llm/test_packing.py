@@ -12,10 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from kickstand.llm import packing, queries
-from kickstand.llm.bin_slack import fullest_multiset, plan_fillings
+from kickstand.llm.bin_slack import fullest_multiset, plan_fillings, plan_windows
 from kickstand.llm.inputs import vocabulary_path
 from kickstand.llm.queries import PACKING_VOCABULARY
-from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, plain_ids, with_clashes
 
@@ -32,6 +31,11 @@ def pieces_by_hand(rows, capacity):
             yield key, start, len(piece), len(ids), piece.tobytes()
 
 
+def pieces_of(spark, id_lists):
+    rows = [(key, 0, len(ids), np.array(ids, "<u4").tobytes()) for key, ids in id_lists]
+    return spark.createDataFrame(rows, "doc_id long, start long, length long, token_ids binary")
+
+
 def gapless_sizes(placed):
     sequences = defaultdict(list)
     for piece in sorted(placed, key=lambda piece: piece.offset):
@@ -69,6 +73,52 @@ def test_a_plan_for_trillions_of_pieces_is_short_and_uses_each_once():
     assert used == histogram and len(fillings) < 1024
 
 
+@pytest.mark.parametrize("max_padding", [0, 0.01, 0.2])
+def test_padding_is_bounded_whatever_the_lengths(max_padding):
+    rng = random.Random(3)
+    for _ in range(200):
+        capacity = rng.choice([1, 7, 100, 2048])
+        lengths = rng.choices(range(1, capacity + 1), k=rng.randint(1, 6))
+        histogram = {length: rng.choice([1, 3, 10**9]) for length in lengths}
+        plan, used = plan_windows(histogram, capacity, max_padding), Counter()
+        for copies, n_windows in plan.fillings:
+            used.update({length: count * n_windows for length, count in copies.items()})
+        assert all(sum(parts) == length for length, parts in plan.parts.items())
+        assert used == plan.histogram and total(used) == total(histogram)
+        n_windows = sum(filling.n_windows for filling in plan.fillings)
+        assert (n_windows - 1) * capacity * (1 - max_padding) < total(histogram)
+
+
+def test_only_lengths_that_fit_no_others_are_cut():
+    assert plan_windows({1100: 500, 948: 500}, 2048, 0.01).parts == {}
+    assert plan_windows({1100: 500, 2000: 9, 48: 9}, 2048, 0.01).parts == {1100: [1024, 76]}
+    assert plan_windows({1100: 500}, 2048, 1).parts == {}
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_documents_of_just_over_half_a_sequence_are_cut_and_lose_no_token(spark):
+    id_lists = {key: list(range(100 * key, 100 * key + 35 + key % 2)) for key in range(200)}
+    id_lists[200] = list(range(64))
+    pieces = with_clashes(pieces_of(spark, id_lists.items()), "piece size skipped whole draw")
+    found = packing.place_pieces(pieces, capacity=64).collect()
+    restored = defaultdict(list)
+    for piece in sorted(found):
+        assert (piece.start, piece.size) == (len(restored[piece.doc_id]), "mine")
+        assert len(piece.token_ids) == 4 * piece.length
+        restored[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+    assert restored == id_lists
+    sizes = list(gapless_sizes(found))
+    assert max(sizes) == 64 and 64 * len(sizes) - sum(sizes) < 64
+
+
+def test_places_do_not_depend_on_the_order_of_pieces_that_share_an_id(spark):
+    id_lists = [(None, [n] * 4) for n in range(40)]
+    forward, backward = (
+        packing.place_pieces(pieces_of(spark, rows), 8) for rows in (id_lists, id_lists[::-1])
+    )
+    assert_same_rows(forward, backward)
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("rows", [ODD_ROWS + [(7, "a copy")] * 300, []], ids=["odd", "empty"])
 def test_odd_rows_are_packed_and_assembled_without_loss(spark, rows):
@@ -96,7 +146,7 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="between 1 and 8"):
-        packing.place_pieces(frame(spark, "doc_id int, start int, length int", [(1, 0, 9)]), 8)
+        packing.place_pieces(pieces_of(spark, [(1, range(9))]), 8)
 
 
 def test_the_sample_is_packed_with_under_one_percent_of_padding(spark, sample_dir):
