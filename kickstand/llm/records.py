@@ -63,10 +63,11 @@ def write_records(
     spark = docs.sparkSession
     encoder = broadcast_encoder(spark, tokenizer_path)
     write = partial(_write_shards, _uri(spark, folder), encoder, end_id, shard_bytes)
-    order = ["doc_id", "text_hash"]
+    # Identical rows may lie in any order, so where they came from can spread them over tasks.
+    order = ["doc_id", "text_hash", "origin"]
     shards = (
         docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        .withColumn("text_hash", F.xxhash64("text"))
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, from_arrow_schema(_SHARDS))

@@ -89,6 +89,16 @@ def test_a_folder_is_written_only_once(spark, folder):
         )
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_crowd_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
+    docs = spark.range(0, 2400, 1, 24).selectExpr("if(id % 2 = 0, 7, id) AS doc_id", "'a' AS text")
+    records.write_records(docs, str(tmp_path), vocabulary_path(RECORD_VOCABULARY), 2)
+    sizes = pq.read_table(tmp_path / "manifest")["n_records"].to_pylist()
+    assert max(sizes) < 600
+    found = sorted(records.read_records(spark, str(tmp_path)).collect())
+    assert [row.doc_id for row in found] == sorted(row.doc_id for row in docs.collect())
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert queries.token_records(spark, write_corpus(tmp_path)).collect() == []
 
