@@ -57,7 +57,8 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 class SaltedRows:
     """Rows whose frequent keys are each spread over as many tasks as their share calls for.
 
-    ``spread`` is an integer that varies among the rows of a key and is the same on a retry.
+    ``spread`` is an integer that varies among the rows of a key and is the same on a retry. The
+    attribute ``rows`` has each row's ``_salt``, which is 0 unless its key is frequent.
     """
 
     def __init__(self, rows: DataFrame, key: Column, spread: Column) -> None:
@@ -68,7 +69,7 @@ class SaltedRows:
         # Fewer keys than there are tasks can have more than one task's share.
         self._hot_keys = F.broadcast(materialize(salts.where("_n_salts > 1")))
         self._key = key
-        self._rows = (
+        self.rows = (
             rows.withColumn("_spread", spread)
             .join(self._hot_keys, key.eqNullSafe(F.col("_hot_key")), "left")
             .select(*rows.columns, F.expr("pmod(_spread, ifnull(_n_salts, 1)) AS _salt"))
@@ -80,4 +81,4 @@ class SaltedRows:
             *table.columns, F.expr("explode(sequence(0, ifnull(_n_salts, 1) - 1)) AS _copy")
         )
         matches = (self._key == F.col(table_key)) & F.expr("_salt = _copy")
-        return self._rows.join(copies.hint("merge"), matches, how).drop("_salt", "_copy")
+        return self.rows.join(copies.hint("merge"), matches, how).drop("_salt", "_copy")
