@@ -23,6 +23,7 @@ from kickstand.llm.bin_slack import Filling, plan_windows
 from kickstand.llm.texts import columns_except, map_slices, text_bytes
 from kickstand.llm.tokenizer import ID_TYPE, broadcast_encoder
 from kickstand.operators.running import before_here
+from kickstand.operators.skew import SaltedRows
 from kickstand.storage.scratch import materialize
 
 DEFAULT_CAPACITY = 2048
@@ -82,15 +83,15 @@ def place_pieces(
     Pieces of one length are interchangeable, so repeated rows and null ids each get a place of
     their own. A length that is null or does not fit is an error.
     """
-    spark, draw = pieces.sparkSession, f"draw_{uuid.uuid4().hex}"
+    spark, ticket = pieces.sparkSession, f"ticket_{uuid.uuid4().hex}"
     returned = F.struct(*(columns or columns_except(pieces, ["sequence_id", "offset"])))
-    drawn = pieces.withColumn(draw, F.xxhash64("doc_id", "start", "token_ids"))
-    stored = materialize(drawn, {"compression": "zstd"})
+    drawn = F.expr("(xxhash64(doc_id, start, token_ids) AS draw, spark_partition_id() AS origin)")
+    stored = materialize(pieces.withColumn(ticket, drawn), {"compression": "zstd"})
     # Lengths that cannot be placed count as one, which keeps the histogram within the capacity.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     plan = plan_windows(dict(stored.groupBy(length).count().collect()), capacity, max_padding)
     final = _cut_further(stored, plan.parts).select(
-        returned.alias("piece"), "start", "length", F.col(draw).alias("draw")
+        returned.alias("piece"), "start", "length", f"{ticket}.*"
     )
     slots = spark.createDataFrame(list(_slots(plan.fillings)), _SLOTS)
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
@@ -171,14 +172,16 @@ def _ranked_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame
     A length is dealt over lanes in proportion to its share, and each lane is numbered on its own.
     The lanes, which are broadcast, number at most one per length and a few per shuffle partition.
     ``draw`` covers a piece's tokens, so pieces that share an id are spread too, and a task that is
-    run again gives each of them the same rank.
+    run again gives each of them the same rank. A crowd of identical pieces goes by its ``origin``.
     """
     spark = pieces.sparkSession
     n_lanes = _LANES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_pieces = sum(histogram.values())
     widths = [(length, math.ceil(n_lanes * n / n_pieces)) for length, n in histogram.items()]
     shares = F.broadcast(spark.createDataFrame(widths, "length long, n_lanes long"))
-    dealt = pieces.join(shares, "length").withColumn("lane", F.pmod("draw", "n_lanes"))
+    salted = SaltedRows(pieces, F.col("draw"), F.col("origin")).rows
+    lane = F.expr("(pmod(draw, n_lanes) + _salt) % n_lanes")
+    dealt = salted.join(shares, "length").withColumn("lane", lane)
     n_ahead = F.sum(F.count("*")).over(before_here(["length"], "lane"))
     lanes = dealt.groupBy("length", "lane").agg(F.zeroifnull(n_ahead).alias("n_ahead"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw", "start"))

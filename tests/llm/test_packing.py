@@ -10,6 +10,7 @@ from itertools import accumulate, product
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kickstand.llm import packing, queries
 from kickstand.llm.bin_slack import fullest_multiset, plan_fillings, plan_windows
@@ -111,6 +112,15 @@ def test_documents_of_just_over_half_a_sequence_are_cut_and_lose_no_token(spark)
     assert max(sizes) == 64 and 64 * len(sizes) - sum(sizes) < 64
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_crowd_of_identical_pieces_is_placed_by_several_tasks(spark):
+    copy = ["7 AS doc_id", "0 AS start", "1 AS length", "X'01000000' AS token_ids"]
+    placed = packing.place_pieces(spark.range(0, 1600, 1, 16).selectExpr(*copy), 8)
+    found = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert list(gapless_sizes(found)) == [8] * 200
+    assert max(Counter(piece.task for piece in found).values()) < 800
+
+
 def test_places_do_not_depend_on_the_order_of_pieces_that_share_an_id(spark):
     id_lists = [(None, [n] * 4) for n in range(40)]
     forward, backward = (
