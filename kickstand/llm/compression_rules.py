@@ -14,6 +14,7 @@ from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,8 @@ def judge_documents(
     Limits between two ``bands`` are interpolated, a value on a limit passes, and a text that is
     shorter than the first band has no fault. A null or empty text has no ratio and too few words.
     """
+    if not bands or len({band.n_bytes for band in bands}) < len(bands):
+        raise ValueError("there must be bands, each for a length of its own")
     bands = sorted(bands)
     measured = with_fields(docs, map_texts(partial(_measure, chunk_bytes), _MEASURES, text_bytes()))
     n_words, ratio = F.col("n_words"), F.col("ratio")
@@ -88,6 +91,42 @@ def judge_documents(
     ).withColumn("kept", F.expr("NOT base_failed AND compression_fault IS NULL"))
 
 
+def fit_bands(
+    docs: DataFrame, spreads: float = 3.0, min_margin: float = 0.03, min_documents: int = 30
+) -> Sequence[Band]:
+    """Bands around a corpus's own ratios, for a script or genre that compresses unlike prose.
+
+    Each power of two that is the nearest to ``min_documents`` lengths gets a band. It reaches
+    ``spreads`` interquartile ranges, and at least ``min_margin``, beyond the quartiles. All texts
+    that pass the word rules count, and copies once. Past the longest such length, the lower limit
+    falls as that of ``PROSE_BANDS`` does. With no such length, as in an empty table, they are the
+    result.
+    """
+    octaves = (
+        judge_documents(docs.select("text"))
+        .where("NOT base_failed")
+        .select(F.xxhash64(text_bytes()), "n_bytes", "ratio")
+        .distinct()
+        .groupBy(F.expr("int(round(log2(n_bytes)))"))
+        # Rounded ratios have few values, which bounds the state of their exact quartiles.
+        .agg(F.percentile(F.round("ratio", 3), [0.25, 0.75]), F.count("*").alias("n"))
+        .where(F.col("n") >= min_documents)
+    )
+    bands = []
+    for octave, (lower, upper), _ in sorted(octaves.collect()):
+        margin = max(spreads * (upper - lower), min_margin)
+        bands.append(Band(2**octave, lower - margin, upper + margin))
+    return [*bands, *_continued(bands[-1])] if bands else PROSE_BANDS
+
+
+def _continued(last: Band) -> list[Band]:
+    """Bands for longer texts. These compress better, so only the lower limit has to follow."""
+    lengths, lowest, _ = zip(*PROSE_BANDS)
+    scale = last.lowest / float(np.interp(math.log(last.n_bytes), np.log(lengths), lowest))
+    longer = (band for band in PROSE_BANDS if band.n_bytes > last.n_bytes)
+    return [Band(band.n_bytes, scale * band.lowest, last.highest) for band in longer]
+
+
 def _limits(bands: Sequence[Band], n_bytes: Column) -> tuple[Column, Column]:
     """The band at a length: linear in its logarithm between two bands, and level beyond them."""
     lowest, highest = F.lit(bands[0].lowest), F.lit(bands[0].highest)

@@ -6,7 +6,7 @@ import pytest
 import zstandard
 
 from kickstand.llm import queries
-from kickstand.llm.compression_rules import Band, judge_documents
+from kickstand.llm.compression_rules import PROSE_BANDS, Band, fit_bands, judge_documents
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, noise, prose, with_clashes
 
@@ -64,3 +64,36 @@ def test_no_good_sample_document_is_lost_to_compression(spark, sample_dir):
     good = spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 1")
     verdicts = queries.quality_rule_verdicts(spark, sample_dir).join(good, "doc_id")
     assert verdicts.where("compression_fault IS NOT NULL").isEmpty()
+
+
+def test_fitted_bands_suit_a_corpus_that_is_unlike_prose(spark):
+    usual = [noise(seed, 50 + seed) for seed in range(300)]
+    bands = fit_bands(documents(spark, enumerate(usual)))
+    unseen = documents(spark, enumerate([noise(1000, 200), noise(1001, 20_000), prose(1, 500)]))
+
+    def faults(*options):
+        judged = judge_documents(unseen, *options).orderBy("doc_id")
+        return [row.compression_fault for row in judged.collect()]
+
+    assert faults() == ["incompressible", "incompressible", None]
+    assert faults(bands) == [None, None, "repetitive"]
+
+
+def test_copies_and_odd_rows_do_not_move_fitted_bands(spark):
+    rows = [(seed, prose(seed, 100 + seed)) for seed in range(200)]
+    crowd = [(None, rows[0][1])] * 500 + [(None, None), (1, ""), (2, "again and " * 100)]
+    bands = fit_bands(documents(spark, rows))
+    assert fit_bands(with_clashes(documents(spark, rows + crowd), "n ratio n_bytes")) == bands
+    longer = documents(spark, [(n, prose(n, n)) for n in (1000, 10_000, 150_000)])
+    assert judge_documents(longer, bands).where("NOT kept").isEmpty()
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+def test_too_few_documents_give_the_prose_bands(spark, rows):
+    assert fit_bands(documents(spark, rows)) == PROSE_BANDS
+
+
+@pytest.mark.parametrize("bands", [[], [Band(64, 0.1, 1), Band(64, 0.2, 1)]], ids=["none", "tied"])
+def test_bands_that_give_no_limit_are_refused(spark, bands):
+    with pytest.raises(ValueError, match="a length of its own"):
+        judge_documents(documents(spark, []), bands)
