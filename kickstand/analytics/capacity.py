@@ -10,6 +10,7 @@ from kickstand.concurrency import map_concurrently
 from kickstand.functions.clock import is_weekend
 from kickstand.models.endpoints import activity, is_out_of_network
 from kickstand.operators.ranking import with_position, with_rank
+from kickstand.operators.running import up_to_here
 from kickstand.storage.scratch import materialize
 
 
@@ -138,24 +139,32 @@ def daily_flow_by_capacity_in_effect(
 ) -> DataFrame:
     """Each station-day judged against the capacity at its first midnight, and against today's.
 
-    Periods that hold no midnight are dropped first, so however often the feed changes, a
-    station has at most one period per day and area.
+    A station's days and periods in one area are put in one order, and each day looks back to the
+    latest period. So the work is their sum and not their product. Periods that hold no midnight
+    are dropped first, which leaves at most one per day however often the feed changes. Where
+    several areas list a station, the greatest capacity counts.
     """
 
     def first_midnight_from(time: str) -> Column:
         return F.date_add(F.to_date(F.col(time) - F.expr("INTERVAL 1 MICROSECOND")), 1)
 
+    listing, day = ["station_id", "area_id"], ["station_id", "trip_date", "net_flow"]
+    until = F.ifnull(first_midnight_from("valid_to"), F.expr("DATE '+10000-01-01'"))
     periods = history.select(
-        F.col("station_id").alias("listed_id"),
-        first_midnight_from("valid_from").alias("from_date"),
-        F.ifnull(first_midnight_from("valid_to"), F.expr("DATE '+10000-01-01'")).alias("to_date"),
-        "capacity",
-    ).where("capacity IS NOT NULL AND from_date < to_date")
-    applies = F.expr("station_id = listed_id AND from_date <= trip_date AND trip_date < to_date")
+        *listing,
+        first_midnight_from("valid_from").alias("trip_date"),
+        F.struct(until.alias("until"), "capacity").alias("period"),
+    ).where("period.capacity IS NOT NULL AND trip_date < period.until")
+    latest = F.last("period", ignorenulls=True).over(up_to_here(listing, "trip_date", "is_day"))
     return (
-        daily_flow.join(periods, applies, "left")
-        .groupBy("station_id", "trip_date", "net_flow")
-        .agg(F.max("capacity").alias("capacity_then"))
+        daily_flow.select(day)
+        .join(periods.select(listing).distinct(), "station_id", "left")
+        .unionByName(periods, allowMissingColumns=True)
+        .withColumn("is_day", F.isnull("period"))
+        .withColumn("latest", latest)
+        .where("is_day")
+        .groupBy(day)
+        .agg(F.expr("max(latest.capacity) FILTER (WHERE trip_date < latest.until) capacity_then"))
         .join(capacities.selectExpr("station_id", "capacity AS capacity_now"), "station_id", "left")
         .withColumns({f"breach_{when}": is_breach(f"capacity_{when}") for when in ("then", "now")})
     )
