@@ -3,14 +3,16 @@
 Every run of k words of every document is joined, by its hash, to the places where templates have
 it. A hit votes for a diagonal: its position in the document less that in the template. A copy piles
 its votes on one diagonal, and an inserted or deleted word shifts the rest to a neighbouring one. So
-neighbouring diagonals are merged, and those with enough votes are aligned word by word.
+neighbouring diagonals are merged, and those with enough votes are aligned word by word with all of
+the text that a copy on them could cover.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from difflib import SequenceMatcher
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from kickstand.llm.license_templates import DEFAULT_TEMPLATES, Template
-from kickstand.llm.texts import lower_ascii, whole_text, with_fields
+from kickstand.llm.texts import lower_ascii, whole_text
 from kickstand.operators.skew import broadcast_if_small
 from kickstand.shipping import ship_package
 from kickstand.storage.scratch import materialize
@@ -51,29 +53,35 @@ def find_licenses(
     A span has its ``first_word`` and ``last_word``, counted from 0, the number and ``label`` of its
     ``template``, and a ``score``: the words that align, as a share of the longer of the two. Case
     and punctuation do not matter, and spans may overlap. Templates of under ``3 * k`` words are
-    found by pairs of words. Up to ``max_drift`` words may be added or missing in one place.
+    found by pairs of words, and others by ``k`` unchanged words in a row. Diagonals up to
+    ``max_drift`` words apart vote together.
 
-    A null or empty text has no words and no spans. Texts are read once and never shuffled.
+    A null or empty text has no words and no spans. Texts are read once, and only the passages
+    around hits are shuffled.
     """
     wordings = [re.findall(WORD_PATTERN, each.text.encode().lower().decode()) for each in templates]
     if min(map(len, wordings), default=0) < _PHRASE_GRAM:
         raise ValueError(f"there must be templates, each of at least {_PHRASE_GRAM} words")
     sizes = [k if len(words) >= 3 * k else _PHRASE_GRAM for words in wordings]
     known = _template_grams(docs.sparkSession, templates, wordings, sizes, max_drift)
-    hits = materialize(_hits(_document_grams(docs, sorted(set(sizes))), known))
+    reach = max(_longest_copy(words, each.min_score) for words, each in zip(wordings, templates))
+    hits = materialize(_hits(_document_grams(docs, sorted(set(sizes)), reach), known))
 
-    @F.arrow_udf(from_arrow_type(_SPAN))
+    @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
     def align(numbers: pa.Array, excerpts: pa.Array) -> pa.Array:
         spans = (
-            _align(wordings[n], pieces.as_py()) | {"template": n, "label": templates[n].label}
+            [
+                span | {"template": n, "label": templates[n].label}
+                for span in _align(wordings[n], templates[n].min_score, pieces.as_py())
+            ]
             for n, pieces in zip(numbers.to_pylist(), excerpts)
         )
-        return pa.array(list(spans), _SPAN)
+        return pa.array(list(spans), pa.list_(_SPAN))
 
     ship_package(docs.sparkSession)
     spans = (
-        with_fields(_candidates(hits), align("template", "excerpts"))
-        .where("score >= min_score")
+        _passages(_candidates(hits))
+        .select("row", F.inline(align("template", "excerpts")))
         .groupBy("row")
         .agg(F.array_sort(F.collect_set(F.struct(*_SPAN.names))).alias("spans"))
     )
@@ -86,6 +94,12 @@ def find_licenses(
     )
 
 
+def _longest_copy(wording: list[str], min_score: float) -> int:
+    """The most words that a span can have and still reach ``min_score``."""
+    n_words = round(len(wording) / min_score)
+    return n_words - (len(wording) / n_words < min_score)
+
+
 def _template_grams(
     spark: SparkSession,
     templates: Sequence[Template],
@@ -97,24 +111,27 @@ def _template_grams(
     rows = []
     for number, (template, words, k) in enumerate(zip(templates, wordings, sizes)):
         n_grams = len(words) - k + 1
-        n_edits = int(len(words) / template.min_score) - len(words)
-        # One edit spoils at most k of the template's k-grams.
-        limits = (min(n_edits, max_drift), max(1, n_grams - k * n_edits), float(template.min_score))
-        rows += [(words[at : at + k], number, at, *limits) for at in range(n_grams)]
+        n_edits = _longest_copy(words, template.min_score) - len(words)
+        # A copy may both lack and add that many words, which spoil k and k - 1 grams each.
+        min_votes = max(1, n_grams - (2 * k - 1) * n_edits)
+        limits = (len(words), n_edits, min(n_edits, max_drift), min_votes)
+        before = [None, *words]
+        rows += [(words[at : at + k], before[at], number, at, *limits) for at in range(n_grams)]
     grams = spark.createDataFrame(
         rows,
-        "gram array<string>, template int, place int, drift int, min_votes int, min_score double",
+        "gram array<string>, word_before string, template int, place int, "
+        "length int, n_edits int, drift int, min_votes int",
     )
     hashed = grams.withColumn("gram", F.xxhash64(F.size("gram"), "gram"))
     return broadcast_if_small(hashed, len(rows) * _GRAM_ROW_BYTES)
 
 
-def _document_grams(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """One row for each word and gram size, beside a ``chunk`` of the words around it.
+def _document_grams(docs: DataFrame, sizes: list[int], reach: int) -> DataFrame:
+    """One row for each word and gram size, beside a ``chunk`` with all words within ``reach``.
 
     Position 0 is there even in a text without words, so that no document goes missing.
     """
-    reach, step = max(sizes), _WORDS_PER_CHUNK
+    step = max(_WORDS_PER_CHUNK, reach)
     words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD_PATTERN), 0)
     return (
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
@@ -122,7 +139,7 @@ def _document_grams(docs: DataFrame, sizes: list[int]) -> DataFrame:
         .withColumn("first", F.expr(f"explode(sequence(0, greatest(n_words - 1, 0), {step}))"))
         .withColumn("last", F.expr(f"least(first + {step}, greatest(n_words, 1)) - 1"))
         .withColumn("chunk_start", F.expr(f"greatest(first - {reach}, 0)"))
-        .withColumn("chunk", F.expr(f"slice(words, chunk_start + 1, {step + 3 * reach})"))
+        .withColumn("chunk", F.expr(f"slice(words, chunk_start + 1, {step + 2 * reach})"))
         .withColumn("k", F.explode(F.lit(sizes)))
         .withColumn("position", F.expr("explode(sequence(first, last))"))
         .withColumn("gram", F.expr("xxhash64(k, slice(chunk, position - chunk_start + 1, k))"))
@@ -132,54 +149,97 @@ def _document_grams(docs: DataFrame, sizes: list[int]) -> DataFrame:
 def _hits(grams: DataFrame, known: DataFrame) -> DataFrame:
     """The grams that a template has, and each document's first.
 
-    A hit takes along the words around it, which is all of the text that verifying it needs.
+    A hit's ``excerpt`` has every word that a copy through its diagonal could cover. Hits in a row
+    on one diagonal would all have the same, so only the first takes it along.
     """
-    margin = "least(k, drift)"
-    start = f"greatest(position - {margin}, 0)"
-    words = f"slice(chunk, {start} - chunk_start + 1, position + k + {margin} - {start})"
+    start, end = "greatest(diagonal - n_edits, 0)", "diagonal + length + n_edits"
+    words = f"slice(chunk, {start} - chunk_start + 1, {end} - {start})"
+    excerpt = f"named_struct('start', {start}, 'words', {words})"
+    follows_a_hit = "get(chunk, position - chunk_start - 1) = word_before"
     return (
         grams.join(known, "gram", "left")
         .where("template IS NOT NULL OR position = 0")
-        .withColumn("excerpt", F.expr(f"named_struct('start', {start}, 'words', {words})"))
+        .withColumn("diagonal", F.expr("position - place"))
         .selectExpr(
-            *("row", "doc_id", "n_words", "position", "template"),
-            *("drift", "min_votes", "min_score"),
-            "position - place AS diagonal",
-            "if(template IS NULL, NULL, excerpt) AS excerpt",
+            *("row", "doc_id", "n_words", "position", "template", "diagonal"),
+            *("length", "n_edits", "drift", "min_votes"),
+            f"if(template IS NULL OR {follows_a_hit}, NULL, {excerpt}) AS excerpt",
         )
     )
 
 
 def _candidates(hits: DataFrame) -> DataFrame:
-    """Each run of neighbouring diagonals that has enough votes, with the excerpts of its hits."""
-    match = ["row", "template", "drift", "min_votes", "min_score"]
+    """Each run of neighbouring diagonals that has enough votes, with its excerpts and extent."""
+    match = ["row", "template", "length", "n_edits", "drift", "min_votes"]
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("drift")
     return (
         hits.where("template IS NOT NULL")
         .repartition("row", "template")
         .groupBy(*match, "diagonal")
-        .agg(F.count("*").alias("votes"), F.collect_list("excerpt").alias("excerpts"))
+        .agg(F.count("*").alias("votes"), F.first("excerpt", ignorenulls=True).alias("excerpt"))
         .withColumn("is_apart", is_apart)
         .withColumn("run", F.count_if("is_apart").over(along))
         .groupBy(*match, "run")
-        .agg(F.sum("votes").alias("votes"), F.flatten(F.collect_list("excerpts")).alias("excerpts"))
+        .agg(
+            F.sum("votes").alias("votes"),
+            F.expr("min(diagonal - n_edits) AS start"),
+            F.expr("max(diagonal + length + n_edits) AS stop"),
+            F.collect_list("excerpt").alias("excerpts"),
+        )
         .where("votes >= min_votes")
     )
 
 
-def _align(wording: list[str], excerpts: list[dict]) -> dict:
-    """Align a template with a passage. Words that no excerpt shows count as differences."""
-    seen = {
+def _passages(candidates: DataFrame) -> DataFrame:
+    """Merge a template's overlapping candidates, lest one report a part of another's copy."""
+    along = Window.partitionBy("row", "template").orderBy("start")
+    return (
+        candidates.withColumn("is_apart", F.col("start") >= F.lag("stop").over(along))
+        .withColumn("passage", F.count_if("is_apart").over(along))
+        .groupBy("row", "template", "passage")
+        .agg(F.flatten(F.collect_list("excerpts")).alias("excerpts"))
+    )
+
+
+def _align(wording: list[str], min_score: float, excerpts: list[dict]) -> Iterator[dict]:
+    """The copies of a template in a passage: the best first, and of equals the shortest.
+
+    An inexact span that lies mostly within better ones is another reading of those, and no copy.
+    """
+    passage = {
         position: word
         for excerpt in excerpts
         for position, word in enumerate(excerpt["words"], excerpt["start"])
     }
-    origin = min(seen)
-    passage = [seen.get(position) for position in range(origin, max(seen) + 1)]
-    blocks = SequenceMatcher(None, passage, wording, autojunk=False).get_matching_blocks()[:-1]
-    if not blocks:
-        return {"score": 0.0}
-    start, end = blocks[0].a, blocks[-1].a + blocks[-1].size
-    score = sum(block.size for block in blocks) / max(len(wording), end - start)
-    return {"first_word": origin + start, "last_word": origin + end - 1, "score": score}
+    found = _scored_spans(wording, min_score, passage)
+    taken: set[int] = set()
+    for score, span in sorted(found, key=lambda each: (-each[0], len(each[1]))):
+        if score == 1 or 2 * len(taken.intersection(span)) < len(span):
+            taken.update(span)
+            yield {"first_word": span[0], "last_word": span[-1], "score": score}
+
+
+def _scored_spans(
+    wording: list[str], min_score: float, passage: dict[int, str]
+) -> Iterator[tuple[float, range]]:
+    """The spans that reach ``min_score`` by their longest common subsequence with the template.
+
+    A row of that subsequence's table is one integer, whose bits are clear where the row steps up.
+    """
+    n_words, longest = len(wording), _longest_copy(wording, min_score)
+    places: dict[str, int] = defaultdict(int)
+    for place, word in enumerate(wording):
+        places[word] |= 1 << place
+    shared = sorted(position for position, word in passage.items() if word in places)
+    for at, first in enumerate(shared):
+        ends = shared[at : bisect_left(shared, first + longest)]
+        if len(ends) / n_words < min_score:
+            continue
+        row = all_places = (1 << n_words) - 1
+        for last in ends:
+            matches = row & places[passage[last]]
+            row = ((row + matches) | (row - matches)) & all_places
+            score = (n_words - row.bit_count()) / max(n_words, last + 1 - first)
+            if score >= min_score:
+                yield score, range(first, last + 1)

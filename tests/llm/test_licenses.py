@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words
 
 MIT = re.findall(WORD_PATTERN, NOTICES[0].text.lower())
+BSD = re.findall(WORD_PATTERN, NOTICES[3].text.lower())
 
 
 def spans_in(spark, passages, *options):
@@ -38,6 +39,57 @@ def test_edits_shift_diagonals_that_are_merged_into_one_span(spark):
     ]
 
 
+def best_span(template, passage):
+    """Align every stretch of the passage with the template, by the full table."""
+    wording, spans = re.findall(WORD_PATTERN, template.text.lower()), []
+    for first in range(len(passage)):
+        row = [0] * (len(wording) + 1)
+        for last in range(first, len(passage)):
+            above, row = row, [0]
+            for at, word in enumerate(wording):
+                row.append(max(above[at] + (word == passage[last]), above[at + 1], row[-1]))
+            score = row[-1] / max(len(wording), last + 1 - first)
+            spans.append((template.label, first, last, score))
+    best = max(spans, key=lambda span: (span[3], span[1] - span[2]))
+    return [best] if best[3] >= template.min_score else []
+
+
+def test_words_beyond_a_cluster_of_edits_count_at_any_place_in_a_chunk(spark):
+    # The rewording is made up for the test.
+    edits = {3: "as", 7: "form", 11: "modifications"}
+    early = [edits.get(at, word) for at, word in enumerate(BSD)]
+    late = [edits.get(38 - at, word) for at, word in enumerate(BSD)]
+    cases = [(at, notice) for at in (0, *range(215, 260)) for notice in (early, late)]
+    found = spans_in(spark, [words(1, at) + notice for at, notice in cases])
+    assert found == [[("bsd", at, at + 38, 36 / 39)] for at, _ in cases]
+
+
+@pytest.mark.parametrize("min_score", [0.8, 0.9])
+def test_clustered_edits_score_as_in_a_brute_force_alignment(spark, min_score):
+    # The damaged notices are made up for the test.
+    rng, passages = random.Random(2), []
+    for seed in range(80):
+        notice, start = list(BSD), rng.randrange(16)
+        for at in sorted(rng.sample(range(start, start + 24), rng.randint(2, 12)), reverse=True):
+            other = rng.choice(["other", *BSD])
+            notice[at : at + 1] = rng.choice([[], [other], [other, notice[at]]])
+        passages.append(words(seed, 8) + rng.sample(BSD, 3) + notice + rng.sample(BSD, 3))
+    template = NOTICES[3]._replace(min_score=min_score)
+    expected = [best_span(template, passage) for passage in passages]
+    assert any(expected) and not all(expected)
+    assert spans_in(spark, passages, [template]) == expected
+
+
+def test_stray_hits_neither_repeat_a_copy_nor_hide_the_next(spark):
+    n = len(MIT)
+    beside = MIT[:4] + words(1, 18) + MIT
+    bridge = [word for at in (60, 48, 36, 24, 12, 0, 0) for word in MIT[at : at + 4]]
+    assert spans_in(spark, [beside, MIT + bridge + MIT]) == [
+        [("mit", 22, 21 + n, 1.0)],
+        [("mit", 0, n - 1, 1.0), ("mit", n + 28, 2 * n + 27, 1.0)],
+    ]
+
+
 def test_fragments_and_rearranged_words_are_no_license(spark):
     clauses = [MIT[at : at + 6] for at in range(0, len(MIT), 6)]
     backwards = [word for clause in reversed(clauses) for word in clause]
