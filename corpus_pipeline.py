@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.llm import packing
-from kickstand.llm.compression_rules import judge_documents
+from kickstand.llm.compression_rules import judge_corpus
 from kickstand.llm.cotraining import fit_quality_model, with_quality
 from kickstand.llm.inputs import read_corpus_table, vocabulary_path
 from kickstand.llm.queries import PACKING_END_ID, PACKING_VOCABULARY
@@ -20,8 +20,11 @@ from kickstand.storage.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible. Null and empty texts go."""
-    return kept_by(judge_documents, docs)
+    """Drop documents that are too short, repetitive or incompressible. Null and empty texts go.
+
+    The limits on compression are fitted to these very documents.
+    """
+    return kept_by(judge_corpus, docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

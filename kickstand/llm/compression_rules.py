@@ -91,16 +91,21 @@ def judge_documents(
     ).withColumn("kept", F.expr("NOT base_failed AND compression_fault IS NULL"))
 
 
+def judge_corpus(docs: DataFrame) -> DataFrame:
+    """``judge_documents`` under bands fitted to all of ``docs``, which takes a pass of its own."""
+    return judge_documents(docs, fit_bands(docs))
+
+
 def fit_bands(
     docs: DataFrame, spreads: float = 3.0, min_margin: float = 0.03, min_documents: int = 30
 ) -> Sequence[Band]:
-    """Bands around a corpus's own ratios, for a script or genre that compresses unlike prose.
+    """Bands around a corpus's own ratios, which suit its script and genre and are tight.
 
     Each power of two that is the nearest to ``min_documents`` lengths gets a band. It reaches
     ``spreads`` interquartile ranges, and at least ``min_margin``, beyond the quartiles. All texts
     that pass the word rules count, and copies once. Past the longest such length, the lower limit
-    falls as that of ``PROSE_BANDS`` does. With no such length, as in an empty table, they are the
-    result.
+    falls as that of ``PROSE_BANDS`` does, and below the shortest the upper limit rises as theirs
+    does. With no such length, as in an empty table, they are the result.
     """
     octaves = (
         judge_documents(docs.select("text"))
@@ -116,7 +121,16 @@ def fit_bands(
     for octave, (lower, upper), _ in sorted(octaves.collect()):
         margin = max(spreads * (upper - lower), min_margin)
         bands.append(Band(2**octave, lower - margin, upper + margin))
-    return [*bands, *_continued(bands[-1])] if bands else PROSE_BANDS
+    return [*_preceding(bands[0]), *bands, *_continued(bands[-1])] if bands else PROSE_BANDS
+
+
+def _preceding(first: Band) -> list[Band]:
+    """Bands for shorter texts and chunks. These compress worse, so the upper limit follows."""
+    lengths, _, highest = zip(*PROSE_BANDS)
+    scale = first.highest / float(np.interp(math.log(first.n_bytes), np.log(lengths), highest))
+    shorter = (band for band in PROSE_BANDS if band.n_bytes < first.n_bytes)
+    # Nothing was measured at these lengths, so the limit is never stricter than that of prose.
+    return [Band(band.n_bytes, first.lowest, max(scale, 1) * band.highest) for band in shorter]
 
 
 def _continued(last: Band) -> list[Band]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.llm import byte_bpe, packing, records, urls
-from kickstand.llm.compression_rules import judge_documents
+from kickstand.llm.compression_rules import judge_corpus
 from kickstand.llm.cotraining import fit_quality_model, with_quality
 from kickstand.llm.host_reputation import judge_urls
 from kickstand.llm.inputs import read_corpus_table, vocabulary_path
@@ -57,7 +57,7 @@ def byte_bpe_digests(
 
 def quality_rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's word and repetition counts, compression ratio and verdict."""
-    return judge_documents(read_corpus_table(spark, source_dir, "documents")).select(
+    return judge_corpus(read_corpus_table(spark, source_dir, "documents")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "ratio", "compression_fault"),
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 import zstandard
 
+import corpus_pipeline
 from kickstand.llm import queries
 from kickstand.llm.compression_rules import PROSE_BANDS, Band, fit_bands, judge_documents
 from tests.compare import assert_same_rows, physical_plan
-from tests.llm.corpus import ODD_ROWS, documents, noise, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, noise, prose, with_clashes, words, write_corpus
 
 
 def ratio(content):
@@ -79,6 +80,28 @@ def test_fitted_bands_suit_a_corpus_that_is_unlike_prose(spark):
     assert faults(bands) == [None, None, "repetitive"]
 
 
+def test_the_query_and_the_pipeline_reject_what_is_unusual_for_their_corpus(spark, tmp_path):
+    clean = [(n, prose(n, 700 + 5 * n)) for n in range(60)]
+    clean += [(60, prose(60, 60)), (61, prose(61, 150_000))]
+    # The padded text is made up for the test.
+    padded = (99, " ".join(f"{word}########" for word in words(1, 400)))
+    docs = documents(spark, [*clean, padded])
+    assert judge_documents(docs).where("NOT kept").isEmpty()
+    source = write_corpus(tmp_path, documents=[*clean, padded])
+    for kept in (
+        queries.quality_rule_verdicts(spark, source).where("kept"),
+        corpus_pipeline.apply_quality_rules(spark, docs, source),
+    ):
+        assert_same_rows(kept.select("doc_id"), [(key,) for key, _ in clean])
+
+
+def test_bands_fitted_to_long_texts_still_judge_short_texts_and_chunks(spark):
+    texts = [*(prose(seed, 3000) for seed in range(40)), prose(50, 60), noise(1)]
+    docs = documents(spark, enumerate(texts))
+    rejected = judge_documents(docs, fit_bands(docs)).where("NOT kept")
+    assert_same_rows(rejected.select("doc_id", "compression_fault"), [(41, "incompressible")])
+
+
 def test_copies_and_odd_rows_do_not_move_fitted_bands(spark):
     rows = [(seed, prose(seed, 100 + seed)) for seed in range(200)]
     crowd = [(None, rows[0][1])] * 500 + [(None, None), (1, ""), (2, "again and " * 100)]
