@@ -3,6 +3,7 @@
 Between two distant districts everybody's nearest partners are the same few, so short lists decide
 almost nothing. But the pairs that come next are all among the parties closest to the other side.
 A task is handed those parties, not their pairs, and finds the pairs that are each other's best.
+Each group of districts that face each other has a front of its own, and these are settled at once.
 """
 
 from __future__ import annotations
@@ -16,48 +17,97 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import unit_vector
-from kickstand.operators.columns import union_all
+from kickstand.operators.components import connected_components
 from kickstand.operators.nearest import nearest_sites
+from kickstand.operators.ranking import with_position
 from kickstand.rules import EARTH_RADIUS_METRES
-from kickstand.storage.scratch import materialize
+from kickstand.storage.scratch import materialize, materialize_measured
 
 MOVES = "donor_id string, recipient_id string, amount bigint, distance_m bigint"
 
+_BUCKETS_PER_GROUP = 8
+_TASKS_PER_CORE = 4
+
 
 def as_points(parties: DataFrame) -> DataFrame:
     """The parties as the points of a search among the other side."""
     return parties.selectExpr("*", "if(amount > 0, 'recipients', 'donors') AS layer")
 
 
-def as_sites(parties: DataFrame) -> DataFrame:
+def as_sites(parties: DataFrame, *carried: str) -> DataFrame:
     """The parties as the sites that such a search finds, weighted by their amounts."""
     layer = "if(amount > 0, 'donors', 'recipients') AS layer"
-    return parties.selectExpr(layer, "party_id AS site_id", "lat", "lng", "abs(amount) AS weight")
+    site = ("party_id AS site_id", "lat", "lng", "abs(amount) AS weight")
+    return parties.selectExpr(layer, *site, *carried)
+
 
+def settle_front(parties: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """The certain moves among each group's donors and recipients with the least ``nearest_m``.
 
-def settle_front(parties: DataFrame, depth: int) -> DataFrame:
-    """The certain moves among the ``depth`` donors and recipients with the least ``nearest_m``."""
+    Groups are what the ``(src, dst)`` links to listed partners connect. A lone group's front has
+    ``depth`` parties a side, and several groups share that work by their sizes.
+    """
+    groups = connected_components(links).toDF("party_id", "group_id")
+    order = ["group_id", F.col("amount") > 0, "nearest_m", "party_id"]
+    ranked = with_position(parties.join(groups, "party_id"), order, "position")
+    extents, found = materialize_measured(
+        ranked.groupBy("group_id").agg(
+            F.count("*").alias("n_parties"),
+            F.expr("min(if(amount > 0, position, NULL)) AS first_donor"),
+            F.expr("min(if(amount < 0, position, NULL)) AS first_recipient"),
+        ),
+        n_groups=F.count("*"),
+        n_open=F.sum("n_parties"),
+    )
+    if not found["n_groups"]:
+        return parties.sparkSession.createDataFrame([], MOVES)
+    # Groups that hash to one bucket are settled together, which is rare and as exact.
+    n_bits = (_BUCKETS_PER_GROUP * (found["n_groups"] - 1)).bit_length()
+    n_ahead = F.expr("position - if(amount > 0, first_donor, first_recipient)")
     front = materialize(
-        union_all(
-            parties.where(sign * F.col("amount") > 0).orderBy("nearest_m", "party_id").limit(depth)
-            for sign in (1, -1)
-        )
+        ranked.join(extents, "group_id")
+        .where(n_ahead < depth * F.sqrt(F.col("n_parties") / found["n_open"]))
+        .select(*parties.columns, F.pmod(F.xxhash64("group_id"), 2**n_bits).alias("bucket"))
     )
-    behind = parties.join(front, "party_id", "left_anti")
-    rivals = nearest_sites(as_points(front), as_sites(behind), whole_metres=True)
+    rivals = _rivals(front, ranked.join(front, "party_id", "left_anti"), n_bits)
+    n_cores = parties.sparkSession.sparkContext.defaultParallelism
     return (
-        front.join(rivals.select("party_id", "site_id", "distance_m"), "party_id", "left")
+        front.join(rivals, "party_id", "left")
         .withColumns(unit_vector(("lat", "lng")))
-        .repartition(1)
-        .mapInPandas(_settle, MOVES)
+        # Fronts are few bytes but much work, so their tasks must not be merged by size.
+        .repartition(min(2**n_bits, _TASKS_PER_CORE * n_cores), "bucket")
+        .groupBy("bucket")
+        .applyInPandas(_settle, MOVES)
+    )
+
+
+def _rivals(front: DataFrame, behind: DataFrame, n_bits: int) -> DataFrame:
+    """Each front party's best partner outside its bucket: behind the fronts, or in another one.
+
+    Any other bucket differs in some bit, so a search for each bit covers them all.
+    """
+
+    def in_layers(rows: DataFrame, *names: str) -> DataFrame:
+        layers = (F.expr(f"concat_ws(' ', layer, {name})") for name in names)
+        return rows.withColumn("layer", F.explode(F.array(*layers)))
+
+    own = [f"concat({bit}, '=', getbit(bucket, {bit}))" for bit in range(n_bits)]
+    others = [f"concat({bit}, '=', 1 - getbit(bucket, {bit}))" for bit in range(n_bits)]
+    points = in_layers(as_points(front), "'behind'", *others)
+    sites = in_layers(as_sites(behind), "'behind'")
+    if own:
+        sites = sites.unionByName(in_layers(as_sites(front, "bucket"), *own).drop("bucket"))
+    return (
+        nearest_sites(points, sites, whole_metres=True)
+        .groupBy("party_id")
+        .agg(F.min(F.struct("distance_m", "site_id")).alias("rival"))
+        .select("party_id", "rival.*")
     )
 
 
-def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if front := list(batches):
-        rows = pd.concat(front).sort_values("party_id")
-        if moves := list(_mutual_bests(*(_Side(rows[s * rows["amount"] > 0]) for s in (1, -1)))):
-            yield pd.DataFrame(moves)
+def _settle(front: pd.DataFrame) -> pd.DataFrame:
+    rows = front.sort_values("party_id")
+    return pd.DataFrame(_mutual_bests(*(_Side(rows[s * rows["amount"] > 0]) for s in (1, -1))))
 
 
 class _Side:
@@ -67,7 +117,7 @@ class _Side:
         self.ids = rows["party_id"].tolist()
         self.left = rows["amount"].abs().to_numpy(copy=True)
         self.vectors = np.ascontiguousarray(rows[["x", "y", "z"]].to_numpy().T)
-        # The distance and id of each party's best partner behind the front.
+        # The distance and id of each party's best partner outside this front.
         self.rivals = list(zip(rows["distance_m"].fillna(math.inf), rows["site_id"]))
         self.is_unsure = np.zeros(len(rows), bool)
 
@@ -82,7 +132,7 @@ class _Side:
 def _mutual_bests(donors: _Side, recipients: _Side) -> Iterator[tuple[str, str, int, int]]:
     """Follow best partners until two choose each other: no earlier pair involves either of them.
 
-    If a party behind the front is the better partner, all who wait on that choice are unsure.
+    If a party outside this front is the better partner, all who wait on that choice are unsure.
     """
     for start in range(len(donors.ids)):
         chain: list[int] = []

@@ -39,8 +39,9 @@ def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
     pass, where fewer parties get longer lists. The closest open pair is always settled, so the
     passes end, with exactly the result of the sequential visit.
 
-    Where the lists stall, the pass also settles the front. Its depth is the square root of the
-    number of parties times ``list_length``, which keeps the work of a pass linear.
+    Where the lists stall, the pass also settles the front of each group that the lists connect.
+    The depth is the square root of the number of parties times ``list_length``, which keeps the
+    work of a pass linear.
     """
     spark = parties.sparkSession
     ship_package(spark)
@@ -72,7 +73,9 @@ def match_nearest_first(parties: DataFrame, list_length: int = 32) -> DataFrame:
             nearest = listings.where("site_rank = 1").selectExpr("party_id", "distance_m nearest_m")
             depth = list_length * math.isqrt(n_pairs // list_length) // 2
             still_open = parties.where("amount != 0").join(nearest, "party_id")
-            settled.append(materialize(settle_front(still_open, depth)))
+            closest = listings.where(F.col("site_rank") <= list_length)
+            links = closest.selectExpr("party_id AS src", "site_id AS dst")
+            settled.append(materialize(settle_front(still_open, links, depth)))
             parties = _after(parties, settled[-1])
 
 

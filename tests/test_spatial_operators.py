@@ -10,9 +10,11 @@ import pytest
 
 from kickstand.models.staging import borough_shapes
 from kickstand.operators import matching
+from kickstand.operators.front import settle_front
 from kickstand.operators.nearest import distance_to_gather, nearest_sites
 from kickstand.operators.polygons import RegionIndex
 from kickstand.operators.pooling import serve_from_nearby
+from kickstand.storage.scratch import materialize
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -162,6 +164,36 @@ def test_passes_between_distant_districts_grow_far_more_slowly_than_the_parties(
     assert n_passes[1] <= 3 * n_passes[0] <= 6
 
 
+def test_separate_pairs_of_districts_are_settled_by_several_tasks(spark, monkeypatch):
+    n_tasks = []
+
+    def counted(*arguments):
+        moves = materialize(settle_front(*arguments).selectExpr("*", "spark_partition_id() task"))
+        n_tasks.append(moves.select("task").distinct().count())
+        return moves.drop("task")
+
+    monkeypatch.setattr(matching, "settle_front", counted)
+    rng = random.Random(7)
+    parties = [
+        (sign * rng.randint(1, 3), spot)
+        for pair in range(6)
+        for sign in (1, -1)
+        for spot in scatter(rng, 100, 41 + sign / 20, -38 + pair, 0.005)
+    ]
+    assert_matched_like_the_sequential_visit(spark, parties, list_length=8)
+    assert n_tasks[0] >= 3
+
+
+def test_a_front_waits_for_a_better_partner_in_another_group(spark):
+    line = [("a", 5, 0.0), ("b", -1, 0.01), ("c", -4, 0.05), ("d", -3, -0.02), ("e", 1, -0.03)]
+    columns = "party_id string, amount bigint, lat double, lng double, nearest_m bigint"
+    parties = frame(spark, columns, [(*party, 0.0, 0) for party in line])
+    links = frame(spark, "src string, dst string", [("a", "b"), ("a", "c"), ("d", "e")])
+    moves = settle_front(parties, links, depth=10).drop("distance_m").collect()
+    certain, later = {("a", "b", 1), ("e", "d", 1)}, {("a", "d", 2), ("a", "c", 2)}
+    assert certain <= set(map(tuple, moves)) <= certain | later
+
+
 def test_two_crowds_that_each_stand_on_one_spot(spark):
     crowds = [(2, (41, -38))] * 400 + [(-3, (41.01, -38))] * 300
     assert_matched_like_the_sequential_visit(spark, crowds)
