@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators.skew import SaltedRows, fits_broadcast, materialize_sized
 
+_MIN_TASK_BYTES = 4 * 1024 * 1024
+_MAX_TASK_BYTES = 32 * 1024 * 1024
+
 
 class Adjacency:
-    """Materialized ``(src, dst, ...)`` links. In a large graph, a hub's span several tasks."""
+    """Materialized ``(src, dst, ...)`` links, among them a loop at every node.
+
+    However many they are, they stay in place as long as a row for each node fits a broadcast.
+    Beyond that they are shuffled, and a hub's span several tasks.
+    """
 
     def __init__(self, links: DataFrame) -> None:
         self.links, self.size = materialize_sized(links)
-        is_small = fits_broadcast(links.sparkSession, self.size)
+        n_links, n_nodes = self.links.selectExpr("count(*)", "count_if(src = dst)").first()
+        # A node's row is about as wide as a link.
+        self.node_bytes = self.size * n_nodes // max(n_links, 1)
+        is_small = fits_broadcast(links.sparkSession, self.node_bytes)
         self._salted = None if is_small else SaltedRows(self.links, F.col("src"), F.hash("dst"))
 
     @property
@@ -24,5 +37,26 @@ class Adjacency:
     def follow(self, nodes: DataFrame) -> DataFrame:
         """Each row of ``nodes`` beside each link that leaves its ``node``."""
         if self._salted is None:
-            return nodes.join(self.links, F.expr("node = src"))
+            return F.broadcast(nodes).join(self.links, F.expr("node = src"))
         return self._salted.join(nodes, "node", "inner")
+
+    @contextmanager
+    def held_by_destination(self) -> Iterator[None]:
+        """Inside the block, grouping followed links by ``dst`` takes no shuffle.
+
+        That holds while the nodes fit a broadcast, which also bounds the links into one hub.
+        """
+        if self._salted is not None:
+            yield
+            return
+        stored = self.links
+        n_cores = stored.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(self.size // _MAX_TASK_BYTES, min(self.size // _MIN_TASK_BYTES, n_cores), 1)
+        self.links = stored.repartition(n_tasks, "dst").sortWithinPartitions("dst").persist()
+        try:
+            # Spark plans with the partitioning of a cache only once that is filled.
+            self.links.count()
+            yield
+        finally:
+            self.links.unpersist()
+            self.links = stored

@@ -30,7 +30,11 @@ def find_communities(links: DataFrame) -> DataFrame:
     graph = _graph(links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
     total_weight = graph.loops.agg(F.sum("degree")).first()[0]
     membership = graph.loops.selectExpr("src AS node", "src AS community")
-    while total_weight and (state := _group_nodes(graph, total_weight)) is not None:
+    while total_weight:
+        with graph.held_by_destination():
+            state = _group_nodes(graph, total_weight)
+        if state is None:
+            break
         grouping = Lookup(state.select("node", "community"), "node")
         membership = relabel(membership, grouping, "community")
         graph = _graph(relabel(graph.links, grouping, "src", "dst"))
@@ -101,7 +105,7 @@ def _sweep(
     kept apart. A node learns which community is its own through its loop.
     """
     volumes = state.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    members = Lookup(volumes, "community", size_bound=graph.size).attach(
+    members = Lookup(volumes, "community", size_bound=graph.node_bytes).attach(
         state.select("node", "community"), "community"
     )
     expected_pull = f"degree * (volume - if(is_home, degree, 0)) / {total_weight:.17e}"

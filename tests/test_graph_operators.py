@@ -11,8 +11,12 @@ from kickstand.operators.communities import find_communities
 from kickstand.operators.components import connected_components
 from kickstand.operators.pagerank import pagerank
 from kickstand.operators.paths import cheapest_paths
+from kickstand.operators.skew import BROADCAST_LIMIT_SETTING
+from kickstand.storage.scratch import materialize
 from tests import brute_force
 from tests.builders import frame
+from tests.settings import changed_settings
+from tests.work import recorded_work
 
 NODES = [f"n{i:03d}" for i in range(400)]
 
@@ -78,3 +82,13 @@ def test_communities_form_where_the_first_moves_only_shift_labels(spark):
     links = [(a, b, 1) for a, b in pairwise([*NODES[:12], NODES[0]])]
     found = dict(find_communities(link_frame(spark, links)).collect())
     assert brute_force.modularity(links, found) > 0.3
+
+
+def test_sweeps_do_not_shuffle_links_that_are_too_many_to_broadcast(spark):
+    links = materialize(link_frame(spark, random_links(4, NODES[:200], 20_000)))
+    with recorded_work(spark) as once:
+        links.repartition("dst").collect()
+    limits = {BROADCAST_LIMIT_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, limits), recorded_work(spark) as work:
+        assert len(find_communities(links).collect()) == 200
+    assert work.shuffled_bytes < 10 * once.shuffled_bytes
