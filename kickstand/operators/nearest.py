@@ -10,8 +10,10 @@ sees the sites of its own layer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,48 @@ def nearest_sites(
     )
 
 
+def nearest_in_task(
+    points: np.ndarray, sites: np.ndarray, k: int, max_metres: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``nearest_sites`` within ``max_metres``, for a layer whose ``(lat, lng)`` rows a task holds.
+
+    Yields each point's site numbers and their distances, nearest first; ties go by number. Sites
+    are lined up along one axis, and a point looks only as far along it as a nearer one could lie.
+    """
+    vectors = _unit_vectors(sites)
+    axis = vectors.std(axis=1).argmax()
+    line = vectors[axis].argsort()
+    vectors = np.ascontiguousarray(vectors[:, line])
+    for point, here in zip(points, _unit_vectors(points).T):
+        middle, width = vectors[axis].searchsorted(here[axis]), max(k, math.isqrt(k * len(line)))
+        chords = _chords(vectors[:, max(middle - width, 0) : middle + width], here)
+        certain = np.partition(chords, k - 1)[k - 1] if k <= len(chords) else np.inf
+        reach = min(certain, max_metres * _ONE_METRE) + 1e-3 * _ONE_METRE
+        first, last = vectors[axis].searchsorted([here[axis] - reach, here[axis] + reach])
+        close = line[first:last][_chords(vectors[:, first:last], here) <= reach]
+        metres = _metres(point, sites[close])
+        ranked = np.lexsort((close, metres))[:k]
+        ranked = ranked[metres[ranked] <= max_metres]
+        yield close[ranked], metres[ranked]
+
+
+def _unit_vectors(positions: np.ndarray) -> np.ndarray:
+    lat, lng = np.radians(positions).T
+    return np.array([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+
+
+def _chords(vectors: np.ndarray, here: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(vectors - here[:, None]).sum(axis=0))
+
+
+def _metres(point: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """``great_circle``, in the same order of operations."""
+    north, east = np.square(np.sin(np.radians(sites - point) / 2)).T
+    haversine = north + np.cos(np.radians(point[0])) * np.cos(np.radians(sites[:, 0])) * east
+    half_angle = np.arctan2(np.sqrt(abs(haversine)), np.sqrt(abs(1 - haversine)))
+    return half_angle * (2 * EARTH_RADIUS_METRES)
+
+
 def distance_to_gather(points: DataFrame, sites: DataFrame) -> DataFrame:
     """The ``distance_m`` at which ``(layer, lat, lng, weight)`` sites reach a point's ``quota``.
 

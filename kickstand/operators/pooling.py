@@ -3,22 +3,35 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from kickstand.functions.geo import is_finite
 from kickstand.operators.columns import union_all
-from kickstand.operators.nearest import nearest_sites
+from kickstand.operators.lookup import Lookup
+from kickstand.operators.nearest import nearest_in_task, nearest_sites
 from kickstand.operators.running import before_here
-from kickstand.storage.scratch import materialize, materialize_measured
+from kickstand.shipping import ship_package
+from kickstand.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _PARTY = ["market", "party_id"]
 _FIRST_LIST_LENGTH = 16
+_MAX_PARTIES_IN_ONE_TASK = 1_000_000
 
 
-def serve_from_nearby(parties: DataFrame, max_metres: float, stop_metres: float = 0) -> DataFrame:
+def serve_from_nearby(
+    parties: DataFrame,
+    max_metres: float,
+    stop_metres: float = 0,
+    max_parties: int = _MAX_PARTIES_IN_ONE_TASK,
+) -> DataFrame:
     """``(market, need_id, offer_id, amount)`` for each need and offer that are matched.
 
     ``parties`` are ``(market, party_id, is_need, amount, priority, lat, lng)``. In each pass the
@@ -28,30 +41,118 @@ def serve_from_nearby(parties: DataFrame, max_metres: float, stop_metres: float
 
     An offer costs its distance. With ``stop_metres``, which is what a stop is worth in driving, it
     costs both per unit that it can supply, so that one large load is preferred to many small ones.
+
+    The lists are many times larger than what is granted from them. So a market of up to
+    ``max_parties`` makes its pass inside one task, where they never reach the disk. A larger market
+    is spread over the cluster, with the same result.
     """
+    ship_package(parties.sparkSession)
+    parties = parties.selectExpr(
+        *_PARTY, "is_need", "bigint(amount) AS amount", "priority", "lat", "lng"
+    ).where("amount > 0")
+    crowded = parties.groupBy("market").count().where(F.col("count") > max_parties)
+    marks = Lookup(crowded.selectExpr("market", "true AS is_crowded"), "market")
+    parties = marks.attach(parties, "market")
     matches = parties.selectExpr("market", "party_id AS need_id", "party_id AS offer_id", "amount")
     served, n_pairs = [matches.limit(0)], 0
     while True:
-        parties, found = materialize_measured(
-            parties.where("amount > 0"),
-            n_parties=F.count("*"),
-            n_needs=F.count_if("is_need"),
-            lacking=F.expr("sum(if(is_need, amount, 0))"),
-        )
+        found = parties.selectExpr(
+            "count(*) AS n_parties",
+            "count(is_crowded) AS n_crowded",
+            "count_if(is_need) AS n_needs",
+            "sum(if(is_need, amount, 0)) AS lacking",
+        ).first()
         if not 0 < found["n_needs"] < found["n_parties"]:
             return union_all(served).groupBy("market", "need_id", "offer_id").agg(_total())
         n_pairs = max(n_pairs, found["n_needs"] * _FIRST_LIST_LENGTH)
         k = min(n_pairs // found["n_needs"], max(found["lacking"], _FIRST_LIST_LENGTH))
         log.debug("%d open needs list %d offers each", found["n_needs"], k)
 
-        listings = materialize(_listings(parties, k).where(F.col("distance_m") <= max_metres))
-        served.append(materialize(_grants(_requests(listings, stop_metres))))
-        hopeful = parties.join(listings, _PARTY, "left_semi")
-        parties = _less(hopeful.unionByName(parties.where("NOT is_need")), served[-1])
+        terms, passes = (k, max_metres, stop_metres), []
+        if found["n_crowded"] < found["n_parties"]:
+            passes.append(_pass_by_market(parties.where("is_crowded IS NULL"), *terms))
+        if found["n_crowded"]:
+            passes.append(_spread_pass(parties.where("is_crowded"), *terms))
+        grants, parties = map(union_all, zip(*passes))
+        served.append(grants)
         # The fewer needs are left, the longer their lists, while the pairs of a pass stay linear.
         n_pairs = max(n_pairs, found["n_parties"])
 
 
+def _pass_by_market(
+    parties: DataFrame, k: int, max_metres: float, stop_metres: float
+) -> tuple[DataFrame, DataFrame]:
+    """A pass's grants and the parties that stay open, from one shuffle of the parties."""
+    placed = parties.where(F.isnotnull("market") & is_finite(("lat", "lng")))
+    schema = placed.withColumn("offer_id", F.when(F.col("is_need"), F.col("party_id"))).schema
+    serve = partial(_serve_market, k, max_metres, stop_metres)
+    rows = materialize(placed.groupBy("market").applyInArrow(lambda table: serve(table), schema))
+    grants = rows.where("offer_id IS NOT NULL")
+    return (
+        grants.selectExpr("market", "party_id AS need_id", "offer_id", "amount"),
+        rows.where("offer_id IS NULL").drop("offer_id"),
+    )
+
+
+def _serve_market(k: int, max_metres: float, stop_metres: float, parties: pa.Table) -> pa.Table:
+    """``_requests`` and ``_grants`` for one market.
+
+    Returns a need's row with the ``offer_id`` for each grant, and the parties with what they have
+    left. Once no need is open, the offers take no further part.
+    """
+    needs = _sorted(parties.filter(parties["is_need"]), "priority", "party_id")
+    offers = _sorted(parties.filter(pc.invert(parties["is_need"])), "party_id")
+    if not (len(needs) and len(offers)):
+        return parties.append_column("offer_id", parties["party_id"]).slice(0, 0)
+    amounts, on_offer = needs["amount"].to_numpy(), offers["amount"].to_numpy()
+    lacking, left, queued = np.zeros_like(amounts), on_offer.copy(), np.zeros_like(on_offer)
+    positions = (np.column_stack([side["lat"], side["lng"]]) for side in (needs, offers))
+    deals = [np.empty((3, 0), np.int64)]
+    for need, (listed, metres) in enumerate(nearest_in_task(*positions, k, max_metres)):
+        if not len(listed):
+            continue
+        amount, skipped = amounts[need], queued[listed[0]]
+        queued[listed[0]] += amount
+        load = np.minimum(amount, on_offer[listed]) if stop_metres else 1
+        listed = listed[np.argsort((metres + stop_metres) / load, kind="stable")]
+        end = on_offer[listed].cumsum() - skipped
+        asked = np.minimum(end, amount) - np.maximum(end - on_offer[listed], 0)
+        granted = np.minimum(asked, left[listed])
+        listed, granted = listed[granted > 0], granted[granted > 0]
+        left[listed] -= granted
+        lacking[need] = amount - granted.sum()
+        deals.append(np.array([np.full_like(listed, need), listed, granted]))
+
+    takers, givers, granted = np.hstack(deals)
+    grants = _with_amounts(needs.take(takers), granted)
+    parts = [grants.append_column("offer_id", offers["party_id"].take(givers))]
+    if lacking.any():
+        parts += [_with_amounts(needs, lacking), _with_amounts(offers, left)]
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _sorted(parties: pa.Table, *columns: str) -> pa.Table:
+    keys = parties.select(columns).flatten()
+    order = [(name, "ascending") for name in keys.column_names]
+    return parties.take(pc.sort_indices(keys, order, null_placement="at_start"))
+
+
+def _with_amounts(parties: pa.Table, amounts: np.ndarray) -> pa.Table:
+    place = parties.column_names.index("amount")
+    return parties.set_column(place, "amount", pa.array(amounts)).filter(amounts > 0)
+
+
+def _spread_pass(
+    parties: DataFrame, k: int, max_metres: float, stop_metres: float
+) -> tuple[DataFrame, DataFrame]:
+    """A pass's grants and the parties that stay open, for markets of any size."""
+    listings = materialize(_listings(parties, k).where(F.col("distance_m") <= max_metres))
+    grants = materialize(_grants(_requests(listings, stop_metres)))
+    hopeful = parties.join(listings, _PARTY, "left_semi")
+    left = _less(hopeful.unionByName(parties.where("NOT is_need")), grants)
+    return grants, materialize(left.where("amount > 0"))
+
+
 def _total() -> Column:
     return F.sum("amount").alias("amount")
 

@@ -18,6 +18,7 @@ from kickstand.storage.scratch import materialize
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_same_rows
+from tests.work import recorded_work
 
 
 def locate(spark, regions, points):
@@ -233,3 +234,28 @@ def test_a_costly_stop_favours_one_large_load(spark):
     parties = [("m", "need", True, 3, 1, 0.0, 0.0), ("m", "heap", False, 5, None, 0.004, 0.0)]
     served = served_from_nearby(spark, parties + crumbs, 10_000, 1_000)
     assert_same_rows(served, [("m", "need", "heap", 3)])
+
+
+def random_market(rng, market, n_needs, n_offers):
+    spots = scatter(rng, n_needs + n_offers, 41, -38, 0.02)
+    needs = [(True, rng.choice((2, 9, 60)), rng.choice((None, 1, 2))) for _ in range(n_needs)]
+    offers = [(False, rng.randint(0, 6), None) for _ in range(n_offers)]
+    return [(market, f"p{n}", *party, *rng.choice(spots)) for n, party in enumerate(needs + offers)]
+
+
+def test_a_market_is_served_alike_in_one_task_and_spread_over_many(spark):
+    rng = random.Random(8)
+    sizes = {"large": (15, 150), "scarce": (25, 40), "small": (4, 20), "no offers": (3, 0)}
+    parties = [party for name, size in sizes.items() for party in random_market(rng, name, *size)]
+    in_tasks = served_from_nearby(spark, parties, 3_000, 500).collect()
+    assert {row.market for row in in_tasks} == {"large", "scarce", "small"}
+    assert_same_rows(served_from_nearby(spark, parties, 3_000, 500, 30), in_tasks)
+
+
+def test_serving_shuffles_the_parties_and_not_their_lists(spark):
+    rng = random.Random(9)
+    parties = [party for market in "abcd" for party in random_market(rng, market, 20, 1500)]
+    with recorded_work(spark) as work:
+        served = served_from_nearby(spark, parties, 50_000, 500).collect()
+    assert sum(row.amount for row in served) == sum(party[3] for party in parties if party[2])
+    assert work.shuffled_bytes < 250 * len(parties)
