@@ -36,22 +36,42 @@ def materialize_sized(table: DataFrame) -> tuple[DataFrame, int]:
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of a shuffle, drop rows that match none of ``keys``. Some of them may stay.
+    """Ahead of a shuffle, drop rows that match none of ``keys``. Some of them may stay."""
+    return split_by(rows, keys)[0]
+
+
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ``key`` with another, and those that surely do not.
+
+    Only hashes of the keys are shuffled. The rows of one key are all in the same part.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    shared = hashed.groupBy("_hash").count().where("count > 1")
+    repeated, single = split_by(hashed, shared.select("_hash"))
+    return repeated.drop("_hash"), single.drop("_hash")
+
+
+def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of ``keys`` and those that surely do not, both unshuffled.
 
     Keys that do not fit a broadcast are folded into a Bloom filter that does.
     """
+
+    def parts(table: DataFrame, on: Column | list[str]) -> tuple[DataFrame, DataFrame]:
+        small = F.broadcast(table)
+        return rows.join(small, on, "left_semi"), rows.join(small, on, "left_anti")
+
     keys, size = materialize_sized(keys)
     if fits_broadcast(keys.sparkSession, size):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        return parts(keys, keys.columns)
     n_words = _broadcast_limit(keys.sparkSession) // (2 * _ROW_OVERHEAD_BYTES)
     if n_words < 1:
-        return rows
+        return rows, rows.limit(0)
     hashed = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod({hashed} >> 18, {n_words})"
     bits = " | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12))
     sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    may_match = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
-    return rows.join(F.broadcast(sieve), may_match, "left_semi")
+    return parts(sieve, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"))
 
 
 class SaltedRows:

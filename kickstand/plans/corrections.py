@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import month_start
 from kickstand.functions.parsing import blank_to_null, parse_wall_clock
-from kickstand.operators.skew import broadcast_if_small, materialize_sized, narrowed_to
+from kickstand.operators.skew import (
+    broadcast_if_small,
+    materialize_sized,
+    narrowed_to,
+    split_by,
+    split_repeated,
+)
 from kickstand.sources.tables import TRIP_FILE_COLUMNS
 from kickstand.sources.trip_files import rejected_lines, trip_records
 from kickstand.storage.scratch import materialize
@@ -22,14 +28,18 @@ _MONTH = "ride_month"
 
 
 def _latest_versions(rows: DataFrame, recency: str) -> DataFrame:
-    """One row per ride: the most recent, and among equally recent ones the greatest."""
+    """One row per ride: the most recent, and among equally recent ones the greatest.
+
+    Most rides come once. Only the others are shuffled.
+    """
     details = TRIP_FILE_COLUMNS[1:]
-    version = F.struct(recency, *(blank_to_null(name).alias(name) for name in details))
+    fields = [blank_to_null(name).alias(name) for name in details]
+    repeated, single = split_repeated(rows.where("ride_id != ''"), "ride_id")
     return (
-        rows.where("ride_id != ''")
-        .groupBy("ride_id")
-        .agg(F.max(version).alias("version"))
+        repeated.groupBy("ride_id")
+        .agg(F.max(F.struct(recency, *fields)).alias("version"))
         .selectExpr("ride_id", *(f"version.{name}" for name in details))
+        .unionByName(single.select("ride_id", *fields))
         .withColumn(_MONTH, month_start(parse_wall_clock("started_at")))
     )
 
@@ -49,7 +59,7 @@ def store_current_rides(store: Store, trips_raw: DataFrame, version: str | None
     The table notes the ``version`` of the trips that it was started from.
     """
     store.commit(
-        replace(RIDES, _latest_versions(trips_raw, "loaded_at"), _MONTH),
+        replace(RIDES, _latest_versions(trips_raw, "loaded_at"), _MONTH).unshuffled(),
         _quarantine(store, ROWS_WITHOUT_RIDE_ID, _without_ride_id(trips_raw), "source_file"),
         note=version,
     )
@@ -74,16 +84,20 @@ def merge_corrections(store: Store, lines: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
         .drop("stored")
     )
-    updated_months = changed.where("outcome = 'updated'").select("old_month").distinct()
-    months = [row.old_month for row in updated_months.collect()]
-    outcomes = broadcast_if_small(*materialize_sized(changed.select("ride_id", "outcome")))
-    kept = store.read(RIDES, months).join(outcomes, "ride_id", "left_anti")
+    updated = changed.where("outcome = 'updated'")
+    months = [row.old_month for row in updated.select("old_month").distinct().collect()]
+    suspect, untouched = split_by(store.read(RIDES, months), updated.select("ride_id"))
+    kept = untouched.unionByName(suspect.join(updated, "ride_id", "left_anti"))
+    merged = kept.unionByName(changed.select(kept.columns))
     store.commit(
-        replace_partitions(RIDES, kept.unionByName(changed.select(kept.columns)), _MONTH, months),
+        replace_partitions(RIDES, merged, _MONTH, months).unshuffled(),
         _quarantine(store, ROWS_WITHOUT_RIDE_ID, _without_ride_id(records), "source_file"),
         _quarantine(store, REJECTED_CORRECTIONS, rejected_lines(lines), "file_name"),
         note=store.note(RIDES),
     )
     store.compact(RIDES, ROWS_WITHOUT_RIDE_ID, REJECTED_CORRECTIONS)
-    rides = store.read(RIDES).join(outcomes, "ride_id", "left")
+    outcomes = broadcast_if_small(*materialize_sized(changed.select("ride_id", "outcome")))
+    suspect, untouched = split_by(store.read(RIDES), changed.select("ride_id"))
+    judged = suspect.join(outcomes, "ride_id", "left")
+    rides = judged.unionByName(untouched, allowMissingColumns=True)
     return rides.drop(_MONTH).fillna({"outcome": "unchanged"})

@@ -12,6 +12,7 @@ A store takes one writing application at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 import posixpath
@@ -19,7 +20,6 @@ import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
@@ -36,11 +36,17 @@ log = logging.getLogger(__name__)
 _COMMITS = "_commits"
 # The name of a write has one of these for each time that its rows were compacted.
 _COMPACTED = "z"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 16
+
+# For each running write of a session, the setting as it was before the first of them.
+_settings_before: dict[SparkSession, list[str]] = defaultdict(list)
+_settings_lock = threading.Lock()
 
 Partition = date | int | None
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Change:
     """Rows to add to a table, and which of its stored rows they supersede."""
 
@@ -51,6 +57,11 @@ class Change:
     superseded_partitions: Collection[Partition] = ()
     superseded_folders: Collection[str] = ()
     times_compacted: int = 0
+    is_rebalanced: bool = True
+
+    def unshuffled(self) -> Change:
+        """Have each task write the rows that it holds. That suits a few large partitions."""
+        return dataclasses.replace(self, is_rebalanced=False)
 
 
 def replace(table: str, rows: DataFrame, partition_by: str | None = None) -> Change:
@@ -88,6 +99,27 @@ def _folders_of(folders: list[str], partitions: Collection[Partition]) -> list[s
     return [folder for folder in folders if folder.rpartition("=")[2] in labels]
 
 
+def write_partitioned(rows: DataFrame, column: str, path: str) -> None:
+    """Write a folder for each value of ``column``, without sorting the rows by it first.
+
+    A task keeps a file open for each of its first few partitions. A write relies on that setting
+    until it ends, so the last of several at a time restores it.
+    """
+    spark = rows.sparkSession
+    with _settings_lock:
+        running = _settings_before[spark]
+        running.append(running[0] if running else spark.conf.get(_OPEN_FILES_SETTING))
+        spark.conf.set(_OPEN_FILES_SETTING, int(running[0]) or _MAX_OPEN_FILES)
+    try:
+        rows.write.partitionBy(column).parquet(path)
+    finally:
+        with _settings_lock:
+            before = running.pop()
+            if not running:
+                del _settings_before[spark]
+                spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 class Store:
     """The tables under ``root`` as of the newest commit; by default in a fresh shared folder."""
 
@@ -223,7 +255,8 @@ class Store:
             change.rows.write.parquet(path)
             return [folder]
         # Rebalancing gathers each date into few files and still splits a date that is too large.
-        change.rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        rows = change.rows.hint("rebalance", column) if change.is_rebalanced else change.rows
+        write_partitioned(rows, column, path)
         names = files.list_names(self.spark, path)
         return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
 

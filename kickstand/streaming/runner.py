@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kickstand.sources.tables import declared_schema, read_table
 from kickstand.storage import files
 from kickstand.storage.scratch import scratch_scope
-from kickstand.storage.store import Change, Store
+from kickstand.storage.store import Change, Store, write_partitioned
 
 _ARRIVAL_TIME = {"trips_raw": "loaded_at", "station_feed": "fetched_at"}
 
@@ -92,7 +92,7 @@ def replay(job: StreamJob, source_dir: str, store: Store) -> DataFrame:
         delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
         rows = _undelivered(rows, delivered, day)
     waiting = files.OwnFolder(spark, store.path("_inbox"), "delivery")
-    rows.withColumn("day", day).write.partitionBy("day").parquet(waiting.path)
+    write_partitioned(rows.withColumn("day", day), "day", waiting.path)
     days = [name for name in files.list_names(spark, waiting.path) if name.startswith("day=")]
     delivery = posixpath.join(inbox, posixpath.basename(waiting.path))
     for _, month in groupby(days, key=lambda name: name[: len("day=YYYY-MM")]):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
+from kickstand.operators.skew import BROADCAST_LIMIT_SETTING
 from kickstand.plans import corrections, loading
 from kickstand.sources.tables import read_table
 from kickstand.storage import files
@@ -13,6 +16,8 @@ from kickstand.storage.store import Store
 from tests.builders import csv_file, pull, raw, trip
 from tests.compare import Expected, assert_same_rows
 from tests.faults import Stopped, stop
+from tests.settings import changed_settings
+from tests.work import recorded_work
 
 
 def test_a_file_is_loaded_once_even_if_a_load_stops_or_it_is_offered_again(
@@ -105,3 +110,28 @@ def test_corrections_rewrite_only_their_months_and_survive_a_stop(spark, store,
     assert store.folders(corrections.RIDES) == folders
     assert store.read(corrections.ROWS_WITHOUT_RIDE_ID).count() == 2
     assert store.read(corrections.REJECTED_CORRECTIONS).count() == 1
+
+
+def test_a_merge_too_large_to_broadcast_does_not_shuffle_the_other_rides(spark, store):
+    # The names are made up for the test, and random so that they do not compress.
+    rng = random.Random(1)
+    rides = [trip(end_station_name=rng.randbytes(60).hex()) for _ in range(6000)]
+    revised = [ride | {"member_casual": "casual"} for ride in rides[:400]]
+    reloaded = rides[-1] | {"member_casual": "", "loaded_at": datetime(2025, 6, 1)}
+    trips = raw(spark, "trips_raw", [reloaded, *rides])
+    lines = raw(spark, "trip_csv_lines", csv_file("revised.csv", [*revised, rides[400], trip()]))
+    with recorded_work(spark) as once:
+        trips.repartition("ride_id").collect()
+
+    limits = {BROADCAST_LIMIT_SETTING: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, limits), recorded_work(spark) as work:
+        corrections.store_current_rides(store, trips)
+        merged = corrections.merge_corrections(store, lines).collect()
+    assert Counter((ride.outcome, ride.member_casual) for ride in merged) == {
+        ("unchanged", "member"): 5599,
+        ("unchanged", None): 1,
+        ("updated", "casual"): 400,
+        ("inserted", "member"): 1,
+    }
+    assert work.shuffled_bytes < once.shuffled_bytes / 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
