@@ -13,11 +13,13 @@ import pytest
 
 from kickstand.network import queries
 from kickstand.network.routing import Fleet, truck_routes
+from kickstand.operators.pooling import serve_from_nearby
 from kickstand.storage.store import Store
 from tests import brute_force
 from tests.builders import ALDER, NOWHERE, Place, listing, reading, trip, write_tables
 from tests.compare import Expected, assert_same_rows
 from tests.outcomes import EMPTY, MESSY, SAMPLE, runs
+from tests.work import recorded_work
 
 WITHOUT_SQL = (
     "station_flow_rank",
@@ -197,6 +199,30 @@ def test_observed_stock_decides_who_needs_and_who_can_give_bikes(spark, tmp_path
     assert_same_rows(legs.select("donor_id", "recipient_id", "bikes"), [("3", "1.10", 2)])
 
 
+def test_partners_with_observed_stock_are_shuffled_once_a_pass(spark, tmp_path, monkeypatch):
+    n_shuffles = []
+
+    def measured(parties, *options):
+        with recorded_work(spark) as once:
+            parties.repartition("market").collect()
+        with recorded_work(spark) as work:
+            served = serve_from_nearby(parties, *options)
+        n_shuffles.append(work.shuffled_bytes / once.shuffled_bytes)
+        return served
+
+    monkeypatch.setattr("kickstand.network.trucks.serve_from_nearby", measured)
+    partners = [Place(f"p{n}", f"Partner {n}").north(10 * n) for n in range(1, 500)]
+    source = write_tables(
+        tmp_path,
+        trips_raw=[trip(ALDER, NOWHERE)] * 3 + [trip(place, place) for place in partners],
+        station_info=[listing(place, 10) for place in (ALDER, *partners)],
+        station_status=[reading(key, "2025-05-04 23:00", 2, 8) for key in ("1.10", "p1")],
+    )
+    legs = queries.truck_routes_from_observed_stock(spark, source)
+    assert_same_rows(legs.select("donor_id", "recipient_id", "bikes"), [("p2", "1.10", 2)])
+    assert max(n_shuffles) < 2
+
+
 def test_a_route_ends_only_where_its_next_load_would_not_fit(spark):
     rng, place = random.Random(2), "struct<station_id: string, lat: double, lng: double>"
     distances = {f"r{n:02d}": rng.choice((0, 0, 400, 2000)) for n in range(90)}
