@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.plans.inputs import Input, Inputs, source_inputs
+from kickstand.plans.inputs import Input, Inputs, all_trips, source_inputs
 from kickstand.plans.publishing import address, publish
 from kickstand.plans.warehouse import MARTS, Warehouse, control_totals
 from kickstand.storage.scratch import materialize
@@ -59,8 +59,11 @@ def rehearse_publishing(spark: SparkSession, source_dir: str, output_dir: str |
     first's. ``first_row_count`` is what the reader counted after the first.
     """
     store = Store(spark, output_dir)
-    whole = source_inputs(spark, source_dir)
-    earlier = Inputs(_without_last_day(whole.trips), whole.stations, whole.boundaries)
+    source = source_inputs(spark, source_dir)
+    earlier, whole = (
+        Inputs(trips, source.stations, source.boundaries)
+        for trips in _before_and_with_last_day(source.trips)
+    )
 
     def release(target: Store, inputs: Inputs) -> DataFrame:
         with suppress(BuildStopped):
@@ -73,8 +76,14 @@ def rehearse_publishing(spark: SparkSession, source_dir: str, output_dir: str |
     return first.join(release(FailingStore(spark, store.root, "fct_trips"), earlier), "mart")
 
 
-def _without_last_day(trips: Input) -> Input:
+def _before_and_with_last_day(trips: Input) -> tuple[Input, Input]:
+    """The trips loaded before the last day, and all trips as those same loads and further ones."""
     last_day = trips.read_all().agg(F.max(F.to_date("loaded_at"))).first()[0]
-    is_earlier = F.to_date("loaded_at") < F.lit(last_day)
-    whole = {f"{load} before {last_day}": load for load in trips.loads}
-    return Input(list(whole), lambda loads: trips.read([whole[n] for n in loads]).where(is_earlier))
+    is_earlier = (F.to_date("loaded_at") < F.lit(last_day)).eqNullSafe(True)
+
+    def part(label: str, belongs: Column) -> Input:
+        whole = {f"{load} {label} {last_day}": load for load in trips.loads}
+        return Input(list(whole), lambda loads: trips.read([*map(whole.get, loads)]).where(belongs))
+
+    earlier = part("before", is_earlier)
+    return earlier, all_trips(earlier, part("since", ~is_earlier))

@@ -21,7 +21,7 @@ from kickstand.models.project import Models
 from kickstand.models.staging import stage_trips
 from kickstand.operators.columns import union_all
 from kickstand.plans.inputs import Input, Inputs
-from kickstand.storage.store import Store, append, replace, replace_partitions
+from kickstand.storage.store import Change, Store, replace, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -137,14 +137,29 @@ class Warehouse:
         return control_totals(self.store.read)
 
     def _update_summaries(self, trips: Input) -> None:
-        basis = {"trips": trips.loads}
+        """Summarize the new loads, and anew those that shared a batch with a withdrawn one."""
         of_days, of_positions = map(self.store.note, _SUMMARIES)
-        if of_days == of_positions == basis:
+        note = of_days if of_days == of_positions else None
+        if note and note["trips"] == trips.loads:
             return
-        are_in_step = of_days and of_days == of_positions
-        applied, pending = trips.split(of_days["trips"] if are_in_step else [])
+        batches, current = note.get("batches", [note["trips"]]) if note else [], set(trips.loads)
+        kept = [batch for batch in batches if current.issuperset(batch)]
+        folders = list(map(self.store.folders, _SUMMARIES))
+        if kept and kept == batches:
+            outdated = [[] for _ in folders]
+        elif all(len(names) == len(batches) for names in folders):
+            outdated = [[n for n, of in zip(names, batches) if of not in kept] for names in folders]
+        else:
+            # Compaction has mixed the batches.
+            kept, outdated = [], folders
+
+        _, pending = trips.split([load for batch in kept for load in batch])
         summaries = endpoint_summaries(stage_trips(trips.read(pending)))
-        self.store.commit(*map(append if applied else replace, _SUMMARIES, summaries), note=basis)
+        changes = (
+            Change(table, rows, superseded_folders=names)
+            for table, rows, names in zip(_SUMMARIES, summaries, outdated)
+        )
+        self.store.commit(*changes, note={"trips": trips.loads, "batches": [*kept, pending]})
 
     def _split_fact_loads(self, trips: Input) -> tuple[list[str], list[str]]:
         return trips.split((self.store.note("fct_trips") or {}).get("trips", []))

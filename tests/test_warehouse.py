@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from kickstand.models.endpoints import endpoint_summaries
 from kickstand.plans import queries
 from kickstand.plans.inputs import Input, daily_input, month_of, source_inputs
 from kickstand.plans.publishing import address, publish
@@ -163,6 +164,22 @@ def test_plain_readers_get_the_current_marts_after_two_builds_and_a_stop(spark,
     assert publish(Store(spark, store.root)) == []
 
 
+def test_publishing_three_times_summarizes_each_trip_once(spark, store, tmp_path, monkeypatch):
+    n_summarized = []
+
+    def counted(trips):
+        n_summarized.append(trips.count())
+        return endpoint_summaries(trips)
+
+    monkeypatch.setattr("kickstand.plans.warehouse.endpoint_summaries", counted)
+    trips = [trip(), trip(), trip(), trip(loaded_at=datetime(2025, 5, 19))]
+    source = write_tables(tmp_path / "raw", trips_raw=trips)
+    assert ("fct_trips", 3, 4, 2400) in queries.publish_marts(spark, source, store.root).collect()
+    assert n_summarized == [3, 1, 0]
+    days = Store(spark, store.root).read("endpoint_days")
+    assert days.groupBy().sum("departures").first()[0] == 3
+
+
 def test_empty_marts_are_published_with_their_columns(spark, store, empty_dir):
     queries.build_warehouse(spark, empty_dir, store.root)
     assert publish(Store(spark, store.root)) == list(MARTS)
