@@ -7,25 +7,33 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import hour_start
 from kickstand.models.endpoints import flow_counts, flow_sums, net_flow, trip_ends
+from kickstand.operators.skew import split_repeated
 from kickstand.rules import MAX_NET_FLOW_RATE, RIDER_TYPES
 
 _IS_ON_SIDE = {"departures": "NOT is_arrival", "arrivals": "is_arrival"}
 
 
-def rider_flows(fact: DataFrame, *directions: str) -> DataFrame:
+def rider_flows(fact: DataFrame, *directions: str, is_stored: bool = False) -> DataFrame:
     """Each station's ``departures``, ``arrivals`` or both, in total and by rider type.
 
     The totals count rows, while the rider types count distinct rides, so a ride that was loaded
     twice shows as a gap between them. Rides are told apart under a key that includes the ride id,
-    which spreads a busy station over all tasks.
+    which spreads a busy station over all tasks. A fact that ``is_stored`` is cheap to read again,
+    so there the repeated rides are picked out first, and only they are shuffled.
     """
-    rides = (
-        trip_ends(fact)
-        .where(" OR ".join(_IS_ON_SIDE[direction] for direction in directions))
-        .where("station_id IS NOT NULL")
-        .groupBy("station_id", "is_arrival", "user_type", "ride_id")
-        .count()
-    )
+    ride_end = ["station_id", "is_arrival", "user_type", "ride_id"]
+
+    def ends(trips: DataFrame) -> DataFrame:
+        return (
+            trip_ends(trips)
+            .where(" OR ".join(_IS_ON_SIDE[direction] for direction in directions))
+            .where("station_id IS NOT NULL")
+        )
+
+    repeated, single = split_repeated(fact, "ride_id") if is_stored else (fact, None)
+    rides = ends(repeated).groupBy(ride_end).count()
+    if single is not None:
+        rides = rides.unionByName(ends(single).selectExpr(*ride_end, "1L AS count"))
     counts = []
     for direction in directions:
         on_side = _IS_ON_SIDE[direction]

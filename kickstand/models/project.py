@@ -32,6 +32,7 @@ class Models:
     ) -> None:
         self.spark = spark
         self._source_dir = source_dir
+        self._given: set[str] = set()
         self.use(**given)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -43,6 +44,7 @@ class Models:
         if unknown:
             raise ValueError(f"there are no models named {', '.join(unknown)}")
         vars(self).update(given)
+        self._given.update(given)
         return self
 
     def keep(self, *names: str) -> Models:
@@ -194,7 +196,8 @@ class Models:
 
     @cached_property
     def station_rider_flows(self) -> DataFrame:
-        return flows.rider_flows(self.fct_trips, "departures", "arrivals")
+        is_stored = "fct_trips" in self._given
+        return flows.rider_flows(self.fct_trips, "departures", "arrivals", is_stored=is_stored)
 
     @cached_property
     def station_daily_net_flow(self) -> DataFrame:

@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 _COMMITS = "_commits"
 # The name of a write has one of these for each time that its rows were compacted.
 _COMPACTED = "z"
+# Trips are mostly digits and hex ids, which Snappy hardly shrinks.
+_COMPRESSION = "zstd"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _MAX_OPEN_FILES = 16
 
@@ -111,7 +113,7 @@ def write_partitioned(rows: DataFrame, column: str, path: str) -> None:
         running.append(running[0] if running else spark.conf.get(_OPEN_FILES_SETTING))
         spark.conf.set(_OPEN_FILES_SETTING, int(running[0]) or _MAX_OPEN_FILES)
     try:
-        rows.write.partitionBy(column).parquet(path)
+        rows.write.option("compression", _COMPRESSION).partitionBy(column).parquet(path)
     finally:
         with _settings_lock:
             before = running.pop()
@@ -252,7 +254,7 @@ class Store:
         path = self.path(change.table, folder)
         column = change.partition_by
         if column is None:
-            change.rows.write.parquet(path)
+            change.rows.write.option("compression", _COMPRESSION).parquet(path)
             return [folder]
         # Rebalancing gathers each date into few files and still splits a date that is too large.
         rows = change.rows.hint("rebalance", column) if change.is_rebalanced else change.rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -11,7 +12,8 @@ from kickstand.catalog import all_queries
 from kickstand.models.endpoints import endpoint_days
 from kickstand.models.project import Models
 from kickstand.plans.inputs import daily_input
-from tests.compare import physical_plan
+from tests.builders import ALDER, BIRCH, raw, trip
+from tests.compare import assert_same_rows, physical_plan
 from tests.settings import changed_settings
 from tests.work import recorded_work
 
@@ -70,3 +72,17 @@ def test_scans_of_the_raw_trips_over_all_steps_of_a_job(spark, messy_dir, name,
         all_queries()[name](spark, messy_dir).collect()
     assert work.scans_of("trips_raw.parquet") == n_scans
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(work.plans))
+
+
+def test_rider_flows_of_a_stored_fact_shuffle_only_a_hash_for_most_rides(spark):
+    rng = random.Random(1)
+    rides = [trip(ride_id=rng.randbytes(8).hex()) for _ in range(10_000)]
+    again = [rides[0], rides[1] | {"member_casual": "casual"}, *[trip(ride_id=None)] * 2]
+    trips, stations = raw(spark, "trips_raw", rides + again), raw(spark, "station_info", [])
+    stored = Models(spark, trips_raw=trips, station_info=stations).keep("fct_trips")
+    with recorded_work(spark) as work:
+        flows = stored.station_rider_flows.collect()
+    counts, none = (10_004, 10_000, 1), (0, 0, 0)
+    expected = [(ALDER.station_id, *counts, *none), (BIRCH.station_id, *none, *counts)]
+    assert_same_rows(flows, expected)
+    assert work.shuffled_bytes < 25 * len(rides)
