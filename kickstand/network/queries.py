@@ -65,10 +65,10 @@ def truck_routes_from_observed_stock(
 
 
 def _planned_routes(models: Models, stocks: DataFrame | None, output_dir: str | None) -> DataFrame:
-    models.keep("station_balance")
-    plan = trucks.plan_trucks(
-        models.station_events, models.station_daily_range, models.station_balance, Fleet(), stocks
-    )
+    models.keep("station_daily_net_flow").keep("station_balance")
+    events, demand = models.station_events, models.station_balance
+    ranges = trucks.partner_ranges(events, models.station_daily_net_flow, demand)
+    plan = trucks.plan_trucks(events, ranges, demand, Fleet(), stocks)
     store = Store(models.spark, output_dir)
     store.report("unsafe_station_days", plan.unsafe_days)
     store.report("short_truck_calls", plan.short_calls)

@@ -23,17 +23,20 @@ from kickstand.analytics.capacity import has_breach
 from kickstand.analytics.imbalance import is_on_watchlist
 from kickstand.concurrency import map_concurrently
 from kickstand.functions.geo import great_circle
+from kickstand.models import swing
 from kickstand.models.swing import STATION_DAY, count_ranges, station_instants
 from kickstand.network.routing import Fleet, truck_routes
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.pooling import serve_from_nearby
 from kickstand.operators.running import up_to_here
+from kickstand.operators.skew import narrowed_to
 from kickstand.storage.scratch import materialize
 
 _PLACED_DAY = [*STATION_DAY, "lat", "lng"]
 _ERRAND = [*STATION_DAY, "delivers"]
 _HAS_DOCKS = "capacity >= 2"
 _HAS_POSITION = "isnotnull(lat + lng)"
+_CAN_BE_SERVED = f"{_HAS_DOCKS} AND {_HAS_POSITION}"
 _UNLIMITED = 2**62
 
 
@@ -54,6 +57,14 @@ def _slots_of_day() -> WindowSpec:
     return Window.partitionBy(STATION_DAY).orderBy("slot")
 
 
+def _watched_and_unwatched(demand: DataFrame) -> list[DataFrame]:
+    is_watched = is_on_watchlist() | has_breach()
+    return [
+        demand.where(chosen).select("station_id", "capacity", "lat", "lng")
+        for chosen in (is_watched, ~is_watched & F.expr(_CAN_BE_SERVED))
+    ]
+
+
 def _with_opening_stock(days: DataFrame, stocks: DataFrame | None) -> DataFrame:
     half_full = F.expr("capacity div 2")
     if stocks is None:
@@ -72,6 +83,8 @@ def watched_slots(
     stations = Lookup(watched, "station_id")
     own_events = stations.attach(events, "station_id").where("capacity IS NOT NULL")
     slots = count_ranges(station_instants(own_events), fleet.slot_minutes)
+    if stocks is not None:
+        stocks = narrowed_to(stocks, watched.select("station_id"))
     return _with_opening_stock(stations.attach(slots, "station_id"), stocks).selectExpr(
         *_PLACED_DAY,
         "capacity",
@@ -81,6 +94,16 @@ def watched_slots(
     )
 
 
+def partner_ranges(events: DataFrame, daily_flow: DataFrame, demand: DataFrame) -> DataFrame:
+    """The daily ranges that the plan reads: those of the stations that can be partners.
+
+    The events of watched stations are followed slot by slot instead, so none is shuffled for both.
+    """
+    _, unwatched = _watched_and_unwatched(demand)
+    keys = unwatched.select("station_id")
+    return swing.daily_ranges(narrowed_to(events, keys), narrowed_to(daily_flow, keys))
+
+
 def partner_days(
     daily_ranges: DataFrame, unwatched: DataFrame, stocks: DataFrame | None
 ) -> DataFrame:
@@ -221,12 +244,7 @@ def plan_trucks(
 
     ``stocks`` has the ``bikes`` with which stations are known to begin some of their days.
     """
-    is_watched = is_on_watchlist() | has_breach()
-    can_be_served = F.expr(f"{_HAS_DOCKS} AND {_HAS_POSITION}")
-    watched, unwatched = (
-        demand.where(chosen).select("station_id", "capacity", "lat", "lng")
-        for chosen in (is_watched, ~is_watched & can_be_served)
-    )
+    watched, unwatched = _watched_and_unwatched(demand)
     slots, partners = map_concurrently(
         demand.sparkSession,
         materialize,
@@ -236,7 +254,7 @@ def plan_trucks(
         ],
     )
     unlimited = F.lit(_UNLIMITED)
-    wishes = materialize(_calls(tended_slots(slots.where(can_be_served), unlimited, unlimited)))
+    wishes = materialize(_calls(tended_slots(slots.where(_CAN_BE_SERVED), unlimited, unlimited)))
     reserved = materialize(reservations(wishes, partners, fleet))
     limits = reserved.groupBy(STATION_DAY).agg(
         F.expr("sum(if(delivers, share, 0)) AS may_bring"),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, WindowSpec
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import is_finite
@@ -17,13 +18,15 @@ from kickstand.operators.lookup import Lookup
 from kickstand.operators.nearest import nearest_in_task, nearest_sites
 from kickstand.operators.running import before_here
 from kickstand.shipping import ship_package
-from kickstand.storage.scratch import materialize
+from kickstand.storage.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
 _PARTY = ["market", "party_id"]
 _FIRST_LIST_LENGTH = 16
 _MAX_PARTIES_IN_ONE_TASK = 1_000_000
+_MIN_PARTITION_ROWS = 10_000
+_MAX_PARTITION_ROWS = 250_000
 
 
 def serve_from_nearby(
@@ -42,73 +45,152 @@ def serve_from_nearby(
     An offer costs its distance. With ``stop_metres``, which is what a stop is worth in driving, it
     costs both per unit that it can supply, so that one large load is preferred to many small ones.
 
-    The lists are many times larger than what is granted from them. So a market of up to
-    ``max_parties`` makes its pass inside one task, where they never reach the disk. A larger market
-    is spread over the cluster, with the same result.
+    The lists are many times larger than what is granted from them, and a denser market takes more
+    passes. So a market of up to ``max_parties`` is shuffled once and stays in place. It makes each
+    pass inside one task, and only its grants and its ledger reach the disk. A larger market is
+    spread over the cluster, with the same result.
     """
     ship_package(parties.sparkSession)
     parties = parties.selectExpr(
         *_PARTY, "is_need", "bigint(amount) AS amount", "priority", "lat", "lng"
     ).where("amount > 0")
-    crowded = parties.groupBy("market").count().where(F.col("count") > max_parties)
-    marks = Lookup(crowded.selectExpr("market", "true AS is_crowded"), "market")
+    ledgers, measured = materialize_measured(_new_ledgers(parties), n_parties=F.sum("n_parties"))
+    is_crowded = F.isnotnull("market") & (F.col("n_parties") > max_parties)
+    marks = Lookup(ledgers.where(is_crowded).selectExpr("market", "true AS is_crowded"), "market")
     parties = marks.attach(parties, "market")
+    ledgers, crowds = ledgers.where(~is_crowded), parties.where("is_crowded")
     matches = parties.selectExpr("market", "party_id AS need_id", "party_id AS offer_id", "amount")
     served, n_pairs = [matches.limit(0)], 0
-    while True:
-        found = parties.selectExpr(
-            "count(*) AS n_parties",
-            "count(is_crowded) AS n_crowded",
-            "count_if(is_need) AS n_needs",
-            "sum(if(is_need, amount, 0)) AS lacking",
-        ).first()
-        if not 0 < found["n_needs"] < found["n_parties"]:
-            return union_all(served).groupBy("market", "need_id", "offer_id").agg(_total())
-        n_pairs = max(n_pairs, found["n_needs"] * _FIRST_LIST_LENGTH)
-        k = min(n_pairs // found["n_needs"], max(found["lacking"], _FIRST_LIST_LENGTH))
-        log.debug("%d open needs list %d offers each", found["n_needs"], k)
-
-        terms, passes = (k, max_metres, stop_metres), []
-        if found["n_crowded"] < found["n_parties"]:
-            passes.append(_pass_by_market(parties.where("is_crowded IS NULL"), *terms))
-        if found["n_crowded"]:
-            passes.append(_spread_pass(parties.where("is_crowded"), *terms))
-        grants, parties = map(union_all, zip(*passes))
-        served.append(grants)
-        # The fewer needs are left, the longer their lists, while the pairs of a pass stay linear.
-        n_pairs = max(n_pairs, found["n_parties"])
+    with _held_by_market(parties.where("is_crowded IS NULL"), measured["n_parties"] or 0) as held:
+        while True:
+            found = _still_open(ledgers, crowds)
+            if not 0 < found["n_needs"] < found["n_parties"]:
+                return union_all(served).groupBy("market", "need_id", "offer_id").agg(_total())
+            n_pairs = max(n_pairs, found["n_needs"] * _FIRST_LIST_LENGTH)
+            k = min(n_pairs // found["n_needs"], max(found["lacking"], _FIRST_LIST_LENGTH))
+            log.debug("%d open needs list %d offers each", found["n_needs"], k)
+
+            if found["n_crowded"] < found["n_parties"]:
+                grants, ledgers = _pass_by_market(held, ledgers, k, max_metres, stop_metres)
+                served.append(grants)
+            if found["n_crowded"]:
+                grants, crowds = _spread_pass(crowds, k, max_metres, stop_metres)
+                served.append(grants)
+            else:
+                crowds = crowds.limit(0)
+            # The fewer needs are left, the longer their lists, while a pass's pairs stay linear.
+            n_pairs = max(n_pairs, found["n_parties"])
+
+
+def _new_ledgers(parties: DataFrame) -> DataFrame:
+    """One row for each market that is still open, with a count of what is open in it.
+
+    It will also name, by their place in the market, the parties that have ``changed`` since the
+    start, and the ``amounts`` that these have left.
+    """
+    return parties.groupBy("market").agg(
+        F.expr("count(*) AS n_parties"),
+        F.expr("count_if(is_need) AS n_needs"),
+        F.expr("sum(if(is_need, amount, 0)) AS lacking"),
+        *(F.array().cast("array<bigint>").alias(name) for name in ("changed", "amounts")),
+    )
+
+
+def _still_open(ledgers: DataFrame, crowds: DataFrame) -> Row:
+    spread = _new_ledgers(crowds).withColumn("n_crowded", F.col("n_parties"))
+    counts = ("n_parties", "n_crowded", "n_needs", "lacking")
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counts)
+    return ledgers.unionByName(spread, allowMissingColumns=True).select(*totals).first()
+
+
+@contextmanager
+def _held_by_market(parties: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+    """The parties that have a position. Inside the block, grouping by market takes no shuffle."""
+    n_cores = parties.sparkSession.sparkContext.defaultParallelism
+    # Spark would shuffle a lone partition anew to meet the ledgers.
+    n_tasks = max(n_rows // _MAX_PARTITION_ROWS, min(n_rows // _MIN_PARTITION_ROWS, n_cores), 2)
+    placed = parties.where(F.isnotnull("market") & is_finite(("lat", "lng"))).drop("is_crowded")
+    held = placed.repartition(n_tasks, "market").sortWithinPartitions("market").persist()
+    try:
+        # Spark plans with the partitioning of a cache only once that is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
 
 
 def _pass_by_market(
-    parties: DataFrame, k: int, max_metres: float, stop_metres: float
+    held: DataFrame, ledgers: DataFrame, k: int, max_metres: float, stop_metres: float
 ) -> tuple[DataFrame, DataFrame]:
-    """A pass's grants and the parties that stay open, from one shuffle of the parties."""
-    placed = parties.where(F.isnotnull("market") & is_finite(("lat", "lng")))
-    schema = placed.withColumn("offer_id", F.when(F.col("is_need"), F.col("party_id"))).schema
-    serve = partial(_serve_market, k, max_metres, stop_metres)
-    rows = materialize(placed.groupBy("market").applyInArrow(lambda table: serve(table), schema))
-    grants = rows.where("offer_id IS NOT NULL")
+    """A pass's grants and the ledgers of the markets that stay open. Only ledgers are shuffled."""
+
+    def serve(parties: pa.Table, ledger: pa.Table) -> pa.Table:
+        return _serve_market(parties, ledger, k, max_metres, stop_metres)
+
+    grant = ("party_id AS need_id", "party_id AS offer_id", "amount")
+    schema = ledgers.unionByName(held.selectExpr(*grant), allowMissingColumns=True).schema
+    markets = held.join(ledgers, "market", "left_semi").groupBy("market")
+    rows = materialize(markets.cogroup(ledgers.groupBy("market")).applyInArrow(serve, schema))
     return (
-        grants.selectExpr("market", "party_id AS need_id", "offer_id", "amount"),
-        rows.where("offer_id IS NULL").drop("offer_id"),
+        rows.where("amount IS NOT NULL").select("market", "need_id", "offer_id", "amount"),
+        rows.where("amount IS NULL").select(ledgers.columns),
     )
 
 
-def _serve_market(k: int, max_metres: float, stop_metres: float, parties: pa.Table) -> pa.Table:
-    """``_requests`` and ``_grants`` for one market.
+def _serve_market(
+    parties: pa.Table, ledger: pa.Table, k: int, max_metres: float, stop_metres: float
+) -> pa.Table:
+    """A row for each grant of one market's pass and, while a need is open, its new ledger."""
+    # A party must keep its place from pass to pass, even where ids repeat.
+    order = ("party_id", "amount", "lat", "lng")
+    all_needs = _sorted(parties.filter(parties["is_need"]), "priority", *order)
+    all_offers = _sorted(parties.filter(pc.invert(parties["is_need"])), *order)
+    parties = pa.concat_tables([all_needs, all_offers])
+    at_first = parties["amount"].to_numpy()
+    amounts = at_first.copy()
+    amounts[ledger["changed"][0].values.to_numpy()] = ledger["amounts"][0].values.to_numpy()
+    places = np.flatnonzero(amounts)
+    needs, offers = places[places < len(all_needs)], places[places >= len(all_needs)]
+
+    spots = np.column_stack([parties["lat"], parties["lng"]])
+    lists = nearest_in_task(spots[needs], spots[offers], k, max_metres) if len(offers) else ()
+    deals, amounts[needs], amounts[offers] = _deal(
+        lists, amounts[needs], amounts[offers], stop_metres
+    )
+    takers, givers, granted = deals
+    grants = {
+        "market": ledger["market"].take(np.zeros_like(takers)),
+        "need_id": parties["party_id"].take(needs[takers]),
+        "offer_id": parties["party_id"].take(offers[givers]),
+        "amount": granted,
+    }
+    lacking, changed = amounts[needs], np.flatnonzero(amounts != at_first)
+    entries = {
+        "market": ledger["market"],
+        "n_parties": [np.count_nonzero(amounts)],
+        "n_needs": [np.count_nonzero(lacking)],
+        "lacking": [lacking.sum()],
+        "changed": [changed],
+        "amounts": [amounts[changed]],
+    }
+    parts = [pa.table(entries).filter([lacking.any()]), pa.table(grants)]
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def _deal(
+    lists: Iterable[tuple[np.ndarray, np.ndarray]],
+    amounts: np.ndarray,
+    on_offer: np.ndarray,
+    stop_metres: float,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_requests`` and ``_grants`` for one market, whose needs come by priority.
 
-    Returns a need's row with the ``offer_id`` for each grant, and the parties with what they have
-    left. Once no need is open, the offers take no further part.
+    Returns the need, offer and amount of each grant, what the needs lack and the offers have left.
+    A need with an empty list is given up, and counts as lacking nothing.
     """
-    needs = _sorted(parties.filter(parties["is_need"]), "priority", "party_id")
-    offers = _sorted(parties.filter(pc.invert(parties["is_need"])), "party_id")
-    if not (len(needs) and len(offers)):
-        return parties.append_column("offer_id", parties["party_id"]).slice(0, 0)
-    amounts, on_offer = needs["amount"].to_numpy(), offers["amount"].to_numpy()
     lacking, left, queued = np.zeros_like(amounts), on_offer.copy(), np.zeros_like(on_offer)
-    positions = (np.column_stack([side["lat"], side["lng"]]) for side in (needs, offers))
     deals = [np.empty((3, 0), np.int64)]
-    for need, (listed, metres) in enumerate(nearest_in_task(*positions, k, max_metres)):
+    for need, (listed, metres) in enumerate(lists):
         if not len(listed):
             continue
         amount, skipped = amounts[need], queued[listed[0]]
@@ -122,13 +204,7 @@ def _serve_market(k: int, max_metres: float, stop_metres: float, parties: pa.Tab
         left[listed] -= granted
         lacking[need] = amount - granted.sum()
         deals.append(np.array([np.full_like(listed, need), listed, granted]))
-
-    takers, givers, granted = np.hstack(deals)
-    grants = _with_amounts(needs.take(takers), granted)
-    parts = [grants.append_column("offer_id", offers["party_id"].take(givers))]
-    if lacking.any():
-        parts += [_with_amounts(needs, lacking), _with_amounts(offers, left)]
-    return pa.concat_tables(parts, promote_options="default")
+    return np.hstack(deals), lacking, left
 
 
 def _sorted(parties: pa.Table, *columns: str) -> pa.Table:
@@ -137,11 +213,6 @@ def _sorted(parties: pa.Table, *columns: str) -> pa.Table:
     return parties.take(pc.sort_indices(keys, order, null_placement="at_start"))
 
 
-def _with_amounts(parties: pa.Table, amounts: np.ndarray) -> pa.Table:
-    place = parties.column_names.index("amount")
-    return parties.set_column(place, "amount", pa.array(amounts)).filter(amounts > 0)
-
-
 def _spread_pass(
     parties: DataFrame, k: int, max_metres: float, stop_metres: float
 ) -> tuple[DataFrame, DataFrame]:

@@ -11,14 +11,18 @@ from statistics import median_low
 
 import pytest
 
+from kickstand.models.project import Models
 from kickstand.network import queries
 from kickstand.network.routing import Fleet, truck_routes
+from kickstand.network.trucks import partner_ranges, watched_slots
 from kickstand.operators.pooling import serve_from_nearby
+from kickstand.storage.scratch import materialize
 from kickstand.storage.store import Store
 from tests import brute_force
 from tests.builders import ALDER, NOWHERE, Place, listing, reading, trip, write_tables
 from tests.compare import Expected, assert_same_rows
 from tests.outcomes import EMPTY, MESSY, SAMPLE, runs
+from tests.settings import changed_settings
 from tests.work import recorded_work
 
 WITHOUT_SQL = (
@@ -223,6 +227,34 @@ def test_partners_with_observed_stock_are_shuffled_once_a_pass(spark, tmp_path,
     assert max(n_shuffles) < 2
 
 
+def test_watched_slots_do_not_shuffle_the_stocks_of_other_stations(spark):
+    days = spark.range(20_000).selectExpr("string(id) AS station_id", "DATE'2025-05-05' event_date")
+    stocks = materialize(days.selectExpr("*", "2 AS bikes"))
+    departure = ("TIMESTAMP_NTZ'2025-05-05 08:00:00' AS event_at", "false AS is_arrival")
+    events = materialize(days.selectExpr("*", *departure))
+    watched = spark.sql("SELECT '7' AS station_id, 10 AS capacity, 1D AS lat, 2D AS lng")
+    shuffled_joins = changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with shuffled_joins, recorded_work(spark) as work:
+        slots = watched_slots(events, watched, stocks, Fleet()).collect()
+    assert_same_rows(slots, [("7", date(2025, 5, 5), 1.0, 2.0, 10, 16, 0, 7)])
+    assert work.shuffled_bytes < stocks.count()
+
+
+def test_partner_ranges_do_not_shuffle_the_events_of_watched_stations(spark, tmp_path):
+    near, n_rides = Place("2", "Near").north(100), 5000
+    source = write_tables(
+        tmp_path,
+        trips_raw=[trip(ALDER, NOWHERE)] * n_rides + [trip(near, near)],
+        station_info=[listing(ALDER, 10), listing(near, 10)],
+    )
+    models = Models(spark, source).keep("station_daily_net_flow").keep("station_balance")
+    inputs = models.station_events, models.station_daily_net_flow, models.station_balance
+    with recorded_work(spark) as work:
+        ranges = partner_ranges(*inputs).collect()
+    assert_same_rows(ranges, [("2", date(2025, 5, 5), -1, 0)])
+    assert work.shuffled_bytes < n_rides / 10
+
+
 def test_a_route_ends_only_where_its_next_load_would_not_fit(spark):
     rng, place = random.Random(2), "struct<station_id: string, lat: double, lng: double>"
     distances = {f"r{n:02d}": rng.choice((0, 0, 400, 2000)) for n in range(90)}

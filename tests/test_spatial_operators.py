@@ -259,3 +259,32 @@ def test_serving_shuffles_the_parties_and_not_their_lists(spark):
         served = served_from_nearby(spark, parties, 50_000, 500).collect()
     assert sum(row.amount for row in served) == sum(party[3] for party in parties if party[2])
     assert work.shuffled_bytes < 250 * len(parties)
+
+
+def test_a_further_pass_does_not_shuffle_the_offers_again(spark):
+    offers = [("m", f"o{n}", False, 1, None, 41 + n / 77_777, -38.0) for n in range(4000)]
+    shuffled_bytes = []
+    # The first list covers the small need, but not the large one.
+    for amount in (5, 50):
+        parties = [("m", "need", True, amount, 1, 41.0, -38.0), *offers]
+        with recorded_work(spark) as work:
+            served = served_from_nearby(spark, parties, 50_000).collect()
+        assert_same_rows(served, [("m", "need", f"o{n}", 1) for n in range(amount)])
+        shuffled_bytes.append(work.shuffled_bytes)
+    one_pass, two_passes = shuffled_bytes
+    assert two_passes < 1.1 * one_pass
+
+
+def test_later_passes_take_only_what_is_left_and_ignore_parties_without_a_place(spark):
+    offers = [("m", f"o{n // 2}", False, 3, None, n / 1000, 0.0) for n in range(40)]
+    parties = [
+        ("m", "first", True, 4, 1, 0.0, 0.0),
+        ("m", "second", True, 500, 2, 0.0, 0.0),
+        ("m", "nowhere", False, 9, None, None, 0.0),
+        ("unplaced", "need", True, 2, 1, float("nan"), 0.0),
+        (None, "need", True, 2, 1, 0.0, 0.0),
+        (None, "offer", False, 2, None, 0.0, 0.0),
+    ]
+    shared = [("m", "first", "o0", 4), ("m", "second", "o0", 2)]
+    whole = [("m", "second", f"o{n}", 6) for n in range(1, 20)]
+    assert_same_rows(served_from_nearby(spark, parties + offers, 50_000), shared + whole)
