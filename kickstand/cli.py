@@ -36,10 +36,10 @@ def _show(rows: DataFrame) -> int:
     return SUCCESS
 
 
-def _built(store: Store, options: argparse.Namespace) -> Models:
+def _built(store: Store, options: argparse.Namespace, keep: Sequence[str] = ()) -> Models:
     if options.source_only:
-        return Warehouse(store).build(source_inputs(store.spark, options.source))
-    return Warehouse(store).build(inputs_with_loads(store, options.source))
+        return Warehouse(store).build(source_inputs(store.spark, options.source), keep)
+    return Warehouse(store).build(inputs_with_loads(store, options.source), keep)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -56,7 +56,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the data tests on up-to-date marts; exit with 1 if any fails."""
     store = Store(spark, options.store)
-    verdict = validate(store, _built(store, options).keep(*MUCH_TESTED_VIEWS))
+    verdict = validate(store, _built(store, options, keep=MUCH_TESTED_VIEWS))
     _show(verdict.report.orderBy("passed", "test_kind", "test_name"))
     return SUCCESS if verdict.passed else TESTS_FAILED
 

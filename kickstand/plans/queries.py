test_warehouse: compute what several steps need only once

Symptom: The data tests read 57.1 million rows to test 1.8 million trips.
Evidence: The event log shows the swing window running four times, each failed key test grouping its column again to find its rows, and up to two scans for each accepted-value test.
Fix: The much-tested views are kept before the marts are built on them, a value test keeps its failing values while it counts them, and accepted values are tested in the scan that row tests share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2644 -> 2223 s, shuffle 6.06 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 5.90 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 370 -> 336 MB; at 6 GB of input CPU 11616 -> 8404 s, shuffle 38.46 -> 26.76 GB, spill 0.00 -> 0.00 GB, read 50.00 -> 36.35 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3025 -> 1974 s, shuffle 6.84 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 6.21 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -59,8 +59,8 @@ def check_warehouse(
 ) -> DataFrame:
     """Bring the marts up to date, run all data tests on them, and return the stored report."""
     store = Store(spark, output_dir)
-    models = Warehouse(store).build(source_inputs(spark, source_dir))
-    return validate(store, models.keep(*MUCH_TESTED_VIEWS)).report
+    models = Warehouse(store).build(source_inputs(spark, source_dir), keep=MUCH_TESTED_VIEWS)
+    return validate(store, models).report
 
 
 def resume_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

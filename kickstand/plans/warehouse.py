@@ -7,7 +7,7 @@ refreshed station list are thus the same job: do the work that these notes show
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import groupby
 
@@ -61,8 +61,11 @@ class Warehouse:
         self.store = store
         self._threads = threads
 
-    def build(self, inputs: Inputs) -> Models:
-        """Bring all marts up to date, and return the models with the marts as stored."""
+    def build(self, inputs: Inputs, keep: Sequence[str] = ()) -> Models:
+        """Bring all marts up to date, and return the models with the marts as stored.
+
+        The views named in ``keep`` are computed once, for the marts and the caller alike.
+        """
         models = Models(
             self.store.spark,
             trips_raw=inputs.trips.read_all(),
@@ -75,7 +78,7 @@ class Warehouse:
         )
         map_concurrently(self.store.spark, lambda step: step(), foundations, self._threads)
         stored = (*_SUMMARIES, _ALIASES, "fct_trips")
-        models.use(**{table: self.store.read(table) for table in stored})
+        models.use(**{table: self.store.read(table) for table in stored}).keep(*keep)
 
         def update_mart(mart: str) -> None:
             basis = {name: getattr(inputs, name).version for name in MARTS[mart]}

@@ -13,7 +13,7 @@ from kickstand.models.endpoints import endpoint_days
 from kickstand.models.project import Models
 from kickstand.plans.inputs import daily_input
 from tests.builders import ALDER, BIRCH, raw, trip
-from tests.compare import assert_same_rows, physical_plan
+from tests.compare import Expected, assert_same_rows, physical_plan
 from tests.settings import changed_settings
 from tests.work import recorded_work
 
@@ -74,6 +74,13 @@ def test_scans_of_the_raw_trips_over_all_steps_of_a_job(spark, messy_dir, name,
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(work.plans))
 
 
+def test_the_station_mart_and_the_data_tests_share_one_run_through_the_events(spark, messy_dir):
+    with recorded_work(spark) as work:
+        report = all_queries()["check_warehouse"](spark, messy_dir)
+    Expected(messy_dir).assert_matches("check_warehouse", report)
+    assert "".join(work.plans).count("Window [") == 1
+
+
 def test_rider_flows_of_a_stored_fact_shuffle_only_a_hash_for_most_rides(spark):
     rng = random.Random(1)
     rides = [trip(ride_id=rng.randbytes(8).hex()) for _ in range(10_000)]
