@@ -19,21 +19,14 @@ def rider_flows(fact: DataFrame, *directions: str, is_stored: bool = False) -> D
     The totals count rows, while the rider types count distinct rides, so a ride that was loaded
     twice shows as a gap between them. Rides are told apart under a key that includes the ride id,
     which spreads a busy station over all tasks. A fact that ``is_stored`` is cheap to read again,
-    so there the repeated rides are picked out first, and only they are shuffled.
+    so there the repeated rides are marked first, and only they are shuffled.
     """
-    ride_end = ["station_id", "is_arrival", "user_type", "ride_id"]
-
-    def ends(trips: DataFrame) -> DataFrame:
-        return (
-            trip_ends(trips)
-            .where(" OR ".join(_IS_ON_SIDE[direction] for direction in directions))
-            .where("station_id IS NOT NULL")
-        )
-
-    repeated, single = split_repeated(fact, "ride_id") if is_stored else (fact, None)
-    rides = ends(repeated).groupBy(ride_end).count()
-    if single is not None:
-        rides = rides.unionByName(ends(single).selectExpr(*ride_end, "1L AS count"))
+    trips = split_repeated(fact, "ride_id").marked("may_repeat") if is_stored else fact
+    ends = (
+        trip_ends(trips)
+        .where(" OR ".join(_IS_ON_SIDE[direction] for direction in directions))
+        .where("station_id IS NOT NULL")
+    )
     counts = []
     for direction in directions:
         on_side = _IS_ON_SIDE[direction]
@@ -42,7 +35,21 @@ def rider_flows(fact: DataFrame, *directions: str, is_stored: bool = False) -> D
             f"count(ride_id) FILTER (WHERE {on_side} AND user_type = '{rider}') {direction}_{rider}"
             for rider in RIDER_TYPES
         )
-    return rides.groupBy("station_id").agg(*map(F.expr, counts))
+    if not is_stored:
+        rides = ends.groupBy("station_id", "is_arrival", "user_type", "ride_id").count()
+        return rides.groupBy("station_id").agg(*map(F.expr, counts))
+
+    # A station's single rides share one group. Any other ride has its own, and counts only once.
+    groups = (
+        ends.selectExpr("*", "1L AS count", "if(may_repeat, ride_id, NULL) AS repeated_ride")
+        .groupBy("station_id", "repeated_ride")
+        .agg(*map(F.expr, counts))
+    )
+    totals = []
+    for name in groups.drop("station_id", "repeated_ride").columns:
+        n_rides = F.expr(f"if(repeated_ride IS NULL, {name}, least({name}, 1))")
+        totals.append(F.sum(name if name in directions else n_rides).alias(name))
+    return groups.groupBy("station_id").agg(*totals)
 
 
 def daily_net_flow(usage: DataFrame) -> DataFrame:

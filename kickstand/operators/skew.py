@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,43 +38,70 @@ def materialize_sized(table: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["size"] or 0
 
 
+@dataclass(frozen=True)
+class Split:
+    """``rows`` without their ``hidden`` columns, divided by whether they match a ``small`` table.
+
+    It unpacks into the rows that do and those that do not. Each of the two reads all ``rows``.
+    Without a table, every row counts as a match.
+    """
+
+    rows: DataFrame
+    small: DataFrame | None = None
+    on: Column | list[str] | None = None
+    hidden: tuple[str, ...] = ()
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        if self.small is None:
+            parts = self.rows, self.rows.limit(0)
+        else:
+            parts = self._joined("left_semi"), self._joined("left_anti")
+        return (part.drop(*self.hidden) for part in parts)
+
+    def marked(self, name: str) -> DataFrame:
+        """Both parts from one read, with ``name`` true in the first. The keys must be distinct."""
+        if self.small is None:
+            rows, matches = self.rows, F.lit(True)
+        else:
+            rows, matches = self._joined("left"), self.small[0].isNotNull()
+        return rows.select(*self.rows.columns, matches.alias(name)).drop(*self.hidden)
+
+    def _joined(self, how: str) -> DataFrame:
+        return self.rows.join(F.broadcast(self.small), self.on, how)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a shuffle, drop rows that match none of ``keys``. Some of them may stay."""
-    return split_by(rows, keys)[0]
+    matching, _ = split_by(rows, keys)
+    return matching
 
 
-def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_repeated(rows: DataFrame, key: str) -> Split:
     """The rows that may share their ``key`` with another, and those that surely do not.
 
     Only hashes of the keys are shuffled. The rows of one key are all in the same part.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(key))
     shared = hashed.groupBy("_hash").count().where("count > 1")
-    repeated, single = split_by(hashed, shared.select("_hash"))
-    return repeated.drop("_hash"), single.drop("_hash")
+    return replace(split_by(hashed, shared.select("_hash")), hidden=("_hash",))
 
 
-def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by(rows: DataFrame, keys: DataFrame) -> Split:
     """The rows that may match one of ``keys`` and those that surely do not, both unshuffled.
 
     Keys that do not fit a broadcast are folded into a Bloom filter that does.
     """
-
-    def parts(table: DataFrame, on: Column | list[str]) -> tuple[DataFrame, DataFrame]:
-        small = F.broadcast(table)
-        return rows.join(small, on, "left_semi"), rows.join(small, on, "left_anti")
-
     keys, size = materialize_sized(keys)
     if fits_broadcast(keys.sparkSession, size):
-        return parts(keys, keys.columns)
+        return Split(rows, keys, keys.columns)
     n_words = _broadcast_limit(keys.sparkSession) // (2 * _ROW_OVERHEAD_BYTES)
     if n_words < 1:
-        return rows, rows.limit(0)
+        return Split(rows)
     hashed = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod({hashed} >> 18, {n_words})"
     bits = " | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12))
     sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return parts(sieve, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"))
+    return Split(rows, sieve, F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"))
 
 
 class SaltedRows:

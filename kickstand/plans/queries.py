@@ -93,11 +93,12 @@ def backfill_months(
     store = Store(spark, output_dir)
     inputs = source_inputs(spark, source_dir)
     loaded = archived(store, inputs.trips)
+    boroughs = None
     if "fct_trips" not in store:
-        Warehouse(store).build(replace(inputs, trips=loaded))
+        boroughs = Warehouse(store).build(replace(inputs, trips=loaded)).borough_index
     loading.load_trip_files(store, read_table(spark, source_dir, "trip_csv_lines"))
     trips = all_trips(loaded, stored_input(store, loading.RAW_TRIPS))
-    models = Warehouse(store).build(replace(inputs, trips=trips))
+    models = Warehouse(store).build(replace(inputs, trips=trips), boroughs=boroughs)
     return models.agg_station_demand.select(
         "station_id",
         "borough",

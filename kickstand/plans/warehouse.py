@@ -20,6 +20,7 @@ from kickstand.models.endpoints import endpoint_summaries, is_out_of_network
 from kickstand.models.project import Models
 from kickstand.models.staging import stage_trips
 from kickstand.operators.columns import union_all
+from kickstand.operators.polygons import RegionIndex
 from kickstand.plans.inputs import Input, Inputs
 from kickstand.storage.store import Change, Store, replace, replace_partitions
 
@@ -61,10 +62,14 @@ class Warehouse:
         self.store = store
         self._threads = threads
 
-    def build(self, inputs: Inputs, keep: Sequence[str] = ()) -> Models:
+    def build(
+        self, inputs: Inputs, keep: Sequence[str] = (), boroughs: RegionIndex | None = None
+    ) -> Models:
         """Bring all marts up to date, and return the models with the marts as stored.
 
         The views named in ``keep`` are computed once, for the marts and the caller alike.
+        A job that builds again from the same boundaries hands in the ``borough_index`` of its
+        earlier models as ``boroughs``.
         """
         models = Models(
             self.store.spark,
@@ -72,6 +77,8 @@ class Warehouse:
             station_info=inputs.stations.read_all(),
             borough_boundaries=inputs.boundaries.read_all(),
         )
+        if boroughs is not None:
+            models.use(borough_index=boroughs)
         foundations = (
             lambda: self.update_fact(inputs.trips, inputs.stations),
             lambda: models.borough_index,

@@ -10,9 +10,11 @@ import pytest
 from kickstand.analytics.riders import bike_mix_by_rider
 from kickstand.catalog import all_queries
 from kickstand.models.endpoints import endpoint_days
+from kickstand.models.flows import rider_flows
 from kickstand.models.project import Models
+from kickstand.operators.skew import BROADCAST_LIMIT_SETTING
 from kickstand.plans.inputs import daily_input
-from tests.builders import ALDER, BIRCH, raw, trip
+from tests.builders import ALDER, BIRCH, frame, raw, trip
 from tests.compare import Expected, assert_same_rows, physical_plan
 from tests.settings import changed_settings
 from tests.work import recorded_work
@@ -93,3 +95,34 @@ def test_rider_flows_of_a_stored_fact_shuffle_only_a_hash_for_most_rides(spark):
     expected = [(ALDER.station_id, *counts, *none), (BIRCH.station_id, *none, *counts)]
     assert_same_rows(flows, expected)
     assert work.shuffled_bytes < 25 * len(rides)
+
+
+# The limits leave room for the repeated keys, for a Bloom filter only, and for nothing.
+@pytest.mark.parametrize("limit", ["1000000", "128", "-1"])
+def test_rider_flows_count_single_and_repeated_rides_in_one_scan(spark, store, limit):
+    rides = [
+        ("once", "member", "1", "2"),
+        *[("copied", "member", "1", "2")] * 3,
+        ("revised", "member", "1", "2"),
+        ("revised", "casual", "1", "1"),
+        *[(None, "casual", "1", None)] * 2,
+        *[("", "casual", None, "2")] * 2,
+        ("untyped", None, "2", "3"),
+    ]
+    schema = "ride_id string, user_type string, start_station_id string, end_station_id string"
+    fact = store.save("stored_rides", frame(spark, schema, rides))
+    with changed_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        with recorded_work(spark) as work:
+            flows = rider_flows(fact, "departures", "arrivals", is_stored=True).collect()
+        assert rider_flows(fact.limit(0), "departures", is_stored=True).isEmpty()
+    expected = [("1", 8, 3, 1, 1, 0, 1), ("2", 1, 0, 0, 7, 3, 1), ("3", 0, 0, 0, 1, 0, 0)]
+    assert_same_rows(flows, expected)
+    # The other scan finds the repeated rides.
+    assert work.scans_of("stored_rides") == 2
+
+
+def test_a_backfill_indexes_the_boroughs_for_both_builds_at_once(spark, messy_dir):
+    with recorded_work(spark) as work:
+        all_queries()["backfill_months"](spark, messy_dir)
+    # An index takes one scan to size its bands and one to fill them.
+    assert work.scans_of("borough_boundaries.parquet") == 2
