@@ -10,6 +10,8 @@ from contextlib import suppress
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.models.project import Models
+from kickstand.operators.polygons import RegionIndex
 from kickstand.plans.inputs import Input, Inputs, all_trips, source_inputs
 from kickstand.plans.publishing import address, publish
 from kickstand.plans.warehouse import MARTS, Warehouse, control_totals
@@ -65,15 +67,20 @@ def rehearse_publishing(spark: SparkSession, source_dir: str, output_dir: str |
         for trips in _before_and_with_last_day(source.trips)
     )
 
-    def release(target: Store, inputs: Inputs) -> DataFrame:
-        with suppress(BuildStopped):
-            Warehouse(target).build(inputs)
-            publish(target)
-        return control_totals(lambda mart: spark.read.parquet(address(target, mart)))
+    def release(target: Store, inputs: Inputs, boroughs: RegionIndex | None = None) -> Models:
+        models = Warehouse(target).build(inputs, boroughs=boroughs)
+        publish(target)
+        return models
 
-    first = materialize(release(store, earlier).selectExpr("mart", "row_count AS first_row_count"))
-    release(store, whole)
-    return first.join(release(FailingStore(spark, store.root, "fct_trips"), earlier), "mart")
+    def published_totals() -> DataFrame:
+        return control_totals(lambda mart: spark.read.parquet(address(store, mart)))
+
+    boroughs = release(store, earlier).borough_index
+    first = materialize(published_totals().selectExpr("mart", "row_count AS first_row_count"))
+    release(store, whole, boroughs)
+    with suppress(BuildStopped):
+        release(FailingStore(spark, store.root, "fct_trips"), earlier, boroughs)
+    return first.join(published_totals(), "mart")
 
 
 def _before_and_with_last_day(trips: Input) -> tuple[Input, Input]:

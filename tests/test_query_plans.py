@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from kickstand.analytics.riders import bike_mix_by_rider
 from kickstand.catalog import all_queries
@@ -14,6 +15,7 @@ from kickstand.models.flows import rider_flows
 from kickstand.models.project import Models
 from kickstand.operators.skew import BROADCAST_LIMIT_SETTING
 from kickstand.plans.inputs import daily_input
+from kickstand.plans.warehouse import MARTS
 from tests.builders import ALDER, BIRCH, frame, raw, trip
 from tests.compare import Expected, assert_same_rows, physical_plan
 from tests.settings import changed_settings
@@ -126,3 +128,20 @@ def test_a_backfill_indexes_the_boroughs_for_both_builds_at_once(spark, messy_di
         all_queries()["backfill_months"](spark, messy_dir)
     # An index takes one scan to size its bands and one to fill them.
     assert work.scans_of("borough_boundaries.parquet") == 2
+
+
+def test_publishing_indexes_the_boroughs_once_and_opens_the_marts_only_to_report(
+    spark, messy_dir, monkeypatch
+):
+    opened, read = [], DataFrameReader.parquet
+
+    def recorded_read(reader, *paths):
+        opened.extend(path for path in paths if "/published/" in path)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recorded_read)
+    with recorded_work(spark) as work:
+        all_queries()["publish_marts"](spark, messy_dir).collect()
+    assert work.scans_of("borough_boundaries.parquet") == 2
+    # The figures are taken after the first run and after the last.
+    assert len(opened) == 2 * len(MARTS)
